@@ -30,3 +30,8 @@ def keyed_uniform(key: Column, purpose: str, seed: int) -> Column:
     """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), key), 64 - _MANTISSA_BITS)
     return bits / float(1 << _MANTISSA_BITS)
+
+
+def fingerprint(*columns: Column | str) -> Column:
+    """A short key for long values. It is a SHA-256 digest, so different values do not share one."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

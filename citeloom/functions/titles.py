@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from citeloom.functions.characters import is_ascii
+
 
 def normalized_title(title: Column) -> Column:
     """Lower-case words of letters and digits, separated by single spaces; null if there is no word."""
@@ -42,3 +44,24 @@ def block_similarity(left: Column, right: Column) -> Column:
 
     # Marked non-deterministic only so that a filter on the ratio does not make Spark compute it twice.
     return F.arrow_udf(ratios, DoubleType()).asNondeterministic()(left, right)
+
+
+def title_words(title: Column) -> Column:
+    """The runs of letters and digits. Han text has no spaces, so each character starts a word of three there."""
+    spaced = F.when(is_ascii(title), title).otherwise(F.regexp_replace(title, r"(?=(\p{IsHan}{1,3}))\p{IsHan}", " $1 "))
+    return F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def shingles(words: Column, title: Column) -> Column:
+    """Hashes of each two adjacent words, the first and last word also standing alone. Without words, the title's own."""
+    border = F.array(F.when(F.size(words) > 0, "").otherwise(title))
+    return F.array_distinct(F.zip_with(F.concat(border, words), F.concat(words, border), lambda a, b: F.xxhash64(a, b)))
+
+
+def word_bits(words: Column) -> Column:
+    """A 64-bit summary in which each word sets one bit, so common bits estimate common words."""
+    return F.aggregate(
+        words,
+        F.lit(0).cast("long"),
+        lambda bits, word: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(word))),
+    )

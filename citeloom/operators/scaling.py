@@ -34,8 +34,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once, however many later filters and projections use it."""
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    """Like ``withColumn``, but a costly value is computed once, however many later filters and projections use it."""
+    return df.withColumn(name, F.explode(F.array(value)))
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

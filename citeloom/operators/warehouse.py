@@ -11,20 +11,24 @@ DIMENSION_SOURCES = {"author": "authors._id", "keyword": "keywords", "field_of_s
 _AUTHOR_COLUMNS = {"_id": "author_id", "name": "author_name", "org": "author_org"}
 
 
-def author_rank(publications: DataFrame) -> DataFrame:
-    """One row per element of ``authors``, as ``author``, with its place in the byline from 1 as ``author_rank``."""
-    exploded = publications.select("*", F.posexplode("authors").alias("author_rank", "author"))
+def author_rank(publications: DataFrame, keep_authorless: bool = False) -> DataFrame:
+    """One row per element of ``authors``, as ``author``, with its place in the byline from 1 as ``author_rank``.
+
+    A record without any gives no row, or with ``keep_authorless`` one row whose rank is null.
+    """
+    explode = F.posexplode_outer if keep_authorless else F.posexplode
+    exploded = publications.select("*", explode("authors").alias("author_rank", "author"))
     return exploded.withColumn("author_rank", F.col("author_rank") + 1)
 
 
-def explode_authors(publications: DataFrame) -> DataFrame:
+def explode_authors(publications: DataFrame, keep_authorless: bool = False) -> DataFrame:
     """One row per authorship: the publication's other fields, ``author_rank`` and the author's id, name and org.
 
     The byline itself is left out, since repeating it for each of its authors grows with the square of its length.
     """
     available = publications.schema["authors"].dataType.elementType.names
     columns = {column: F.col("author")[field] for field, column in _AUTHOR_COLUMNS.items() if field in available}
-    return author_rank(publications).withColumns(columns).drop("authors", "author")
+    return author_rank(publications, keep_authorless).withColumns(columns).drop("authors", "author")
 
 
 def publication_fact(publications: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from citeloom.plans.common_sql import (
     CITATION_COUNT,
-    DISTINCT_PUBLICATIONS,
     DOC_TYPE,
     VALID_PUBLICATIONS,
     authorships,

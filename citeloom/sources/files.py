@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citeloom.operators.relational import union_all
@@ -47,8 +49,10 @@ def scan_parquet(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
-    """Turn a few values, such as a typed search, into a table."""
-    return spark.createDataFrame(list(rows), schema)
+    """Turn a few values, such as a typed search, into a table. Going through Arrow spares it a Python task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

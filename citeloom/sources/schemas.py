@@ -2,7 +2,16 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 _TEXTS = ArrayType(StringType())
 
@@ -39,6 +48,11 @@ FEED_LINE = _record(
     changed_at=TimestampNTZType(),
 )
 
+# One stored call to the title search, and one to the venue or first-name service.
+_CALL = {"fetched_at": TimestampNTZType(), "http_status": IntegerType()}
+TITLE_SEARCH = _record("search_id query_title fetched_at http_status body", search_id=LongType(), **_CALL)
+LOOKUP_RESPONSE = _record("response_id kind query_text fetched_at http_status body", response_id=LongType(), **_CALL)
+
 # One numbered text line of a flight CSV file.
 FLIGHT_LINE = _record("line_id file_name line_text", line_id=LongType())
 

@@ -1,11 +1,10 @@
-"""Euclidean k-means for many values of k at once, and the principal components of the same vectors.
+"""Euclidean k-means for many values of k at once.
 
 MLlib fits one k at a time, so a sweep over 18 values would read the data some 400 times. Here all models share each of
 Lloyd's passes: a task multiplies its vectors with the centres of all models and returns only a sum per centre.
 """
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -13,14 +12,13 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.numbers import keyed_uniform
 from citeloom.functions.vectors import DIMENSIONS, to_lists, to_matrix
 from citeloom.operators.scaling import collect_bounded, with_computed
+from citeloom.operators.vector_blocks import pack_vectors, sum_over_blocks
 from citeloom.sources.files import inline_table, sink_parquet
 from citeloom.workspace import cached
 
@@ -31,9 +29,7 @@ MAX_PASSES = 20
 TOLERANCE = 5e-4
 STARTING_POINTS = 1024
 MAX_STORED_CENTRES = 100_000
-SUMS_PER_TASK = 64
 _SETTLING_STEPS = 5
-_ROWS_PER_BLOCK = 2048
 _MODEL_SCHEMA = "k int, cluster int, size long, cost double, centre array<double>"
 
 
@@ -70,33 +66,6 @@ def _block_sums(models: Broadcast, block: np.ndarray) -> np.ndarray:
     return _centre_sums(block.reshape(-1, models.value[0].shape[1]), models.value)
 
 
-def _packed(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """The ``features`` in blocks of raw doubles, which later passes can use without converting row by row."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch.column(0), dimensions)
-            for start in range(0, len(matrix), _ROWS_PER_BLOCK):
-                yield pa.record_batch({"block": [matrix[start : start + _ROWS_PER_BLOCK].tobytes()]})
-
-    return vectors.select("features").mapInArrow(pack, "block binary")
-
-
-def _sum_over_blocks(blocks: DataFrame, partitions: int, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``statistic`` over all blocks. Sums are merged in a tree, so no step takes in more than a few."""
-
-    def add_up(of: Callable[[np.ndarray], np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(of(np.frombuffer(block.as_buffer())) for batch in batches for block in batch.column(0))
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"block": [total.tobytes()]})
-
-    sums = blocks.mapInArrow(partial(add_up, statistic), blocks.schema)
-    while partitions > SUMS_PER_TASK:
-        partitions = math.ceil(partitions / SUMS_PER_TASK)
-        sums = sums.repartition(partitions).mapInArrow(partial(add_up, np.asarray), blocks.schema)
-    return sum(np.frombuffer(row.block) for row in sums.collect())
-
-
 def draw_vectors(vectors: DataFrame, count: int, seed: int, dimensions: int) -> np.ndarray:
     """Up to ``count`` different ``features``, drawn by their hash, so the draw does not depend on the partitioning."""
     draw = keyed_uniform(F.col("features"), "vectors", seed)
@@ -140,11 +109,10 @@ def refine_centres(
     """
     context, moving, models = vectors.sparkSession.sparkContext, dict(starts), {}
     dimensions = next(iter(starts.values())).shape[1]
-    with cached(_packed(vectors, dimensions)) as blocks:
-        partitions = blocks.rdd.getNumPartitions()
+    with cached(pack_vectors(vectors, dimensions)) as blocks:
         for _ in range(max_passes):
             shared = context.broadcast(list(moving.values()))
-            sums = _sum_over_blocks(blocks, partitions, partial(_block_sums, shared)).reshape(-1, dimensions + 2)
+            sums = sum_over_blocks(blocks, partial(_block_sums, shared)).reshape(-1, dimensions + 2)
             shared.destroy()
             for k, centres in list(moving.items()):
                 own, sums = sums[: len(centres)], sums[len(centres) :]
@@ -235,17 +203,3 @@ def elbow_table(costs: DataFrame) -> DataFrame:
     chord = first["cost"] * (1 - along) + last["cost"] * along
     totals = costs.groupBy(k).agg(F.sum(cost).alias("cost"))
     return totals.select(k, cost, (F.lag(cost).over(by_k) - cost).alias("cost_drop"), (chord - cost).alias("chord_gap"))
-
-
-def pca_variance(vectors: DataFrame, components: int = DIMENSIONS, negligible: float = 1e-12) -> DataFrame:
-    """Each principal ``component``'s ``explained`` and ``cumulative`` share of the variance of the finite ``features``.
-
-    Without two different vectors there is no variance to share, and there are no rows.
-    """
-    shares = np.empty(0)
-    if vectors.limit(2).count() == 2:
-        points = vectors.select(array_to_vector(F.col("features")).alias("features"))
-        shares = PCA(k=components, inputCol="features").fit(points).explainedVariance.toArray()
-        shares = np.where(shares < negligible, 0.0, shares)[np.isfinite(shares)]
-    rows = zip(range(1, components + 1), shares.tolist(), np.minimum(shares.cumsum(), 1).tolist())
-    return inline_table(vectors.sparkSession, rows, "component int, explained double, cumulative double")

@@ -1,6 +1,6 @@
 """Word vectors, and documents as the mean of theirs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -68,8 +68,8 @@ class WordModel:
         weights = to_matrix(table["weights"], self.dimensions).astype(stored_type)
         shared = self.vectors.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), weights))
 
-        def embed(tokens: pa.Array) -> pa.Array:
-            return _mean_vectors(tokens, *shared.value)
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (_mean_vectors(tokens, *shared.value) for tokens in batches)
 
         return F.arrow_udf(embed, "struct<token_count int, known_count int, features array<double>>")
 

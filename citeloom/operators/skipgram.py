@@ -24,7 +24,7 @@ from citeloom.operators.scaling import skew_join
 from citeloom.workspace import cached, materialize
 
 MIN_TOKENS_PER_TRAINER = 50_000
-_MAX_BYTES_MERGED_DIRECTLY = 64 << 20
+MAX_BYTES_MERGED_DIRECTLY = 64 << 20
 _WORDS_PER_SLICE = 1024
 _DOCUMENTS_PER_BLOCK = 128
 _TOKENS_PER_RUN = 16
@@ -91,7 +91,7 @@ def _train(documents: DataFrame, words: pa.Array, counts: np.ndarray, settings:
         for done in range(settings.passes):
             shared = context.broadcast((model, noise))
             changes = shares.mapInArrow(partial(_train_share, shared, settings, done), _CHANGES)
-            if trainers * model.nbytes > _MAX_BYTES_MERGED_DIRECTLY:
+            if trainers * model.nbytes > MAX_BYTES_MERGED_DIRECTLY:
                 changes = changes.groupBy("slice").applyInArrow(_add_slices, _CHANGES)
             for row in changes.toArrow().to_pylist():
                 part = model[:, row["slice"] : row["slice"] + _WORDS_PER_SLICE]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.vectors import is_finite_vector
-from citeloom.operators import clustering
+from citeloom.operators import clustering, variance
 from citeloom.operators.clustering import BASELINE_K, SWEEP
 from citeloom.operators.scaling import spread, top_per_group
 from citeloom.operators.search import with_list_features
@@ -99,4 +99,4 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the articles' variance each principal component explains."""
-    return clustering.pca_variance(clusterable(read_table(spark, data_dir, "article_vectors")))
+    return variance.pca_variance(clusterable(read_table(spark, data_dir, "article_vectors")))

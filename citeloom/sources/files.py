@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,9 +39,16 @@ def scan_csv(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read headed CSV files with all columns as text, and unite them by column name.
 
     Headers may differ from path to path. The files under one folder or pattern must share theirs, which is checked.
+    Empty lines and later copies of a header, as joining files leaves them, are skipped.
     """
     reader = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT)
-    return union_all([reader.csv(path) for path in as_list(paths)], by_name=True)
+    return union_all([_without_header_copies(reader.csv(path)) for path in as_list(paths)], by_name=True)
+
+
+def _without_header_copies(table: DataFrame) -> DataFrame:
+    # Spark makes up the name _c<place> for an empty header field.
+    named = [name for place, name in enumerate(table.columns) if name != f"_c{place}"]
+    return table.where(F.array([F.col(f"`{name}`") for name in named]) != F.lit(named))
 
 
 def scan_parquet(spark: SparkSession, paths: Paths) -> DataFrame:

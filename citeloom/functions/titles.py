@@ -9,6 +9,8 @@ from pyspark.sql.types import DoubleType
 
 from citeloom.functions.characters import is_ascii
 
+_WORD_END_LENGTH = 5
+
 
 def normalized_title(title: Column) -> Column:
     """Lower-case words of letters and digits, separated by single spaces; null if there is no word."""
@@ -59,9 +61,24 @@ def shingles(words: Column, title: Column) -> Column:
 
 
 def word_bits(words: Column) -> Column:
-    """A 64-bit summary in which each word sets one bit, so common bits estimate common words."""
-    return F.aggregate(
-        words,
-        F.lit(0).cast("long"),
-        lambda bits, word: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(word))),
-    )
+    """Two 64-bit summaries, in which the ``starts`` and the ``ends`` of the words each set one bit.
+
+    Common bits estimate common words, and a typing error usually spares one end of its word.
+    """
+
+    def summary(start: int) -> Column:
+        def add(bits: Column, word: Column) -> Column:
+            place = F.hash(F.substring(word, start, _WORD_END_LENGTH))
+            return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+        return F.aggregate(words, F.lit(0).cast("long"), add)
+
+    return F.struct(summary(1).alias("starts"), summary(-_WORD_END_LENGTH).alias("ends"))
+
+
+def common_word_share(left: Column, right: Column) -> Column:
+    """From two :func:`word_bits`, about what share of the shorter title's words the other has too, beyond chance."""
+    common = sum(F.bit_count(left[side].bitwiseAND(right[side])) for side in ("starts", "ends"))
+    sizes = [F.bit_count(bits["starts"]) + F.bit_count(bits["ends"]) for bits in (left, right)]
+    by_chance = sizes[0] * sizes[1] / 128
+    return F.coalesce(F.try_divide(common - by_chance, F.least(*sizes) - by_chance), F.lit(1.0))

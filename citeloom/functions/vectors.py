@@ -28,16 +28,20 @@ def has_direction(vector: Column, dimensions: int = DIMENSIONS) -> Column:
 
 def cosine_similarity(left: Column, right: Column) -> Column:
     """The dot product over the product of the lengths, or ``UNDEFINED_COSINE`` where that is not a number."""
-
-    def dot(first: Column, second: Column) -> Column:
-        return F.aggregate(F.zip_with(first, second, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
-
-    cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
+    left, right, zero = left.cast("array<double>"), right.cast("array<double>"), F.lit(0.0)
+    dot = F.aggregate(F.zip_with(left, right, lambda a, b: a * b), zero, lambda total, product: total + product)
+    lengths = [F.sqrt(F.aggregate(vector, zero, lambda total, x: total + x * x)) for vector in (left, right)]
+    cosine = F.try_divide(dot, lengths[0] * lengths[1])
     return F.coalesce(F.nanvl(cosine, F.lit(None)), F.lit(UNDEFINED_COSINE))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """A column of lists as a matrix of doubles. A list that is not ``dimensions`` finite numbers becomes zeros."""
+    """A column of lists, or one from :func:`to_packed`, as a matrix of doubles.
+
+    A list that is not ``dimensions`` finite numbers becomes zeros.
+    """
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False))).reshape(-1, dimensions)
     fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), dimensions), False)
     matrix = np.zeros((len(vectors), dimensions))
     values = pc.list_flatten(vectors if pc.all(fits).as_py() else vectors.filter(fits))
@@ -52,6 +56,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, pa.array(matrix.ravel()))
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as raw doubles, which Spark stores and shuffles several times faster than lists."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; rows of zeros stay. Very large and very small numbers do not overflow."""
     largest = np.abs(matrix).max(axis=1, keepdims=True)

@@ -5,7 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.titles import edit_similarity, normalized_title, shingles, title_words, word_bits
+from citeloom.functions.titles import (
+    common_word_share,
+    edit_similarity,
+    normalized_title,
+    shingles,
+    title_words,
+    word_bits,
+)
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import skew_join, top_per_group, with_computed
 from citeloom.workspace import materialize, run_together
@@ -108,8 +115,7 @@ def _search_blocks(probes: DataFrame, postings: DataFrame, entries: DataFrame, t
 def _plausible(threshold: float) -> Column:
     """A cheap test on a title and an entry: their lengths allow the similarity, and enough of their words agree."""
     lengths = F.least("length", "entry_length") >= threshold * F.greatest("length", "entry_length") - 1e-9
-    common = F.bit_count(F.col("bits").bitwiseAND(F.col("entry_bits")))
-    return lengths & (common >= F.floor(COMMON_WORD_SHARE * F.least(F.bit_count("bits"), F.bit_count("entry_bits"))))
+    return lengths & (common_word_share(F.col("bits"), F.col("entry_bits")) >= COMMON_WORD_SHARE)
 
 
 def _frequent_title_pairs(titles: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:

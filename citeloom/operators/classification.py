@@ -13,7 +13,7 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ from citeloom.workspace import cached, materialize, run_together
 SEED = 42
 THRESHOLD = 0.5
 COMBINATIONS_PER_TASK = 10_000
+MAX_NEWTON_FEATURES = 2_000
+NEWTON_STEPS = 10
 
 _TREES = {"maxDepth": 5, "seed": SEED, "weightCol": "weight"}
 
@@ -34,9 +36,15 @@ def tally(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_logistic_regression(train: DataFrame) -> Model:
-    """With an intercept, no penalty and at most 100 iterations."""
-    model = LogisticRegression(maxIter=100, regParam=0.0, weightCol="weight").fit(train)
-    return model.setProbabilityCol("probabilities")
+    """With an intercept and no penalty.
+
+    Newton's method gets there in a few passes where L-BFGS needs a hundred, but MLlib offers it for narrow vectors
+    only. It is stopped early because the weight of a category without a single label 1 would fall forever.
+    """
+    if _width(train) <= MAX_NEWTON_FEATURES:
+        settings = {"family": "binomial", "maxIter": NEWTON_STEPS, "predictionCol": "probability"}
+        return GeneralizedLinearRegression(weightCol="weight", **settings).fit(train)
+    return LogisticRegression(maxIter=100, weightCol="weight").fit(train).setProbabilityCol("probabilities")
 
 
 def fit_decision_tree(train: DataFrame) -> Model:
@@ -82,9 +90,13 @@ def fit_classifiers(
     return {kind: PipelineModel([*encoding.stages, model]) for kind, model in zip(kinds, fitted)}
 
 
+def _width(encoded: DataFrame) -> int:
+    return encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
 def _described(encoded: DataFrame) -> DataFrame:
     """Tell MLlib that features and label are binary, so that it neither samples for thresholds nor counts classes."""
-    width = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+    width = _width(encoded)
     switches = {"num_attrs": width, "attrs": {"binary": [{"idx": place} for place in range(width)]}}
     return encoded.select(
         F.col("features").alias("features", metadata={"ml_attr": switches}),

@@ -56,7 +56,9 @@ class WordModel:
         """
         if self._in_memory is None:
             return self._embed_by_join(documents)
-        embedded = with_computed(documents, "_embedding", self._in_memory("tokens"))
+        # As a plain projection, the step shares one Python worker with a tokenizer that comes just before it.
+        embedded = documents.withColumn("_embedding", self._in_memory("tokens"))
+        embedded = with_computed(embedded, "_embedding", F.col("_embedding"))
         return embedded.select(*documents.columns, "_embedding.*")
 
     @cached_property

@@ -1,13 +1,14 @@
-"""Categorical columns as one sparse vector of one-hot blocks, through MLlib's feature stages."""
+"""Categorical columns as one sparse vector of one-hot blocks."""
 
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.scaling import collect_bounded
+from citeloom.workspace import materialize
 
 MAX_CATEGORIES = 100_000
 
@@ -57,11 +58,21 @@ def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
 
 
-def vector_layout(vector: Column) -> tuple[Column, Column]:
-    """The length of an MLlib vector, sparse or dense, and the ascending positions that are not zero."""
-    stored = F.unwrap_udt(vector)
-    dense = F.array_compact(F.transform(stored["values"], lambda value, place: F.when(value != 0, place)))
-    return F.coalesce(stored["size"], F.size(stored["values"])), F.coalesce(stored["indices"], dense)
+def one_hot_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The vector of :func:`one_hot` in plain columns: its ``width``, and the ascending ``active`` positions that hold 1.
+
+    It is built by joins with the category index, so it suits any number of categories and needs no MLlib type.
+    """
+    index = materialize(index_categories(df, columns), "categories")
+    sizes = dict(collect_bounded(index.groupBy("column_name").count(), len(columns), "encoded columns"))
+    encoded, places, width = df, [], 0
+    for number, name in enumerate(columns):
+        block, place = max(sizes.get(name, 0) - 1, 0), F.col("category_index")
+        own = index.where(F.col("column_name") == name).select("category", F.when(place < block, place + width))
+        encoded = encoded.join(own.toDF(name, f"_place{number}"), name)
+        places.append(F.nvl2(f"_place{number}", F.array(f"_place{number}"), F.array()))
+        width += block
+    return encoded.select(*df.columns, F.lit(width).alias("width"), F.concat(*places).alias("active"))
 
 
 def _quoted(text: str) -> str:

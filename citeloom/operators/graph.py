@@ -6,17 +6,31 @@ a repeated edge. An edge needs both its ends, but a lone end is still a vertex.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values, four_digit_year, primary_domain
-from citeloom.operators.cleaning import has_author
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import skew_join, top_rows
 from citeloom.operators.warehouse import explode_authors
 
 LONG_BYLINE = 32
 
+# The types of vertex that each graph leads from and to.
+GRAPH_ENDS = {
+    "authorship": ("author", "publication"),
+    "affiliation": ("author", "organisation"),
+    "domain": ("author", "domain"),
+    "citation_count": ("publication", "citation_count"),
+}
+_IDENTIFIED_BY = {
+    "author": "author_id",
+    "publication": "_id",
+    "organisation": "author_org",
+    "citation_count": "n_citation",
+}
+_ATTRIBUTES = {"author": {"name": "author_name"}, "publication": {"title": "title"}}
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -26,63 +40,67 @@ class Graph:
     edges: DataFrame
 
 
-def _vertices(rows: DataFrame, kind: str, identifier: Column, **attributes: str) -> DataFrame:
-    present = [F.col(source).alias(name) for name, source in attributes.items() if source in rows.columns]
-    return rows.select(identifier.alias("id"), F.lit(kind).alias("type"), *present)
-
-
-def _authors(publications: DataFrame) -> DataFrame:
-    return _vertices(explode_authors(publications), "author", F.col("author_id"), name="author_name")
+def _identifier(vertex_type: str) -> Column:
+    return primary_domain(F.col("fos")) if vertex_type == "domain" else F.col(_IDENTIFIED_BY[vertex_type])
 
 
-def _papers(publications: DataFrame) -> DataFrame:
-    return _vertices(publications, "publication", F.col("_id"), title="title")
+def _vertices(rows: DataFrame, *vertex_types: str) -> DataFrame:
+    """One row per non-null id. Where mentions of a vertex disagree on an attribute, the least value is kept."""
 
+    def mentions(vertex_type: str) -> DataFrame:
+        attributes = _ATTRIBUTES.get(vertex_type, {})
+        present = [F.col(source).alias(name) for name, source in attributes.items() if source in rows.columns]
+        return rows.select(_identifier(vertex_type).alias("id"), F.lit(vertex_type).alias("type"), *present)
 
-def _merged(*vertex_sets: DataFrame) -> DataFrame:
-    """One row per non-null id. Where mentions of a vertex disagree on an attribute, the least value is kept."""
-    mentions = union_all(vertex_sets, by_name=True).where(F.col("id").isNotNull())
-    return mentions.groupBy("id").agg(*(F.min(name).alias(name) for name in mentions.columns[1:]))
+    mentioned = union_all([mentions(vertex_type) for vertex_type in vertex_types], by_name=True).dropna(subset=["id"])
+    return mentioned.groupBy("id").agg(*(F.min(name).alias(name) for name in mentioned.columns[1:]))
 
 
-def _authorship_edges(publications: DataFrame, src: Column, dst: Column) -> DataFrame:
-    linked = explode_authors(publications).where(src.isNotNull() & dst.isNotNull())
-    return linked.select(src.alias("src"), dst.alias("dst"), "*")
+def graph_over(authorships: DataFrame, name: str) -> Graph:
+    """One of the ``GRAPH_ENDS`` graphs, with an edge per row of :func:`explode_authors` that carries all its columns."""
+    src, dst = map(_identifier, GRAPH_ENDS[name])
+    edges = authorships.select(src.alias("src"), dst.alias("dst"), "*").where("src IS NOT NULL AND dst IS NOT NULL")
+    return Graph(_vertices(authorships, *GRAPH_ENDS[name]), edges)
 
 
 def authorship_graph(publications: DataFrame) -> Graph:
-    """From authors to their publications. Edges carry the publication's fields, as in the next three graphs."""
-    vertices = _merged(_authors(publications), _papers(publications.where(has_author())))
-    return Graph(vertices, _authorship_edges(publications, F.col("author_id"), F.col("_id")))
+    """From authors to their publications."""
+    return graph_over(explode_authors(publications), "authorship")
 
 
 def affiliation_graph(publications: DataFrame) -> Graph:
     """From authors to the organisations they published from, once per authorship."""
-    organisation = F.col("author_org")
-    vertices = _merged(_authors(publications), _vertices(explode_authors(publications), "organisation", organisation))
-    return Graph(vertices, _authorship_edges(publications, F.col("author_id"), organisation))
+    return graph_over(explode_authors(publications), "affiliation")
 
 
 def domain_graph(publications: DataFrame) -> Graph:
     """From authors to the main field of study of each of their publications."""
-    domain = primary_domain(F.col("fos"))
-    vertices = _merged(_authors(publications), _vertices(publications.where(has_author()), "domain", domain))
-    return Graph(vertices, _authorship_edges(publications, F.col("author_id"), domain))
+    return graph_over(explode_authors(publications), "domain")
 
 
 def citation_count_graph(publications: DataFrame) -> Graph:
     """From publications to the text of their ``n_citation``, once per authorship."""
-    authored, count = publications.where(has_author()), F.col("n_citation")
-    vertices = _merged(_papers(authored), _vertices(authored, "citation_count", count))
-    return Graph(vertices, _authorship_edges(publications, F.col("_id"), count))
+    return graph_over(explode_authors(publications), "citation_count")
+
 
+def citation_graph(publications: DataFrame, with_degrees: bool = False) -> Graph:
+    """From each publication to the known publications it cites, each pair once. Self-citations stay.
 
-def citation_graph(publications: DataFrame) -> Graph:
-    """From each publication to the known publications it cites, each pair once. Self-citations stay."""
+    ``with_degrees`` adds ``src_out_degree`` and ``dst_in_degree`` to the edges. In-degrees are counted before the join
+    that finds the known publications, and a source's edges all come from one record, so its window is that small.
+    """
     records = publications.select("_id", distinct_values(F.col("references")).alias("cited")).distinct()
     cited = records.select(F.col("_id").alias("src"), F.explode("cited").alias("dst"))
-    known = publications.select(F.col("_id").alias("dst")).distinct()
-    return Graph(_merged(_papers(publications)), skew_join(cited, known, "dst", "left_semi").select("src", "dst"))
+    vertices = _vertices(publications, "publication")
+    if not with_degrees:
+        return Graph(vertices, skew_join(cited, vertices.select("id").toDF("dst"), "dst").select("src", "dst"))
+    mentions = records.select(F.posexplode(F.array_prepend(F.coalesce("cited", F.array()), F.col("_id"))))
+    targets = mentions.groupBy(F.col("col").alias("dst")).agg(
+        F.min("pos").alias("first"), F.count_if(F.col("pos") > 0).alias("dst_in_degree")
+    )
+    edges = skew_join(cited, targets.where(F.col("first") == 0), "dst")
+    out_degree = F.count("*").over(Window.partitionBy("src"))
+    return Graph(vertices, edges.select("src", "dst", out_degree.alias("src_out_degree"), "dst_in_degree"))
 
 
 def out_degrees(graph: Graph) -> DataFrame:
@@ -90,18 +108,6 @@ def out_degrees(graph: Graph) -> DataFrame:
     return graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_degree"))
 
 
-def in_degrees(graph: Graph) -> DataFrame:
-    """``id`` and ``in_degree`` of every vertex that has an incoming edge; repeated edges count."""
-    return graph.edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
-
-
-def edges_with_degrees(graph: Graph) -> DataFrame:
-    """The edges with ``src_out_degree`` and ``dst_in_degree``."""
-    leaving = skew_join(graph.edges, out_degrees(graph).toDF("src", "src_out_degree"), "src")
-    both = skew_join(leaving, in_degrees(graph).toDF("dst", "dst_in_degree"), "dst")
-    return both.select(*graph.edges.columns, "src_out_degree", "dst_in_degree")
-
-
 def top_authors(graph: Graph, k: int = 5) -> DataFrame:
     """The ``k`` authors with most edges in a graph that starts at authors, ranked; ties go to the lesser id."""
     return top_rows(out_degrees(graph).toDF("author_id", "out_degree"), [F.desc("out_degree"), "author_id"], k)

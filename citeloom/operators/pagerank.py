@@ -3,21 +3,22 @@
 Ranks start at 1. In each iteration a rank becomes ``reset`` plus ``1 - reset`` times its *inflow*: the sum, over the
 incoming edges, of the source's previous rank divided by the source's out-degree. Vertices without outgoing edges pass
 nothing on, and the ranks are finally scaled to sum to the number of vertices.
+
+The loop runs over numbered vertices. Its links stay partitioned by source, so a step shuffles only partial sums, and
+its state is stored in the shared folder every few steps, so a lost executor costs those steps at most.
 """
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values
 from citeloom.operators.graph import Graph
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import collect_bounded, skew_join
-from citeloom.workspace import cached, materialize, run_together, side_session
+from citeloom.workspace import cached, materialize, side_session
 
 RESET = 0.15
 ITERATIONS = 20
@@ -25,6 +26,14 @@ HOPS_PER_CHECKPOINT = 10
 MIN_LINKS_PER_PARTITION = 20_000
 MAX_LINKS_PER_PARTITION = 4_000_000
 
+# The loop's layout is fixed in advance, so adaptive planning has nothing to decide, and all steps can share their code.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 def pagerank(graph: Graph, reset: float = RESET, max_iter: int = ITERATIONS) -> DataFrame:
     """``id``, ``in_degree``, ``out_degree`` and ``pagerank`` of every vertex; repeated edges count.
@@ -35,21 +44,20 @@ def pagerank(graph: Graph, reset: float = RESET, max_iter: int = ITERATIONS) ->
     if max_iter < 1:
         raise ValueError("PageRank needs at least one iteration")
     edges = materialize(graph.edges.select("src", "dst"), "edges")
-    vertices = materialize(_with_degrees(graph.vertices, edges), "degrees")
-    senders = vertices.where(F.col("out_degree") > 0)
-    relays = senders.where(F.col("in_degree") > 0)
+    vertices = _numbered(_with_degrees(graph.vertices, edges), "vertices")
+    sends, receives = F.col("out_degree") > 0, F.col("in_degree") > 0
+    senders = vertices.where(sends).select("id", "number", 1 / F.col("out_degree")).toDF("src", "sender", "weight")
+    weighted = skew_join(edges, senders, "src")
 
-    if max_iter == 1 or relays.isEmpty():
-        previous = senders.withColumn("rank", F.lit(1.0 if max_iter == 1 else reset))
-    else:
-        into_relays = skew_join(edges, relays.select(F.col("id").alias("dst")), "dst", "left_semi")
-        shares = senders.select(F.col("id").alias("src"), (1 / F.col("out_degree")).alias("weight"))
-        inflow = _iterate([skew_join(into_relays, shares, "src")], reset, max_iter - 1)
-        previous = _ranks(senders, inflow, reset)
+    if max_iter == 1 or vertices.where(sends & receives).isEmpty():
+        sent = F.sum("weight") * (1.0 if max_iter == 1 else reset)
+        return _scaled_ranks(vertices, weighted.groupBy(F.col("dst").alias("id")).agg(sent.alias("inflow")), reset)
 
-    sent = previous.select(F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
-    inflow = skew_join(edges, sent, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
-    return _scaled(_ranks(vertices, inflow, reset))
+    receivers = vertices.where(receives).select("id", "number", sends).toDF("dst", "receiver", "relayed")
+    links = skew_join(weighted, receivers, "dst").select("sender", "receiver", "weight", "relayed")
+    with _Loop(links) as loop:
+        steps = [[loop.hop(loop.links.where("relayed"))]] * (max_iter - 1) + [[loop.hop(loop.links, reused=False)]]
+        return _scaled_ranks(vertices, loop.run(steps, reset), reset)
 
 
 def rank_by_influence(graph: Graph, vertex_type: str | None = None) -> DataFrame:
@@ -63,8 +71,9 @@ def rank_by_influence(graph: Graph, vertex_type: str | None = None) -> DataFrame
 def share_among_authors(publications: DataFrame, ranks: DataFrame) -> DataFrame:
     """Each author's number of ``papers`` and ``influence``: the sum of equal shares in their papers' ``pagerank``."""
     bylines = _bylines(publications).join(ranks.select(F.col("id").alias("_id"), "pagerank"), "_id")
-    shares = bylines.select(F.explode("team").alias("author_id"), F.try_divide("pagerank", F.size("team")).alias("share"))
-    return shares.groupBy("author_id").agg(F.count("*").alias("papers"), F.sum("share").alias("influence"))
+    shares = bylines.withColumn("share", F.try_divide("pagerank", F.size("team")))
+    by_author = shares.select(F.explode("team").alias("author_id"), "share").groupBy("author_id")
+    return by_author.agg(F.count("*").alias("papers"), F.sum("share").alias("influence"))
 
 
 def coauthor_pagerank(publications: DataFrame, reset: float = RESET, max_iter: int = ITERATIONS) -> DataFrame:
@@ -74,25 +83,30 @@ def coauthor_pagerank(publications: DataFrame, reset: float = RESET, max_iter: i
     byline, and each author has one more path that takes back what they sent to themselves. The work is linear in the
     number of authorships, however long the bylines are.
     """
-    seats = _bylines(publications).select("_id", (F.size("team") - 1).alias("partners"), F.explode("team").alias("id"))
-    seats = materialize(seats, "authorships")
-    authors = seats.groupBy("id").agg(F.sum("partners").alias("out_degree"), F.count_if(F.col("partners") > 0).alias("joint"))
-    authors = materialize(authors, "authors")
+    papers = _numbered(_bylines(publications).select("team"), "bylines")
+    seats = papers.select(F.explode("team"), "number", F.size("team") - 1).toDF("id", "via", "partners")
+    is_joint = F.col("partners") > 0
+    degrees = seats.groupBy("id").agg(F.sum("partners").alias("out_degree"), F.count_if(is_joint).alias("joint"))
+    authors = _numbered(degrees, "authors")
 
-    paper, own_path = F.concat(F.lit("p"), "_id").alias("via"), F.concat(F.lit("a"), "id").alias("via")
-    joint_work = seats.where(F.col("partners") > 0).select("id", paper, F.lit(1.0).alias("weight"))
-    connected = authors.where(F.col("out_degree") > 0)
-    routes = joint_work.union(connected.select("id", own_path, -F.col("joint").cast("double")))
-    outward = skew_join(routes, connected, "id").select("id", "via", 1 / F.col("out_degree"))
-    homeward = routes.select("via", "id", "weight")
-    inflow = _iterate([hop.toDF("src", "dst", "weight") for hop in (outward, homeward)], reset, max_iter)
-    return _scaled(_ranks(authors.drop("joint"), inflow, reset))
+    connected = authors.where(F.col("out_degree") > 0).withColumn("outward", 1 / F.col("out_degree"))
+    through_papers = skew_join(seats.where(is_joint), connected, "id").select("number", "via", "outward", F.lit(1.0))
+    own_paths = connected.select("number", -1 - F.col("number"), "outward", -F.col("joint"))
+    with _Loop(through_papers.union(own_paths).toDF("author", "via", "outward", "homeward")) as loop:
+        halves = [loop.links.select("author", "via", "outward"), loop.links.select("via", "author", "homeward")]
+        hops = [loop.hop(half.toDF("sender", "receiver", "weight")) for half in halves]
+        return _scaled_ranks(authors.drop("joint"), loop.run([hops] * max_iter, reset), reset)
 
 
 def _bylines(publications: DataFrame) -> DataFrame:
     return publications.select("_id", distinct_values(F.col("authors._id")).alias("team")).distinct()
 
 
+def _numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows with a unique ``number``. It is stored with them, so it stays the same if a later task runs again."""
+    return materialize(df.withColumn("number", F.monotonically_increasing_id()), purpose)
+
+
 def _with_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
     mentions = union_all([vertices.select("id"), ends], by_name=True)
@@ -101,82 +115,70 @@ def _with_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _rank_from(inflow: Column, reset: float) -> Column:
-    return reset + (1 - reset) * F.zeroifnull(inflow)
+def _rank_from_inflow(reset: float) -> Column:
+    return reset + (1 - reset) * F.zeroifnull("inflow")
 
 
-def _ranks(vertices: DataFrame, inflow: DataFrame, reset: float) -> DataFrame:
-    return vertices.join(inflow, "id", "left").withColumn("rank", _rank_from(F.col("inflow"), reset)).drop("inflow")
+def _scaled_ranks(vertices: DataFrame, inflow: DataFrame, reset: float) -> DataFrame:
+    """``vertices`` with their final ``pagerank``, from an ``inflow`` table whose first column identifies them."""
+    ranks = vertices.join(inflow, inflow.columns[0], "left").withColumn("pagerank", _rank_from_inflow(reset))
+    ranks = materialize(ranks.drop("inflow", "number"), "ranks")
+    return ranks.withColumn("pagerank", F.col("pagerank") / ranks.select(F.avg("pagerank")).first()[0])
 
 
-def _scaled(ranks: DataFrame) -> DataFrame:
-    ranks = materialize(ranks, "ranks")
-    return ranks.withColumn("pagerank", F.col("rank") / ranks.select(F.avg("rank")).scalar()).drop("rank")
-
-
-@dataclass(frozen=True)
 class _Hop:
-    """Weighted links, kept partitioned and sorted by source so that passing values along them shuffles only sums.
+    """Links of ``sender``, ``receiver`` and ``weight``, partitioned and sorted by sender.
 
-    The links of a *hub*, a source with more than a partition's share, are dealt out over ``pieces`` partitions, and
-    the hub's value is copied to each of them. There are fewer hubs than partitions.
+    The links of a *hub*, a sender with more than a partition's share, are dealt out over all partitions, and the hub's
+    value is copied to each piece. There are fewer hubs than partitions.
     """
 
-    links: DataFrame
-    hubs: list
-    pieces: int
-
-    @classmethod
-    def arrange(cls, links: DataFrame, link_count: int, partitions: int, stack: ExitStack) -> "_Hop":
-        heavy = links.groupBy("src").count().where(F.col("count") > link_count / partitions)
-        hubs = [row.src for row in collect_bounded(heavy, partitions, "hubs")] if partitions > 1 else []
-        keys = ["src", "piece"] if hubs else ["src"]
+    def __init__(self, links: DataFrame, links_per_partition: float, partitions: int) -> None:
+        heavy = links.groupBy("sender").count().where(F.col("count") > links_per_partition)
+        hubs = [row.sender for row in collect_bounded(heavy, partitions, "hubs")] if partitions > 1 else []
+        self.keys, self.copies = ["sender"], []
         if hubs:
-            piece = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(partitions))).otherwise(0)
-            links = links.withColumn("piece", piece)
-        arranged = links.repartition(partitions, *keys).sortWithinPartitions(*keys)
-        return cls(stack.enter_context(cached(arranged)), hubs, partitions)
+            pieces = F.when(F.col("sender").isin(hubs), partitions).otherwise(1)
+            links = links.withColumn("piece", F.pmod(F.hash("receiver"), pieces))
+            self.keys, self.copies = ["sender", "piece"], [F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")]
+        self.links = links.repartition(partitions, *self.keys).sortWithinPartitions(*self.keys)
 
-    def send(self, inflow: DataFrame | None, value: Column) -> DataFrame:
-        """The ``inflow`` of each target when every source sends ``value``, an expression of its own inflow."""
+    def send(self, inflow: DataFrame | None, total: Column) -> DataFrame:
+        """Each receiver's new inflow, where ``total`` sums an expression of ``weight`` and the sender's ``inflow``."""
         links = self.links
         if inflow is not None:
-            sources = inflow.withColumnRenamed("id", "src")
-            if self.hubs:
-                last_piece = F.when(F.col("src").isin(self.hubs), self.pieces - 1).otherwise(0)
-                sources = sources.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-            links = links.join(sources, ["src", "piece"] if self.hubs else ["src"], "left")
-        return links.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("weight") * value).alias("inflow"))
-
-
-def _loop_session(spark: SparkSession, partitions: int) -> SparkSession:
-    # The loop's layout is fixed in advance, so adaptive planning has nothing to decide and all steps can share code.
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    return side_session(spark, settings)
-
-
-def _iterate(hops: Sequence[DataFrame], reset: float, iterations: int) -> DataFrame:
-    """``id`` and ``inflow`` after ``iterations``, in each of which rank passes through all ``(src, dst, weight)`` hops."""
-    spark = hops[0].sparkSession
-    session = _loop_session(spark, 1)
-    stored = run_together(spark, [partial(materialize, hop, "links", session) for hop in hops])
-    link_count = stored[0].count()
-    busy_cores = min(spark.sparkContext.defaultParallelism, link_count // MIN_LINKS_PER_PARTITION)
-    partitions = max(1, busy_cores, link_count // MAX_LINKS_PER_PARTITION)
-    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
-
-    with ExitStack() as stack:
-        first, *others = [_Hop.arrange(links, link_count, partitions, stack) for links in stored]
-        inflow = None
-        for done in range(iterations):
-            if done and done * len(hops) % HOPS_PER_CHECKPOINT == 0:
-                inflow = materialize(inflow, "inflow")
-            inflow = first.send(inflow, _rank_from(F.col("inflow"), reset) if done else F.lit(1.0))
+            links = links.join(inflow.toDF("sender", "inflow").select("*", *self.copies), self.keys, "left")
+        return links.groupBy("receiver").agg(total)
+
+
+class _Loop(ExitStack):
+    """Stores the ``links``, opens them in a session that suits the loop, and holds the cached hops."""
+
+    def __init__(self, links: DataFrame) -> None:
+        super().__init__()
+        self.caller = links.sparkSession
+        session = side_session(self.caller, _LOOP_SETTINGS)
+        self.links = materialize(links, "links", session)
+        self.link_count = self.links.count()
+        busy_cores = min(session.sparkContext.defaultParallelism, self.link_count // MIN_LINKS_PER_PARTITION)
+        self.partitions = max(1, busy_cores, self.link_count // MAX_LINKS_PER_PARTITION)
+        session.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+
+    def hop(self, links: DataFrame, reused: bool = True) -> _Hop:
+        hop = _Hop(links.select("sender", "receiver", "weight"), self.link_count / self.partitions, self.partitions)
+        if reused:
+            self.enter_context(cached(hop.links))
+        return hop
+
+    def run(self, iterations: Sequence[Sequence[_Hop]], reset: float) -> DataFrame:
+        """``number`` and ``inflow`` after the iterations, in each of which rank passes through its hops in turn."""
+        start, rank, relay = (F.sum(F.col("weight") * value) for value in (1.0, _rank_from_inflow(reset), F.col("inflow")))
+        inflow, hops_since_checkpoint = None, 0
+        for first, *others in iterations:
+            if hops_since_checkpoint >= HOPS_PER_CHECKPOINT:
+                inflow, hops_since_checkpoint = materialize(inflow.toDF("number", "inflow"), "inflow"), 0
+            inflow = first.send(inflow, start if inflow is None else rank)
             for hop in others:
-                inflow = hop.send(inflow, F.col("inflow"))
-        return materialize(inflow, "inflow", spark)
+                inflow = hop.send(inflow, relay)
+            hops_since_checkpoint += 1 + len(others)
+        return materialize(inflow.toDF("number", "inflow"), "inflow", self.caller)

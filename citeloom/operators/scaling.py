@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 10_000
+MAX_BROADCAST_KEYS = 500_000
 
 
 class TooLargeError(ValueError):
@@ -27,6 +28,14 @@ def arrow_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
+def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count a narrow table of keys and mark it for broadcast if it is small; a larger one is left to be shuffled.
+
+    This spares the large side of a join its shuffle, which would begin before Spark has measured the small side.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys.distinct()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of heavy work. A large scan stays as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

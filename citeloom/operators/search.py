@@ -1,7 +1,8 @@
 """Exact cosine search: every request is compared with every article in one scan of the corpus."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from citeloom.functions.vectors import DIMENSIONS, UNDEFINED_COSINE, cosine_similarity, to_matrix, unit_rows
+from citeloom.functions.vectors import DIMENSIONS, UNDEFINED_COSINE, to_matrix, unit_rows
 from citeloom.operators.embedding import WordModel
-from citeloom.operators.scaling import arrow_if_small, top_rows
+from citeloom.operators.scaling import arrow_if_small
 from citeloom.operators.tokenizer import Tokenizer
+from citeloom.sources.files import inline_table
 
 MAX_REQUESTS_PER_TASK = 10_000
 MAX_ARTICLES_PER_TASK = 100_000
+REQUEST_VECTORS = "request_id long, top_n int, features array<double>"
 _REQUESTS_PER_PRODUCT = 128
+_BEST_FIRST = [("cosim", "descending"), ("_id", "ascending")]
 
 # Far more than a matrix product's rounding error, which differs with a row's place in the matrix.
 _ROUNDING_MARGIN = 1e-12
@@ -34,8 +38,8 @@ def with_list_features(articles: DataFrame) -> DataFrame:
 
 def top_k_similar(articles: DataFrame, vector: list[float], k: int) -> DataFrame:
     """The ``k`` different articles with the highest ``cosim`` to one vector, ranked; ties go to the lesser ``_id``."""
-    scored = articles.withColumn("cosim", cosine_similarity(F.col("features"), F.lit(np.array(vector, np.float64))))
-    return top_rows(scored.drop("features").distinct(), [F.desc("cosim"), "_id"], k)
+    request = inline_table(articles.sparkSession, [(0, k, vector)], REQUEST_VECTORS)
+    return nearest_articles(request, articles, len(vector), distinct=True).drop("request_id")
 
 
 def embed_requests(requests: DataFrame, tokenizer: Tokenizer, model: WordModel) -> DataFrame:
@@ -49,26 +53,29 @@ def semantic_search(requests: DataFrame, articles: DataFrame, tokenizer: Tokeniz
 
 
 def nearest_articles(
-    requests: DataFrame, articles: DataFrame, dimensions: int = DIMENSIONS, max_requests: int = MAX_REQUESTS_PER_TASK
+    requests: DataFrame,
+    articles: DataFrame,
+    dimensions: int = DIMENSIONS,
+    distinct: bool = False,
+    max_requests: int = MAX_REQUESTS_PER_TASK,
 ) -> DataFrame:
     """For each request, its ``top_n`` article rows: ``request_id``, ``rank``, their other columns and ``cosim``.
 
-    Rows are ordered by descending cosine, then by ``_id``; repeated rows each take a place. Up to ``max_requests`` are
-    broadcast, and each task keeps only its own best rows, so the corpus is not shuffled. More requests are searched in
-    groups of that size.
+    Rows are ordered by descending cosine, then by ``_id``. Copies of a row each take a place, unless ``distinct``. Up
+    to ``max_requests`` are broadcast, and each task keeps only its own best rows, so the corpus is not shuffled. More
+    requests are searched in groups of that size.
     """
     requests = requests.select("request_id", "top_n", "features").where(F.col("top_n") > 0)
     details = [field for field in articles.schema if field.name != "features"]
     schema = StructType([*requests.schema[:2], *details]).add("cosim", DoubleType()).toNullable()
+    best_hits = partial(_best_hits, dimensions=dimensions, distinct=distinct)
     few = arrow_if_small(requests, max_requests)
     if few is None:
-        return rank_hits(_search_in_groups(requests, articles, dimensions, max_requests, schema))
-    shared = articles.sparkSession.sparkContext.broadcast(few)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _best_hits(shared.value, (pa.table(batch) for batch in batches), dimensions)
-
-    return rank_hits(articles.mapInArrow(search, schema))
+        hits = _search_in_groups(requests, articles, best_hits, max_requests, schema)
+    else:
+        shared = articles.sparkSession.sparkContext.broadcast(few)
+        hits = articles.mapInArrow(lambda batches: best_hits(shared.value, map(pa.table, batches)), schema)
+    return rank_hits(hits.distinct() if distinct else hits)
 
 
 def rank_hits(hits: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def rank_hits(hits: DataFrame) -> DataFrame:
 
 
 def _search_in_groups(
-    requests: DataFrame, articles: DataFrame, dimensions: int, group_size: int, schema: StructType
+    requests: DataFrame, articles: DataFrame, best_hits: Callable, group_size: int, schema: StructType
 ) -> DataFrame:
     groups = math.ceil(requests.count() / group_size)
     shards = max(1, math.ceil(articles.count() / MAX_ARTICLES_PER_TASK))
@@ -90,28 +97,35 @@ def _search_in_groups(
     tile, arrow_schema = ["_group", "_shard"], to_arrow_schema(schema)
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
-        hits = [batch.cast(arrow_schema) for batch in _best_hits(group, [shard.drop_columns(tile)], dimensions)]
+        hits = [batch.cast(arrow_schema) for batch in best_hits(group, [shard.drop_columns(tile)])]
         return pa.Table.from_batches(hits, arrow_schema)
 
     return asked.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(search, schema)
 
 
-def _best_hits(requests: pa.Table, parts: Iterable[pa.Table], dimensions: int) -> Iterator[pa.RecordBatch]:
+def _best_hits(
+    requests: pa.Table, parts: Iterable[pa.Table], dimensions: int, distinct: bool
+) -> Iterator[pa.RecordBatch]:
     """Each request's best rows among all ``parts`` of the corpus that one task sees."""
     wanted, limits = unit_rows(to_matrix(requests["features"], dimensions)), requests["top_n"].to_pylist()
     best: dict[int, pa.Table] = {}
-    for articles in filter(len, parts):
+    once = _first_of_each_id if distinct else pa.table
+    for articles in map(once, filter(len, parts)):
         details = articles.drop_columns("features")
         for request, rows, cosines in _closest_rows(wanted, limits, articles):
             hits = details.take(rows).append_column("cosim", pa.array(cosines))
             if request in best:
-                hits = pa.concat_tables([best[request], hits]).sort_by([("cosim", "descending"), ("_id", "ascending")])
+                hits = once(pa.concat_tables([best[request], hits])).sort_by(_BEST_FIRST)
             best[request] = hits.slice(0, limits[request])
     for request, hits in best.items():
         asked = requests.select(["request_id", "top_n"]).take(np.full(len(hits), request))
         yield from pa.table([*asked.columns, *hits.columns], [*asked.column_names, *hits.column_names]).to_batches()
 
 
+def _first_of_each_id(rows: pa.Table) -> pa.Table:
+    return rows.take(pc.index_in(rows["_id"].unique(), value_set=rows["_id"].combine_chunks()))
+
+
 def _closest_rows(
     wanted: np.ndarray, limits: list[int], articles: pa.Table
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -15,18 +15,18 @@ hash table in each task; Spark's own map lookup would scan the whole lexicon for
 
 import json
 import re
-import string
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.characters import is_ascii, lower_ascii
+from citeloom.functions.characters import lower_ascii
 from citeloom.functions.numbers import fingerprint
 from citeloom.functions.publications import document_text
 from citeloom.operators.cleaning import filter_language
@@ -35,7 +35,7 @@ from citeloom.operators.scaling import TooLargeError, arrow_if_small, collect_bo
 
 MAX_LEXICON_IN_MEMORY = 1_000_000
 MAX_FORMS_IN_PATTERN = 2_000
-REMEMBERED_CHUNKS = 1 << 18
+REMEMBERED_PIECES = 1 << 18
 
 _RUN = "[a-z0-9']"
 _WORD = "(?<![a-z0-9])[a-z]{2,}+(?![0-9])"
@@ -46,12 +46,13 @@ def _forms(lexicon: DataFrame, kind: str) -> DataFrame:
 
 
 def _replace_matches(text: Column, pattern: str, replacements: Mapping[str, str]) -> Column:
-    """``text`` with every match of ``pattern`` replaced as the table says, all at once."""
+    """``text`` with every listed match of ``pattern`` replaced, all at once."""
     if not replacements:
         return text
     table = F.from_json(F.lit(json.dumps(replacements)), "map<string, string>")
     between, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
-    return F.array_join(F.zip_with(between, matches, lambda kept, match: F.concat_ws("", kept, table[match])), "")
+    parts = F.zip_with(between, matches, lambda kept, match: F.concat_ws("", kept, F.coalesce(table[match], match)))
+    return F.array_join(parts, "")
 
 
 def _rewrite_elements(df: DataFrame, column: str, forms: DataFrame, rewrite: Column) -> DataFrame:
@@ -74,12 +75,8 @@ def fold_accents(df: DataFrame, column: str, lexicon: DataFrame) -> DataFrame:
     """Replace the listed letters in a text column by their ASCII spelling; all else stays as it is."""
     single = _forms(lexicon, "letter").where(F.length("form") == 1)
     letters = dict(collect_bounded(single, sys.maxunicode + 1, "letters"))
-    pattern = "[" + "".join(f"\\x{{{ord(letter):x}}}" for letter in letters) + "]"
-    text = F.col(column)
-    if any(map(str.isascii, letters)):
-        return with_computed(df, column, _replace_matches(text, pattern, letters))
-    folded = _replace_matches(text, rf"[\P{{ASCII}}&&{pattern}]", letters)
-    return with_computed(df, column, F.when(is_ascii(text), text).otherwise(folded))
+    listed_ascii = "".join(f"\\x{ord(letter):02x}" for letter in letters if letter.isascii())
+    return with_computed(df, column, _replace_matches(F.col(column), rf"[\P{{ASCII}}{listed_ascii}]", letters))
 
 
 def expand_contractions(
@@ -115,21 +112,44 @@ def lemmatize(df: DataFrame, column: str, lexicon: DataFrame) -> DataFrame:
     return _rewrite_elements(df, column, _forms(lexicon, "lemma"), F.coalesce("replacement", "form"))
 
 
-def _text_tokenizer(lists: Mapping[str, Mapping[str, str]]) -> Callable[[str], list[str]]:
-    letters = {ord(form): spelling for form, spelling in lists["letter"].items() if len(form) == 1}
-    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-    contractions, stop_words, lemmas = lists["contraction"], lists["stop"], lists["lemma"]
-    runs, words = re.compile(f"{_RUN}+"), re.compile(_WORD)
+class _WordLists:
+    """The steps for one short piece of text, with the lexicon in hash tables."""
 
-    def tokens(text: str) -> list[str]:
-        expanded = runs.sub(lambda run: contractions.get(run[0], run[0]), text.translate(letters).translate(lower))
-        return [lemmas.get(word, word) for word in words.findall(expanded) if word not in stop_words]
+    def __init__(self, entries: pa.Table) -> None:
+        lists: dict[str, dict[str, str]] = defaultdict(dict)
+        for kind, form, replacement in zip(*(column.to_numpy() for column in entries.columns)):
+            lists[kind][form] = replacement
+        self.letters = {ord(form): spelling for form, spelling in lists["letter"].items() if len(form) == 1}
+        self.contractions, self.stop_words, self.lemmas = lists["contraction"], lists["stop"], lists["lemma"]
+        self.runs, self.words = re.compile(f"({_RUN}+)"), re.compile(_WORD)
+
+    def folded(self, text: str) -> str:
+        return text.translate(self.letters)
+
+    def expanded(self, text: str) -> str:
+        parts = self.runs.split(self.folded(text).encode().lower().decode())
+        parts[1::2] = [self.contractions.get(run, run) for run in parts[1::2]]
+        return "".join(parts)
+
+    def tokens(self, text: str) -> list[str]:
+        words = self.words.findall(self.expanded(text))
+        return [self.lemmas.get(word, word) for word in words if word not in self.stop_words]
+
+    def per_piece(self, step: Callable[[str], object], result: pa.DataType) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from a batch of texts to the results of ``step`` for each text's pieces between spaces.
+
+        No step looks across a space, unless the lexicon replaces spaces too. So Arrow splits the texts, and each
+        different piece is worked out only once.
+        """
+        remembered, splits = lru_cache(REMEMBERED_PIECES)(step), 0 if ord(" ") in self.letters else None
+
+        def apply(texts: pa.Array) -> pa.ListArray:
+            pieces = pc.split_pattern(texts.fill_null(""), " ", max_splits=splits)
+            encoded = pieces.flatten().dictionary_encode()
+            results = pa.array(map(remembered, encoded.dictionary.to_numpy(zero_copy_only=False)), result)
+            return pa.ListArray.from_arrays(pieces.offsets, results.take(encoded.indices))
 
-    if ord(" ") in letters:
-        return tokens
-    # No step looks across a space, so each different chunk between spaces needs to be worked out only once.
-    remembered = lru_cache(REMEMBERED_CHUNKS)(tokens)
-    return lambda text: list(chain.from_iterable(map(remembered, text.split(" "))))
+        return apply
 
 
 class Tokenizer:
@@ -138,10 +158,27 @@ class Tokenizer:
     def __init__(self, lexicon: DataFrame, max_in_memory: int = MAX_LEXICON_IN_MEMORY) -> None:
         self.lexicon, self.max_in_memory = lexicon, max_in_memory
 
+    def normalize(self, df: DataFrame, column: str) -> DataFrame:
+        """Add ``folded`` and ``expanded``: a text column after the first and the second step, null being empty."""
+        shared = self._shared_entries
+        if shared is None:
+            folded = fold_accents(df.withColumn("folded", F.coalesce(column, F.lit(""))), "folded", self.lexicon)
+            return expand_contractions(folded.withColumn("expanded", F.col("folded")), "expanded", self.lexicon)
+
+        def normalize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            lists = _WordLists(shared.value)
+            steps = [lists.per_piece(step, pa.string()) for step in (lists.folded, lists.expanded)]
+            for texts in batches:
+                forms = [pc.binary_join(step(texts), " ") for step in steps]
+                yield pa.StructArray.from_arrays(forms, ["folded", "expanded"])
+
+        forms = F.arrow_udf(normalize, "struct<folded string, expanded string>")(column)
+        return df.withColumn("_forms", forms).select(*df.columns, "_forms.*")
+
     def tokenize(self, df: DataFrame, column: str) -> DataFrame:
         """Add ``tokens``: the lemmas of a text column in order, with repeats. A null text has none."""
-        if self._one_pass is not None:
-            return df.withColumn("tokens", self._one_pass(column))
+        if self._shared_entries is not None:
+            return df.withColumn("tokens", self._one_pass()(column))
         return (
             df.withColumn("tokens", F.col(column))
             .transform(fold_accents, "tokens", self.lexicon)
@@ -153,24 +190,23 @@ class Tokenizer:
 
     def register_sql_function(self, name: str = "tokenize") -> None:
         """Make ``name(text)`` callable from SQL in the lexicon's session. The lexicon has to fit in memory."""
-        if self._one_pass is None:
+        if self._shared_entries is None:
             raise TooLargeError(f"A SQL function cannot hold more than {self.max_in_memory:,} lexicon entries")
-        self.lexicon.sparkSession.udf.register(name, self._one_pass)
+        self.lexicon.sparkSession.udf.register(name, self._one_pass())
 
     @cached_property
-    def _one_pass(self) -> Callable[[Column | str], Column] | None:
+    def _shared_entries(self) -> Broadcast | None:
         entries = arrow_if_small(self.lexicon.select("kind", "form", "replacement"), self.max_in_memory)
-        if entries is None:
-            return None
-        lists: dict[str, dict[str, str]] = defaultdict(dict)
-        for kind, form, replacement in zip(*entries.to_pydict().values()):
-            lists[kind][form] = replacement
-        shared = self.lexicon.sparkSession.sparkContext.broadcast(lists)
+        return None if entries is None else self.lexicon.sparkSession.sparkContext.broadcast(entries)
+
+    def _one_pass(self) -> Callable[[Column | str], Column]:
+        shared = self._shared_entries
 
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _text_tokenizer(shared.value)
-            for texts in batches:
-                yield pa.array([tokens(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+            lists = _WordLists(shared.value)
+            tokens_per_piece = lists.per_piece(lists.tokens, pa.list_(pa.string()))
+            for nested in map(tokens_per_piece, batches):
+                yield pa.ListArray.from_arrays(nested.values.offsets.take(nested.offsets), nested.values.values)
 
         return F.arrow_udf(tokenize, "array<string>")
 

@@ -7,6 +7,7 @@ measures it: a fixed draw of articles is searched exactly, and the probes must r
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.numbers import keyed_uniform
-from citeloom.functions.vectors import DIMENSIONS, has_direction, to_lists, to_matrix, unit_rows
+from citeloom.functions.vectors import DIMENSIONS, has_direction, to_lists, to_matrix, to_packed, unit_rows
 from citeloom.operators import clustering
-from citeloom.operators.scaling import collect_bounded, top_per_group, with_computed
-from citeloom.operators.search import nearest_articles, rank_hits
+from citeloom.operators.scaling import collect_bounded, top_per_group
+from citeloom.operators.search import REQUEST_VECTORS, nearest_articles
 from citeloom.sources import paths
 from citeloom.sources.files import inline_table, scan_parquet, sink_parquet
 from citeloom.workspace import materialize
@@ -28,15 +29,16 @@ MIN_PROBES = 2
 MAX_CELLS = 32_768
 MAX_ROWS_PER_TILE = 16_384
 _TRAINING_ROWS_PER_CELL = 64
-_TRAINING_PASSES = 3
-_TRIAL_QUERIES = 256
+_TRAINING_PASSES = 4
+_TRIAL_QUERIES = 200
 _QUERIES_PER_PRODUCT = 256
+_FEW_NEIGHBOURS = 12
 _LAYOUT = "cell int, centre array<double>, size long, probes int"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` holds each article's ``_id``, ``cell`` and ``direction`` (a unit vector as raw doubles)."""
+    """``entries`` holds each article's ``_id``, its ``cell`` and its direction as packed ``features``."""
 
     entries: DataFrame
     centres: np.ndarray
@@ -48,14 +50,14 @@ class VectorIndex:
         """Index stored, :func:`searchable` articles at ``path``, tuned to find up to ``neighbours`` per query."""
         count = articles.count()
         cells = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
-        drawn = unit_rows(clustering.draw_vectors(articles, cells + _TRIAL_QUERIES, SEED, dimensions))
+        drawn = clustering.draw_vectors(articles, cells + _TRIAL_QUERIES, SEED, dimensions)
         centres = _trained_centres(articles, count, drawn[:cells]) if count else np.zeros((1, dimensions))
-        located = _located(articles, centres, 1).select("_id", F.col("cells")[0].alias("cell"), "direction")
-        # Each file holds few cells, in order, so a search skips the files and row groups of the cells it does not probe.
+        located = articles.withColumn("cell", _nearest_cells(articles.sparkSession, centres, 1)[0])
+        # Each file holds few cells, in order, so a search skips the files and row groups of cells it does not probe.
         entries = sink_parquet(located.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{path}/entries")
         counted = dict(collect_bounded(entries.groupBy("cell").count(), MAX_CELLS, "cells"))
         sizes = [counted.get(cell, 0) for cell in range(len(centres))]
-        probes = _needed_probes(articles, centres, drawn[-_TRIAL_QUERIES:], neighbours)
+        probes = _needed_probes(entries, centres, drawn[-_TRIAL_QUERIES:], neighbours)
         layout = [(cell, centre, sizes[cell], probes) for cell, centre in enumerate(centres.tolist())]
         sink_parquet(inline_table(articles.sparkSession, layout, _LAYOUT), f"{path}/cells")
         return cls(entries, centres, sizes, probes)
@@ -72,31 +74,41 @@ class VectorIndex:
     def search(self, requests: DataFrame, effort: float = 1.0, tile: int = MAX_ROWS_PER_TILE) -> DataFrame:
         """``request_id``, ``rank``, ``_id`` and true ``cosim`` of about the ``top_n`` articles nearest each request.
 
-        ``effort`` multiplies the probes. Requests without a direction get nothing. A cell with more than ``tile``
-        requests or articles is cut into tiles of that size, so a crowded cell is spread out and none of it is skipped.
+        ``effort`` multiplies the probes. Requests without a direction get nothing.
         """
-        usable = requests.where(has_direction(F.col("features"), self.centres.shape[1]) & (F.col("top_n") > 0))
-        located = materialize(_located(usable, self.centres, math.ceil(self.probes * effort)), "probes")
-        probes = located.select("request_id", "top_n", "direction", F.explode("cells").alias("cell"))
+        found = self.hit_lists(_directions(requests, self.centres.shape[1]), effort, tile)
+        return _ranked(found, F.slice("hits", 1, F.col("top_n")))
+
+    def hit_lists(self, requests: DataFrame, effort: float = 1.0, tile: int = MAX_ROWS_PER_TILE) -> DataFrame:
+        """For requests with packed directions, ``hits``: the ``top_n`` of every probed tile together, best first.
+
+        A cell with more than ``tile`` requests or articles is cut into tiles of that size, so a crowded cell is spread
+        over many tasks and none of it is skipped.
+        """
+        probed = _nearest_cells(requests.sparkSession, self.centres, math.ceil(self.probes * effort))
+        located = materialize(requests.withColumn("cells", probed), "probes")
+        probes = located.select("request_id", "top_n", "features", F.explode("cells").alias("cell"))
         demand = dict(collect_bounded(probes.groupBy("cell").count(), MAX_CELLS, "cells"))
         groups = _per_cell([math.ceil(demand.get(cell, 1) / tile) for cell in range(len(self.sizes))])
         shards = _per_cell([math.ceil(max(size, 1) / tile) for size in self.sizes])
 
         asked = probes.withColumn("group", F.pmod(F.hash("request_id"), groups))
         asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        offered = self.entries.where(F.col("cell").isin(list(demand)))
+        offered = self.entries.where(f"cell IN ({', '.join(map(str, demand)) or 'NULL'})")
         offered = offered.withColumn("shard", F.pmod(F.hash("_id"), shards))
         offered = offered.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
         tiles = asked.groupBy("cell", "group", "shard").cogroup(offered.groupBy("cell", "group", "shard"))
         key_type = requests.schema["request_id"].dataType.simpleString()
-        hits = tiles.applyInArrow(_search_tile, f"request_id {key_type}, top_n int, _id string, cosim double")
-        return rank_hits(hits)
+        found = tiles.applyInArrow(
+            partial(_search_tile, self.centres.shape[1]),
+            f"request_id {key_type}, top_n int, hits array<struct<negated_cosim double, _id string>>",
+        )
+        return found.groupBy("request_id", "top_n").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
 
 
 def searchable(articles: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """A stored table of the ``_id`` and ``features`` of each different article whose vector has a direction."""
-    usable = articles.where(has_direction(F.col("features"), dimensions))
-    return materialize(usable.select("_id", "features").distinct(), "searchable")
+    """A stored table of each different article that has a direction: its ``_id``, and that direction packed."""
+    return materialize(_directions(articles.select("_id", "features"), dimensions).distinct(), "searchable")
 
 
 def related_articles(articles: DataFrame, index_path: str, k: int = 5, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -106,75 +118,80 @@ def related_articles(articles: DataFrame, index_path: str, k: int = 5, dimension
     all of them are searched for. A vector that a third of the corpus shares thus costs no more than any other.
     """
     articles = searchable(articles, dimensions)
-    hashed = articles.withColumn("_hash", F.xxhash64("features"))
-    contenders = top_per_group(hashed, ["_hash", "features"], ["_id"], k + 1).select("_id", "features")
-    index = VectorIndex.build(materialize(contenders, "contenders"), index_path, k, dimensions)
-    hits = index.search(articles.select(F.col("_id").alias("request_id"), F.lit(k + 1).alias("top_n"), "features"))
-    others = top_per_group(hits.where(F.col("_id") != F.col("request_id")), ["request_id"], [F.desc("cosim"), "_id"], k)
-    return others.toDF("_id", "rank", "related_id", "cosim")
+    contenders = materialize(top_per_group(articles, ["features"], ["_id"], k + 1).drop("rank"), "contenders")
+    index = VectorIndex.build(contenders, index_path, k, dimensions)
+    found = index.hit_lists(articles.select(F.col("_id").alias("request_id"), F.lit(k + 1).alias("top_n"), "features"))
+    others = F.filter(F.slice("hits", 1, k + 1), lambda hit: hit["_id"] != F.col("request_id"))
+    return _ranked(found, F.slice(others, 1, k)).toDF("_id", "rank", "related_id", "cosim")
+
+
+def _ranked(found: DataFrame, hits: Column) -> DataFrame:
+    listed = found.select("request_id", F.posexplode(hits).alias("place", "hit"))
+    return listed.selectExpr("request_id", "place + 1 AS rank", "hit._id", "0 - hit.negated_cosim AS cosim")
 
 
 def _per_cell(values: list[int]) -> Column:
     return F.from_json(F.lit(str(values)), "array<int>")[F.col("cell")]
 
 
-def _closest(directions: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
-    """For each direction, the numbers of the ``count`` closest ``offered`` ones, in no particular order."""
-    count = min(count, len(offered))
-    starts = range(0, max(len(directions), 1), _QUERIES_PER_PRODUCT)
-    scores = (directions[start : start + _QUERIES_PER_PRODUCT] @ offered.T for start in starts)
-    return np.concatenate([np.argpartition(part, -count, axis=1)[:, -count:].astype(np.int32) for part in scores])
+def _directions(vectors: DataFrame, dimensions: int) -> DataFrame:
+    def pack(features: pa.Array) -> pa.Array:
+        return to_packed(unit_rows(to_matrix(features, dimensions)))
 
+    usable = vectors.where(has_direction(F.col("features"), dimensions))
+    return usable.withColumn("features", F.arrow_udf(pack, "binary")("features"))
 
-def _located(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """``vectors`` with their ``direction`` and their ``count`` nearest ``cells`` in place of ``features``."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+def _closest(directions: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
+    """For each direction, the numbers of the ``count`` closest ``offered`` ones, judged in single precision."""
+    count, offered = np.clip(count, 1, len(offered)), offered.astype(np.float32)
+    best = np.empty((len(directions), count), np.int32)
+    for start in range(0, len(directions), _QUERIES_PER_PRODUCT):
+        part = slice(start, start + _QUERIES_PER_PRODUCT)
+        scores = directions[part].astype(np.float32) @ offered.T
+        if count > _FEW_NEIGHBOURS:
+            best[part] = np.argpartition(scores, -count, axis=1)[:, -count:]
+            continue
+        for place in range(count):
+            best[part, place] = scores.argmax(axis=1)
+            scores[np.arange(len(scores)), best[part, place]] = -np.inf
+    return best
+
+
+def _nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
+    shared = spark.sparkContext.broadcast(centres)
 
     def locate(features: pa.Array) -> pa.Array:
-        directions = unit_rows(to_matrix(features, shared.value.shape[1]))
-        packed = pa.array([direction.tobytes() for direction in directions], pa.binary())
-        cells = to_lists(_closest(directions, shared.value, count))
-        return pa.StructArray.from_arrays([packed, cells], ["direction", "cells"])
+        return to_lists(_closest(to_matrix(features, shared.value.shape[1]), shared.value, count))
 
-    location = F.arrow_udf(locate, "struct<direction binary, cells array<int>>")("features")
-    return with_computed(vectors, "_location", location).select("*", "_location.*").drop("features", "_location")
+    return F.arrow_udf(locate, "array<int>")("features")
 
 
 def _trained_centres(articles: DataFrame, count: int, starts: np.ndarray) -> np.ndarray:
-    cells, dimensions = starts.shape
-
-    def normalize(features: pa.Array) -> pa.Array:
-        return to_lists(unit_rows(to_matrix(features, dimensions)))
-
+    cells = len(starts)
     training = articles.where(keyed_uniform(F.col("_id"), "cells", SEED) < _TRAINING_ROWS_PER_CELL * cells / count)
-    directions = training.select(F.arrow_udf(normalize, "array<double>")("features").alias("features"))
-    return unit_rows(clustering.refine_centres(directions, {cells: starts}, _TRAINING_PASSES)[cells].centres)
+    return unit_rows(clustering.refine_centres(training, {cells: starts}, _TRAINING_PASSES)[cells].centres)
 
 
-def _needed_probes(articles: DataFrame, centres: np.ndarray, trials: np.ndarray, neighbours: int) -> int:
+def _needed_probes(entries: DataFrame, centres: np.ndarray, trials: np.ndarray, neighbours: int) -> int:
     if len(centres) <= MIN_PROBES:
         return len(centres)
     rows = [(number, neighbours + 1, trial) for number, trial in enumerate(trials.tolist())]
-    requests = inline_table(articles.sparkSession, rows, "request_id int, top_n int, features array<double>")
-    exact = nearest_articles(requests, articles.withColumn("vector", F.col("features")), centres.shape[1])
-    found = exact.where(F.col("rank") > 1).select("request_id", "vector").toArrow()
-    homes = _closest(unit_rows(to_matrix(found["vector"], centres.shape[1])), centres, 1)[:, 0]
+    exact = nearest_articles(inline_table(entries.sparkSession, rows, REQUEST_VECTORS), entries, centres.shape[1])
+    found = exact.where(F.col("rank") > 1).select("request_id", "cell").toArrow()
     probe_number = (-trials @ centres.T).argsort(axis=1).argsort(axis=1) + 1
-    needed = probe_number[found["request_id"].to_numpy(), homes]
+    needed = probe_number[found["request_id"].to_numpy(), found["cell"].to_numpy()]
     return max(MIN_PROBES, int(np.quantile(needed, TARGET_RECALL, method="higher")))
 
 
-def _unpacked(directions: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(directions.to_pylist())).reshape(len(directions), -1)
-
-
-def _search_tile(requests: pa.Table, articles: pa.Table) -> pa.Table:
-    """The best articles of one tile for each of its requests: picked in single precision, scored in double."""
-    askers, rows, cosines = np.empty(0, int), np.empty(0, int), np.empty(0)
-    if len(requests) and len(articles):
-        wanted, offered = _unpacked(requests["direction"]), _unpacked(articles["direction"])
-        best = _closest(wanted.astype(np.float32), offered.astype(np.float32), requests["top_n"].to_numpy().max())
-        cosines = np.concatenate([(wanted * offered[column]).sum(axis=1) for column in best.T])
-        askers, rows = np.tile(np.arange(len(wanted)), best.shape[1]), best.T.ravel()
-    hits = requests.select(["request_id", "top_n"]).take(askers)
-    return hits.append_column("_id", articles["_id"].take(rows)).append_column("cosim", pa.array(cosines))
+def _search_tile(dimensions: int, requests: pa.Table, articles: pa.Table) -> pa.Table:
+    """The best articles of one tile for each of its requests, with their cosines in double precision."""
+    wanted, offered = to_matrix(requests["features"], dimensions), to_matrix(articles["features"], dimensions)
+    best = np.empty((len(wanted), 0), np.int32)
+    if len(wanted) and len(offered):
+        best = _closest(wanted, offered, requests["top_n"].to_numpy().max())
+    cosines = np.array([np.einsum("ij,ij->i", wanted, offered[column]) for column in best.T]).T
+    ids = articles["_id"].combine_chunks().take(best.ravel())
+    hits = pa.StructArray.from_arrays([pa.array(-cosines.ravel()), ids], ["negated_cosim", "_id"])
+    offsets = np.arange(len(wanted) + 1, dtype=np.int32) * best.shape[1]
+    return requests.select(["request_id", "top_n"]).append_column("hits", pa.ListArray.from_arrays(offsets, hits))

@@ -1,7 +1,6 @@
 """Reports on scheduled flights, and the sampling and encoding steps that prepare them for learning."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citeloom.operators import encoding, flights, sampling
 from citeloom.sources.tables import read_table
@@ -62,6 +61,5 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's one-hot feature vector, as its width and the positions that hold 1."""
-    encoded = encoding.one_hot(read_labelled_flights(spark, data_dir), flights.ALL_FEATURES)
-    width, active = encoding.vector_layout(F.col("features"))
-    return encoded.select("flight_id", "label", width.alias("width"), active.alias("active"))
+    encoded = encoding.one_hot_positions(read_labelled_flights(spark, data_dir), flights.ALL_FEATURES)
+    return encoded.select("flight_id", "label", "width", "active")

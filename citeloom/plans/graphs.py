@@ -1,23 +1,20 @@
 """Building, querying and ranking the graphs of authors, publications, organisations and domains."""
 
+from collections.abc import Callable
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph, pagerank
 from citeloom.operators.graph import Graph
-from citeloom.operators.relational import union_all
-from citeloom.sources.files import sink_csv, sink_parquet
+from citeloom.operators.relational import union_all, union_distinct
+from citeloom.operators.scaling import spread
+from citeloom.operators.warehouse import explode_authors
+from citeloom.sources.files import scan_parquet, sink_csv, sink_parquet
 from citeloom.sources.tables import read_publications
-from citeloom.workspace import materialize, run_folder, run_together
-
-GRAPH_BUILDERS = {
-    "authorship": graph.authorship_graph,
-    "affiliation": graph.affiliation_graph,
-    "domain": graph.domain_graph,
-    "citation_count": graph.citation_count_graph,
-}
+from citeloom.workspace import run_folder, run_together
 
 
 def _ranking(of: Graph) -> DataFrame:
@@ -34,30 +31,37 @@ def _english_triplets(authorships: Graph) -> DataFrame:
     )
 
 
-# What the graph job stores beside a graph's vertices and edges.
-GRAPH_REPORTS = {
-    "authorship": {"pagerank": _ranking, "english_edges": _english_triplets, "top_authors": graph.top_authors},
-    "citation_count": {"pagerank": _ranking},
-}
-
-
 def store_graphs(publications: DataFrame, output: str) -> DataFrame:
-    """The graph job: store four graphs and their reports under ``output/<graph>/``, and return each graph's size."""
+    """The graph job: store four graphs and the reports on them under ``output``, and return each graph's size.
+
+    The edges of all four are the same authorships with the same wide attributes, so these are stored once, as
+    ``authorships``. Each graph's folder holds its ``vertices`` and reports, and :func:`load_graph` opens it.
+    """
     spark = publications.sparkSession
+    authorships = sink_parquet(explode_authors(spread(publications)), f"{output}/authorships")
+    graphs = {name: graph.graph_over(authorships, name) for name in graph.GRAPH_ENDS}
+    outputs = [
+        ("authorship", "pagerank", _ranking),
+        ("citation_count", "pagerank", _ranking),
+        ("authorship", "english_edges", _english_triplets),
+        ("authorship", "top_authors", graph.top_authors),
+        *((name, "vertices", attrgetter("vertices")) for name in graphs),
+    ]
+
+    def write(name: str, folder: str, derive: Callable[[Graph], DataFrame]) -> None:
+        sink_parquet(derive(graphs[name]), f"{output}/{name}/{folder}")
 
-    def store(name: str) -> DataFrame:
-        def write(table: DataFrame, folder: str) -> DataFrame:
-            return sink_parquet(table, f"{output}/{name}/{folder}")
+    def size(name: str) -> DataFrame:
+        return graph.graph_size(load_graph(spark, output, name)).select(F.lit(name).alias("graph"), "*")
 
-        def report(folder: str) -> None:
-            write(GRAPH_REPORTS[name][folder](stored), folder)
+    run_together(spark, [partial(write, *task) for task in outputs])
+    return union_all(run_together(spark, [partial(size, name) for name in graphs]))
 
-        built = GRAPH_BUILDERS[name](publications)
-        stored = Graph(*run_together(spark, [partial(write, built.vertices, "vertices"), partial(write, built.edges, "edges")]))
-        run_together(spark, [partial(report, folder) for folder in GRAPH_REPORTS.get(name, ())])
-        return graph.graph_size(stored).select(F.lit(name).alias("graph"), "*")
 
-    return union_all(run_together(spark, [partial(store, name) for name in GRAPH_BUILDERS]))
+def load_graph(spark: SparkSession, output: str, name: str) -> Graph:
+    """A graph that :func:`store_graphs` stored; its edges carry the publication's fields."""
+    edges = graph.graph_over(scan_parquet(spark, f"{output}/authorships"), name).edges
+    return Graph(scan_parquet(spark, f"{output}/{name}/vertices"), edges)
 
 
 def build_publication_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +93,18 @@ def domain_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from publications to the known publications they cite, with the degrees of both ends."""
-    citations = graph.citation_graph(read_publications(spark, data_dir, "references"))
-    return graph.edges_with_degrees(Graph(citations.vertices, materialize(citations.edges, "citations")))
+    return graph.citation_graph(read_publications(spark, data_dir, "references"), with_degrees=True).edges
+
+
+def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author, publication, organisation, domain and citation count that is a vertex, with or without an edge."""
+    authorships = explode_authors(read_publications(spark, data_dir, "authors._id", "authors.org", "fos", "n_citation"))
+    return union_distinct([graph.graph_over(authorships, name).vertices for name in graph.GRAPH_ENDS])
+
+
+def author_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of authorships of every author: each one's out-degree in the authorship graph."""
+    return graph.out_degrees(graph.authorship_graph(read_publications(spark, data_dir, "authors._id")))
 
 
 def english_authorship_triplets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The graphs and their rankings, stated in DuckDB SQL."""
 
+from citeloom.operators.graph import GRAPH_ENDS
 from citeloom.plans.common_sql import DISTINCT_PUBLICATIONS, FOUR_DIGIT_YEAR, authorships
 
 _ENDS = {
@@ -65,6 +66,16 @@ CITATION_GRAPH = f"""
 SELECT *, count(*) OVER (PARTITION BY src) AS src_out_degree, count(*) OVER (PARTITION BY dst) AS dst_in_degree
 FROM ({_CITATIONS})"""
 
+GRAPH_VERTICES = " UNION ".join(
+    f"""
+SELECT id, min(type) AS type
+FROM (SELECT unnest([{", ".join(_ENDS[graph])}]) AS id, unnest({list(types)}) AS type FROM {authorships()})
+WHERE id IS NOT NULL GROUP BY id"""
+    for graph, types in GRAPH_ENDS.items()
+)
+
+AUTHOR_OUT_DEGREES = f"SELECT src AS id, count(*) AS out_degree FROM ({AUTHORSHIP_GRAPH}) GROUP BY src"
+
 ENGLISH_AUTHORSHIP_TRIPLETS = f"""
 SELECT * EXCLUDE (lang) FROM (
     SELECT src AS a_id, min(author_name) OVER (PARTITION BY src) AS a_name, author_org AS edge_org, dst AS b_id,

@@ -53,10 +53,11 @@ def search_with_index(
 
 def more_like_this(articles: DataFrame, article_id: str | None = None, k: int = 5) -> DataFrame:
     """The ``k`` other articles most similar to the given one, by default the usable one with the least id."""
-    usable = articles.where(has_direction(F.col("features")))
-    if article_id is not None:
-        usable = usable.where(F.col("_id") == article_id)
-    given = usable.select("_id", "features").orderBy("_id").first()
+    usable = articles.where(has_direction(F.col("features"))).select("_id", "features")
+    # The least id of all is cheap to find and nearly always usable, which saves testing every vector.
+    given = usable.where(F.col("_id") == (article_id or articles.agg(F.min("_id")).first()[0])).first()
+    if given is None and article_id is None:
+        given = usable.orderBy("_id").first()
     if given is None:
         return search.top_k_similar(articles.limit(0), [0.0], k)
     return search.top_k_similar(articles.where(F.col("_id") != given["_id"]), given.features, k)

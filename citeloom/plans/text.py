@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.functions.vectors import cosine_similarity
 from citeloom.operators import tokenizer
 from citeloom.operators.cleaning import filter_language
 from citeloom.operators.embedding import WordModel
@@ -61,10 +62,8 @@ def store_embedded_corpus(publications: DataFrame, words: Tokenizer, output: str
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every publication with accents ``folded``, and then lower-cased with contractions ``expanded``."""
-    lexicon = read_table(spark, data_dir, "lexicon")
-    texts = tokenizer.document_texts(_read_texts(spark, data_dir)).select("_id", F.col("text").alias("folded"))
-    folded = tokenizer.fold_accents(texts, "folded", lexicon)
-    return tokenizer.expand_contractions(folded.withColumn("expanded", F.col("folded")), "expanded", lexicon)
+    texts = tokenizer.document_texts(_read_texts(spark, data_dir))
+    return read_tokenizer(spark, data_dir).normalize(texts, "text").select("_id", "folded", "expanded")
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +103,11 @@ def embed_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = tokenizer.document_texts(filter_language(_read_texts(spark, data_dir)))
     embedded = read_word_model(spark, data_dir).embed(read_tokenizer(spark, data_dir).tokenize(texts, "text"))
     return embedded.where(F.col("token_count") > 0).select("_id", "token_count", "known_count", "features")
+
+
+def title_abstract_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cosine of each English record's title with its abstract; a low one hints at an abstract of another work."""
+    words, model = read_tokenizer(spark, data_dir), read_word_model(spark, data_dir)
+    titles = model.embed(words.tokenize(filter_language(_read_texts(spark, data_dir)), "title"))
+    both = model.embed(words.tokenize(titles.select("_id", "abstract", F.col("features").alias("of_title")), "abstract"))
+    return both.select("_id", cosine_similarity(F.col("of_title"), F.col("features")).alias("cosim"))

@@ -18,3 +18,9 @@ FROM (SELECT row_id, unnest(tokens) AS term FROM {tokenized(_ENGLISH, "title")})
 EMBED_WITH_STORED_MODEL = f"""
 SELECT _id, len(tokens)::INT AS token_count, known_count, features
 FROM {embedded(tokenized(_ENGLISH, DOCUMENT_TEXT))} WHERE len(tokens) > 0"""
+
+TITLE_ABSTRACT_SIMILARITY = f"""
+SELECT _id, CASE WHEN list_dot_product(of_title, of_title) * list_dot_product(features, features) = 0 THEN -100000
+                 ELSE list_cosine_similarity(of_title, features) END AS cosim
+FROM (SELECT DISTINCT ON (_id) _id, features AS of_title FROM {embedded(tokenized(_ENGLISH, "title"))})
+JOIN {embedded(tokenized(_ENGLISH, "abstract"))} USING (_id)"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from citeloom.functions.json_text import is_json_object, unwrap_integers
+from citeloom.operators.relational import drop_incomplete
 from citeloom.operators.scaling import with_computed
 from citeloom.operators.sequences import greatest_before
 from citeloom.sources import paths
@@ -37,6 +38,8 @@ def pieces_of_lines(lines: DataFrame, block_size: int = LINES_PER_BLOCK) -> Data
     piece, can be incomplete; it is continued by the *heads* of the next blocks, their text before any opening line.
     """
     lines = lines.withColumn("block", F.col("line_id") - F.pmod("line_id", F.lit(block_size)))
+    # The join below implies this filter. Stating it for both uses of the blocks lets them share one shuffle.
+    lines = drop_incomplete(lines, ["dump_name", "line_id", "block"])
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
     text = F.concat(F.lit("\n"), F.concat_ws("\n", in_order))
     blocks = lines.groupBy("dump_name", "block").agg(F.split(text, r"\n\{").alias("parts"))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from citeloom.operators.merge import GENERATION, newest_generation, overlay
 from citeloom.operators.relational import union_all
+from citeloom.operators.scaling import broadcast_if_small
 from citeloom.sources import paths
 
 REMOVED = "_removed"
@@ -68,8 +69,7 @@ class KeyedTable:
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        columns = [F.col(field.name).cast(field.dataType) for field in self._stored_schema()]
-        self._write(changes.select(columns), label or uuid.uuid4().hex)
+        self._write(changes.to(self._stored_schema()), label or uuid.uuid4().hex)
         if len(self._live()) > self.merges_per_snapshot:
             self.compact()
 
@@ -84,7 +84,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """Like :meth:`read`, for the rows that match ``wanted`` in its columns, which are some or all of the keys."""
         rows = union_all([self._scan(output) for output in self._live(before)])
-        matching = rows.join(wanted.distinct(), wanted.columns, "left_semi")
+        matching = rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
         return self._visible(newest_generation(matching, self.keys, self.order_by))
 
     def compact(self) -> None:

@@ -19,12 +19,12 @@ from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import latest_per_key
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources import paths
-from citeloom.sources.feed import accepted_records, parse_records
+from citeloom.sources.feed import parse_records
 from citeloom.sources.files import inline_table
 from citeloom.sources.keyed_table import REMOVED, KeyedTable
 from citeloom.sources.schemas import FEED_LINE, PUBLICATION
 from citeloom.streaming.files import Landing, for_each_batch, stream_json
-from citeloom.workspace import cached, run_together
+from citeloom.workspace import cached, materialize
 
 BY_ARRIVAL = ("arrived_at", "line_id")
 BY_CHANGE_TIME = ("changed_at", *BY_ARRIVAL)
@@ -35,9 +35,8 @@ def _as_records(publications: DataFrame, line_columns: Sequence[str] = BY_ARRIVA
     return publications.withColumns({name: F.lit(None).cast(FEED_LINE[name].dataType) for name in line_columns})
 
 
-def _last_arrivals(records: DataFrame, *columns: Column | str) -> DataFrame:
-    identified = records.where(F.col("_id").isNotNull())
-    return latest_per_key(identified.select("_id", *BY_ARRIVAL, *columns), ["_id"], BY_ARRIVAL)
+def _last_arrivals(records: DataFrame) -> DataFrame:
+    return latest_per_key(records.where(F.col("_id").isNotNull()).drop("changed_at"), ["_id"], BY_ARRIVAL)
 
 
 def _authors_with(*fields: str) -> Column:
@@ -59,6 +58,10 @@ class FeedTable(ABC):
     def apply(self, records: DataFrame, label: str) -> None:
         """Merge one batch of parsed records into the table."""
 
+    def fields(self) -> list[Column | str]:
+        """The parts of a record that the table needs."""
+        return PUBLICATION.names
+
     def rejects(self) -> Column:
         """Which parsed lines go to the quarantine."""
         return F.col("record").isNull()
@@ -69,18 +72,14 @@ class FeedTable(ABC):
 
     def ingest(self, lines: DataFrame, label: str) -> None:
         """Take in one batch of feed lines. Doing it again under the same label changes nothing."""
-        rejected, quarantine = self.rejects(), f"{self.folder}/quarantine/{label}"
-        with cached(parse_records(lines)) as parsed:
-
-            def set_aside() -> None:
-                if not paths.is_finished(self.spark, quarantine):
-                    parsed.where(rejected).drop("record").write.parquet(quarantine, mode="overwrite")
-
-            def apply_once() -> None:
-                if not self.table.has_merged(label):
-                    self.apply(accepted_records(parsed.where(~rejected)), label)
-
-            run_together(self.spark, [apply_once, set_aside])
+        quarantine, rejected = f"{self.folder}/quarantine/{label}", F.col("rejected")
+        sorted_out = parse_records(lines).withColumn("rejected", self.rejects()).select("*", "record.*")
+        raw_text = F.when(rejected, F.col("payload")).alias("payload")
+        with cached(sorted_out.select(*BY_CHANGE_TIME, *self.fields(), rejected, raw_text)) as batch:
+            if not paths.is_finished(self.spark, quarantine):
+                batch.where(rejected).select(*FEED_LINE.names).write.parquet(quarantine, mode="overwrite")
+            if not self.table.has_merged(label):
+                self.apply(batch.where(~rejected).drop("rejected", "payload"), label)
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Start or resume taking in the feed files that arrive."""
@@ -140,14 +139,16 @@ class AuthorshipFact(FeedTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, ["_id"], BY_ARRIVAL)
-        self.fields = [_authors_with("_id", "name", "org"), "year", "n_citation"]
+
+    def fields(self) -> list[Column | str]:
+        return ["_id", _authors_with("_id", "name", "org"), "year", "n_citation"]
 
     def initialize(self, publications: DataFrame) -> None:
-        versions = _as_records(publications.select("_id", *self.fields).distinct())
+        versions = _as_records(publications.select(self.fields()).distinct())
         self.table.initialize(warehouse.explode_authors(versions))
 
     def apply(self, records: DataFrame, label: str) -> None:
-        authorships = warehouse.explode_authors(_last_arrivals(records, *self.fields), keep_authorless=True)
+        authorships = warehouse.explode_authors(_last_arrivals(records), keep_authorless=True)
         self.table.merge(authorships.withColumn(REMOVED, F.col("author_rank").isNull()), label)
 
 
@@ -157,6 +158,9 @@ class Dimensions(FeedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, ["dimension", "member"])
 
+    def fields(self) -> list[Column | str]:
+        return [_authors_with("_id"), "keywords", "fos"]
+
     def initialize(self, publications: DataFrame) -> None:
         members = warehouse.dimension_members(publications).distinct()
         self.table.initialize(members.withColumn("first_arrival", F.lit(None).cast("timestamp_ntz")))
@@ -180,18 +184,20 @@ class AuthorFigures(FeedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, ["author_id"])
         self.papers = KeyedTable(spark, f"{folder}/papers", ["_id"], BY_ARRIVAL)
-        self.fields = [_authors_with("_id"), "n_citation"]
+
+    def fields(self) -> list[Column | str]:
+        return ["_id", _authors_with("_id"), "n_citation"]
 
     def initialize(self, publications: DataFrame) -> None:
-        self.papers.initialize(_as_records(publications.select("_id", *self.fields).distinct()))
+        self.papers.initialize(_as_records(publications.select(self.fields()).distinct()))
         figures = self._figures(impact.papers_by_author_id(self.papers.read()))
         self.table.initialize(figures.where(~F.col(REMOVED)))
 
     def apply(self, records: DataFrame, label: str) -> None:
-        versions = _last_arrivals(records, *self.fields)
+        versions = _last_arrivals(records)
         self.papers.merge(versions, label)
         old_and_new = versions.unionByName(self.papers.lookup(versions.select("_id"), before=label))
-        touched = impact.papers_by_author_id(old_and_new).select("author_id").distinct()
+        touched = materialize(impact.papers_by_author_id(old_and_new).select("author_id").distinct(), "authors")
         theirs = impact.papers_by_author_id(self.papers.read()).join(touched, "author_id", "left_semi")
         # The touched authors are added without a count, so one with no paper left still gets a row that removes them.
         self.table.merge(self._figures(union_all([theirs, touched], by_name=True)), label)
@@ -209,16 +215,19 @@ class PublicationVectors(FeedTable):
         super().__init__(spark, folder, ["_id"], BY_ARRIVAL)
         self.tokenizer, self.model = tokenizer, model
 
+    def fields(self) -> list[Column | str]:
+        return ["_id", "title", "abstract", "lang"]
+
     def initialize(self, publications: DataFrame | None = None) -> None:
         """Start from ``publications``, or empty."""
         publications = inline_table(self.spark, [], PUBLICATION) if publications is None else publications
-        self.table.initialize(self._embedded(_as_records(publications)).where(~F.col(REMOVED)))
+        self.table.initialize(self._embedded(_as_records(publications.select(self.fields()))).where(~F.col(REMOVED)))
 
     def apply(self, records: DataFrame, label: str) -> None:
         self.table.merge(self._embedded(records), label)
 
     def _embedded(self, records: DataFrame) -> DataFrame:
         text = F.when(F.col("lang") == "en", document_text(F.col("title"), F.col("abstract")))
-        texts = _last_arrivals(records, "title", "abstract", "lang").withColumn("text", text)
+        texts = _last_arrivals(records).withColumn("text", text)
         vectors = self.model.embed(self.tokenizer.tokenize(texts, "text")).drop("lang", "text", "tokens", "known_count")
         return vectors.withColumn(REMOVED, F.col("token_count") == 0)

@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -8,15 +9,18 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster where it is not installed.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")

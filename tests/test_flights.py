@@ -61,7 +61,7 @@ def test_the_encoding_equals_mllibs_indexer_encoder_and_assembler(spark, awkward
 def test_any_text_can_be_a_category_and_unseen_ones_are_dropped(spark):
     def layout(model, values):
         encoded = model.transform(inline_table(spark, values, "a string, b string"))
-        return rows(encoded.select("a", *encoding.vector_layout(F.col("features"))))
+        return [(row.a, len(row.features), np.flatnonzero(row.features.toArray()).tolist()) for row in encoded.collect()]
 
     seen = [(text, "same") for text in ("", "", "it's \\ ${x} __THIS__", "é")]
     table = inline_table(spark, seen, "a string, b string")

@@ -98,8 +98,12 @@ def test_the_graph_job_stores_graphs_and_reports(spark, awkward_dir, tmp_path):
     def stored(folder):
         return spark.read.parquet(str(tmp_path / folder))
 
-    for name in graphs.GRAPH_BUILDERS:
-        assert set(stored(f"{name}/edges").columns) >= {"src", "dst", *PUBLICATION.names} - {"authors"}
+    for name in graph.GRAPH_ENDS:
+        loaded = graphs.load_graph(spark, str(tmp_path), name)
+        built = getattr(graph, f"{name}_graph")(read_publications(spark, awkward_dir))
+        assert set(loaded.edges.columns) >= {"src", "dst", *PUBLICATION.names} - {"authors"}
+        assert_same_rows(loaded.edges, built.edges)
+        assert_same_rows(loaded.vertices, built.vertices)
     assert_same_rows(stored("authorship/english_edges"), graphs.english_authorship_triplets(spark, awkward_dir))
     assert_same_rows(stored("authorship/top_authors"), graphs.top_authors(spark, awkward_dir))
     assert_same_rows(stored("authorship/pagerank"), graphs.authorship_pagerank(spark, awkward_dir))

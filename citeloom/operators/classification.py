@@ -13,7 +13,7 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +23,9 @@ from citeloom.workspace import cached, materialize, run_together
 
 SEED = 42
 THRESHOLD = 0.5
-COMBINATIONS_PER_TASK = 10_000
-MAX_NEWTON_FEATURES = 2_000
-NEWTON_STEPS = 10
+SEPARATED_LOSS_SHARE = 0.02
+COMBINATIONS_PER_TREE_TASK = 15_000
+COMBINATIONS_PER_LINEAR_TASK = 150_000
 
 _TREES = {"maxDepth": 5, "seed": SEED, "weightCol": "weight"}
 
@@ -36,15 +36,18 @@ def tally(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_logistic_regression(train: DataFrame) -> Model:
-    """With an intercept and no penalty.
+    """With an intercept, no penalty and at most 100 iterations.
 
-    Newton's method gets there in a few passes where L-BFGS needs a hundred, but MLlib offers it for narrow vectors
-    only. It is stopped early because the weight of a category without a single label 1 would fall forever.
+    If the features separate the labels, there is no best fit: further iterations only blow up the weights to memorise
+    single rows. The fit then ends at the iteration where nearly all of the loss is gone.
     """
-    if _width(train) <= MAX_NEWTON_FEATURES:
-        settings = {"family": "binomial", "maxIter": NEWTON_STEPS, "predictionCol": "probability"}
-        return GeneralizedLinearRegression(weightCol="weight", **settings).fit(train)
-    return LogisticRegression(maxIter=100, weightCol="weight").fit(train).setProbabilityCol("probabilities")
+    # A pass touches only a row's few non-zero features, so it needs far fewer tasks than growing a tree does.
+    train = train.coalesce(math.ceil(train.count() / COMBINATIONS_PER_LINEAR_TASK))
+    estimator = LogisticRegression(maxIter=100, tol=1e-5, weightCol="weight", probabilityCol="probabilities")
+    model = estimator.fit(train)
+    losses = model.summary.objectiveHistory
+    separated_at = next((step for step, loss in enumerate(losses) if loss < SEPARATED_LOSS_SHARE * losses[0]), None)
+    return model if separated_at is None else estimator.setMaxIter(separated_at).fit(train)
 
 
 def fit_decision_tree(train: DataFrame) -> Model:
@@ -84,19 +87,15 @@ def fit_classifiers(
     combinations = train.count()
     if not combinations:
         raise ValueError("There are no rows to train on")
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(combinations / COMBINATIONS_PER_TASK))
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(combinations / COMBINATIONS_PER_TREE_TASK))
     with cached(_described(encoding.transform(train.repartition(tasks)))) as encoded:
         fitted = run_together(spark, [partial(CLASSIFIERS[kind], encoded) for kind in kinds])
     return {kind: PipelineModel([*encoding.stages, model]) for kind, model in zip(kinds, fitted)}
 
 
-def _width(encoded: DataFrame) -> int:
-    return encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
-
-
 def _described(encoded: DataFrame) -> DataFrame:
     """Tell MLlib that features and label are binary, so that it neither samples for thresholds nor counts classes."""
-    width = _width(encoded)
+    width = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
     switches = {"num_attrs": width, "attrs": {"binary": [{"idx": place} for place in range(width)]}}
     return encoded.select(
         F.col("features").alias("features", metadata={"ml_attr": switches}),

@@ -58,7 +58,7 @@ def spelling_lexicon(documents: DataFrame) -> DataFrame:
     foreign = F.when(~is_ascii(text), F.array_distinct(F.regexp_extract_all(text, F.lit(r"\P{ASCII}"), 0)))
     characters = collect_bounded(documents.select(F.explode(foreign)).distinct(), sys.maxunicode + 1, "characters")
     rules = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(TRANSLITERATION)
-    spellings = rules.transliterate("\n".join(letter for (letter,) in characters)).split("\n")
+    spellings = rules.transliterate("".join(f"{letter}\n" for (letter,) in characters)).split("\n")[:-1]
     letters = [(letter, "letter", spelling) for (letter,), spelling in zip(characters, spellings, strict=True)]
 
     straight = F.replace(F.lower(text), F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))

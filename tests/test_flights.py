@@ -93,6 +93,12 @@ def test_classifiers_rank_held_out_flights(spark, sample_dir, kind):
             assert errors["mean"][errors["size"] >= 100].abs().max() < 0.005
 
 
+def test_logistic_regression_copes_with_categories_that_separate_the_labels(spark, tiny_dir):
+    train = flight_models.predict_logistic_regression(spark, tiny_dir).where("split = 'train'").toPandas()
+    assert train.probability.mean() == pytest.approx(train.label.mean(), abs=0.002)
+    assert ((train.probability - train.label) ** 2).mean() < train.label.var(ddof=0)
+
+
 def test_all_classifiers_are_compared_on_the_same_flights(spark, awkward_dir):
     results = {row.model: row for row in flight_models.compare_classifiers(spark, awkward_dir).collect()}
     majority = results.pop("majority")

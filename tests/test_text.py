@@ -135,6 +135,10 @@ def test_scripts_are_transliterated_and_context_picks_the_lemma(spark):
     assert {line: found[line] for line in tests} == tests
 
 
+def test_a_corpus_of_plain_ascii_needs_no_transliteration(spark):
+    assert language_model.spelling_lexicon(inline_table(spark, [("plain words",)], "text string")).isEmpty()
+
+
 def test_learned_lemmas_agree_with_a_lexicon_that_the_model_never_saw(spark, sample_dir):
     def bag(query):
         return Counter((key, token) for key, tokens, _ in rows(query(spark, sample_dir)) for token in tokens.split())

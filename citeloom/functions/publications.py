@@ -45,6 +45,6 @@ def document_text(title: Column, abstract: Column) -> Column:
 
 
 def doc_type(venue_raw: Column, volume: Column, issue: Column) -> Column:
-    """``workshop`` for a venue written like ``WS@Conf``, else ``journal`` with a volume or issue, else ``conference``."""
+    """``workshop`` for a venue like ``WS@Conf``, else ``journal`` with a volume or issue, else ``conference``."""
     numbered = F.concat_ws("", volume, issue) != ""
     return F.when(venue_raw.contains("@"), "workshop").when(numbered, "journal").otherwise("conference")

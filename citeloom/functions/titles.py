@@ -55,7 +55,7 @@ def title_words(title: Column) -> Column:
 
 
 def shingles(words: Column, title: Column) -> Column:
-    """Hashes of each two adjacent words, the first and last word also standing alone. Without words, the title's own."""
+    """Hashes of each two adjacent words, and of the first and the last word. Without words, the title's own."""
     border = F.array(F.when(F.size(words) > 0, "").otherwise(title))
     return F.array_distinct(F.zip_with(F.concat(border, words), F.concat(words, border), lambda a, b: F.xxhash64(a, b)))
 

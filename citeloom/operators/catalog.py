@@ -89,7 +89,9 @@ def _probes(titles: DataFrame, postings: DataFrame) -> DataFrame:
     return blocks.groupBy(*title).agg(chosen.alias("blocks")).select(*title, F.inline("blocks"))
 
 
-def _search_blocks(probes: DataFrame, postings: DataFrame, entries: DataFrame, threshold: float, head: int) -> DataFrame:
+def _search_blocks(
+    probes: DataFrame, postings: DataFrame, entries: DataFrame, threshold: float, head: int
+) -> DataFrame:
     """Matches from the probed blocks, among them the first one of each title.
 
     Every block's ``head`` lowest entries are compared first. The whole rest follows, but only for titles that could
@@ -119,16 +121,24 @@ def _plausible(threshold: float) -> Column:
 
 
 def _frequent_title_pairs(titles: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
-    """Each frequent title, of which there are ``1 / FREQUENT_TITLE_SHARE`` at most, with the entries of fitting length."""
+    """Each frequent title with the entries of about its length.
+
+    There are ``1 / FREQUENT_TITLE_SHARE`` such titles at most, with a few length bands each, so they can be broadcast.
+    """
+
+    def band(length: Column) -> Column:
+        return F.floor(4 * F.log1p(length))
+
     enough = F.greatest(titles.agg(F.sum("rows") * FREQUENT_TITLE_SHARE).scalar(), F.lit(FREQUENT_TITLE_ROWS))
-    lengths = F.sequence(F.floor(F.col("length") * threshold), F.ceil(F.col("length") / threshold)).cast("array<int>")
-    frequent = titles.where(F.col("rows") >= enough).select("text", F.explode(lengths).alias("entry_length"))
-    return entries.join(F.broadcast(frequent), "entry_length")
+    bands = F.sequence(band(F.col("length") * threshold), band(F.col("length") / threshold))
+    frequent = titles.where(F.col("rows") >= enough).select("text", F.explode(bands).alias("band"))
+    return entries.withColumn("band", band(F.col("entry_length"))).join(F.broadcast(frequent), "band")
 
 
 def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
     scored = with_computed(pairs, "similarity", edit_similarity(F.col("text"), F.col("entry_text"), threshold))
-    return scored.dropna(subset=["similarity"]).select("text", F.struct("entry_id", "venue", "similarity").alias("match"))
+    match = F.struct("entry_id", "venue", "similarity").alias("match")
+    return scored.dropna(subset=["similarity"]).select("text", match)
 
 
 def _first(matches: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ TOLERANCE = 5e-4
 STARTING_POINTS = 1024
 MAX_STORED_CENTRES = 100_000
 _SETTLING_STEPS = 5
+_MAX_DISTANCES_AT_ONCE = 1 << 23
 _MODEL_SCHEMA = "k int, cluster int, size long, cost double, centre array<double>"
 
 
@@ -63,7 +64,9 @@ def _centre_sums(points: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
 
 
 def _block_sums(models: Broadcast, block: np.ndarray) -> np.ndarray:
-    return _centre_sums(block.reshape(-1, models.value[0].shape[1]), models.value)
+    points = block.reshape(-1, models.value[0].shape[1])
+    step = max(1, _MAX_DISTANCES_AT_ONCE // sum(map(len, models.value)))
+    return sum(_centre_sums(points[start : start + step], models.value) for start in range(0, len(points), step))
 
 
 def draw_vectors(vectors: DataFrame, count: int, seed: int, dimensions: int) -> np.ndarray:

@@ -59,9 +59,9 @@ def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def one_hot_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The vector of :func:`one_hot` in plain columns: its ``width``, and the ascending ``active`` positions that hold 1.
+    """The vector of :func:`one_hot` in plain columns: its ``width`` and its ``active`` positions, ascending.
 
-    It is built by joins with the category index, so it suits any number of categories and needs no MLlib type.
+    It is built by joins with the category index, so the categories are never gathered and no MLlib type is needed.
     """
     index = materialize(index_categories(df, columns), "categories")
     sizes = dict(collect_bounded(index.groupBy("column_name").count(), len(columns), "encoded columns"))

@@ -88,7 +88,7 @@ def lookup_genders(publications: DataFrame, lookup_responses: DataFrame) -> Data
 
 
 def gender_share_by_year(publications: DataFrame, lookup_responses: DataFrame) -> DataFrame:
-    """Named ``authorships`` per ``year`` and looked-up ``gender``, and their ``year_share``; no answer is ``unknown``."""
+    """Named ``authorships`` per ``year`` and ``gender``, and their ``year_share``. No answer means ``unknown``."""
     names = (
         publications.select(four_digit_year(F.col("year")).cast("int").alias("year"), "authors")
         .dropna(subset=["year"])
@@ -120,7 +120,7 @@ def needed_lookups(publications: DataFrame) -> DataFrame:
 
 def stored_calls(title_searches: DataFrame, lookup_responses: DataFrame) -> DataFrame:
     """``kind``, ``query_text`` and ``http_status`` of every call to any of the services."""
-    searches = title_searches.select(F.lit("title").alias("kind"), F.col("query_title").alias("query_text"), "http_status")
+    searches = title_searches.selectExpr("'title' AS kind", "query_title AS query_text", "http_status")
     lookups = lookup_responses.where(F.col("kind") != "title").select(*searches.columns)
     return searches.union(lookups)
 

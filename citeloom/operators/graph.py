@@ -57,7 +57,7 @@ def _vertices(rows: DataFrame, *vertex_types: str) -> DataFrame:
 
 
 def graph_over(authorships: DataFrame, name: str) -> Graph:
-    """One of the ``GRAPH_ENDS`` graphs, with an edge per row of :func:`explode_authors` that carries all its columns."""
+    """One of the ``GRAPH_ENDS`` graphs. Each edge is a row of :func:`explode_authors`, with all its columns."""
     src, dst = map(_identifier, GRAPH_ENDS[name])
     edges = authorships.select(src.alias("src"), dst.alias("dst"), "*").where("src IS NOT NULL AND dst IS NOT NULL")
     return Graph(_vertices(authorships, *GRAPH_ENDS[name]), edges)
@@ -133,32 +133,31 @@ def graph_size(graph: Graph) -> DataFrame:
 
 
 def coauthor_pairs(publications: DataFrame, long_byline: int = LONG_BYLINE) -> DataFrame:
-    """Each two authors who share one of the given publications, with ``joint_papers``, ``first_year`` and ``last_year``.
+    """Each two authors who share a given publication, with ``joint_papers``, ``first_year`` and ``last_year``.
 
     A pair is listed only because it is a row of the result; there is no self-join. Equal bylines are merged first, so
     a large team's pairs are listed once however much it publishes. The authors of long bylines are dealt out over the
     cluster before their partners are listed, so no task expands a whole long byline.
     """
     team, year = F.col("team"), four_digit_year(F.col("year")).cast("int")
-    teams = (
-        publications.groupBy(F.sort_array(distinct_values(F.col("authors._id"))).alias("team"))
-        .agg(F.count("*").alias("joint_papers"), F.min(year).alias("first_year"), F.max(year).alias("last_year"))
+    teams = publications.groupBy(F.sort_array(distinct_values(F.col("authors._id"))).alias("team")).agg(
+        F.count("*").alias("joint_papers"), F.min(year).alias("first_year"), F.max(year).alias("last_year")
     )
-    slots = publications.sparkSession.sparkContext.defaultParallelism
-    short = teams.where(F.size(team).between(2, long_byline)).withColumn("places", F.sequence(F.lit(1), F.size(team) - 1))
+    size = F.size(team)
+    short = teams.where(size.between(2, long_byline)).withColumn("places", F.sequence(F.lit(1), size - 1))
     long = (
-        teams.where(F.size(team) > long_byline)
-        .withColumn("step", F.ceil(F.size(team) / long_byline).cast("int"))
+        teams.where(size > long_byline)
+        .withColumn("step", F.ceil(size / long_byline).cast("int"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "step")))
-        .repartition(slots)
-        .select(*teams.columns, F.sequence("start", F.size(team), "step").alias("places"))
+        .repartition(publications.sparkSession.sparkContext.defaultParallelism)
+        .select(*teams.columns, F.sequence("start", size, "step").alias("places"))
     )
     place = F.col("place")
     return (
         short.unionByName(long)
         .withColumn("place", F.explode("places"))
         .withColumn("author_a", F.element_at(team, place))
-        .withColumn("author_b", F.explode(F.slice(team, place + 1, F.size(team) - place)))
+        .withColumn("author_b", F.explode(F.slice(team, place + 1, size - place)))
         .groupBy("author_a", "author_b")
         .agg(
             F.sum("joint_papers").alias("joint_papers"),
@@ -169,7 +168,7 @@ def coauthor_pairs(publications: DataFrame, long_byline: int = LONG_BYLINE) -> D
 
 
 def organisation_domains(affiliations: Graph, domains: Graph) -> DataFrame:
-    """For each ``org`` and ``domain``, the ``author_count`` they share and its ``author_share`` of the org's authors."""
+    """Per ``org`` and ``domain``: the ``author_count`` they share, and its ``author_share`` of the org's authors."""
     members = affiliations.edges.select("src", F.col("dst").alias("org")).distinct()
     fields = domains.edges.select("src", F.col("dst").alias("domain")).distinct()
     shared = skew_join(members, fields, "src").groupBy("org", "domain").agg(F.count("*").alias("author_count"))

@@ -80,16 +80,16 @@ def lemma_candidates(words: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Two rows for each occurrence of a ``wanted`` word: its ``neighbour`` on either ``side``, null at a text's edge."""
+    """Two rows per occurrence of a ``wanted`` word: its ``neighbour`` on either ``side``, null at a text's edge."""
     tokens = F.col("tokens")
     shifted = F.arrays_zip(
         tokens.alias("word"),
         F.array_prepend(tokens, F.lit(None)).alias("before"),
         F.slice(tokens, 2, F.size(tokens)).alias("after"),
     )
-    occurrences = documents.select("document", F.posexplode(shifted).alias("place", "at")).select("*", "at.*").drop("at")
+    occurrences = documents.select("document", F.posexplode(shifted).alias("place", "at")).select("*", "at.*")
     sides = F.posexplode(F.array("before", "after")).alias("side", "neighbour")
-    return skew_join(occurrences, wanted, "word").select("*", sides).drop("before", "after")
+    return skew_join(occurrences.drop("at"), wanted, "word").select("*", sides).drop("before", "after")
 
 
 def pick_lemmas(documents: DataFrame, words: DataFrame, ambiguous: DataFrame) -> DataFrame:

@@ -11,14 +11,15 @@ its state is stored in the shared folder every few steps, so a lost executor cos
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values
 from citeloom.operators.graph import Graph
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import collect_bounded, skew_join
-from citeloom.workspace import cached, materialize, side_session
+from citeloom.sources.files import sink_parquet
+from citeloom.workspace import cached, materialize, run_folder, side_session
 
 RESET = 0.15
 ITERATIONS = 20
@@ -41,8 +42,7 @@ def pagerank(graph: Graph, reset: float = RESET, max_iter: int = ITERATIONS) ->
     Until the last iteration only *relays* matter: vertices that both receive and pass on rank. The loop runs over the
     edges into relays alone, and a graph without any, such as a bipartite one, needs no loop.
     """
-    if max_iter < 1:
-        raise ValueError("PageRank needs at least one iteration")
+    _require_iterations(max_iter)
     edges = materialize(graph.edges.select("src", "dst"), "edges")
     vertices = _numbered(_with_degrees(graph.vertices, edges), "vertices")
     sends, receives = F.col("out_degree") > 0, F.col("in_degree") > 0
@@ -56,8 +56,27 @@ def pagerank(graph: Graph, reset: float = RESET, max_iter: int = ITERATIONS) ->
     receivers = vertices.where(receives).select("id", "number", sends).toDF("dst", "receiver", "relayed")
     links = skew_join(weighted, receivers, "dst").select("sender", "receiver", "weight", "relayed")
     with _Loop(links) as loop:
-        steps = [[loop.hop(loop.links.where("relayed"))]] * (max_iter - 1) + [[loop.hop(loop.links, reused=False)]]
-        return _scaled_ranks(vertices, loop.run(steps, reset), reset)
+        return _scaled_ranks(vertices, loop.run_over_relays(max_iter, reset), reset)
+
+
+def citation_pagerank(publications: DataFrame, reset: float = RESET, max_iter: int = ITERATIONS) -> DataFrame:
+    """Each different publication with ``cited_by`` and ``pagerank`` in place of its ``references``.
+
+    The result is that of :func:`pagerank` on the citation graph. A record already lists its outgoing edges, so
+    numbering the records first means that citations are shuffled by their long text ids once instead of four times.
+    """
+    _require_iterations(max_iter)
+    cited = F.col("references")
+    papers = _numbered(publications.withColumn("references", distinct_values(cited)).distinct(), "papers")
+    citations = papers.select("number", F.explode(cited)).toDF("sender", "_id")
+    receivers = papers.select("_id", "number", F.size(cited) > 0).toDF("_id", "receiver", "relayed")
+    # A sender's links all come from one record, which bounds the window.
+    weight = 1 / F.count("*").over(Window.partitionBy("sender"))
+    with _Loop(skew_join(citations, receivers, "_id").drop("_id").withColumn("weight", weight)) as loop:
+        inflow = loop.run_over_relays(max_iter, reset)
+    cited_by = loop.stored_links.groupBy(F.col("receiver").alias("number")).agg(F.count("*").alias("cited_by"))
+    counted = papers.drop("references").join(cited_by, "number", "left").fillna({"cited_by": 0})
+    return _scaled_ranks(counted, inflow, reset)
 
 
 def rank_by_influence(graph: Graph, vertex_type: str | None = None) -> DataFrame:
@@ -70,7 +89,7 @@ def rank_by_influence(graph: Graph, vertex_type: str | None = None) -> DataFrame
 
 def share_among_authors(publications: DataFrame, ranks: DataFrame) -> DataFrame:
     """Each author's number of ``papers`` and ``influence``: the sum of equal shares in their papers' ``pagerank``."""
-    bylines = _bylines(publications).join(ranks.select(F.col("id").alias("_id"), "pagerank"), "_id")
+    bylines = _bylines(publications).join(ranks.select("_id", "pagerank"), "_id")
     shares = bylines.withColumn("share", F.try_divide("pagerank", F.size("team")))
     by_author = shares.select(F.explode("team").alias("author_id"), "share").groupBy("author_id")
     return by_author.agg(F.count("*").alias("papers"), F.sum("share").alias("influence"))
@@ -83,6 +102,7 @@ def coauthor_pagerank(publications: DataFrame, reset: float = RESET, max_iter: i
     byline, and each author has one more path that takes back what they sent to themselves. The work is linear in the
     number of authorships, however long the bylines are.
     """
+    _require_iterations(max_iter)
     papers = _numbered(_bylines(publications).select("team"), "bylines")
     seats = papers.select(F.explode("team"), "number", F.size("team") - 1).toDF("id", "via", "partners")
     is_joint = F.col("partners") > 0
@@ -98,6 +118,11 @@ def coauthor_pagerank(publications: DataFrame, reset: float = RESET, max_iter: i
         return _scaled_ranks(authors.drop("joint"), loop.run([hops] * max_iter, reset), reset)
 
 
+def _require_iterations(max_iter: int) -> None:
+    if max_iter < 1:
+        raise ValueError("PageRank needs at least one iteration")
+
+
 def _bylines(publications: DataFrame) -> DataFrame:
     return publications.select("_id", distinct_values(F.col("authors._id")).alias("team")).distinct()
 
@@ -152,17 +177,17 @@ class _Hop:
 
 
 class _Loop(ExitStack):
-    """Stores the ``links``, opens them in a session that suits the loop, and holds the cached hops."""
+    """Stores links, opens them as ``links`` in a session that suits the loop, and holds the cached hops until exit."""
 
     def __init__(self, links: DataFrame) -> None:
         super().__init__()
-        self.caller = links.sparkSession
-        session = side_session(self.caller, _LOOP_SETTINGS)
-        self.links = materialize(links, "links", session)
-        self.link_count = self.links.count()
-        busy_cores = min(session.sparkContext.defaultParallelism, self.link_count // MIN_LINKS_PER_PARTITION)
+        self.caller, path = links.sparkSession, run_folder(links.sparkSession, "links")
+        self.stored_links = sink_parquet(links, path)
+        self.link_count = self.stored_links.count()
+        busy_cores = min(self.caller.sparkContext.defaultParallelism, self.link_count // MIN_LINKS_PER_PARTITION)
         self.partitions = max(1, busy_cores, self.link_count // MAX_LINKS_PER_PARTITION)
-        session.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        session = side_session(self.caller, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)})
+        self.links = session.read.schema(links.schema).parquet(path)
 
     def hop(self, links: DataFrame, reused: bool = True) -> _Hop:
         hop = _Hop(links.select("sender", "receiver", "weight"), self.link_count / self.partitions, self.partitions)
@@ -170,9 +195,15 @@ class _Loop(ExitStack):
             self.enter_context(cached(hop.links))
         return hop
 
+    def run_over_relays(self, iterations: int, reset: float) -> DataFrame:
+        """:meth:`run` over the links marked ``relayed``, and over all links in the last iteration."""
+        relayed, last = self.hop(self.links.where("relayed")), self.hop(self.links, reused=False)
+        return self.run([[relayed]] * (iterations - 1) + [[last]], reset)
+
     def run(self, iterations: Sequence[Sequence[_Hop]], reset: float) -> DataFrame:
         """``number`` and ``inflow`` after the iterations, in each of which rank passes through its hops in turn."""
-        start, rank, relay = (F.sum(F.col("weight") * value) for value in (1.0, _rank_from_inflow(reset), F.col("inflow")))
+        sent = (F.lit(1.0), _rank_from_inflow(reset), F.col("inflow"))
+        start, rank, relay = (F.sum(F.col("weight") * value) for value in sent)
         inflow, hops_since_checkpoint = None, 0
         for first, *others in iterations:
             if hops_since_checkpoint >= HOPS_PER_CHECKPOINT:

@@ -111,7 +111,8 @@ def _described_authorships(publications: DataFrame, title_searches: DataFrame) -
 
 def _clues() -> Column:
     """One text per kind of clue, null where a part of it is missing."""
-    separator = F.lit("\x1f")
-    return F.array(
-        [F.concat(F.lit(str(kind)), *(F.concat(separator, part) for part in parts)) for kind, parts in enumerate(CLUES.values())]
-    )
+
+    def clue(kind: int, parts: tuple[str, ...]) -> Column:
+        return F.concat(F.lit(str(kind)), *(F.concat(F.lit("\N{UNIT SEPARATOR}"), part) for part in parts))
+
+    return F.array([clue(*numbered) for numbered in enumerate(CLUES.values())])

@@ -106,7 +106,7 @@ def _values_at(tally: DataFrame, positions: Iterable[int], low: int, high: int,
 def approx_quantiles(
     df: DataFrame, group: str, value: str, percentiles: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
-    """For each group and ``percentile``, the group's size ``n`` and a value whose rank is off by ``n / accuracy`` at most."""
+    """Per group and ``percentile``: the group's size ``n`` and a value at most ``n / accuracy`` ranks off."""
     sketch = F.percentile_approx(value, [percentile / 100 for percentile in percentiles], accuracy)
     groups = df.groupBy(group).agg(F.count(value).alias("n"), sketch.alias(value))
     rows = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), value)

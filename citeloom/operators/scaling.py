@@ -60,7 +60,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order_by`` values for each key, nulls being least. Tasks reduce before the shuffle."""
+    """Each key's row with the greatest ``order_by`` values, nulls being least. Tasks reduce before the shuffle."""
     others = [name for name in df.columns if name not in keys]
     winners = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order_by)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*df.columns)

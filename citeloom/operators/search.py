@@ -16,13 +16,14 @@ from pyspark.sql.types import DoubleType, StructType
 
 from citeloom.functions.vectors import DIMENSIONS, UNDEFINED_COSINE, to_matrix, unit_rows
 from citeloom.operators.embedding import WordModel
-from citeloom.operators.scaling import arrow_if_small
+from citeloom.operators.scaling import arrow_if_small, top_rows
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources.files import inline_table
 
 MAX_REQUESTS_PER_TASK = 10_000
 MAX_ARTICLES_PER_TASK = 100_000
 REQUEST_VECTORS = "request_id long, top_n int, features array<double>"
+_SCAN_TASKS_PER_CORE = 4
 _REQUESTS_PER_PRODUCT = 128
 _BEST_FIRST = [("cosim", "descending"), ("_id", "ascending")]
 
@@ -39,7 +40,8 @@ def with_list_features(articles: DataFrame) -> DataFrame:
 def top_k_similar(articles: DataFrame, vector: list[float], k: int) -> DataFrame:
     """The ``k`` different articles with the highest ``cosim`` to one vector, ranked; ties go to the lesser ``_id``."""
     request = inline_table(articles.sparkSession, [(0, k, vector)], REQUEST_VECTORS)
-    return nearest_articles(request, articles, len(vector), distinct=True).drop("request_id")
+    hits = _hits_of_each_task(request, articles, len(vector), distinct=True).drop("request_id", "top_n")
+    return top_rows(hits.distinct(), [F.desc("cosim"), "_id"], k)
 
 
 def embed_requests(requests: DataFrame, tokenizer: Tokenizer, model: WordModel) -> DataFrame:
@@ -53,36 +55,39 @@ def semantic_search(requests: DataFrame, articles: DataFrame, tokenizer: Tokeniz
 
 
 def nearest_articles(
+    requests: DataFrame, articles: DataFrame, dimensions: int = DIMENSIONS, max_requests: int = MAX_REQUESTS_PER_TASK
+) -> DataFrame:
+    """For each request, its ``top_n`` article rows: ``request_id``, ``rank``, their other columns and ``cosim``.
+
+    Rows are ordered by descending cosine, then by ``_id``; copies of a row each take a place. Up to ``max_requests``
+    are broadcast, and each task keeps only its own best rows, so the corpus is not shuffled. More requests are searched
+    in groups of that size.
+    """
+    hits = _hits_of_each_task(requests, articles, dimensions, max_requests=max_requests)
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("cosim"), F.asc_nulls_last("_id")))
+    ranked = hits.withColumn("rank", rank).where(F.col("rank") <= F.col("top_n"))
+    return ranked.select("request_id", "rank", *hits.drop("request_id", "top_n").columns)
+
+
+def _hits_of_each_task(
     requests: DataFrame,
     articles: DataFrame,
-    dimensions: int = DIMENSIONS,
+    dimensions: int,
     distinct: bool = False,
     max_requests: int = MAX_REQUESTS_PER_TASK,
 ) -> DataFrame:
-    """For each request, its ``top_n`` article rows: ``request_id``, ``rank``, their other columns and ``cosim``.
-
-    Rows are ordered by descending cosine, then by ``_id``. Copies of a row each take a place, unless ``distinct``. Up
-    to ``max_requests`` are broadcast, and each task keeps only its own best rows, so the corpus is not shuffled. More
-    requests are searched in groups of that size.
-    """
     requests = requests.select("request_id", "top_n", "features").where(F.col("top_n") > 0)
     details = [field for field in articles.schema if field.name != "features"]
     schema = StructType([*requests.schema[:2], *details]).add("cosim", DoubleType()).toNullable()
     best_hits = partial(_best_hits, dimensions=dimensions, distinct=distinct)
     few = arrow_if_small(requests, max_requests)
     if few is None:
-        hits = _search_in_groups(requests, articles, best_hits, max_requests, schema)
-    else:
-        shared = articles.sparkSession.sparkContext.broadcast(few)
-        hits = articles.mapInArrow(lambda batches: best_hits(shared.value, map(pa.table, batches)), schema)
-    return rank_hits(hits.distinct() if distinct else hits)
-
-
-def rank_hits(hits: DataFrame) -> DataFrame:
-    """The ``top_n`` best of each request's hits, to which every task has contributed no more than that many."""
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("cosim"), F.asc_nulls_last("_id")))
-    ranked = hits.withColumn("rank", rank).where(F.col("rank") <= F.col("top_n"))
-    return ranked.select("request_id", "rank", *hits.drop("request_id", "top_n").columns)
+        return _search_in_groups(requests, articles, best_hits, max_requests, schema)
+    context = articles.sparkSession.sparkContext
+    shared = context.broadcast(few)
+    # With a fixed number of tasks, the hits left to rank for a request do not grow with the corpus.
+    shares = articles.coalesce(_SCAN_TASKS_PER_CORE * context.defaultParallelism)
+    return shares.mapInArrow(lambda batches: best_hits(shared.value, map(pa.table, batches)), schema)
 
 
 def _search_in_groups(

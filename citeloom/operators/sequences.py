@@ -18,7 +18,7 @@ def _sectioned(df: DataFrame, section: Column) -> DataFrame:
 
 
 def number_within_key(df: DataFrame, keys: Sequence[str], order_by: str, section: Column) -> DataFrame:
-    """Add ``number``, a row's place among those of its non-null key from 1, and ``next``, the next row's ``order_by``."""
+    """Add ``number``, a row's place within its non-null key from 1, and ``next``, the next row's ``order_by``."""
     rows = _sectioned(df, section)
     inside = Window.partitionBy(*keys, "_section").orderBy(order_by)
     across = Window.partitionBy(*keys).orderBy("_section")

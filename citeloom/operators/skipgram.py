@@ -27,7 +27,7 @@ MIN_TOKENS_PER_TRAINER = 50_000
 MAX_BYTES_MERGED_DIRECTLY = 64 << 20
 _WORDS_PER_SLICE = 1024
 _DOCUMENTS_PER_BLOCK = 128
-_TOKENS_PER_RUN = 16
+_TOKENS_PER_RUN = 32
 _TOKENS_PER_STEP = 1024
 _NOISE_WORDS_PER_STEP = 32
 _CHANGES = "slice int, changes binary"
@@ -93,13 +93,20 @@ def _train(documents: DataFrame, words: pa.Array, counts: np.ndarray, settings:
             changes = shares.mapInArrow(partial(_train_share, shared, settings, done), _CHANGES)
             if trainers * model.nbytes > MAX_BYTES_MERGED_DIRECTLY:
                 changes = changes.groupBy("slice").applyInArrow(_add_slices, _CHANGES)
-            for row in changes.toArrow().to_pylist():
-                part = model[:, row["slice"] : row["slice"] + _WORDS_PER_SLICE]
-                part += np.frombuffer(row["changes"], np.float32).reshape(part.shape) / trainers
+            model += _mean_change(changes.toArrow(), len(words), settings.dimensions)
             shared.destroy()
     return model[0]
 
 
+def _mean_change(slices: pa.Table, words: int, dimensions: int) -> np.ndarray:
+    """Each vector's change, averaged over the trainers that moved it, so that many trainers do not stall rare words."""
+    totals = np.zeros((2, words, dimensions + 1), np.float32)
+    for first, changes in zip(slices["slice"].to_pylist(), slices["changes"]):
+        part = totals[:, first : first + _WORDS_PER_SLICE]
+        part += np.frombuffer(changes.as_buffer(), np.float32).reshape(part.shape)
+    return totals[:, :, :-1] / np.maximum(totals[:, :, -1:], 1)
+
+
 def _encode(words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents, each as two rows of integers: word numbers, and the document that each belongs to."""
     for batch in batches:
@@ -120,7 +127,7 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train_share(
     shared: Broadcast, settings: SkipGram, done: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One pass over one trainer's blocks. Gives the change to the model, in slices of the vocabulary."""
+    """One pass over one trainer's blocks. Gives each vector's change and whether it has one, in slices of words."""
     start, noise = shared.value
     model, history = start.copy(), np.full(start.shape[:2], 1e-3, np.float32)
     random = np.random.default_rng([settings.seed, done, TaskContext.get().partitionId()])
@@ -136,7 +143,8 @@ def _train_share(
                 _adagrad_step(model[side], history[side], rows, gradients, rate)
     model -= start
     for first in range(0, model.shape[1], _WORDS_PER_SLICE):
-        changes = model[:, first : first + _WORDS_PER_SLICE].tobytes()
+        part = model[:, first : first + _WORDS_PER_SLICE]
+        changes = np.concatenate([part, part.any(axis=2, keepdims=True)], axis=2).tobytes()
         yield pa.record_batch({"slice": pa.array([first], pa.int32()), "changes": [changes]})
 
 
@@ -154,8 +162,8 @@ def _gradients(
     nearness = np.where(distance > 0, (window + 1 - distance).clip(0) / window, 0).astype(np.float32)
     weight = nearness * ((owners[inside][:, :, None] == owners[around][:, None]) & (owners[inside] >= 0)[:, :, None])
 
-    centres, neighbours, noise = model[0][tokens[inside]], model[1][tokens[around]], model[1][drawn]
-    pull = weight * _sigmoid(-centres @ neighbours.mT)
+    centres, neighbours, noise = model[0].take(tokens[inside], 0), model[1].take(tokens[around], 0), model[1][drawn]
+    pull = weight * _sigmoid(-(centres @ neighbours.mT))
     flat_centres = centres.reshape(-1, settings.dimensions)
     push = weight.sum(axis=2).reshape(-1, 1) * (-settings.negatives / len(drawn)) * _sigmoid(flat_centres @ noise.T)
     of_centres = (pull @ neighbours).reshape(flat_centres.shape) + push @ noise
@@ -167,7 +175,9 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 
 
-def _adagrad_step(vectors: np.ndarray, history: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+def _adagrad_step(
+    vectors: np.ndarray, history: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float
+) -> None:
     """Each word's step is scaled by its past gradients, so a word that fills a whole stretch cannot overshoot."""
     words, places = np.unique(rows, return_inverse=True)
     width = vectors.shape[1]

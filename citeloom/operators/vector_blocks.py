@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from citeloom.functions.vectors import to_matrix
 
-SUMS_PER_TASK = 64
+SUMS_PER_TASK = 24
 _ROWS_PER_BLOCK = 2048
 
 Statistic = Callable[[np.ndarray], np.ndarray]

@@ -58,7 +58,7 @@ def dim_field_of_study(publications: DataFrame) -> DataFrame:
 
 
 def dimension_members(publications: DataFrame, *carried: str) -> DataFrame:
-    """A ``dimension`` and ``member`` row, with the ``carried`` columns, for every non-null value of an authored record."""
+    """``dimension``, ``member`` and the ``carried`` columns for every non-null value of an authored record."""
     lists = [
         F.struct(F.lit(dimension).alias("dimension"), F.array_compact(source).alias("members"))
         for dimension, source in DIMENSION_SOURCES.items()

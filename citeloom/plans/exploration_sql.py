@@ -27,7 +27,8 @@ SELECT _id, venue._id AS venue_id, venue.name_d AS venue_name_d, venue.raw AS ve
 FROM publications"""
 
 NUMBER_REPEATED_IDS = """
-SELECT _id, (row_number() OVER (PARTITION BY _id))::INT AS copy_number, count(*) OVER (PARTITION BY _id) AS copies, title
+SELECT _id, (row_number() OVER (PARTITION BY _id))::INT AS copy_number,
+       count(*) OVER (PARTITION BY _id) AS copies, title
 FROM publications"""
 
 CITATION_HISTOGRAM = f"""

@@ -76,7 +76,8 @@ def _read_authorship_graph(spark: SparkSession, data_dir: str) -> Graph:
 
 def authorship_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from authors to their publications."""
-    return _read_authorship_graph(spark, data_dir).edges.select("src", "dst", "author_name", "author_org", "title", "lang")
+    edges = _read_authorship_graph(spark, data_dir).edges
+    return edges.select("src", "dst", "author_name", "author_org", "title", "lang")
 
 
 def affiliation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,13 +145,13 @@ def citation_count_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influential_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications by PageRank over their real citations, highest first."""
-    ranked = pagerank.rank_by_influence(graph.citation_graph(read_publications(spark, data_dir, "references", "title")))
-    return ranked.select(F.col("id").alias("_id"), "title", F.col("in_degree").alias("cited_by"), "pagerank")
+    ranked = pagerank.citation_pagerank(read_publications(spark, data_dir, "title", "references"))
+    return ranked.orderBy(F.desc("pagerank"), "_id")
 
 
 def influential_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors with the citation PageRank of their publications, shared equally among co-authors."""
-    ranks = pagerank.pagerank(graph.citation_graph(read_publications(spark, data_dir, "references")))
+    ranks = pagerank.citation_pagerank(read_publications(spark, data_dir, "references"))
     return pagerank.share_among_authors(read_publications(spark, data_dir, "authors._id"), ranks)
 
 

@@ -21,11 +21,13 @@ WHERE author._id IS NOT NULL)"""
 
 def _edges(graph: str, attributes: str = "") -> str:
     src, dst = _ENDS[graph]
-    return f"SELECT {src} AS src, {dst} AS dst {attributes} FROM {authorships()} WHERE src IS NOT NULL AND dst IS NOT NULL"
+    return f"""
+SELECT {src} AS src, {dst} AS dst {attributes} FROM {authorships()} WHERE src IS NOT NULL AND dst IS NOT NULL"""
 
 
 def _vertices(graph: str) -> str:
-    return f"SELECT DISTINCT id FROM (SELECT unnest([{', '.join(_ENDS[graph])}]) AS id FROM {authorships()}) WHERE id IS NOT NULL"
+    src, dst = _ENDS[graph]
+    return f"SELECT DISTINCT id FROM (SELECT unnest([{src}, {dst}]) AS id FROM {authorships()}) WHERE id IS NOT NULL"
 
 
 def _pagerank(vertices: str, edges: str, iterations: int = 20) -> str:
@@ -33,7 +35,8 @@ def _pagerank(vertices: str, edges: str, iterations: int = 20) -> str:
         f"""
 step{done + 1} AS MATERIALIZED (
     SELECT id, 0.15 + 0.85 * coalesce(inflow, 0) AS rank FROM vertices LEFT JOIN (
-        SELECT dst AS id, sum(rank / degree) AS inflow FROM edges JOIN step{done} ON id = src GROUP BY dst) USING (id))"""
+        SELECT dst AS id, sum(rank / degree) AS inflow
+        FROM edges JOIN step{done} ON id = src GROUP BY dst) USING (id))"""
         for done in range(iterations)
     )
     return f"""
@@ -91,7 +94,9 @@ SELECT src AS author_a, dst AS author_b, count(*) AS joint_papers, min(year) AS
 FROM ({_COAUTHOR_EDGES}) WHERE src < dst GROUP BY ALL"""
 
 ORGANISATION_DOMAINS = f"""
-WITH members AS (SELECT *, count(*) OVER (PARTITION BY org) AS staff FROM (SELECT DISTINCT src, dst AS org FROM ({AFFILIATION_GRAPH})))
+WITH members AS (
+    SELECT *, count(*) OVER (PARTITION BY org) AS staff
+    FROM (SELECT DISTINCT src, dst AS org FROM ({AFFILIATION_GRAPH})))
 SELECT org, domain, count(*) AS author_count, count(*) / staff AS author_share
 FROM members JOIN (SELECT DISTINCT src, dst AS domain FROM ({DOMAIN_GRAPH})) USING (src) GROUP BY org, domain, staff"""
 

@@ -109,5 +109,6 @@ def title_abstract_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of each English record's title with its abstract; a low one hints at an abstract of another work."""
     words, model = read_tokenizer(spark, data_dir), read_word_model(spark, data_dir)
     titles = model.embed(words.tokenize(filter_language(_read_texts(spark, data_dir)), "title"))
-    both = model.embed(words.tokenize(titles.select("_id", "abstract", F.col("features").alias("of_title")), "abstract"))
+    abstracts = titles.select("_id", "abstract", F.col("features").alias("of_title"))
+    both = model.embed(words.tokenize(abstracts, "abstract"))
     return both.select("_id", cosine_similarity(F.col("of_title"), F.col("features")).alias("cosim"))

@@ -20,10 +20,10 @@ LINES_PER_BLOCK = 4096
 
 
 def pieces_of_files(spark: SparkSession, files: Paths) -> DataFrame:
-    """``dump_name`` and ``piece`` from dump text files. The scan itself splits at opening lines; nothing is shuffled."""
+    """``dump_name`` and ``piece`` from dump text files. The scan splits at opening lines; nothing is shuffled."""
     chunk = F.col("value")
-    chunks = spark.read.text(as_list(files), lineSep="\n{").select(
-        F.col("_metadata.file_name").alias("dump_name"), (F.col("_metadata.file_block_start") == 0).alias("early"), chunk
+    chunks = spark.read.text(as_list(files), lineSep="\n{").selectExpr(
+        "_metadata.file_name AS dump_name", "_metadata.file_block_start = 0 AS early", "value"
     )
     # A file's first chunk follows no separator: it is the array's opening bracket, or a record that kept its brace.
     preamble = F.col("early") & chunk.rlike(r"\A\s*+(\[|\z)") & ~chunk.contains("\n}")

@@ -130,8 +130,11 @@ class PublicationHistory(FeedTable):
 
     def apply(self, records: DataFrame, label: str) -> None:
         versions = merge.as_versions(records, ["_id"], "changed_at")
-        stored = self.table.lookup(versions.select("_id"))
-        self.table.merge(merge.revised_history(stored, versions, ["_id"], BY_ARRIVAL), label)
+        period = F.struct(*merge.PERIOD_COLUMNS)
+        stored = self.table.lookup(versions.select("_id")).withColumn("stored_period", period)
+        revised = merge.revised_history(stored, versions, ["_id"], BY_ARRIVAL)
+        # Versions that the batch leaves as they are, such as most of a long history, are not written again.
+        self.table.merge(revised.where(~period.eqNullSafe(F.col("stored_period"))), label)
 
 
 class AuthorshipFact(FeedTable):

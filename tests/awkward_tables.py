@@ -46,10 +46,25 @@ def _publications():
         first,
         first,
         first,
-        {"_id": "p2", "title": "One ", "authors": [], "references": ["p3"], "n_citation": "n/a", "lang": "EN", **JOURNAL},
+        {
+            "_id": "p2",
+            "title": "One ",
+            "authors": [],
+            "references": ["p3"],
+            "n_citation": "n/a",
+            "lang": "EN",
+            **JOURNAL,
+        },
         {"_id": "p3", "title": "One", "authors": [CY, BO], "references": ["p1"], "n_citation": "2", "year": "0"},
         {"_id": "p4"},
-        {"_id": "p5", "title": "Cut answer", "authors": [{"org": "No Id"}], "issn": "1", "volume": "null", "n_citation": "7"},
+        {
+            "_id": "p5",
+            "title": "Cut answer",
+            "authors": [{"org": "No Id"}],
+            "issn": "1",
+            "volume": "null",
+            "n_citation": "7",
+        },
         {"_id": "p6", "title": "", "authors": [ADA], "issn": "1234-567X", "fos": [None, "Late"], "lang": "en"},
         {
             "_id": "p7",
@@ -65,8 +80,22 @@ def _publications():
             "volume": "IV",
             "issue": " ",
         },
-        {"_id": "p8", "title": "Big team", "authors": [*crowd, ADA], "n_citation": "1,204", "year": "2001\n", "issn": "9"},
-        {"_id": "p9", "title": "Graph methods", "authors": [None], "n_citation": "0", "issn": "12\n", "keywords": ["z"]},
+        {
+            "_id": "p8",
+            "title": "Big team",
+            "authors": [*crowd, ADA],
+            "n_citation": "1,204",
+            "year": "2001\n",
+            "issn": "9",
+        },
+        {
+            "_id": "p9",
+            "title": "Graph methods",
+            "authors": [None],
+            "n_citation": "0",
+            "issn": "12\n",
+            "keywords": ["z"],
+        },
         {"_id": "a2", "title": "An id of two kinds", "authors": [CY], "n_citation": "p1", "references": ["a2", "p1"]},
         {"_id": "10", "title": "7QX. unheard", "authors": [{"_id": "solo"}], "n_citation": "1234567890", "lang": "en"},
         {"_id": "p11", "title": "Never asked", "authors": [BO], "issn": "5", "n_citation": "0", "year": " -2.50 "},
@@ -78,8 +107,16 @@ def _publication_feed():
         return json.dumps({"_id": identifier, "title": title, **fields})
 
     lines = [
-        (day(2), day(1), record("p1", "Graphs again", authors=[BO, None], n_citation=4, lang="en", extra={"a": [1, 2.5]})),
-        (day(2), day(1), record("p1", "Tie on time", authors=[BO, BO], n_citation="3", lang="en", keywords=["new", None])),
+        (
+            day(2),
+            day(1),
+            record("p1", "Graphs again", authors=[BO, None], n_citation=4, lang="en", extra={"a": [1, 2.5]}),
+        ),
+        (
+            day(2),
+            day(1),
+            record("p1", "Tie on time", authors=[BO, BO], n_citation="3", lang="en", keywords=["new", None]),
+        ),
         (day(2), None, record("n1", "Ranked graphs", authors=[ADA, CY], n_citation=9, lang="en", fos=["", "Fresh"])),
         (day(2), day(2), record(None, "No id", authors=[{"_id": "ghost"}], extra={"a": [], "b": True})),
         (day(2), day(2), record(None, "No id", authors=[{"_id": "ghost"}], mixed={"below": 1})),
@@ -148,7 +185,9 @@ def search_answer(*hits):
 
 def hit(title, *venues, authors=()):
     names = "".join(f'<author pid="1">{name}</author>' for name in authors)
-    details = ("" if title is None else f"<title>{title}</title>") + "".join(f"<venue>{name}</venue>" for name in venues)
+    details = ("" if title is None else f"<title>{title}</title>") + "".join(
+        f"<venue>{name}</venue>" for name in venues
+    )
     return f'<hit score="1"><info><authors>{names}</authors>{details}</info></hit>'
 
 
@@ -220,7 +259,9 @@ def vector(*leading):
 
 def _article_vectors():
     draw = random.Random(1)
-    unusable = [vector(), vector(), vector(float("nan")), vector(1, float("inf")), [1.0, 2.0], [], [None, *vector(1)[1:]]]
+    unusable = [
+        vector(), vector(), vector(float("nan")), vector(1, float("inf")), [1.0, 2.0], [], [None, *vector(1)[1:]]
+    ]
     spread = [vector(*(draw.gauss(number % 3, 0.3) for _ in range(6))) for number in range(40)]
     vectors = [*unusable, vector(1, 2), vector(2, 4), vector(1, 2), vector(-1, -2), *[vector(0, 0, 5)] * 8, *spread]
     articles = [(f"v{n:02}", f"Graphs and ranks {'café' * (n % 2)}", "", values) for n, values in enumerate(vectors)]
@@ -271,7 +312,9 @@ def _lexicon():
 
 def _tables():
     requests = ["Graphs", "GRAPHS  graph", "café rank unheard", "we do not", "", "unheard", "method"]
-    words = {"graph": vector(1, 2), "rank": vector(0, 1, 1), "cafe": vector(0.25), "method": [1.0], "late": vector("nan")}
+    words = {
+        "graph": vector(1, 2), "rank": vector(0, 1, 1), "cafe": vector(0.25), "method": [1.0], "late": vector("nan")
+    }
     return {
         "publication_feed": (_publication_feed(), dict(line_id=LONG, arrived_at=TIME, changed_at=TIME, payload=TEXT)),
         "dump_lines": (_dump_lines(), dict(line_id=LONG, dump_name=TEXT, line_text=TEXT)),
@@ -284,7 +327,9 @@ def _tables():
             dict(response_id=LONG, kind=TEXT, query_text=TEXT, fetched_at=TIME, http_status=INT, body=TEXT),
         ),
         "catalog_entries": (_catalog_entries(), dict(entry_id=LONG, title=TEXT, venue=TEXT, authors=pa.list_(TEXT))),
-        "article_vectors": (_article_vectors(), dict(_id=TEXT, title=TEXT, abstract=TEXT, features=pa.list_(pa.float64()))),
+        "article_vectors": (
+            _article_vectors(), dict(_id=TEXT, title=TEXT, abstract=TEXT, features=pa.list_(pa.float64()))
+        ),
         "flights": (
             [(number, *values) for number, values in enumerate(_flight_values())],
             dict(flight_id=LONG, **dict.fromkeys(FLIGHT_COLUMNS, TEXT)),

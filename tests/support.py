@@ -57,7 +57,9 @@ def _same(left, right):
 
 def assert_same_rows(actual, expected):
     """The two hold the same rows, repeats counted, in any order. Floats may differ in the ninth digit."""
-    actual, expected = (sorted(side if isinstance(side, list) else rows(side), key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        sorted(side if isinstance(side, list) else rows(side), key=_sort_key) for side in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert _same(found, wanted), f"{found} is not {wanted}"
     assert len(actual) == len(expected)

@@ -22,7 +22,10 @@ def evaluate(spark, expression, values, data_type="string"):
     [
         (fields.word_count, {"One": 1, "One ": 2, "": 1, "a  b": 3, "a\tb": 1}),
         (fields.clean_number, {"Vol. 12": ".12", "3-4": "34", "IV": "", "1.5": "1.5", None: None}),
-        (fields.citation_count, {"007": 7, "999999999": 999999999, "1000000000": None, "7\n": None, "٣": None, "": None}),
+        (
+            fields.citation_count,
+            {"007": 7, "999999999": 999999999, "1000000000": None, "7\n": None, "٣": None, "": None},
+        ),
         (fields.four_digit_year, {"2001": "2001", "0": None, " 2001": None}),
         (numbers.parse_number, {"1.0": 1.0, " -2e1 ": -20.0, "1d": None, "NaN": None, "n/a": None}),
         (numbers.plain_decimal, {" -2.50 ": -2.5, "12e4": None, "1.": None, "+1": None}),
@@ -38,7 +41,9 @@ def test_primary_domain_is_the_first_field_only(spark):
 
 
 def test_percentages_on_an_exact_half_go_up(spark):
-    assert evaluate(spark, lambda part: numbers.percentage(part, F.lit(2000)), [1, 3, 23, 2000], "long") == [0.1, 0.2, 1.2, 100]
+    assert evaluate(spark, lambda part: numbers.percentage(part, F.lit(2000)), [1, 3, 23, 2000], "long") == [
+        0.1, 0.2, 1.2, 100
+    ]
 
 
 def test_valid_publications_need_an_author_list_and_two_words(spark):

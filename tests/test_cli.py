@@ -52,6 +52,8 @@ def test_curation_commands_keep_all_fields(spark, awkward_dir, tmp_path):
 
 def test_the_upsert_command_takes_a_source_folder_a_table_and_keys(spark, awkward_dir, tmp_path):
     redeliver(read_table(spark, awkward_dir, "publication_feed"), str(tmp_path / "source"), F.to_date("arrived_at"), 1)
-    run("stream-upsert", f"{awkward_dir}/publications.parquet", tmp_path / "source", tmp_path / "table", "--keys", "_id")
+    run(
+        "stream-upsert", f"{awkward_dir}/publications.parquet", tmp_path / "source", tmp_path / "table", "--keys", "_id"
+    )
     stored = CurrentPublications(spark, str(tmp_path / "table")).read().select("_id", "line_id")
     assert_same_rows(stored, streams.warehouse_stream_upsert(spark, awkward_dir).select("_id", "line_id"))

@@ -67,7 +67,9 @@ def test_the_baseline_is_about_as_good_as_mllibs(spark, sample_dir):
     assert len(found) == len(ids)
     assert cost == pytest.approx(cost_around_means(points, np.array([cluster_of[key] for key in ids])), rel=0.01)
 
-    table = read_table(spark, sample_dir, "article_vectors").select(array_to_vector(F.col("features")).alias("features"))
+    table = read_table(spark, sample_dir, "article_vectors").select(
+        array_to_vector(F.col("features")).alias("features")
+    )
     assert cost <= 1.1 * KMeans(k=8, seed=444).fit(table).summary.trainingCost
 
 

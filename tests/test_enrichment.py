@@ -94,7 +94,12 @@ def test_missing_authors(spark, data_dir):
     searches = latest_bodies(load(data_dir, "title_searches"), "query_title", "search_id")
     types = dict(rows(curation.classify_doc_type(spark, data_dir)))
     expected = [
-        (r["_id"], r["title"], types[r["_id"]], [name for *_, names in hits_in(searches.get(r["title"])) for name in names])
+        (
+            r["_id"],
+            r["title"],
+            types[r["_id"]],
+            [name for *_, names in hits_in(searches.get(r["title"])) for name in names],
+        )
         for r in valid_records(data_dir)
         if any((author or {}).get("name") is None for author in r["authors"])
     ]

@@ -43,7 +43,9 @@ def test_the_split_is_complete_and_independent_of_partitioning_and_sampling(spar
     labelled = flights.read_labelled_flights(spark, sample_dir)
     sides = dict(rows(flights.train_test_split(spark, sample_dir).select("flight_id", "split")))
     train, test = sampling.train_test_split(labelled.repartition(5), key="flight_id")
-    assert sides == dict.fromkeys(column(train, "flight_id"), "train") | dict.fromkeys(column(test, "flight_id"), "test")
+    assert sides == dict.fromkeys(column(train, "flight_id"), "train") | dict.fromkeys(
+        column(test, "flight_id"), "test"
+    )
     assert train.count() + test.count() == len(sides) == labelled.count()
     for ids in (list(sides), column(flights.balanced_sample(spark, sample_dir), "flight_id")):
         assert is_plausible_draw(sum(sides[key] == "train" for key in ids), len(ids), 0.7)
@@ -52,7 +54,9 @@ def test_the_split_is_complete_and_independent_of_partitioning_and_sampling(spar
 def test_the_encoding_equals_mllibs_indexer_encoder_and_assembler(spark, awkward_dir):
     labelled = flights.read_labelled_flights(spark, awkward_dir)
     indexes, blocks = ([f"{name}_{suffix}" for name in ALL_FEATURES] for suffix in ("index", "block"))
-    stages = [StringIndexer(inputCols=ALL_FEATURES, outputCols=indexes), OneHotEncoder(inputCols=indexes, outputCols=blocks)]
+    stages = [
+        StringIndexer(inputCols=ALL_FEATURES, outputCols=indexes), OneHotEncoder(inputCols=indexes, outputCols=blocks)
+    ]
     expected = encoding.assemble_features(Pipeline(stages=stages).fit(labelled).transform(labelled), blocks)
     found = encoding.one_hot(labelled, ALL_FEATURES)
     assert dict(rows(found.select("flight_id", "features"))) == dict(rows(expected.select("flight_id", "features")))
@@ -61,12 +65,16 @@ def test_the_encoding_equals_mllibs_indexer_encoder_and_assembler(spark, awkward
 def test_any_text_can_be_a_category_and_unseen_ones_are_dropped(spark):
     def layout(model, values):
         encoded = model.transform(inline_table(spark, values, "a string, b string"))
-        return [(row.a, len(row.features), np.flatnonzero(row.features.toArray()).tolist()) for row in encoded.collect()]
+        return [
+            (row.a, len(row.features), np.flatnonzero(row.features.toArray()).tolist()) for row in encoded.collect()
+        ]
 
     seen = [(text, "same") for text in ("", "", "it's \\ ${x} __THIS__", "é")]
     table = inline_table(spark, seen, "a string, b string")
     values = [*seen[1:], ("new", "same"), ("", "other"), (None, "same")]
-    assert layout(encoding.fit_encoding(table, ["a", "b"]), values) == [("", 2, [0]), (seen[2][0], 2, [1]), ("é", 2, [])]
+    assert layout(encoding.fit_encoding(table, ["a", "b"]), values) == [
+        ("", 2, [0]), (seen[2][0], 2, [1]), ("é", 2, [])
+    ]
     assert layout(encoding.fit_encoding(table, ["b"]), seen[:1]) == [("", 0, [])]
 
 
@@ -119,14 +127,18 @@ def test_models_trained_from_csv_files_measure_the_same_in_a_later_run(spark, sa
     table.drop("flight_id").toDF(*map(str.upper, table.columns[1:])).write.options(
         header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(str(tmp_path / "csv"))
-    trained = flight_models.train_models(flight_models.scan_flight_files(spark, str(tmp_path / "csv")), folder).collect()
+    trained = flight_models.train_models(
+        flight_models.scan_flight_files(spark, str(tmp_path / "csv")), folder
+    ).collect()
 
     for kind in classification.CLASSIFIERS:
         monkeypatch.setitem(classification.CLASSIFIERS, kind, None)
     again = flight_models.scan_flight_files(spark, str(tmp_path / "csv")).repartition(3)
     measured = flight_models.evaluate_models(again, folder).collect()
 
-    assert [(r.model, r.test_rows, r.accuracy, 0) for r in trained] == [(r.model, r.test_rows, r.accuracy, r.changed) for r in measured]
+    assert [(r.model, r.test_rows, r.accuracy, 0) for r in trained] == [
+        (r.model, r.test_rows, r.accuracy, r.changed) for r in measured
+    ]
     assert all(row.accuracy > 0.98 for row in trained if row.model != "random_forest")
     sampled = sum(row.flight_count * row.fraction for row in flights.class_fractions(spark, sample_dir).collect())
     assert abs(trained[0].train_rows - 0.7 * sampled) <= 5 * math.sqrt(0.7 * sampled)

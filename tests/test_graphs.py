@@ -47,6 +47,12 @@ def test_ranks_with_cycles_repeats_sinks_and_a_hub(spark, monkeypatch, iteration
     assert_same_rows(found.select("id", "pagerank"), plain_pagerank(vertices, edges, iterations, reset))
 
 
+def test_citation_ranks_equal_the_general_ones_on_the_citation_graph(spark, awkward_dir):
+    general = pagerank.rank_by_influence(graph.citation_graph(read_publications(spark, awkward_dir)))
+    expected = general.select("id", "title", "in_degree", "pagerank")
+    assert_same_rows(graphs.influential_papers(spark, awkward_dir), expected)
+
+
 def test_coauthor_ranks_equal_those_over_all_pairs_when_one_author_is_everywhere(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "MIN_LINKS_PER_PARTITION", 20)
     draw, people = random.Random(4), [f"a{number}" for number in range(30)]
@@ -85,7 +91,9 @@ def test_a_lone_end_is_still_a_vertex(spark, build, vertices):
 
 
 def test_triplets_and_rankings_can_be_filtered_by_vertex(spark):
-    records = publications(spark, {"authors": byline("a", "b"), "title": "Kept"}, {"authors": byline("a"), "title": "Other"})
+    records = publications(
+        spark, {"authors": byline("a", "b"), "title": "Kept"}, {"authors": byline("a"), "title": "Other"}
+    )
     authorships = graph.authorship_graph(records)
     triplets = graph.find_triplets(authorships, "b.title = 'Kept' AND a.name = 'a'")
     assert rows(triplets.select("a.id", "e.author_rank", "b.id")) == [("a", 1, "p0")]
@@ -111,8 +119,12 @@ def test_the_graph_job_stores_graphs_and_reports(spark, awkward_dir, tmp_path):
 
 
 def test_the_citation_count_ranking_is_written_as_headed_csv_highest_first(spark, awkward_dir, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}):
+    with settings(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    ):
         ranking = rows(graphs.citation_count_pagerank(spark, awkward_dir))
     files = sorted(tmp_path.rglob("*.csv"))
-    written = [(row["id"], float(row["pagerank"])) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    written = [
+        (row["id"], float(row["pagerank"])) for file in files for row in csv.DictReader(file.read_text().splitlines())
+    ]
     assert written == ranking == sorted(ranking, key=lambda row: (-row[1], row[0]))

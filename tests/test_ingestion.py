@@ -45,7 +45,9 @@ def test_records_are_the_same_from_split_files_and_from_blocks_of_any_size(spark
 
 def test_a_dump_comes_back_whole_from_many_tasks_in_bounded_files(spark, tiny_dir, tmp_path):
     records, output = load(tiny_dir, "publications"), tmp_path / "lines"
-    text = ",\n".join(json.dumps(record, indent=4) for record in records).replace('"type": 1\n', '"type": NumberInt(1)\n')
+    text = ",\n".join(json.dumps(record, indent=4) for record in records).replace(
+        '"type": 1\n', '"type": NumberInt(1)\n'
+    )
     (tmp_path / "dump.json").write_text(f"[\n{text}\n]\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
         assert dumps.pieces_of_files(spark, str(tmp_path / "dump.json")).rdd.getNumPartitions() > 3
@@ -53,7 +55,9 @@ def test_a_dump_comes_back_whole_from_many_tasks_in_bounded_files(spark, tiny_di
 
     written = [file.read_text().splitlines() for file in output.glob("status=accepted/part-*")]
     assert max(map(len, written)) == 7
-    assert sorted(json.dumps(json.loads(line)) for lines in written for line in lines) == sorted(map(json.dumps, records))
+    assert sorted(json.dumps(json.loads(line)) for lines in written for line in lines) == sorted(
+        map(json.dumps, records)
+    )
 
 
 def test_broken_records_are_quarantined_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path):
@@ -63,7 +67,9 @@ def test_broken_records_are_quarantined_and_a_rerun_changes_nothing(spark, awkwa
     dumps.write_json_lines(pieces, str(tmp_path))
 
     assert sorted(tmp_path.rglob("part-*")) == before
-    rejected = column(dumps.read_converted(spark, str(tmp_path), StructType.fromDDL("piece string"), "rejected"), "piece")
+    rejected = column(
+        dumps.read_converted(spark, str(tmp_path), StructType.fromDDL("piece string"), "rejected"), "piece"
+    )
     assert len(rejected) == 4
     assert all(any(mark in piece for piece in rejected) for mark in ("never closed", '"cut', "trailing", "ends here"))
 
@@ -100,7 +106,9 @@ def test_the_inferred_schema_is_sparks_own_with_counts(spark, sample_dir, tmp_pa
         except ValueError:
             continue
     (tmp_path / "feed.jsonl").write_text("\n".join(map(json.dumps, documents)))
-    typed = [pair for field in files.scan_json(spark, str(tmp_path)).schema for pair in paths_of(field.dataType, field.name)]
+    typed = [
+        pair for field in files.scan_json(spark, str(tmp_path)).schema for pair in paths_of(field.dataType, field.name)
+    ]
     counted = [(p, kind, sum(is_filled(d, p.replace("[]", ".[]").split(".")) for d in documents)) for p, kind in typed]
     expected = [row for row in counted if row[2]]
     assert_same_rows(ingestion.infer_feed_schema(spark, sample_dir), expected)

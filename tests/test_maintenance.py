@@ -64,7 +64,9 @@ def test_a_late_change_lands_between_stored_versions(spark):
 
 def test_a_failed_merge_leaves_the_table_readable_and_a_replay_is_skipped(spark, tmp_path):
     table = init_table(inline_table(spark, [(1, "a")], PAIRS), str(tmp_path), ["id"], partitions=2)
-    failing = spark.range(4).select("id", F.when(F.col("id") < 3, "half").otherwise(F.raise_error("lost")).alias("value"))
+    failing = spark.range(4).select(
+        "id", F.when(F.col("id") < 3, "half").otherwise(F.raise_error("lost")).alias("value")
+    )
     with pytest.raises(Exception, match="lost"):
         table.merge(failing, "first")
     assert rows(table.read()) == [(1, "a")]

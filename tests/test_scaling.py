@@ -52,7 +52,9 @@ def test_many_copies_of_a_row_are_numbered_by_many_tasks(spark):
 
 
 def test_sectioned_windows_equal_plain_ones(skewed):
-    table = skewed.withColumn("at", F.nullif("id", F.lit(3))).withColumn("mark", F.when(F.col("id") % 5000 == 0, F.col("id")))
+    table = skewed.withColumn("at", F.nullif("id", F.lit(3))).withColumn(
+        "mark", F.when(F.col("id") % 5000 == 0, F.col("id"))
+    )
     section, whole = F.floor(F.col("at") / 1000), Window.partitionBy("key").orderBy("at")
     plain = table.select("*", F.row_number().over(whole), F.lead("at").over(whole))
     assert_same_rows(sequences.number_within_key(table, ["key"], "at", section), plain)
@@ -61,7 +63,9 @@ def test_sectioned_windows_equal_plain_ones(skewed):
 
 
 def test_size_checks_refuse_rather_than_cut(spark):
-    assert len(scaling.collect_bounded(spark.range(3), 3, "rows")) == len(scaling.arrow_if_small(spark.range(3), 3)) == 3
+    assert len(
+        scaling.collect_bounded(spark.range(3), 3, "rows")
+    ) == len(scaling.arrow_if_small(spark.range(3), 3)) == 3
     assert scaling.arrow_if_small(spark.range(4), 3) is None
     with pytest.raises(scaling.TooLargeError):
         scaling.collect_bounded(spark.range(4), 3, "rows")

@@ -20,11 +20,15 @@ from tests.support import assert_same_rows, column, distinct_records, rows
 
 def directions(pairs):
     vectors = {key: np.array(values, float) for key, values in pairs}
-    return {key: v / np.linalg.norm(v) for key, v in vectors.items() if len(v) == 100 and np.isfinite(v).all() and v.any()}
+    return {
+        key: v / np.linalg.norm(v) for key, v in vectors.items() if len(v) == 100 and np.isfinite(v).all() and v.any()
+    }
 
 
 def article_directions(data_dir):
-    return directions((article["_id"], article["features"]) for article in distinct_records(data_dir, "article_vectors"))
+    return directions(
+        (article["_id"], article["features"]) for article in distinct_records(data_dir, "article_vectors")
+    )
 
 
 def embedded_requests(spark, data_dir):
@@ -41,7 +45,9 @@ def recall(found, queries, limits, articles):
     for query, direction in queries.items():
         exact = {key: direction @ other for key, other in articles.items() if key != query}
         hits, limit = by_query[query], min(limits[query], len(exact))
-        assert [rank for rank, *_ in hits] == list(range(1, len({key for _, key, _ in hits}) + 1)) and len(hits) <= limit
+        assert [rank for rank, *_ in hits] == list(
+            range(1, len({key for _, key, _ in hits}) + 1)
+        ) and len(hits) <= limit
         assert hits == sorted(hits, key=lambda hit: (-hit[2], hit[1]))
         assert all(abs(cosine - exact[key]) < 1e-9 for _, key, cosine in hits)
         good += sum(cosine >= sorted(exact.values())[-limit] - 1e-6 for *_, cosine in hits)
@@ -74,7 +80,9 @@ def test_the_index_probes_more_cells_when_vectors_have_no_structure(spark, tmp_p
     vectors = np.random.default_rng(6).normal(size=(900, 100))
     vectors[::3] = vectors[0]
     pairs = [(f"v{number:03}", values) for number, values in enumerate(vectors.tolist())]
-    found = vector_index.related_articles(inline_table(spark, pairs, "_id string, features array<double>"), str(tmp_path))
+    found = vector_index.related_articles(
+        inline_table(spark, pairs, "_id string, features array<double>"), str(tmp_path)
+    )
     articles = directions(pairs)
     assert recall(rows(found), articles, dict.fromkeys(articles, 5), articles) >= 0.95
 
@@ -91,12 +99,16 @@ def test_a_stored_index_is_reused_and_tiling_loses_nothing(spark, sample_dir, tm
     models = read_tokenizer(spark, sample_dir), read_word_model(spark, sample_dir)
     first = rows(searches.search_with_index(requests, articles, str(tmp_path), *models).drop("_id"))
     assert_same_rows(searches.search_with_index(requests, articles.limit(0), str(tmp_path), *models).drop("_id"), first)
-    tiled = VectorIndex.open(spark, str(tmp_path)).search(embedded_requests(spark, sample_dir), searches.TYPED_SEARCH_EFFORT, tile=9)
+    tiled = VectorIndex.open(spark, str(tmp_path)).search(
+        embedded_requests(spark, sample_dir), searches.TYPED_SEARCH_EFFORT, tile=9
+    )
     assert_same_rows(tiled.drop("_id"), first)
 
 
 def test_each_search_writes_one_csv_file_into_a_new_folder(spark, awkward_dir, tmp_path):
-    corpus, model, lexicon = (f"{awkward_dir}/{name}.parquet" for name in ("article_vectors", "word_vectors", "lexicon"))
+    corpus, model, lexicon = (
+        f"{awkward_dir}/{name}.parquet" for name in ("article_vectors", "word_vectors", "lexicon")
+    )
     for _ in range(2):
         searches.search_corpus(spark, corpus, "Graphs!", 3, model, lexicon, str(tmp_path))
     files = list(tmp_path.glob("*/*.csv"))
@@ -132,5 +144,7 @@ def test_the_workflow_resumes_and_agrees_with_its_stored_models(spark, data_dir,
         order = sorted(range(len(corpus)), key=lambda n: (-scores.get(n, UNDEFINED_COSINE), corpus[n]["_id"]))
         for rank, n in enumerate(order[:top_n], 1):
             cluster = int(((centres - corpus[n].features) ** 2).sum(axis=1).argmin())
-            expected.append((request, rank, corpus[n]["_id"], corpus[n].title, cluster, scores.get(n, UNDEFINED_COSINE)))
+            expected.append(
+                (request, rank, corpus[n]["_id"], corpus[n].title, cluster, scores.get(n, UNDEFINED_COSINE))
+            )
     assert_same_rows(hits, expected)

@@ -109,7 +109,9 @@ def test_the_stored_corpus_is_embedded_with_the_stored_model(spark, data_dir, tm
 
     model, documents = dict(rows(WordModel.load(spark, str(tmp_path / "word_model")).vectors)), corpus.collect()
     for document in documents:
-        assert np.allclose(document.features, np.mean([model.get(token, [0] * 100) for token in document.tokens], axis=0))
+        assert np.allclose(
+            document.features, np.mean([model.get(token, [0] * 100) for token in document.tokens], axis=0)
+        )
 
 
 def test_documents_of_one_field_are_closer_than_others(spark, sample_dir):
@@ -122,7 +124,9 @@ def test_documents_of_one_field_are_closer_than_others(spark, sample_dir):
 
 
 def test_scripts_are_transliterated_and_context_picks_the_lemma(spark):
-    lessons = ["critics rate films", "critics rate films", "spies rat out", "spies rat out", "a study and a box to stop"]
+    lessons = [
+        "critics rate films", "critics rate films", "spies rat out", "spies rat out", "a study and a box to stop"
+    ]
     tests = {
         "Critics rated films": ["critics", "rate", "films"],
         "Spies rated out": ["spies", "rat"],

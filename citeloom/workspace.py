@@ -60,8 +60,11 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session of the same application with a few other settings, so that the caller's own never change."""
     session = spark.newSession()
     defaults = session.conf.getAll
-    inherited = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
-    for key, value in {**inherited, **settings}.items():
+    for key, value in spark.conf.getAll.items():
+        # A session may also carry application settings, which cannot be set, and file system ones, which can.
+        if defaults.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

@@ -3,7 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom import workspace
@@ -84,9 +84,12 @@ def test_a_cluster_never_gets_a_machine_local_folder(master):
 
 
 def test_a_side_session_leaves_the_callers_settings_alone(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "12345"}):
+    # Asking the builder for the running session leaves such an application setting in it.
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "12345", "fs.example.option": "on"}):
         side = workspace.side_session(spark, {"spark.sql.shuffle.partitions": "3"})
     assert side.conf.get("spark.sql.files.maxPartitionBytes") == "12345"
+    assert side.conf.get("fs.example.option") == "on"
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (side, spark)] == ["3", "8"]
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.encoding import fit_encoding
 from citeloom.operators.relational import union_all
+from citeloom.sources.paths import save_mode
 from citeloom.workspace import cached, materialize, run_together
 
 SEED = 42
@@ -112,7 +113,8 @@ def fit_classifier(train: DataFrame, columns: Sequence[str], kind: str) -> Pipel
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a classifier with its encoding, in place of any earlier one at ``path``."""
-    model.write().overwrite().save(path)
+    writer = model.write()
+    (writer.overwrite() if save_mode(writer.sparkSession, path) == "overwrite" else writer).save(path)
 
 
 def score(df: DataFrame, model: PipelineModel) -> DataFrame:

@@ -23,10 +23,10 @@ from citeloom.workspace import materialize
 TRANSLITERATION = "Any-Latin; Latin-ASCII; [:Nonspacing Mark:] Remove"
 
 # Boilerplate of scholarly texts, dropped in addition to Spark's English stop words.
-SCHOLARLY_STOP_WORDS = (
-    "al author biorxiv copyright czi doi elsevier et fig figure https license medrxiv org peer permission pmc "
-    "preprint reserved reviewed rights used using www"
-).split()
+SCHOLARLY_STOP_WORDS = """
+doi preprint copyright peer reviewed org https et al author figure rights reserved permission used using biorxiv
+medrxiv license fig elsevier pmc czi www
+""".split()
 
 # English contractions: whole irregular forms, then regular endings.
 IRREGULAR_CONTRACTIONS = {"can't": "can not", "won't": "will not", "shan't": "shall not", "let's": "let us"}

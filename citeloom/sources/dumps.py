@@ -98,7 +98,8 @@ def write_json_lines(pieces: DataFrame, output: str, records_per_file: int = REC
         F.coalesce("record", F.to_json(F.struct("dump_name", "piece"))),
         F.when(F.col("record").isNull(), "rejected").otherwise("accepted").alias("status"),
     )
-    lines.write.mode("overwrite").partitionBy("status").option("maxRecordsPerFile", records_per_file).text(output)
+    writer = lines.write.mode(paths.save_mode(pieces.sparkSession, output)).partitionBy("status")
+    writer.option("maxRecordsPerFile", records_per_file).text(output)
 
 
 def rechunk_json_array(

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citeloom.operators.relational import union_all
+from citeloom.sources.paths import save_mode
 
 Paths = str | Sequence[str]
 
@@ -64,8 +65,8 @@ def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return it as stored."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Write a Parquet table, in place of an earlier one but of nothing else, and return it as stored."""
+    df.write.parquet(path, mode=save_mode(df.sparkSession, path), partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

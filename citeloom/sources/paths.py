@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What Spark leaves in a finished table, an interrupted one and a saved model.
+_OUTPUT_TRACES = (SUCCESS_MARKER, "_temporary", f"metadata/{SUCCESS_MARKER}")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,3 +28,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def save_mode(spark: SparkSession, folder: str) -> str:
+    """The mode that replaces an earlier Spark output at ``folder``, finished or not, and refuses anything else there."""
+    if not exists(spark, folder):
+        return "errorifexists"
+    file_system, hadoop_path = _resolve(spark, folder)
+    is_output = any(exists(spark, f"{folder}/{trace}") for trace in _OUTPUT_TRACES)
+    return "overwrite" if is_output or not len(file_system.listStatus(hadoop_path)) else "errorifexists"

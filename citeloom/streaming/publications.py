@@ -20,7 +20,7 @@ from citeloom.operators.scaling import latest_per_key
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources import paths
 from citeloom.sources.feed import parse_records
-from citeloom.sources.files import inline_table
+from citeloom.sources.files import inline_table, sink_parquet
 from citeloom.sources.keyed_table import REMOVED, KeyedTable
 from citeloom.sources.schemas import FEED_LINE, PUBLICATION
 from citeloom.streaming.files import Landing, for_each_batch, stream_json
@@ -77,7 +77,7 @@ class FeedTable(ABC):
         raw_text = F.when(rejected, F.col("payload")).alias("payload")
         with cached(sorted_out.select(*BY_CHANGE_TIME, *self.fields(), rejected, raw_text)) as batch:
             if not paths.is_finished(self.spark, quarantine):
-                batch.where(rejected).select(*FEED_LINE.names).write.parquet(quarantine, mode="overwrite")
+                sink_parquet(batch.where(rejected).select(*FEED_LINE.names), quarantine)
             if not self.table.has_merged(label):
                 self.apply(batch.where(~rejected).drop("rejected", "payload"), label)
 

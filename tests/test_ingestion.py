@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -163,3 +164,12 @@ def test_csv_and_parquet_read_back_exactly(spark, tmp_path):
     vectors = spark.createDataFrame([(1, Vectors.dense(1.5, 0.0))], ["id", "features"])
     files.sink_parquet(vectors, str(tmp_path / "vectors"))
     assert rows(files.scan_parquet(spark, str(tmp_path / "vectors"))) == rows(vectors)
+
+
+def test_a_folder_with_other_files_is_never_overwritten(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(AnalysisException, match="already exists"):
+        files.sink_parquet(spark.range(1), str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        dumps.write_json_lines(dumps.pieces_of_lines(read_table(spark, awkward_dir, "dump_lines")), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

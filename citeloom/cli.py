@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.operators import cleaning
 from citeloom.operators.embedding import WordModel
 from citeloom.operators.flights import ALL_FEATURES
+from citeloom.operators.search import with_list_features
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.plans import clusters, curation, exploration, flight_models, graphs, text, warehouse, workflow
-from citeloom.plans.search import search_corpus
+from citeloom.plans.search import search_corpus, search_with_index
 from citeloom.sources import dumps, feed, remote
 from citeloom.sources.files import scan_parquet, sink_parquet
 from citeloom.sources.tables import scan_publications
@@ -178,6 +179,16 @@ def search(
     return hits
 
 
+@command
+def search_indexed(
+    spark: SparkSession, corpus: str, requests: str, index: str, word_model: str, lexicon: str, output: str
+) -> DataFrame:
+    """Answer a table of requests approximately from an index of a corpus, which is built on first use."""
+    models = Tokenizer(scan_parquet(spark, lexicon)), WordModel.load(spark, word_model)
+    articles = with_list_features(scan_parquet(spark, corpus))
+    return sink_parquet(search_with_index(scan_parquet(spark, requests), articles, index, *models), output)
+
+
 @command
 def dump_to_search(spark: SparkSession, dump_files: list[str], lexicon: str, requests: str, output: str) -> DataFrame:
     """Go from raw dumps to search results; a rerun picks up after the last finished stage."""

@@ -9,6 +9,9 @@ from pyspark.sql.types import DoubleType
 
 from citeloom.functions.characters import is_ascii
 
+# How similar two titles must be to count as the same work.
+TITLE_SIMILARITY = 0.6
+
 _WORD_END_LENGTH = 5
 
 

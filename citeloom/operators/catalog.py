@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.titles import (
+    TITLE_SIMILARITY,
     common_word_share,
     edit_similarity,
     normalized_title,
@@ -17,7 +18,6 @@ from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import skew_join, top_per_group, with_computed
 from citeloom.workspace import materialize, run_together
 
-TITLE_SIMILARITY = 0.6
 RAREST_SHINGLES = 3
 SMALL_BLOCK = 8
 BLOCK_HEAD = 64

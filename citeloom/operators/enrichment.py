@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values, first_names, four_digit_year
-from citeloom.functions.titles import block_similarity
+from citeloom.functions.titles import TITLE_SIMILARITY, block_similarity
 from citeloom.operators.cleaning import filter_missing_author_name, has_nameless_author
 from citeloom.operators.relational import fill_struct_field, union_all
 from citeloom.operators.scaling import skew_join
 from citeloom.sources.responses import HTTP_OK, latest_searches, lookup_table, parse_publication_hits, search_hits
 
-TITLE_SIMILARITY = 0.6
-
 
 def searches_for(publications: DataFrame, title_searches: DataFrame) -> DataFrame:
     """``query_title`` and ``body`` of the newest answered search for each title among ``publications``."""

@@ -27,9 +27,10 @@ CLUES = {
     "initial and organisation": ("short_name", "org"),
     "name and field": ("full_name", "field"),
     "name": ("full_name",),
-    "initial and field": ("short_name", "field"),
 }
 
+_SEAT = ["_id", "author_rank"]
+
 
 def found_bylines(publications: DataFrame, title_searches: DataFrame) -> DataFrame:
     """Add ``found_names``: for a record with a nameless author, the byline of the first search hit for the same work.
@@ -53,38 +54,51 @@ def name_parts(name: Column) -> Column:
 
 
 def disambiguate_authors(publications: DataFrame, title_searches: DataFrame) -> DataFrame:
-    """One row per authorship of distinct publications, with its ``person_id`` and the ``evidence`` for it.
+    """One row per authorship of distinct publications, with its ``person_id``, ``person_name`` and the ``evidence``.
 
-    ``resolved_name`` is the name as written, or else the one that the title search found. Authorships that no clue ties
-    to an author id form new persons by their most telling clue; one without any clue is a person of its own.
+    An identified person's name is their commonest spelling; any other's is the name as written, or else the one that
+    the title search found. Authorships that no clue ties to an author id form new persons by their most telling clue,
+    and one without any clue is a person of its own.
     """
-    seat = ["_id", "author_rank"]
     authorships = materialize(_described_authorships(publications, title_searches), "authorships")
-    clues = authorships.select(*seat, "author_id", F.posexplode(_clues()).alias("strength", "clue"))
-    clues = clues.where(F.col("clue").isNotNull())
-    identified = F.col("author_id").isNotNull()
-
-    owners = (
-        clues.where(identified)
-        .groupBy("clue")
-        .agg(F.min("author_id").alias("owner"), F.max("author_id").alias("other"))
-        .where(F.col("owner") == F.col("other"))
+    is_identified = F.col("author_id").isNotNull()
+    identified = authorships.where(is_identified)
+    own_clue = F.coalesce(F.get(F.array_compact(_clues()), 0), F.concat_ws("#", *_SEAT))
+    placed = authorships.join(_owners(authorships.where(~is_identified), identified), _SEAT, "left").withColumn(
+        "person_id", F.coalesce("author_id", "owner", F.concat(F.lit("new-"), F.md5(own_clue)))
     )
-    placed = skew_join(clues.where(~identified), owners, "clue")
-    best = placed.groupBy(*seat).agg(F.min_by("owner", "strength").alias("owner"), F.min("strength").alias("strength"))
-
-    own_clue = F.coalesce(F.get(F.array_compact(_clues()), 0), F.concat_ws("#", *seat))
-    evidence = F.coalesce(F.when(identified, "author id"), F.get(F.lit(list(CLUES)), "strength"), F.lit("new person"))
-    return authorships.join(best, seat, "left").select(
-        *seat,
+    evidence = F.coalesce(F.when(is_identified, "author id"), F.get(F.lit(list(CLUES)), "kind"), F.lit("new person"))
+    return skew_join(placed, _usual_names(identified), "person_id", "left").select(
+        *_SEAT,
         "author_id",
         "author_name",
-        "resolved_name",
-        F.coalesce("author_id", "owner", F.concat(F.lit("new-"), F.md5(own_clue))).alias("person_id"),
+        "person_id",
+        F.coalesce("usual_name", "resolved_name").alias("person_name"),
         evidence.alias("evidence"),
     )
 
 
+def _owners(unidentified: DataFrame, identified: DataFrame) -> DataFrame:
+    """For each unidentified authorship that has a telling clue, the ``kind`` of the best one and its ``owner``."""
+
+    def clues_of(authorships: DataFrame) -> DataFrame:
+        listed = authorships.select(*_SEAT, "author_id", F.posexplode(_clues()).alias("kind", "clue"))
+        return listed.dropna(subset=["clue"])
+
+    owner, unanimous = F.min("author_id"), F.min("author_id") == F.max("author_id")
+    telling = clues_of(identified).groupBy("clue").agg(F.when(unanimous, owner).alias("owner")).dropna()
+    matches = skew_join(clues_of(unidentified), telling, "clue")
+    return matches.groupBy(*_SEAT).agg(F.min_by("owner", "kind").alias("owner"), F.min("kind").alias("kind"))
+
+
+def _usual_names(identified: DataFrame) -> DataFrame:
+    name = F.col("author_name")
+    spellings = identified.where(F.trim(name) != "").groupBy(F.col("author_id").alias("person_id"), name).count()
+    return spellings.groupBy("person_id").agg(
+        F.max_by(name, F.struct("count", F.length(name), name)).alias("usual_name")
+    )
+
+
 def _described_authorships(publications: DataFrame, title_searches: DataFrame) -> DataFrame:
     def filled(text: Column) -> Column:
         return F.nullif(F.lower(F.trim(text)), F.lit(""))

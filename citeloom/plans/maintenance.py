@@ -14,13 +14,15 @@ from citeloom.workspace import materialize, run_folder
 HISTORY_COLUMNS = ("_id", "version", "valid_from", "valid_to", "is_current", "title", "n_citation")
 
 
-def merge_feed(publications: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """Load a keyed table at ``folder``, merge feed lines into it, and return its rows with each one's ``action``."""
+def merge_feed(publications: DataFrame, lines: DataFrame, folder: str, batch_name: str) -> DataFrame:
+    """Merge feed lines into the keyed table at ``folder``, and return its rows with each one's ``action``.
+
+    The table is first loaded from ``publications`` if it does not exist. A batch of a known name is not merged again.
+    """
     current = CurrentPublications(publications.sparkSession, folder)
     current.initialize(publications)
-    current.ingest(lines, "batch")
-    before = current.table.read(before="batch")
-    return merge.merge_actions(before, current.read(), ["_id"], is_new=F.col("line_id").isNotNull())
+    current.ingest(lines, batch_name)
+    return current.table.read_with_actions(batch_name)
 
 
 def store_history(publications: DataFrame, lines: DataFrame, output: str) -> DataFrame:
@@ -36,7 +38,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def upsert_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into the publication table and say whether each row was kept, updated or inserted."""
-    merged = merge_feed(*_inputs(spark, data_dir), run_folder(spark, "publications"))
+    merged = merge_feed(*_inputs(spark, data_dir), run_folder(spark, "publications"), "whole-feed")
     return merged.select("_id", "action", "title", "n_citation", F.array_size("keywords").alias("keyword_count"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citeloom.operators.merge import GENERATION, newest_generation, overlay
+from citeloom.operators.merge import GENERATION, merge_actions, newest_generation, overlay
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import broadcast_if_small
 from citeloom.sources import paths
@@ -79,7 +79,13 @@ class KeyedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the merge labelled ``before``."""
-        return self._visible(self._resolved(before))
+        return self._visible(self._overlaid(self._live(before)))
+
+    def read_with_actions(self, label: str) -> DataFrame:
+        """The rows just after the merge labelled ``label``, with ``action``: updated, inserted or kept by it."""
+        own = {output.label: output for output in self._finished()}[label]
+        merged, is_new = self._overlaid([*self._live(label), own]), F.col(GENERATION) == own.generation
+        return self._visible(merge_actions(self.read(before=label), merged, self.keys, is_new))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """Like :meth:`read`, for the rows that match ``wanted`` in its columns, which are some or all of the keys."""
@@ -89,7 +95,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current state as a new snapshot. Removals stay in it, to outrank older changes that come late."""
-        self._write(self._resolved().drop(GENERATION), SNAPSHOT)
+        self._write(self._overlaid(self._live()).drop(GENERATION), SNAPSHOT)
 
     def superseded_folders(self) -> list[str]:
         """The outputs from before the previous snapshot, which no read or replay needs. Nothing is deleted here."""
@@ -128,8 +134,8 @@ class KeyedTable:
         rows = self.spark.read.schema(self._stored_schema()).parquet(output.folder)
         return rows.withColumn(GENERATION, F.lit(output.generation))
 
-    def _resolved(self, before: str | None = None) -> DataFrame:
-        snapshot, *changes = [self._scan(output) for output in self._live(before)]
+    def _overlaid(self, outputs: Sequence[_Output]) -> DataFrame:
+        snapshot, *changes = map(self._scan, outputs)
         return overlay(snapshot, union_all(changes), self.keys, self.order_by) if changes else snapshot
 
     @staticmethod

@@ -31,7 +31,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def save_mode(spark: SparkSession, folder: str) -> str:
-    """The mode that replaces an earlier Spark output at ``folder``, finished or not, and refuses anything else there."""
+    """The mode that replaces an earlier Spark output at ``folder``, finished or not, and nothing else."""
     if not exists(spark, folder):
         return "errorifexists"
     file_system, hadoop_path = _resolve(spark, folder)

@@ -1,5 +1,6 @@
 """Asking outside services over HTTP, from a fixed number of tasks and at a bounded rate."""
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -10,16 +11,19 @@ from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.sources.responses import HTTP_OK
+from citeloom.sources.responses import HTTP_OK, LOOKUP_KINDS
 from citeloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The status recorded for a call that got no HTTP answer at all.
 NO_ANSWER = 0
 RETRIED_STATUSES = frozenset({NO_ANSWER, 429, 500, 502, 503, 504})
 
+_SETTINGS = "spark.citeloom.services"
 _CALLS = "kind string, query_text string, fetched_at timestamp_ntz, http_status int, body string"
 _CALLS_IN_ARROW = pa.schema(
     {
@@ -57,6 +61,15 @@ class Services:
     attempts: int = 3
     get: Callable[[str], tuple[int, str | None]] = http_get
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Services":
+        """The services named by ``spark.citeloom.services.<kind>.url``, at ``...services.callsPerSecond``."""
+        urls = {kind: spark.conf.get(f"{_SETTINGS}.{kind}.url", None) for kind in ("title", *LOOKUP_KINDS)}
+        if missing := [kind for kind, url in urls.items() if not url]:
+            log.warning("No %s.<kind>.url is set for %s, so those questions are not asked", _SETTINGS, missing)
+        rate = float(spark.conf.get(f"{_SETTINGS}.callsPerSecond", str(cls.calls_per_second)))
+        return cls({kind: url for kind, url in urls.items() if url}, calls_per_second=rate)
+
 
 def ask(questions: DataFrame, services: Services) -> DataFrame:
     """Put each ``kind`` and ``query_text`` to its service, and return every call made, failed ones included.

@@ -17,6 +17,7 @@ from citeloom.functions.titles import block_similarity
 from citeloom.operators import enrichment, impact
 from citeloom.plans import curation
 from citeloom.sources import remote
+from tests import support
 from tests.awkward_tables import hit, search_answer
 from tests.support import assert_same_rows, column, distinct_records, load, publications, rows
 
@@ -167,3 +168,15 @@ def test_an_unreachable_address_is_an_outcome_and_not_an_error(tmp_path):
     (tmp_path / "answer").write_text("Zoë", encoding="utf-8")
     assert remote.http_get((tmp_path / "answer").as_uri()) == (200, "Zoë")
     assert remote.http_get((tmp_path / "absent").as_uri()) == (remote.NO_ANSWER, None)
+
+
+def test_the_fetch_query_asks_the_services_that_the_session_names(spark, awkward_dir, tmp_path):
+    # A folder of made-up answers stands in for the first-name service.
+    (tmp_path / "Ada").write_text('{"gender": "female"}')
+    named = {"gender.url": f"{tmp_path.as_uri()}/{{query}}", "callsPerSecond": "1000"}
+    with support.settings(spark, {f"spark.citeloom.services.{key}": value for key, value in named.items()}):
+        found = curation.fetch_remote_lookups(spark, awkward_dir).collect()
+    outcomes = {row.query_text: (row.publication_count, row.attempts, row.http_status, row.body) for row in found}
+    assert outcomes["Ada"] == (3, 1, 200, '{"gender": "female"}')
+    assert outcomes["Bo"] == (2, 3, remote.NO_ANSWER, None)
+    assert outcomes["Known"] == (1, 0, None, None)

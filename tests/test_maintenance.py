@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citeloom.operators import merge
-from citeloom.plans import streams
+from citeloom.plans import maintenance, streams
 from citeloom.plans.text import read_tokenizer, read_word_model
 from citeloom.sources.files import inline_table
 from citeloom.sources.keyed_table import REMOVED, KeyedTable, init_table
@@ -87,6 +87,17 @@ def test_snapshots_keep_the_state_and_removals_outrank_late_changes(spark, tmp_p
     assert len(table.superseded_folders()) == 3
 
 
+def test_actions_describe_only_the_batch_just_merged(spark, awkward_dir, tmp_path):
+    loaded, feed = read_publications(spark, awkward_dir), read_table(spark, awkward_dir, "publication_feed")
+
+    def changed_by(name, lines):
+        merged = maintenance.merge_feed(loaded, feed.where(lines), str(tmp_path), name)
+        return merged.where("action <> 'kept'").select("_id", "action")
+
+    assert_same_rows(changed_by("first", "line_id <= 4"), [("p1", "updated"), ("n1", "inserted"), (None, "inserted")])
+    assert_same_rows(changed_by("second", "line_id IN (6, 23)"), [("n1", "updated"), ("n2", "inserted")])
+
+
 def test_plain_json_files_are_merged_in_the_order_they_arrive(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

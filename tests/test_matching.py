@@ -80,9 +80,11 @@ def test_spellings_join_and_namesakes_stay_apart(spark):
     records = publications(spark, *({"title": f"Title {n}", "authors": [author]} for n, author in enumerate(authors)))
     answer = search_answer(hit("Another work", authors=["Other One"]), hit("TITLE 7.", authors=["Zoe Lind"]))
     searches = spark.createDataFrame([(1, "Title 7", day(1), 200, answer)], TITLE_SEARCH)
-    found = [row.person_id for row in persons.disambiguate_authors(records, searches).orderBy("_id").collect()]
+    resolved = persons.disambiguate_authors(records, searches).orderBy("_id").collect()
+    found = [row.person_id for row in resolved]
     assert found[:4] == ["north", "south", "north", "south"] and found[7] == "north"
     assert found[5] == found[6]
+    assert [row.person_name for row in resolved[2:4]] == ["Zoë Lind", "Zoe Lind"]
     assert len({"north", "south", found[4], found[5], found[8]}) == 5
 
 

@@ -15,7 +15,7 @@ from citeloom.functions.titles import (
     word_bits,
 )
 from citeloom.operators.relational import union_all
-from citeloom.operators.scaling import skew_join, top_per_group, with_computed
+from citeloom.operators.scaling import salted_join, skew_join, top_per_group, with_computed
 from citeloom.workspace import materialize, run_together
 
 RAREST_SHINGLES = 3
@@ -109,8 +109,8 @@ def _search_blocks(
     early = materialize(_first(compare(skew_join(probes, heads, "shingle"))), "title-matches")
     borders = heads.where(F.col("rank") == head).select("shingle", entry.alias("border"))
     crowded = skew_join(probes.where(F.col("size") > head), borders, "shingle").join(early, "text", "left")
-    unsettled = crowded.where(so_far.isNull() | (so_far > border))
-    rest = unsettled.join(postings, "shingle").where((entry > border) & (so_far.isNull() | (entry < so_far)))
+    unsettled = materialize(crowded.where(so_far.isNull() | (so_far > border)), "title-probes")
+    rest = salted_join(unsettled, postings, "shingle").where((entry > border) & (so_far.isNull() | (entry < so_far)))
     return early.union(compare(rest))
 
 

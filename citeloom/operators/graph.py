@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values, four_digit_year, primary_domain
 from citeloom.operators.relational import union_all
-from citeloom.operators.scaling import skew_join, top_rows
+from citeloom.operators.scaling import salted_join, skew_join, top_rows
 from citeloom.operators.warehouse import explode_authors
 
 LONG_BYLINE = 32
@@ -171,7 +171,7 @@ def organisation_domains(affiliations: Graph, domains: Graph) -> DataFrame:
     """Per ``org`` and ``domain``: the ``author_count`` they share, and its ``author_share`` of the org's authors."""
     members = affiliations.edges.select("src", F.col("dst").alias("org")).distinct()
     fields = domains.edges.select("src", F.col("dst").alias("domain")).distinct()
-    shared = skew_join(members, fields, "src").groupBy("org", "domain").agg(F.count("*").alias("author_count"))
+    shared = salted_join(members, fields, "src").groupBy("org", "domain").agg(F.count("*").alias("author_count"))
     return skew_join(shared, members.groupBy("org").count(), "org").select(
         "org", "domain", "author_count", (F.col("author_count") / F.col("count")).alias("author_share")
     )

@@ -84,12 +84,12 @@ def revised_history(stored: DataFrame, changes: DataFrame, keys: Sequence[str],
     """``stored`` versions and ``changes`` as one history with ``version``, ``valid_to`` and ``is_current``.
 
     Versions are ordered by ``valid_from``, so a late change lands between those that are there. Of two with the same
-    start, the greater by ``order_by`` counts. A key's timeline is handled hour by hour, not in one task.
+    start, the greater by ``order_by`` counts. A key's timeline is handled minute by minute, not in one task.
     """
     versions = union_all([stored.drop(*PERIOD_COLUMNS), changes], by_name=True)
     versions = latest_per_key(versions, [*keys, "valid_from"], order_by)
-    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("valid_from"))
-    numbered = number_within_key(versions, keys, "valid_from", hour)
+    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("valid_from"))
+    numbered = number_within_key(versions, keys, "valid_from", minute)
     periods = {"version": F.col("number").cast("int"), "valid_to": F.col("next"), "is_current": F.col("next").isNull()}
     return numbered.withColumns(periods).drop("number", "next")
 

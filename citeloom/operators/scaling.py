@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 10_000
+ROWS_PER_SALT = 1_000
+MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -59,6 +61,25 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, piece: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join for keys with many rows on both sides, which spreads a hot key over the whole cluster.
+
+    Adaptive execution goes by input size, so it overlooks a key whose rows are few but multiply. Here the left side's
+    hottest keys are counted first. Their left rows are dealt out over salts, and their right rows go to every salt.
+    Any other key holds less than ``1 / MAX_SALTED_KEYS`` of the left rows, or fewer than ``piece``, and joins as usual.
+    """
+    spark, salts = left.sparkSession, F.coalesce("_salts", F.lit(1))
+    counts = left.dropna(subset=[key]).groupBy(key).agg(F.ceil(F.count("*") / piece).alias("_salts"))
+    hottest = counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
+    if not len(hottest):
+        return left.join(right, key)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot = F.broadcast(spark.createDataFrame(hottest).withColumn("_salts", F.least("_salts", F.lit(4 * tasks))))
+    dealt = left.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    copied = right.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.repartition(tasks, key, "_salt").join(copied, [key, "_salt"]).drop("_salt", "_salts")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order_by`` values, nulls being least. Tasks reduce before the shuffle."""
     others = [name for name in df.columns if name not in keys]

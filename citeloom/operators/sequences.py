@@ -1,6 +1,6 @@
 """Window functions over a key's ordered rows that never bring all those rows into one task.
 
-The caller names a ``section``: a coarser form of the order, such as the hour of a timestamp. Windows run inside each
+The caller names a ``section``: a coarser form of the order, such as the minute of a timestamp. Windows run inside each
 section, and a second window over one summary row per section carries the results across the borders.
 """
 

@@ -5,10 +5,12 @@ The table is a folder of ordinary Spark outputs, each written once and never cha
     0000000000-snapshot/      all rows
     0000000001-<label>/       the rows that one merge brought
     0000000002-<label>/
+    0000000003-folded/        all merges since the snapshot, in one
 
 An output counts once Spark has marked it finished, so a merge that stops midway leaves the earlier table as it was.
-A merge costs as much as its changes. Reading lays the changes over the newest snapshot, and after enough merges that
-result is stored as a new snapshot. There must be one writer at a time.
+A merge costs as much as its changes. Reading lays the changes over the newest snapshot. Every so many merges the
+changes are folded into one output, and the table is rewritten only once they amount to a fair share of it. There must
+be one writer at a time.
 """
 
 import uuid
@@ -27,6 +29,7 @@ from citeloom.sources import paths
 
 REMOVED = "_removed"
 SNAPSHOT = "snapshot"
+FOLDED = "folded"
 
 
 class _Output(NamedTuple):
@@ -34,6 +37,10 @@ class _Output(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def is_merge(self) -> bool:
+        return self.label not in (SNAPSHOT, FOLDED)
+
 
 @dataclass
 class KeyedTable:
@@ -46,7 +53,8 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     order_by: Sequence[str] = ()
-    merges_per_snapshot: int = 32
+    merges_per_compaction: int = 32
+    changed_share_per_snapshot: float = 0.2
 
     def __post_init__(self) -> None:
         self._schema: StructType | None = None
@@ -70,7 +78,7 @@ class KeyedTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         self._write(changes.to(self._stored_schema()), label or uuid.uuid4().hex)
-        if len(self._live()) > self.merges_per_snapshot:
+        if sum(output.is_merge for output in self._live()) >= self.merges_per_compaction:
             self.compact()
 
     def has_merged(self, label: str) -> bool:
@@ -94,14 +102,20 @@ class KeyedTable:
         return self._visible(newest_generation(matching, self.keys, self.order_by))
 
     def compact(self) -> None:
-        """Store the current state as a new snapshot. Removals stay in it, to outrank older changes that come late."""
-        self._write(self._overlaid(self._live()).drop(GENERATION), SNAPSHOT)
+        """Fold the changes into one output, or into a new snapshot. Removals stay, to outrank late, older changes."""
+        snapshot, *changes = self._live()
+        snapshot_size, *change_sizes = (paths.size_in_bytes(self.spark, out.folder) for out in (snapshot, *changes))
+        if sum(change_sizes) >= self.changed_share_per_snapshot * snapshot_size:
+            self._write(self._overlaid([snapshot, *changes]).drop(GENERATION), SNAPSHOT)
+        elif changes:
+            self._write(self._overlaid(changes).drop(GENERATION), FOLDED)
 
     def superseded_folders(self) -> list[str]:
-        """The outputs from before the previous snapshot, which no read or replay needs. Nothing is deleted here."""
-        finished = self._finished()
-        snapshots = [output.generation for output in finished if output.label == SNAPSHOT]
-        return [output.folder for output in finished if output.generation < min(snapshots[-2:])]
+        """The outputs that neither a read nor a replay of the last merge needs. Nothing is deleted here."""
+        finished, needed = self._finished(), set(self._live())
+        for last_merge in [output for output in finished if output.is_merge][-1:]:
+            needed |= {*self._live(before=last_merge.label), last_merge}
+        return [output.folder for output in finished if output not in needed]
 
     def _outputs(self, suffix: str = "") -> list[_Output]:
         folders = [found.removesuffix(suffix) for found in paths.glob(self.spark, f"{self.path}/[0-9]*-*{suffix}")]
@@ -116,7 +130,8 @@ class KeyedTable:
         for output in self._finished():
             if output.label == before:
                 break
-            live = [output] if output.label == SNAPSHOT else [*live, output]
+            still_needed = {SNAPSHOT: [], FOLDED: live[:1]}.get(output.label, live)
+            live = [*still_needed, output]
         if not live:
             raise FileNotFoundError(f"No table has been initialized at {self.path}")
         return live

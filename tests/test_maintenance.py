@@ -77,14 +77,20 @@ def test_a_failed_merge_leaves_the_table_readable_and_a_replay_is_skipped(spark,
     assert rows(table.read(before="first")) == [(1, "a")]
 
 
-def test_snapshots_keep_the_state_and_removals_outrank_late_changes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], ["at"], merges_per_snapshot=2)
+@pytest.mark.parametrize(
+    ("changed_share", "folders_read", "superseded"),
+    [(0.2, {"0000000006-snapshot"}, 3), (100, {"0000000000-snapshot", "0000000006-folded"}, 2)],
+)
+def test_compaction_keeps_the_state_and_removals_outrank_late_changes(
+    spark, tmp_path, changed_share, folders_read, superseded
+):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["at"], 2, changed_share)
     table.initialize(inline_table(spark, [(1, "a", 0), (2, "b", 0), (2, "c", 0)], ORDERED))
     for change in [(1, None, 9, True), (2, "only", 1, False), (1, "late", 3, False), (3, "new", 1, False)]:
-        table.merge(inline_table(spark, [change], f"{ORDERED}, {REMOVED} boolean"))
-    assert_same_rows(table.read(), [(2, "only", 1), (3, "new", 1)])
-    assert all("0000000006-snapshot" in file for file in table.read().inputFiles())
-    assert len(table.superseded_folders()) == 3
+        table.merge(inline_table(spark, [change, (None, "no key", 1, False)], f"{ORDERED}, {REMOVED} boolean"))
+    assert_same_rows(table.read(), [(2, "only", 1), (3, "new", 1), *[(None, "no key", 1)] * 4])
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == folders_read
+    assert len(table.superseded_folders()) == superseded
 
 
 def test_actions_describe_only_the_batch_just_merged(spark, awkward_dir, tmp_path):

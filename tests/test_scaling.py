@@ -39,6 +39,15 @@ def test_a_join_with_an_aggregate_splits_its_hot_key(spark, skewed, how):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_a_key_that_multiplies_is_spread_and_loses_no_pair(spark, skewed):
+    partners = spark.range(1050).select(F.greatest(F.col("id") - 49, F.lit(0)).alias("key"), F.col("id").alias("other"))
+    checksum = F.count("*"), F.sum(F.hash("key", "id", "other"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted, plain = scaling.salted_join(skewed, partners, "key"), skewed.join(partners, "key")
+        assert salted.columns == plain.columns and rows(salted.agg(*checksum)) == rows(plain.agg(*checksum))
+        assert largest_share(salted) < 0.35 < 0.9 < largest_share(plain)
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(skewed):
     best = scaling.top_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "Partial" in physical_plan(best).partition("Exchange")[2]

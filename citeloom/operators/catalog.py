@@ -15,7 +15,7 @@ from citeloom.functions.titles import (
     word_bits,
 )
 from citeloom.operators.relational import union_all
-from citeloom.operators.scaling import salted_join, skew_join, top_per_group, with_computed
+from citeloom.operators.scaling import deal_out, salted_join, skew_join, top_per_group, with_computed
 from citeloom.workspace import materialize, run_together
 
 RAREST_SHINGLES = 3
@@ -76,7 +76,7 @@ def match_venues(
 def _described(titles: DataFrame) -> DataFrame:
     text, words = F.col("text"), F.col("words")
     features = {"length": F.length(text), "bits": word_bits(words), "shingles": shingles(words, text)}
-    return with_computed(titles, "words", title_words(text)).withColumns(features).drop("words")
+    return with_computed(deal_out(titles), "words", title_words(text)).withColumns(features).drop("words")
 
 
 def _probes(titles: DataFrame, postings: DataFrame) -> DataFrame:

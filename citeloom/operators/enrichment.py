@@ -11,14 +11,14 @@ from citeloom.functions.publications import distinct_values, first_names, four_d
 from citeloom.functions.titles import TITLE_SIMILARITY, block_similarity
 from citeloom.operators.cleaning import filter_missing_author_name, has_nameless_author
 from citeloom.operators.relational import fill_struct_field, union_all
-from citeloom.operators.scaling import skew_join
+from citeloom.operators.scaling import deal_out, skew_join
 from citeloom.sources.responses import HTTP_OK, latest_searches, lookup_table, parse_publication_hits, search_hits
 
 
 def searches_for(publications: DataFrame, title_searches: DataFrame) -> DataFrame:
     """``query_title`` and ``body`` of the newest answered search for each title among ``publications``."""
     titles = publications.select(F.col("title").alias("query_title")).distinct()
-    return latest_searches(title_searches).join(titles, "query_title").select("query_title", "body")
+    return deal_out(latest_searches(title_searches).join(titles, "query_title").select("query_title", "body"))
 
 
 def resolve_venue(publications: DataFrame, title_searches: DataFrame, threshold: float = TITLE_SIMILARITY) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values, four_digit_year, primary_domain
 from citeloom.operators.relational import union_all
-from citeloom.operators.scaling import salted_join, skew_join, top_rows
+from citeloom.operators.scaling import deal_out, salted_join, skew_join, top_rows
 from citeloom.operators.warehouse import explode_authors
 
 LONG_BYLINE = 32
@@ -149,7 +149,7 @@ def coauthor_pairs(publications: DataFrame, long_byline: int = LONG_BYLINE) -> D
         teams.where(size > long_byline)
         .withColumn("step", F.ceil(size / long_byline).cast("int"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "step")))
-        .repartition(publications.sparkSession.sparkContext.defaultParallelism)
+        .transform(deal_out)
         .select(*teams.columns, F.sequence("start", size, "step").alias("places"))
     )
     place = F.col("place")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 10_000
@@ -44,6 +44,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before adaptive execution merges them, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def deal_out(df: DataFrame) -> DataFrame:
+    """Spread rows evenly ahead of work that is heavy for their size, which Spark would leave to very few tasks."""
+    return df.repartition(task_count(df.sparkSession))
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but a costly value is computed once, however many later filters and projections use it."""
     return df.withColumn(name, F.explode(F.array(value)))
@@ -73,11 +83,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, piece: int = ROWS_P
     hottest = counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
     if not len(hottest):
         return left.join(right, key)
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(spark)
     hot = F.broadcast(spark.createDataFrame(hottest).withColumn("_salts", F.least("_salts", F.lit(4 * tasks))))
     dealt = left.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
     copied = right.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.repartition(tasks, key, "_salt").join(copied, [key, "_salt"]).drop("_salt", "_salts")
+    return dealt.repartition(tasks, key, "_salt").join(copied.hint("merge"), [key, "_salt"]).drop("_salt", "_salts")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -110,10 +120,7 @@ def repeat_rows(df: DataFrame, times: str, number: str, piece: int = ROWS_PER_PI
     """
     count, start = F.col(times), F.col("_start")
     first = df.withColumn("_start", F.lit(1).cast("long"))
-    further = (
-        df.where(count > piece)
-        .withColumn("_start", F.explode(F.sequence(F.lit(piece + 1), count, F.lit(piece))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism)
-    )
+    later_starts = F.sequence(F.lit(piece + 1), count, F.lit(piece))
+    further = deal_out(df.where(count > piece).withColumn("_start", F.explode(later_starts)))
     numbers = F.sequence(start, F.least(start + piece - 1, count))
     return first.unionByName(further).withColumn(number, F.explode(numbers)).drop("_start")

@@ -16,14 +16,14 @@ from pyspark.sql.types import DoubleType, StructType
 
 from citeloom.functions.vectors import DIMENSIONS, UNDEFINED_COSINE, to_matrix, unit_rows
 from citeloom.operators.embedding import WordModel
-from citeloom.operators.scaling import arrow_if_small, top_rows
+from citeloom.operators.scaling import arrow_if_small, task_count, top_rows
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources.files import inline_table
 
 MAX_REQUESTS_PER_TASK = 10_000
 MAX_ARTICLES_PER_TASK = 100_000
 REQUEST_VECTORS = "request_id long, top_n int, features array<double>"
-_SCAN_TASKS_PER_CORE = 4
+_SCAN_WAVES = 4
 _REQUESTS_PER_PRODUCT = 128
 _BEST_FIRST = [("cosim", "descending"), ("_id", "ascending")]
 
@@ -83,10 +83,9 @@ def _hits_of_each_task(
     few = arrow_if_small(requests, max_requests)
     if few is None:
         return _search_in_groups(requests, articles, best_hits, max_requests, schema)
-    context = articles.sparkSession.sparkContext
-    shared = context.broadcast(few)
+    shared = articles.sparkSession.sparkContext.broadcast(few)
     # With a fixed number of tasks, the hits left to rank for a request do not grow with the corpus.
-    shares = articles.coalesce(_SCAN_TASKS_PER_CORE * context.defaultParallelism)
+    shares = articles.coalesce(_SCAN_WAVES * task_count(articles.sparkSession))
     return shares.mapInArrow(lambda batches: best_hits(shared.value, map(pa.table, batches)), schema)
 
 

@@ -24,6 +24,7 @@ from citeloom.operators.scaling import skew_join
 from citeloom.workspace import cached, materialize
 
 MIN_TOKENS_PER_TRAINER = 50_000
+MAX_TOKENS_PER_TRAINER = 200_000_000
 MAX_BYTES_MERGED_DIRECTLY = 64 << 20
 _WORDS_PER_SLICE = 1024
 _DOCUMENTS_PER_BLOCK = 128
@@ -35,7 +36,7 @@ _CHANGES = "slice int, changes binary"
 
 @dataclass(frozen=True)
 class SkipGram:
-    """The settings of a training run. By default there is one trainer per core, or fewer on a small corpus."""
+    """The settings of a training run. By default the number of trainers follows the cores and the corpus size."""
 
     dimensions: int = DIMENSIONS
     window: int = 5
@@ -84,7 +85,8 @@ def _train(documents: DataFrame, words: pa.Array, counts: np.ndarray, settings:
     if not len(words):
         return model[0]
     noise = np.cumsum(counts**0.75) / np.sum(counts**0.75)
-    trainers = settings.trainers or int(np.clip(counts.sum() // MIN_TOKENS_PER_TRAINER, 1, context.defaultParallelism))
+    busy_cores = min(context.defaultParallelism, counts.sum() // MIN_TOKENS_PER_TRAINER)
+    trainers = settings.trainers or int(max(1, busy_cores, counts.sum() // MAX_TOKENS_PER_TRAINER))
     encoded = documents.select("tokens").mapInArrow(partial(_encode, context.broadcast(words)), "block binary")
 
     with cached(encoded.repartition(trainers)) as shares:

@@ -13,6 +13,7 @@ changes are folded into one output, and the table is rewritten only once they am
 be one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -73,11 +74,14 @@ class KeyedTable:
         A row whose ``_removed`` column is true removes its key. A merge whose ``label`` the table has already seen is
         skipped, which makes replays harmless.
         """
-        if label is not None and self.has_merged(label):
+        label = label or uuid.uuid4().hex
+        if label in (SNAPSHOT, FOLDED) or not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"{label!r} cannot name a merge's folder")
+        if self.has_merged(label):
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        self._write(changes.to(self._stored_schema()), label or uuid.uuid4().hex)
+        self._write(changes.to(self._stored_schema()), label)
         if sum(output.is_merge for output in self._live()) >= self.merges_per_compaction:
             self.compact()
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from citeloom.operators.merge import newest_changes
+from citeloom.sources import paths
 from citeloom.sources.keyed_table import KeyedTable
 
 # Spark's default format stops at milliseconds, which would turn close changes into ties.
@@ -43,8 +44,8 @@ def stream_json(spark: SparkSession, landing: Landing, schema: StructType) -> Da
 def redeliver(archive: DataFrame, folder: str, delivery: Column, batches: int) -> Landing:
     """Lay out an archived table as arriving JSON files, a subfolder per ``delivery``, to replay it in ``batches``."""
     archive.withColumn("delivery", delivery).write.options(**_EXACT_TIMES).partitionBy("delivery").json(folder)
-    files = archive.sparkSession.read.schema(archive.schema).json(folder, recursiveFileLookup=True).inputFiles()
-    return Landing(folder, files_per_batch=math.ceil(len(files) / batches))
+    files_besides_marker = paths.file_count(archive.sparkSession, folder) - 1
+    return Landing(folder, files_per_batch=math.ceil(files_besides_marker / batches))
 
 
 def for_each_batch(

@@ -104,6 +104,13 @@ def test_actions_describe_only_the_batch_just_merged(spark, awkward_dir, tmp_pat
     assert_same_rows(changed_by("second", "line_id IN (6, 23)"), [("n1", "updated"), ("n2", "inserted")])
 
 
+def test_an_archive_is_replayed_in_the_asked_number_of_batches(spark, awkward_dir, tmp_path):
+    loaded, feed = read_publications(spark, awkward_dir), read_table(spark, awkward_dir, "publication_feed")
+    daily = streams.catch_up(publications.Dimensions(spark, str(tmp_path)), loaded, feed, batches=6)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 6
+    assert_same_rows(daily, streams.stream_dimensions(spark, awkward_dir))
+
+
 def test_plain_json_files_are_merged_in_the_order_they_arrive(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -1,7 +1,8 @@
 """Window functions over a key's ordered rows that never bring all those rows into one task.
 
 The caller names a ``section``: a coarser form of the order, such as the minute of a timestamp. Windows run inside each
-section, and a second window over one summary row per section carries the results across the borders.
+section, and a second window over one summary row per section carries the results across the borders. For an order
+over a whole table, the sections are Spark's own range partitions.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.workspace import Scratch
+
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -45,3 +48,27 @@ def greatest_before(df: DataFrame, keys: Sequence[str], order_by: str, section:
     borders = sections.withColumn("_greatest", F.max("_greatest").over(across))
     greatest = F.greatest(F.max(value).over(inside), "_greatest")
     return rows.join(borders, [*keys, "_section"]).select(*df.columns, greatest.alias("greatest_before"))
+
+
+def _stored_ranges(df: DataFrame, order_by: Sequence[str], weight: Column, scratch: Scratch) -> DataFrame:
+    """The rows in sorted ranges, with ``_place`` inside their range and the weight of all earlier ranges."""
+    # Range borders come from a random sample, so they are fixed by storing the rows before anything relies on them.
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    rows = scratch.store(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    sizes = rows.groupBy("_range").agg(F.sum(weight).alias("_before"), F.min("_id").alias("_first"))
+    before = F.zeroifnull(F.sum("_before").over(Window.orderBy("_range").rowsBetween(*_EARLIER_ROWS)))
+    one_row_per_partition = F.broadcast(sizes.withColumn("_before", before))
+    return rows.join(one_row_per_partition, "_range").withColumn("_place", F.col("_id") - F.col("_first"))
+
+
+def number_rows(df: DataFrame, order_by: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add ``number``: a row's place from 0 in the order of the whole table."""
+    rows = _stored_ranges(df, order_by, F.lit(1), scratch)
+    return rows.select(*df.columns, (F.col("_before") + F.col("_place")).alias("number"))
+
+
+def total_before(df: DataFrame, order_by: Sequence[str], value: str, scratch: Scratch) -> DataFrame:
+    """Add ``total_before``: the sum of ``value`` over all earlier rows in the order of the whole table."""
+    rows = _stored_ranges(df, order_by, F.col(value), scratch)
+    inside = F.sum(value).over(Window.partitionBy("_range").orderBy("_place").rowsBetween(*_EARLIER_ROWS))
+    return rows.select(*df.columns, (F.col("_before") + F.zeroifnull(inside)).alias("total_before"))

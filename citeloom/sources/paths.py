@@ -8,32 +8,33 @@ SUCCESS_MARKER = "_SUCCESS"
 _OUTPUT_TRACES = (SUCCESS_MARKER, "_temporary", f"metadata/{SUCCESS_MARKER}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def file_count(spark: SparkSession, folder: str) -> int:
     """The number of files under a folder, however deep."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     return file_system.getContentSummary(hadoop_path).getFileCount()
 
 
@@ -46,6 +47,6 @@ def save_mode(spark: SparkSession, folder: str) -> str:
     """The mode that replaces an earlier Spark output at ``folder``, finished or not, and nothing else."""
     if not exists(spark, folder):
         return "errorifexists"
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     is_output = any(exists(spark, f"{folder}/{trace}") for trace in _OUTPUT_TRACES)
     return "overwrite" if is_output or not len(file_system.listStatus(hadoop_path)) else "errorifexists"

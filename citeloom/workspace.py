@@ -3,6 +3,7 @@
 Everything that must outlive an executor goes to the folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -13,10 +14,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.sources import paths
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_ACTIONS = 8
+SCRATCH_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="citeloom-")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,9 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
-    folder = tempfile.mkdtemp(prefix="citeloom-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    return _local_folder()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,13 +47,56 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and read it back, in ``session`` if one is given.
 
-    This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size.
+    This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size. The table
+    is removed when the application ends. One that is needed only during a job belongs in a :class:`Scratch`.
     """
     path = run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    file_system, made = paths.resolve(df.sparkSession, path)
+    file_system.deleteOnExit(made)
     return (session or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+class Scratch:
+    """The intermediate tables of one job, in a new folder that is removed when the ``with`` block ends.
+
+    A step's shuffle files are freed once its table is written, so a job needs the disk space of its largest step and
+    not that of all steps together.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose, self._folder = spark, purpose, run_folder(spark, purpose)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, made = paths.resolve(self._spark, self._folder)
+        file_system.delete(made, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a table that lasts until the end of the block."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with _freeing_shuffles(df.sparkSession):
+            df.write.options(**SCRATCH_TABLE_OPTIONS).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute the job's result into a table that outlasts the block."""
+        with _freeing_shuffles(df.sparkSession):
+            return materialize(df, self._purpose)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost partitions are recomputed from the lineage."""

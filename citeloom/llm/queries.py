@@ -3,10 +3,21 @@
 Operators that produce texts or files are summarised per document by counts and digests, so that two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm import decontamination, packing, simhash, substring_dedup, suffix_dedup, token_files
+from citeloom.llm import (
+    chat,
+    curve_search,
+    decontamination,
+    language_id,
+    packing,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 from citeloom.operators.scaling import spread
 from citeloom.sources.tables import read_table
 from citeloom.workspace import run_folder
@@ -18,6 +29,29 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def trained_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a data folder. A fifth of the labels, chosen by a checksum of the id, is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with text models that are trained on all documents."""
+    model = language_id.fit_text_model(spread(read_table(spark, data_dir, "documents").select("lang", "text")))
+    return language_id.identify_languages(spread(read_table(spark, data_dir, "pages")), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of the training."""
+    scored = toxicity.score_toxicity(_texts(spark, data_dir), trained_toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "n_hits", "n_mentions")
+
+
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Simple-8b token files, then read back each one's place, length and checksum."""
     folder = run_folder(spark, "token-files")
@@ -62,7 +96,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_texts(spark, data_dir))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth, searched among all."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return curve_search.nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0, k=5).neighbours
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the group that links of at most two bits put it in."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with legal roles, as ChatML text with the ranges to train on."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))

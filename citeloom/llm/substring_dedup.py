@@ -40,7 +40,7 @@ from citeloom.llm.texts import (
     winnow,
     word_hashes,
 )
-from citeloom.operators.scaling import skew_join, task_count
+from citeloom.operators.scaling import skew_join, task_count, with_computed
 from citeloom.workspace import Scratch
 
 WINDOW_WORDS = 13
@@ -191,7 +191,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     rows = carried.rows.withColumns(repeats.text_keys(carried)).join(later, TEXT_KEY, "left")
     cut = slab_column(partial(_cut_words, k=window_words), _CUT_TYPE, text=carried["text"], runs=F.col("runs"))
     return carried.restore(
-        rows.withColumn("cut", cut),
+        with_computed(rows, "cut", cut),
         text=F.coalesce(F.col("cut.kept").cast("string"), carried["text"]),
         n_words=F.col("cut.n_words"),
         n_removed=F.col("cut.n_removed"),

@@ -1,8 +1,8 @@
 """Strict readers for text that should be exactly one JSON object.
 
 Spark's JSON functions stop at the end of the first value and ignore what follows, so two glued records would pass as
-one. The text is therefore read inside a frame, as the only element of a list that is followed by an end mark. The frame
-comes out intact only if the text is a single complete value.
+one. The text is therefore read inside a frame, as the only element of a list that is followed by an end mark. A text
+cannot imitate the frame: the mark is its own hash, and if it closes the list itself, the frame has a third key.
 """
 
 from pyspark.sql import Column
@@ -14,9 +14,17 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # A JSON string, which is kept as it is, or an integer in a database export's wrapper.
 _STRING_OR_WRAPPED_INTEGER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|NumberInt\((-?[0-9]+)\)'
 
+# All up to the next number outside a string that has a fraction or an exponent, and that number.
+_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"values": ['), text, F.lit('], "end": "end"}'))
+
+def _with_fractions_quoted(text: Column) -> Column:
+    """Spark would read ``3.10`` into a text field as ``3.1``; as a string it stays as it was written."""
+    may_have_one = text.rlike(r"[:,\[]\s*+-?\d++[.eE]")
+    return F.when(may_have_one, F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')).otherwise(text)
 
 
 def _using(value: Column, expression) -> Column:
@@ -27,15 +35,17 @@ def _using(value: Column, expression) -> Column:
 def json_record(text: Column, schema: StructType) -> Column:
     """The text as a struct of ``schema``; null unless it is one JSON object whose declared fields have their shapes.
 
-    Other keys are dropped, absent ones are null, and a number in a text field is read as text.
+    Other keys are dropped, absent ones are null, and a number in a text field is read as it is written.
     """
     frame = StructType().add("values", ArrayType(schema)).add("end", StringType()).add("broken", StringType())
+    mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"values": ['), _with_fractions_quoted(text), F.lit('], "end": "'), mark, F.lit('"}'))
 
-    def only_value(parsed: Column) -> Column:
-        intact = parsed["broken"].isNull() & parsed["end"].isNotNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
+    def only_value(whole: Column, parsed: Column) -> Column:
+        intact = parsed["broken"].isNull() & (parsed["end"] == mark) & (F.size(parsed["values"]) == 1)
+        return F.when(intact & (F.size(F.json_object_keys(whole)) == 2), F.get(parsed["values"], 0))
 
-    return _using(F.from_json(_framed(text), frame, _STRICT), only_value)
+    return _using(framed, lambda whole: _using(F.from_json(whole, frame, _STRICT), lambda own: only_value(whole, own)))
 
 
 def is_json_object(text: Column) -> Column:

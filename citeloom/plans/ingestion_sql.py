@@ -3,18 +3,21 @@
 from citeloom.plans.common_sql import FEED_LINES
 from citeloom.sources.schemas import FLIGHT_SCHEDULE_COLUMNS
 
-DUMP_TO_JSON_LINES = r"""
+# The repaired ``text`` of each piece of a dump, which is null if the piece is never closed.
+DUMP_RECORDS = r"""(
 WITH numbered AS (
     SELECT *, count(*) FILTER (line_text[1] = '{') OVER (PARTITION BY dump_name ORDER BY line_id) AS piece
     FROM dump_lines),
 closed AS (
     SELECT *, min(line_id) FILTER (line_text[1] = '}') OVER (PARTITION BY dump_name, piece) AS last_line
-    FROM numbered WHERE piece > 0),
-records AS (
-    SELECT regexp_replace(regexp_replace(string_agg(line_text, chr(10) ORDER BY line_id), ',\s*$', ''),
-                          '("(?:[^"\\]|\\.)*")|NumberInt\((-?[0-9]+)\)', '\1\2', 'g') AS text
-    FROM closed WHERE line_id <= last_line GROUP BY dump_name, piece),
-valid AS MATERIALIZED (SELECT text AS doc FROM records WHERE json_valid(text))
+    FROM numbered WHERE piece > 0)
+SELECT regexp_replace(
+    regexp_replace(string_agg(line_text, chr(10) ORDER BY line_id) FILTER (line_id <= last_line), ',\s*$', ''),
+    '("(?:[^"\\]|\\.)*")|NumberInt\((-?[0-9]+)\)', '\1\2', 'g') AS text
+FROM closed GROUP BY dump_name, piece)"""
+
+DUMP_TO_JSON_LINES = f"""
+WITH valid AS MATERIALIZED (SELECT text AS doc FROM {DUMP_RECORDS} WHERE json_valid(text))
 SELECT doc ->> '$._id' AS _id, doc ->> '$.title' AS title, doc ->> '$.year' AS year,
        doc ->> '$.n_citation' AS n_citation, doc ->> '$.venue.type' AS venue_type,
        CASE json_type(doc, '$.authors') WHEN 'ARRAY' THEN json_array_length(doc, '$.authors')::INT END AS author_count,

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import warehouse
+from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import spread
+from citeloom.sources import dumps, feed
 from citeloom.sources.files import sink_parquet
-from citeloom.sources.tables import read_publications
-from citeloom.workspace import run_folder, run_together
+from citeloom.sources.schemas import PUBLICATION
+from citeloom.sources.tables import read_publications, read_table
+from citeloom.workspace import Scratch, run_folder, run_together
 
 
 class Warehouse(NamedTuple):
@@ -34,6 +37,37 @@ def load_warehouse(publications: DataFrame, output: str) -> Warehouse:
     return Warehouse(*run_together(publications.sparkSession, writes))
 
 
+def load_raw_input(dump_pieces: DataFrame, json_lines: DataFrame, output: str) -> tuple[Warehouse, DataFrame]:
+    """The whole load from raw dumps and JSON Lines: overwrite the warehouse and its ``quarantine``, and return both.
+
+    A dump record beyond repair and a line that is no fitting publication never stop the load. They go to the quarantine
+    with their ``raw_text``, and with their ``dump_name`` if they came from a dump. Nothing is cleaned or merged.
+    """
+    converted = dumps.normalize_json_dump(dump_pieces).withColumnRenamed("record", "payload")
+    parsed = feed.parse_records(union_all([converted, json_lines.select("payload")], by_name=True))
+    raw_text = F.when(F.col("record").isNull(), F.coalesce("piece", "payload")).alias("raw_text")
+    with Scratch(json_lines.sparkSession, "raw-input") as scratch:
+        sorted_out = scratch.store(parsed.select("dump_name", raw_text, "record.*"))
+        rejected = sorted_out.select("dump_name", "raw_text").dropna(subset=["raw_text"])
+        publications = sorted_out.where(F.col("raw_text").isNull()).select(*PUBLICATION.names)
+        return load_warehouse(publications, output), sink_parquet(rejected, f"{output}/quarantine")
+
+
+def raw_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from the stored dump lines and feed payloads, and list the rows of its five tables."""
+    pieces = dumps.pieces_of_lines(read_table(spark, data_dir, "dump_lines"))
+    lines = feed.payload_lines(spread(read_table(spark, data_dir, "publication_feed")))
+    tables, quarantine = load_raw_input(pieces, lines, run_folder(spark, "warehouse"))
+    listed = {
+        "fact": tables.fact.selectExpr("_id", "author_rank", "author_id AS value"),
+        "author": tables.author.withColumnRenamed("author_id", "value"),
+        "keyword": tables.keyword.toDF("value"),
+        "field_of_study": tables.field_of_study.toDF("value"),
+        "quarantine": quarantine.selectExpr("if(dump_name IS NULL, raw_text, NULL) AS value"),
+    }
+    return union_all([rows.select(F.lit(name).alias("table_name"), "*") for name, rows in listed.items()], by_name=True)
+
+
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse and read the main columns of its fact table back."""
     fact = load_warehouse(read_publications(spark, data_dir), run_folder(spark, "warehouse")).fact

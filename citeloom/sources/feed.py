@@ -1,31 +1,32 @@
 """JSON Lines that may be broken: reading them with a declared schema, or finding out what schema they have."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citeloom.functions.json_text import json_record
+from citeloom.functions.json_text import is_json_object, json_record
+from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import with_computed
 from citeloom.sources.files import Paths, as_list, sink_parquet
 from citeloom.sources.schemas import PUBLICATION
-from citeloom.workspace import materialize
+from citeloom.workspace import Scratch, session_settings
+
+_LAST_OF_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
-_JSON_TYPES = {dict: "struct", list: "array", bool: "boolean", int: "long", float: "double", str: "string"}
-_LONGS = range(-(2**63), 2**63)
-_SIGHTINGS = "path string, parents array<string>, types array<string>, line_count long"
-_SIGHTINGS_IN_ARROW = pa.schema(
-    {"path": pa.string(), "parents": pa.list_(pa.string()), "types": pa.list_(pa.string()), "line_count": pa.int64()}
-)
+def has_text(line: Column) -> Column:
+    """The line holds more than white space."""
+    return line.rlike(r"\S")
 
 
 def scan_lines(spark: SparkSession, files: Paths) -> DataFrame:
-    """The unparsed lines of JSON Lines files or folders, as ``payload``."""
-    return spark.read.text(as_list(files)).select(F.col("value").alias("payload"))
+    """The unparsed lines of JSON Lines files or folders, as ``payload``. Blank lines are skipped."""
+    return spark.read.text(as_list(files)).where(has_text(F.col("value"))).select(F.col("value").alias("payload"))
+
+
+def payload_lines(archive: DataFrame) -> DataFrame:
+    """Archived feed rows whose ``payload`` is what a JSON Lines file would hold: one line, and not a blank one."""
+    return archive.where(has_text(F.col("payload"))).withColumn("payload", F.regexp_replace("payload", r"[\r\n]", " "))
 
 
 def parse_records(lines: DataFrame, schema: StructType = PUBLICATION) -> DataFrame:
@@ -56,61 +57,56 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
 
     A path joins keys with dots, and a list's elements add ``[]``. Whole and fractional numbers together are ``double``;
     any other mixture is ``string``, and the paths below it are left out. Lines that are no JSON object are ignored.
-    Spark's own inference gives no counts, so each task walks its lines and emits one row per path that it saw.
+    Spark's own inference gives no counts, so the lines are read as variants and opened one level at a time.
     """
-    types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("types"))))
+    types = F.sort_array(F.collect_set("type"))
     numbers = types == F.lit(["double", "long"])
-    data_type = F.when(F.size(types) == 1, types[0]).when(numbers, "double").otherwise("string")
-    found = (
-        lines.select("payload")
-        .mapInArrow(_sight_paths, _SIGHTINGS)
-        .groupBy("path")
-        .agg(data_type.alias("data_type"), F.sum("line_count").alias("line_count"), F.min("parents").alias("parents"))
+    data_type = F.when(F.size(types) == 1, types[0]).when(numbers, "double").otherwise("string").alias("data_type")
+    spark = lines.sparkSession
+    with Scratch(spark, "json-paths") as scratch, session_settings(spark, _LAST_OF_REPEATED_KEYS):
+        by_path = _sightings(lines, scratch).groupBy("path")
+        line_count, parents = F.count_if(F.col("type").isNull()), F.min("parents")
+        found = scratch.store(by_path.agg(data_type, line_count.alias("line_count"), parents.alias("parents")))
+        texts = found.where(F.col("data_type") == "string").select(F.col("path").alias("parent"))
+        hidden = found.select("path", F.explode("parents").alias("parent")).join(texts, "parent")
+        return scratch.keep(found.join(hidden, "path", "left_anti").drop("parents"))
+
+
+def _node(path: Column, parents: Column, value: Column) -> Column:
+    members, elements = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
+    names = F.map_from_arrays(F.lit(["BIGINT", "BOOLEAN", "STRING", "VOID"]), F.lit(["long", "boolean", "string", "null"]))
+    of_scalar = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("double"))
+    kind = F.when(members.isNotNull(), "struct").when(elements.isNotNull(), "array").otherwise(of_scalar)
+    return F.struct(path.alias("path"), parents.alias("parents"), kind.alias("type"), value.alias("value"))
+
+
+def _children(node: Column) -> Column:
+    """The non-null values directly inside an object or a list. The root has a null path."""
+    path, value = node["path"], node["value"]
+    parents = F.array_compact(F.array_append(node["parents"], path))
+    members = F.map_entries(value.try_cast("map<string, variant>"))
+    children = F.coalesce(
+        F.transform(members, lambda member: _node(F.concat_ws(".", path, member["key"]), parents, member["value"])),
+        F.transform(value.try_cast("array<variant>"), lambda item: _node(F.concat(path, F.lit("[]")), parents, item)),
     )
-    found = materialize(found, "json-paths")
-    texts = found.where(F.col("data_type") == "string").select(F.col("path").alias("parent"))
-    hidden = found.select("path", F.explode("parents").alias("parent")).join(texts, "parent")
-    return found.join(hidden, "path", "left_anti").drop("parents")
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _sight_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    line_counts, types, parents_of = Counter(), defaultdict(set), {}
-    decode = json.JSONDecoder(parse_constant=_refuse_constant).decode
-
-    def visit(value: object, path: str, parents: tuple[str, ...], filled: set[str]) -> None:
-        if value is None:
-            return
-        kind = type(value)
-        filled.add(path)
-        parents_of[path] = parents
-        types[path].add(float if kind is int and value not in _LONGS else kind)
-        if kind is dict:
-            below = (*parents, path)
-            for key, member in value.items():
-                visit(member, f"{path}.{key}", below, filled)
-        elif kind is list:
-            below, element_path = (*parents, path), f"{path}[]"
-            for element in value:
-                visit(element, element_path, below, filled)
-
-    for batch in batches:
-        for payload in batch.column(0).drop_null().to_pylist():
-            try:
-                document = decode(payload)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                filled: set[str] = set()
-                for key, value in document.items():
-                    visit(value, key, (), filled)
-                line_counts.update(filled)
-
-    sightings = [
-        {"path": path, "parents": parents_of[path], "types": [_JSON_TYPES[t] for t in types[path]], "line_count": count}
-        for path, count in line_counts.items()
-    ]
-    yield pa.RecordBatch.from_pylist(sightings, _SIGHTINGS_IN_ARROW)
+    return F.filter(children, lambda child: child["type"] != "null")
+
+
+def _sightings(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``path`` with its ``parents`` and the ``type`` of a value there, and without them once per line."""
+    root = _node(F.lit(None).cast("string"), F.array().cast("array<string>"), F.try_parse_json("payload"))
+    level = lines.where(is_json_object(F.col("payload"))).select(F.array(root).alias("open"), F.array().alias("counted"))
+    found, sightings = F.col("found"), []
+    while True:
+        level = scratch.store(
+            with_computed(level, "found", F.flatten(F.transform("open", _children))).select(
+                F.filter(found, lambda node: node["type"].isin("struct", "array")).alias("open"),
+                F.array_distinct(F.transform(found, lambda node: node.dropFields("value"))).alias("typed"),
+                F.array_except(found["path"], "counted").alias("new"),
+                F.array_union(found["path"], "counted").alias("counted"),
+            )
+        )
+        sightings += [level.select(F.inline("typed")).distinct(), level.select(F.explode("new").alias("path"))]
+        level = level.where(F.size("open") > 0)
+        if level.isEmpty():
+            return union_all(sightings, by_name=True)

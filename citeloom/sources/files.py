@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citeloom.functions.json_text import json_record
 from citeloom.operators.relational import union_all
+from citeloom.operators.scaling import with_computed
 from citeloom.sources.paths import save_mode
 
 Paths = str | Sequence[str]
@@ -30,10 +32,11 @@ def scan_json(spark: SparkSession, paths: Paths) -> DataFrame:
 def scan_json_typed(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
     """Read JSON Lines with a declared schema: other keys are dropped and absent ones are null.
 
-    A broken line stops the job rather than turning into a row of nulls. Input that may hold such lines goes through
-    :func:`citeloom.sources.feed.parse_records`, which sets them aside.
+    A line that is not one JSON object fitting the schema gives no row and does not stop the job. To keep such lines
+    with their text, load the files through :func:`citeloom.sources.feed.load_feed`.
     """
-    return spark.read.json(as_list(paths), schema=schema, mode="FAILFAST")
+    records = with_computed(spark.read.text(as_list(paths)), "record", json_record(F.col("value"), schema))
+    return records.where(F.col("record").isNotNull()).select("record.*")
 
 
 def scan_csv(spark: SparkSession, paths: Paths) -> DataFrame:

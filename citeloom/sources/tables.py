@@ -13,7 +13,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_publications(spark: SparkSession, path: str, *fields: str) -> DataFrame:
-    """Publications from a path that ends in ``.parquet``, or else from JSON Lines files.
+    """Publications from a path that ends in ``.parquet``, or else the usable lines of JSON Lines files.
 
     With ``fields`` (dotted, such as ``authors.name``), only those and ``_id`` are read. Spark cannot prune columns
     below a step that removes repeated rows, so jobs name what they need here.
@@ -21,7 +21,7 @@ def scan_publications(spark: SparkSession, path: str, *fields: str) -> DataFrame
     schema = keep_fields(PUBLICATION, ("_id", *fields)) if fields else PUBLICATION
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
-    return scan_json_typed(spark, path, schema)
+    return scan_json_typed(spark, path, PUBLICATION).to(schema)
 
 
 def read_publications(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

@@ -19,7 +19,7 @@ from citeloom.sources import paths
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 MAX_CONCURRENT_ACTIONS = 8
 SCRATCH_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
@@ -58,13 +58,17 @@ def materialize(df: DataFrame, purpose: str, session: SparkSession | None = None
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Other SQL settings for the actions in a block. The session has its own again afterwards."""
+    before = {key: spark.conf.get(key) for key in settings}
+    changed = [key for key, value in settings.items() if before[key] != value]
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for key in changed:
+            spark.conf.set(key, before[key])
 
 
 class Scratch:
@@ -87,13 +91,13 @@ class Scratch:
     def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once into a table that lasts until the end of the block."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        with _freeing_shuffles(df.sparkSession):
+        with session_settings(df.sparkSession, FREEING_SHUFFLES):
             df.write.options(**SCRATCH_TABLE_OPTIONS).parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute the job's result into a table that outlasts the block."""
-        with _freeing_shuffles(df.sparkSession):
+        with session_settings(df.sparkSession, FREEING_SHUFFLES):
             return materialize(df, self._purpose)
 
 

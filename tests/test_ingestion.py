@@ -1,6 +1,7 @@
 """All dump text and feed lines here are made up for the tests, and some are corrupted on purpose."""
 
 import json
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -15,7 +16,8 @@ from citeloom.plans import ingestion
 from citeloom.sources import dumps, feed, files
 from citeloom.sources.schemas import PUBLICATION, keep_fields
 from citeloom.sources.tables import read_publications, read_table
-from tests.support import assert_same_rows, column, load, rows, settings
+from citeloom.workspace import Scratch
+from tests.support import assert_same_rows, column, load, physical_plan, rows, settings
 
 
 def write_files(data_dir, table, name_column, folder):
@@ -116,10 +118,16 @@ def test_the_inferred_schema_is_sparks_own_with_counts(spark, sample_dir, tmp_pa
     assert_same_rows(feed.infer_json_schema(feed.scan_lines(spark, str(tmp_path))), expected)
 
 
-def test_mixed_types_and_broken_lines_in_schema_inference(spark):
+def test_mixed_types_and_broken_lines_in_schema_inference(spark, monkeypatch):
+    def store_if_no_python(scratch, df, store=Scratch.store):
+        assert not re.search("Python|Arrow|Pandas", physical_plan(df))
+        return store(scratch, df)
+
+    monkeypatch.setattr(Scratch, "store", store_if_no_python)
     lines = [
         '{"n": 1, "x": 1, "mixed": {"deep": {"er": 1}}, "list": [[1], [], null], "Flag": true, "none": null}',
         '{"n": 1e2, "x": "1", "mixed": 3, "list": [], "big": 9223372036854775808, "flag": {}}',
+        '{"twice": 1, "twice": 2.0, "dot.ted": 1, "dot": {"ted": 2}}',
         '{"n": NaN}',
         '{"n": 1} {"n": 2}',
         "[1]",
@@ -129,12 +137,15 @@ def test_mixed_types_and_broken_lines_in_schema_inference(spark):
     assert sorted(rows(found)) == [
         ("Flag", "boolean", 1),
         ("big", "double", 1),
+        ("dot", "struct", 1),
+        ("dot.ted", "long", 1),
         ("flag", "struct", 1),
         ("list", "array", 2),
         ("list[]", "array", 1),
         ("list[][]", "long", 1),
         ("mixed", "string", 2),
         ("n", "double", 2),
+        ("twice", "double", 1),
         ("x", "string", 2),
     ]
 
@@ -144,15 +155,32 @@ def test_flight_files_load_like_their_stored_lines(spark, data_dir, tmp_path):
     assert_same_rows(ingestion.load_flight_files(spark, csv_files), ingestion.flight_csv_load(spark, data_dir))
 
 
-def test_json_lines_read_back_exactly_and_a_broken_line_is_not_swallowed(spark, awkward_dir, tmp_path):
+def test_json_lines_read_back_exactly_and_a_broken_line_stops_nothing(spark, awkward_dir, tmp_path):
     read_publications(spark, awkward_dir).write.json(str(tmp_path / "whole"))
     declared = keep_fields(PUBLICATION, ["_id", "authors.name", "venue"])
     typed = files.scan_json_typed(spark, str(tmp_path / "whole"), declared)
     assert_same_rows(typed, read_publications(spark, awkward_dir, "authors.name", "venue"))
 
-    (tmp_path / "cut.json").write_text('{"_id": "p')
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        files.scan_json_typed(spark, str(tmp_path / "cut.json"), declared).collect()
+    (tmp_path / "cut.json").write_text('{"_id": "p\n{"_id": "q", "venue": "plain"}\n{"_id": "r"}')
+    assert column(files.scan_json_typed(spark, str(tmp_path / "cut.json"), declared), "_id") == ["r"]
+
+
+def test_numbers_keep_their_text_and_no_payload_can_imitate_the_frame(spark):
+    cases = {
+        '{"volume":3.10,"issue": 1e3 ,"title":"a: 1.50, \\" 2.0]","url":[-0.50,7]}': (
+            ("3.10", "1e3", 'a: 1.50, " 2.0]', ["-0.50", "7"])
+        ),
+        '{"url": [%s], "volume": 1E+2}' % ", ".join(['"x"'] * 9000): ("1E+2", None, None, ["x"] * 9000),
+        '{"_id":"a"}], "x": [1': None,
+        '{"_id":"a"}, {}], "values": [{}': None,
+        '{"_id":"a"}], "end": "end"}': None,
+        '{"venue": {"type": 1.5}}': None,
+        '{"volume": 01.5}': None,
+        '{"volume": 1.5, 2.5: 3}': None,
+    }
+    parsed = feed.parse_records(spark.createDataFrame([(line,) for line in cases], "payload string"))
+    found = {line: own and (own.volume, own.issue, own.title, own.url) for line, own in parsed.collect()}
+    assert found == cases
 
 
 def test_csv_and_parquet_read_back_exactly(spark, tmp_path):

@@ -19,12 +19,15 @@ def citation_figures(papers: DataFrame, keys: Sequence[str]) -> DataFrame:
     Groups are first reduced to how many papers have each count, so a group's final task sees one row per different
     count however many papers it has. Only ``citations`` grows with the group, and it is not built unless selected.
     """
+    tally = papers.groupBy(*keys, citation_count(F.col("n_citation")).alias("_count"))
+    return figures_of_tally(tally.agg(F.count("*").alias("_papers")), keys).drop("tally")
+
+
+def figures_of_tally(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`citation_figures` from how many ``_papers`` have each ``_count``, with those pairs as ``tally``."""
     count, papers_with_count = F.col("_count"), F.col("_papers")
-    tally = papers.groupBy(*keys, citation_count(F.col("n_citation")).alias("_count")).agg(
-        F.count("*").alias("_papers")
-    )
     most_cited_first = Window.partitionBy(*keys).orderBy(count.desc_nulls_last())
-    counted = count.isNotNull()
+    counted = count.isNotNull() & (papers_with_count > 0)
     runs = F.sort_array(F.collect_list(F.when(counted, F.struct(count, papers_with_count))), asc=False)
     return (
         tally.withColumn("_at_least", F.sum(papers_with_count).over(most_cited_first))
@@ -37,6 +40,7 @@ def citation_figures(papers: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.flatten(F.transform(runs, lambda run: F.array_repeat(run["_count"], run["_papers"].cast("int")))).alias(
                 "citations"
             ),
+            runs.alias("tally"),
         )
     )
 
@@ -84,9 +88,7 @@ def top_keywords_by_field(publications: DataFrame, k: int = 10) -> DataFrame:
     )
     papers = topics.groupBy(*pair).agg(F.count("*").alias("papers"))
     winners = materialize(top_per_group(papers, ["field_of_study"], [F.desc("papers"), "keyword"], k), "top-keywords")
-    return (
-        topics.join(winners, pair)
-        .withColumn("author_id", F.explode_outer("author_ids"))
-        .groupBy("field_of_study", "rank", "keyword", "papers")
-        .agg(F.count_distinct("author_id").alias("author_count"))
-    )
+    # The join splits a hot pair over many tasks, and deduplicating by author keeps it spread until it is counted.
+    uses = skew_join(topics, winners, pair).select(*winners.columns, F.explode_outer("author_ids").alias("author_id"))
+    by_pair = uses.distinct().groupBy("field_of_study", "rank", "keyword", "papers")
+    return by_pair.agg(F.count("author_id").alias("author_count"))

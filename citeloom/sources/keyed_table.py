@@ -11,6 +11,9 @@ An output counts once Spark has marked it finished, so a merge that stops midway
 A merge costs as much as its changes. Reading lays the changes over the newest snapshot. Every so many merges the
 changes are folded into one output, and the table is rewritten only once they amount to a fair share of it. There must
 be one writer at a time.
+
+Inside each output the rows lie in ``_bucket=<n>`` folders, by a hash of the first key, so that looking up a few keys
+reads only their buckets. An empty table in ``layout/`` records the columns and the number of buckets.
 """
 
 import re
@@ -19,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +30,10 @@ from citeloom.operators.merge import GENERATION, merge_actions, newest_generatio
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import broadcast_if_small
 from citeloom.sources import paths
+from citeloom.sources.files import inline_table, sink_parquet
 
 REMOVED = "_removed"
+BUCKET = "_bucket"
 SNAPSHOT = "snapshot"
 FOLDED = "folded"
 
@@ -59,14 +64,15 @@ class KeyedTable:
 
     def __post_init__(self) -> None:
         self._schema: StructType | None = None
+        self._listed: list[_Output] | None = None
 
-    def initialize(self, rows: DataFrame, partitions: int | None = None) -> None:
-        """Store the first snapshot, which fixes the columns. A table that already exists is left alone."""
+    def initialize(self, rows: DataFrame, buckets: int = 1) -> None:
+        """Store the first snapshot, which fixes the columns and the ``buckets``. An existing table is left alone."""
         if not self._finished():
-            rows = rows.repartition(partitions, *self.keys) if partitions else rows
             rows = rows.withColumn(REMOVED, F.lit(False))
+            self._schema = rows.schema.toNullable().add(BUCKET, "integer", metadata={"buckets": buckets})
+            sink_parquet(inline_table(self.spark, [], self._schema), f"{self.path}/layout")
             self._write(rows, SNAPSHOT)
-            self._schema = rows.schema.toNullable()
 
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Replace the rows of the keys in ``changes``, which holds one version per key, and insert the rest.
@@ -81,7 +87,7 @@ class KeyedTable:
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        self._write(changes.to(self._stored_schema()), label)
+        self._write(changes, label)
         if sum(output.is_merge for output in self._live()) >= self.merges_per_compaction:
             self.compact()
 
@@ -91,6 +97,7 @@ class KeyedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the merge labelled ``before``."""
+        self._listed = None
         return self._visible(self._overlaid(self._live(before)))
 
     def read_with_actions(self, label: str) -> DataFrame:
@@ -100,8 +107,11 @@ class KeyedTable:
         return self._visible(merge_actions(self.read(before=label), merged, self.keys, is_new))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """Like :meth:`read`, for the rows that match ``wanted`` in its columns, which are some or all of the keys."""
-        rows = union_all([self._scan(output) for output in self._live(before)])
+        """Like :meth:`read`, for the rows that match ``wanted`` in its columns: the first key and maybe others."""
+        touched = None
+        if self._bucket_count() > 1:
+            touched = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+        rows = union_all([self._scan(output, touched) for output in self._live(before)])
         matching = rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
         return self._visible(newest_generation(matching, self.keys, self.order_by))
 
@@ -127,7 +137,10 @@ class KeyedTable:
         return sorted(_Output(int(number), label, folder) for (number, _, label), folder in zip(names, folders))
 
     def _finished(self) -> list[_Output]:
-        return self._outputs(f"/{paths.SUCCESS_MARKER}")
+        # The one writer knows what it wrote, so only its first call and a read of the whole table list the folder.
+        if not self._listed:
+            self._listed = self._outputs(f"/{paths.SUCCESS_MARKER}")
+        return self._listed
 
     def _live(self, before: str | None = None) -> list[_Output]:
         live: list[_Output] = []
@@ -141,17 +154,35 @@ class KeyedTable:
         return live
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        generation = max((output.generation + 1 for output in self._outputs()), default=0)
-        rows.write.parquet(f"{self.path}/{generation:010}-{label}")
+        finished = self._finished()
+        generation = finished[-1].generation + 1 if finished else 0
+        while paths.exists(self.spark, folder := f"{self.path}/{generation:010}-{label}"):
+            generation += 1
+        rows = rows.withColumn(BUCKET, self._bucket()).to(self._stored_schema())
+        self._listed = None
+        if self._bucket_count() > 1:
+            rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        self._listed = [*finished, _Output(generation, label, folder)]
 
     def _stored_schema(self) -> StructType:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(self._live()[0].folder).schema
+            self._schema = self.spark.read.parquet(f"{self.path}/layout").schema
         return self._schema
 
-    def _scan(self, output: _Output) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema()).parquet(output.folder)
-        return rows.withColumn(GENERATION, F.lit(output.generation))
+    def _bucket_count(self) -> int:
+        return self._stored_schema()[BUCKET].metadata["buckets"]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self._bucket_count())).cast("int")
+
+    def _scan(self, output: _Output, buckets: Sequence[int] | None = None) -> DataFrame:
+        reader, folders = self.spark.read.schema(self._stored_schema()), [output.folder]
+        if buckets is not None and len(buckets) < self._bucket_count():
+            folders = paths.glob(self.spark, f"{output.folder}/{BUCKET}={{{','.join(map(str, buckets))}}}")
+        rows = reader.option("basePath", output.folder).parquet(*folders)
+        return rows.drop(BUCKET).withColumn(GENERATION, F.lit(output.generation))
 
     def _overlaid(self, outputs: Sequence[_Output]) -> DataFrame:
         snapshot, *changes = map(self._scan, outputs)
@@ -162,8 +193,10 @@ class KeyedTable:
         return rows.where(~F.col(REMOVED)).drop(REMOVED, GENERATION)
 
 
-def init_table(rows: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> KeyedTable:
-    """Load ``rows`` as the first state of a keyed table in which the last merge wins."""
-    table = KeyedTable(rows.sparkSession, path, keys)
-    table.initialize(rows, partitions)
+def init_table(
+    rows: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str] = (), buckets: int = 1
+) -> KeyedTable:
+    """The keyed table at ``path``, with ``rows`` as its first state unless it exists already."""
+    table = KeyedTable(rows.sparkSession, path, keys, order_by)
+    table.initialize(rows, buckets)
     return table

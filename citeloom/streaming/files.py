@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from citeloom.operators.merge import newest_changes
+from citeloom.functions.json_text import json_record
+from citeloom.operators.scaling import with_computed
 from citeloom.sources import paths
-from citeloom.sources.keyed_table import KeyedTable
+from citeloom.sources.feed import has_text
+
+# Spark would otherwise pass over a file that arrives late with a time of over a week ago.
+_ANY_FILE_AGE = "36500d"
 
 # Spark's default format stops at milliseconds, which would turn close changes into ties.
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -34,16 +38,22 @@ class Landing:
 
 
 def stream_json(spark: SparkSession, landing: Landing, schema: StructType) -> DataFrame:
-    """The JSON Lines in the landing folder and below it, with a declared schema. A broken line stops the stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, mode="FAILFAST")
+    """The lines of the files in the landing folder and below it, except for blank ones.
+
+    Each has its ``text``, its ``source`` (Spark's file metadata) and its ``record``: the line as a struct, or null if it
+    is not one JSON object that fits the schema. No line can stop the stream.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if landing.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", landing.files_per_batch)
-    return reader.json(landing.folder)
+    lines = reader.text(landing.folder).selectExpr("value AS text", "_metadata AS source")
+    return with_computed(lines.where(has_text(F.col("text"))), "record", json_record(F.col("text"), schema))
 
 
 def redeliver(archive: DataFrame, folder: str, delivery: Column, batches: int) -> Landing:
     """Lay out an archived table as arriving JSON files, a subfolder per ``delivery``, to replay it in ``batches``."""
-    archive.withColumn("delivery", delivery).write.options(**_EXACT_TIMES).partitionBy("delivery").json(folder)
+    writer = archive.withColumn("delivery", delivery).write.options(**_EXACT_TIMES, ignoreNullFields=False)
+    writer.partitionBy("delivery").json(folder)
     files_besides_marker = paths.file_count(archive.sparkSession, folder) - 1
     return Landing(folder, files_per_batch=math.ceil(files_besides_marker / batches))
 
@@ -60,20 +70,3 @@ def for_each_batch(
         handle(batch, f"{query_id}-{batch_id}")
 
     return landing.paced(stream.writeStream.foreachBatch(labelled)).start(checkpointLocation=checkpoint)
-
-
-def stream_upsert(landing: Landing, schema: StructType, table: KeyedTable, checkpoint: str) -> StreamingQuery:
-    """Merge plain JSON records of any schema into a keyed table as their files arrive.
-
-    A table with an order of its own goes by that. Otherwise the last record wins: the one in the newest file, and
-    within a file the one furthest down.
-    """
-    source = F.col("_metadata")
-    origin = F.struct(source["file_modification_time"], source["file_path"], source["file_block_start"])
-
-    def merge(batch: DataFrame, label: str) -> None:
-        numbered = batch.withColumn("_line", F.monotonically_increasing_id())
-        table.merge(newest_changes(numbered, table.keys, [*table.order_by, "_origin", "_line"]), label)
-
-    records = stream_json(table.spark, landing, schema).withColumn("_origin", origin)
-    return for_each_batch(records, landing, checkpoint, merge)

@@ -24,11 +24,22 @@ def score_lines(lines: DataFrame, model_path: str) -> DataFrame:
 
 
 def start_scoring(spark: SparkSession, landing: Landing, model_path: str, folder: str) -> StreamingQuery:
-    """Start or resume appending scores to ``folder/scores``. Spark's file sink commits each batch exactly once."""
-    writer = landing.paced(score_lines(stream_json(spark, landing, FLIGHT_LINE), model_path).writeStream)
+    """Start or resume appending scores to ``folder/scores``. Spark's file sink commits each batch exactly once.
+
+    A line that cannot be read is kept in the same table, with its text and file; see :func:`read_unreadable`.
+    """
+    lines, readable = stream_json(spark, landing, FLIGHT_LINE), F.col("record.line_text").isNotNull()
+    scores = score_lines(lines.where(readable).select("record.*"), model_path)
+    unreadable = lines.where(~readable).selectExpr("text AS raw_line", "source.file_path AS file")
+    writer = landing.paced(scores.unionByName(unreadable, allowMissingColumns=True).writeStream)
     return writer.start(f"{folder}/scores", "parquet", checkpointLocation=f"{folder}/checkpoint")
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The committed scores."""
-    return spark.read.schema(_SCORES).parquet(f"{folder}/scores")
+    return spark.read.schema(_SCORES).parquet(f"{folder}/scores").dropna(subset=["probability"])
+
+
+def read_unreadable(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``raw_line`` and ``file`` of each committed line that was no flight line in JSON."""
+    return spark.read.schema("raw_line string, file string").parquet(f"{folder}/scores").dropna()

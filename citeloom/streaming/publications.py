@@ -1,6 +1,10 @@
 """Tables that the publication feed keeps current.
 
-Each of them lives in one folder, with its stream's ``checkpoint`` and a ``quarantine`` of rejected lines. Versions are
+A line of a feed file is either a plain publication record or an envelope with ``line_id``, ``arrived_at``,
+``changed_at`` and the record as ``payload``. A plain record arrives, and counts as changed, at its file's modification
+time; files of the same time follow each other by name, and lines by their place.
+
+Each table lives in one folder, with its stream's ``checkpoint`` and a ``quarantine`` of rejected lines. Versions are
 ordered by what the lines say, never by the batch they came in, and every batch is stored under its own label. So the
 result is the same however the stream is cut, stopped, resumed or replayed.
 """
@@ -11,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from citeloom.functions.publications import document_text
+from citeloom.functions.publications import citation_count, document_text
 from citeloom.operators import impact, merge, warehouse
 from citeloom.operators.embedding import WordModel
 from citeloom.operators.relational import union_all
@@ -21,18 +26,42 @@ from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources import paths
 from citeloom.sources.feed import parse_records
 from citeloom.sources.files import inline_table, sink_parquet
-from citeloom.sources.keyed_table import REMOVED, KeyedTable
+from citeloom.sources.keyed_table import REMOVED, KeyedTable, init_table
 from citeloom.sources.schemas import FEED_LINE, PUBLICATION
 from citeloom.streaming.files import Landing, for_each_batch, stream_json
-from citeloom.workspace import cached, materialize
+from citeloom.workspace import Scratch, cached
 
-BY_ARRIVAL = ("arrived_at", "line_id")
+BY_ARRIVAL = ("arrived_at", "file_part", "line_id")
 BY_CHANGE_TIME = ("changed_at", *BY_ARRIVAL)
+MIN_BUCKETS = 8
+PUBLICATIONS_PER_BUCKET = 100_000
+
+_LINE = StructType(list(FEED_LINE)).add("file_part", "string").add("file", "string")
+
+
+def feed_lines(arriving: DataFrame) -> DataFrame:
+    """Feed lines, with their ``file``, from one batch of lines that were read as envelopes but may be plain."""
+    envelope, source = F.col("record"), F.col("source")
+    plain = {
+        "line_id": F.monotonically_increasing_id(),
+        "arrived_at": F.convert_timezone(None, F.lit("UTC"), source["file_modification_time"]),
+        "file_part": F.format_string("%s %020d", source["file_path"], source["file_block_start"]),
+        "payload": F.col("text"),
+    }
+    plain["changed_at"] = plain["arrived_at"]
+    is_plain = envelope["line_id"].isNull() | envelope["arrived_at"].isNull()
+    columns = [F.when(is_plain, plain[name]).otherwise(envelope[name]).alias(name) for name in FEED_LINE.names]
+    file_part = F.when(is_plain, plain["file_part"]).alias("file_part")
+    return arriving.select(*columns, file_part, source["file_path"].alias("file"))
+
+
+def _bucket_count(publications: DataFrame) -> int:
+    return max(MIN_BUCKETS, publications.count() // PUBLICATIONS_PER_BUCKET)
 
 
 def _as_records(publications: DataFrame, line_columns: Sequence[str] = BY_ARRIVAL) -> DataFrame:
     """Loaded publications in the shape of feed records. Their line columns are null, so any record outranks them."""
-    return publications.withColumns({name: F.lit(None).cast(FEED_LINE[name].dataType) for name in line_columns})
+    return publications.withColumns({name: F.lit(None).cast(_LINE[name].dataType) for name in line_columns})
 
 
 def _last_arrivals(records: DataFrame) -> DataFrame:
@@ -73,23 +102,28 @@ class FeedTable(ABC):
     def ingest(self, lines: DataFrame, label: str) -> None:
         """Take in one batch of feed lines. Doing it again under the same label changes nothing."""
         quarantine, rejected = f"{self.folder}/quarantine/{label}", F.col("rejected")
+        lines = _as_records(lines, [name for name in _LINE.names if name not in lines.columns])
         sorted_out = parse_records(lines).withColumn("rejected", self.rejects()).select("*", "record.*")
         raw_text = F.when(rejected, F.col("payload")).alias("payload")
-        with cached(sorted_out.select(*BY_CHANGE_TIME, *self.fields(), rejected, raw_text)) as batch:
+        with cached(sorted_out.select(*BY_CHANGE_TIME, *self.fields(), rejected, raw_text, "file")) as batch:
             if not paths.is_finished(self.spark, quarantine):
-                sink_parquet(batch.where(rejected).select(*FEED_LINE.names), quarantine)
+                sink_parquet(batch.where(rejected).select(*FEED_LINE.names, "file"), quarantine)
             if not self.table.has_merged(label):
-                self.apply(batch.where(~rejected).drop("rejected", "payload"), label)
+                self.apply(batch.where(~rejected).drop("rejected", "payload", "file"), label)
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Start or resume taking in the feed files that arrive."""
-        lines = stream_json(self.spark, landing, FEED_LINE)
-        return for_each_batch(lines, landing, f"{self.folder}/checkpoint", self.ingest)
+
+        def ingest(batch: DataFrame, label: str) -> None:
+            self.ingest(feed_lines(batch), label)
+
+        return for_each_batch(stream_json(self.spark, landing, FEED_LINE), landing, f"{self.folder}/checkpoint", ingest)
 
     def quarantined(self) -> DataFrame:
-        """The rejected lines so far, with their raw text."""
+        """The rejected lines so far, with their raw text as ``payload`` and the ``file`` that they came in."""
         markers = paths.glob(self.spark, f"{self.folder}/quarantine/*/{paths.SUCCESS_MARKER}")
-        return self.spark.read.schema(FEED_LINE).parquet(*(marker.rpartition("/")[0] for marker in markers))
+        folders = [marker.rpartition("/")[0] for marker in markers]
+        return self.spark.read.schema(_LINE).parquet(*folders).drop("file_part")
 
 
 class CurrentPublications(FeedTable):
@@ -104,7 +138,8 @@ class CurrentPublications(FeedTable):
         super().__init__(spark, folder, keys, self.order_by)
 
     def initialize(self, publications: DataFrame) -> None:
-        self.table.initialize(_as_records(publications.distinct(), BY_CHANGE_TIME))
+        loaded = _as_records(publications.distinct(), BY_CHANGE_TIME)
+        self.table = init_table(loaded, self.table.path, self.table.keys, self.order_by)
 
     def apply(self, records: DataFrame, label: str) -> None:
         self.table.merge(merge.newest_changes(records, self.table.keys, self.order_by), label)
@@ -126,7 +161,7 @@ class PublicationHistory(FeedTable):
         super().__init__(spark, folder, ["_id", "version"])
 
     def initialize(self, publications: DataFrame) -> None:
-        self.table.initialize(merge.first_versions(_as_records(publications.distinct())))
+        self.table.initialize(merge.first_versions(_as_records(publications.distinct())), _bucket_count(publications))
 
     def apply(self, records: DataFrame, label: str) -> None:
         versions = merge.as_versions(records, ["_id"], "changed_at")
@@ -159,14 +194,15 @@ class Dimensions(FeedTable):
     """The authors, keywords and fields of study seen so far, each with its ``first_arrival``; null if loaded."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, ["dimension", "member"])
+        super().__init__(spark, folder, ["member", "dimension"])
 
     def fields(self) -> list[Column | str]:
         return [_authors_with("_id"), "keywords", "fos"]
 
     def initialize(self, publications: DataFrame) -> None:
         members = warehouse.dimension_members(publications).distinct()
-        self.table.initialize(members.withColumn("first_arrival", F.lit(None).cast("timestamp_ntz")))
+        loaded = members.withColumn("first_arrival", F.lit(None).cast("timestamp_ntz"))
+        self.table.initialize(loaded, _bucket_count(publications))
 
     def apply(self, records: DataFrame, label: str) -> None:
         keys = list(self.table.keys)
@@ -180,8 +216,9 @@ class Dimensions(FeedTable):
 class AuthorFigures(FeedTable):
     """Each author's counted papers, citations and h-index over the current versions of their publications.
 
-    A second, narrow table holds each publication's author ids and count. A batch recomputes only the authors who are
-    on a changed publication before or after the change.
+    A second, narrow table holds each publication's author ids and count, and each author's row keeps a ``tally`` of
+    how many of their papers have each count. A batch looks up the publications that it changes and applies the
+    differences to their authors' tallies, so it never reads those authors' other papers.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -192,22 +229,32 @@ class AuthorFigures(FeedTable):
         return ["_id", _authors_with("_id"), "n_citation"]
 
     def initialize(self, publications: DataFrame) -> None:
-        self.papers.initialize(_as_records(publications.select(self.fields()).distinct()))
-        figures = self._figures(impact.papers_by_author_id(self.papers.read()))
-        self.table.initialize(figures.where(~F.col(REMOVED)))
+        buckets = _bucket_count(publications)
+        self.papers.initialize(_as_records(publications.select(self.fields()).distinct()), buckets)
+        self.table.initialize(self._figures(self._counted(self.papers.read(), 1)), buckets)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("tally")
 
     def apply(self, records: DataFrame, label: str) -> None:
-        versions = _last_arrivals(records)
-        self.papers.merge(versions, label)
-        old_and_new = versions.unionByName(self.papers.lookup(versions.select("_id"), before=label))
-        touched = materialize(impact.papers_by_author_id(old_and_new).select("author_id").distinct(), "authors")
-        theirs = impact.papers_by_author_id(self.papers.read()).join(touched, "author_id", "left_semi")
-        # The touched authors are added without a count, so one with no paper left still gets a row that removes them.
-        self.table.merge(self._figures(union_all([theirs, touched], by_name=True)), label)
+        with Scratch(self.spark, "author-figures") as scratch:
+            versions = scratch.store(_last_arrivals(records))
+            old = scratch.store(self.papers.lookup(versions.select("_id"), before=label))
+            self.papers.merge(versions, label)
+            new = merge.upsert(old, versions, ["_id"], BY_ARRIVAL)
+            differences = scratch.store(self._counted(new, 1).union(self._counted(old, -1)))
+            stored = self.table.lookup(differences.select("author_id")).select("author_id", F.inline("tally"))
+            self.table.merge(self._figures(union_all([stored, differences])), label)
+
+    @staticmethod
+    def _counted(publications: DataFrame, sign: int) -> DataFrame:
+        count, papers = citation_count(F.col("n_citation")).alias("_count"), F.lit(sign).alias("_papers")
+        return impact.papers_by_author_id(publications).select("author_id", count, papers).dropna()
 
     @staticmethod
-    def _figures(papers: DataFrame) -> DataFrame:
-        figures = impact.citation_figures(papers, ["author_id"]).drop("papers", "citations")
+    def _figures(counted: DataFrame) -> DataFrame:
+        tally = counted.groupBy("author_id", "_count").agg(F.sum("_papers").alias("_papers"))
+        figures = impact.figures_of_tally(tally, ["author_id"]).drop("papers", "citations")
         return figures.withColumn(REMOVED, F.col("counted_papers") == 0)
 
 

@@ -4,19 +4,20 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from citeloom.operators import merge
 from citeloom.plans import maintenance, streams
+from citeloom.plans.streams_sql import STREAM_H_INDEX
 from citeloom.plans.text import read_tokenizer, read_word_model
 from citeloom.sources.files import inline_table
 from citeloom.sources.keyed_table import REMOVED, KeyedTable, init_table
-from citeloom.sources.schemas import PUBLICATION
+from citeloom.sources.schemas import FEED_LINE, PUBLICATION
 from citeloom.sources.tables import read_publications, read_table
 from citeloom.streaming import publications
-from citeloom.streaming.files import Landing, redeliver, stream_upsert
+from citeloom.streaming.files import Landing, redeliver
+from tests import support
 from tests.awkward_tables import day
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, byline, rows
 
 PAIRS = "id int, value string"
 ORDERED = "id int, value string, at int"
@@ -63,7 +64,7 @@ def test_a_late_change_lands_between_stored_versions(spark):
 
 
 def test_a_failed_merge_leaves_the_table_readable_and_a_replay_is_skipped(spark, tmp_path):
-    table = init_table(inline_table(spark, [(1, "a")], PAIRS), str(tmp_path), ["id"], partitions=2)
+    table = init_table(inline_table(spark, [(1, "a")], PAIRS), str(tmp_path), ["id"], buckets=2)
     failing = spark.range(4).select(
         "id", F.when(F.col("id") < 3, "half").otherwise(F.raise_error("lost")).alias("value")
     )
@@ -111,25 +112,53 @@ def test_an_archive_is_replayed_in_the_asked_number_of_batches(spark, awkward_di
     assert_same_rows(daily, streams.stream_dimensions(spark, awkward_dir))
 
 
-def test_plain_json_files_are_merged_in_the_order_they_arrive(spark, tmp_path):
+def test_plain_json_files_are_merged_in_the_order_they_arrive_and_bad_lines_are_kept(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    table = init_table(inline_table(spark, [(1, "a"), (2, "b")], PAIRS), str(tmp_path / "table"), ["id"])
+    table = publications.CurrentPublications(spark, str(tmp_path / "table"))
+    table.initialize(support.publications(spark, {"_id": "1", "title": "a"}, {"_id": "2", "title": "b"}))
 
-    def deliver(name, age, *records):
-        (landing / name).write_text("\n".join(json.dumps({"id": key, "value": value}) for key, value in records))
-        os.utime(landing / name, (landing.stat().st_mtime - age,) * 2)
+    def deliver(name, age, *lines):
+        texts = [line if isinstance(line, str) else json.dumps({"_id": line[0], "title": line[1]}) for line in lines]
+        (landing / name).write_text("\n".join(texts))
+        os.utime(landing / name, (2_000_000_000 - age,) * 2)
+
+    # The bad lines are corrupted on purpose.
+    deliver("z.json", 60, ("2", "older file"), (None, "x"))
+    deliver("a.json", 30, ("2", "upper line"), '{"_id": "2", "tit', " ", ("2", "lower line"), ("4", "first by name"))
+    deliver("b.json", 30, ("4", "last by name"))
+    table.start(Landing(str(landing))).awaitTermination()
+    deliver("c.json", 9_000_000, '{"venue": "plain"}', ("3", "after a restart"), ("2", "months late"))
+    table.start(Landing(str(landing))).awaitTermination()
+
+    expected = [("1", "a"), ("2", "lower line"), ("3", "after a restart"), ("4", "last by name"), (None, "x")]
+    assert_same_rows(table.read().select("_id", "title"), expected)
+    rejected = table.quarantined().select("payload", F.substring_index("file", "/", -1))
+    assert_same_rows(rejected, [('{"_id": "2", "tit', "a.json"), ('{"venue": "plain"}', "c.json")])
+
+
+@pytest.mark.parametrize("kind", [publications.PublicationHistory, publications.Dimensions, publications.AuthorFigures])
+def test_a_batch_with_one_key_reads_only_its_buckets(spark, tmp_path, monkeypatch, kind):
+    table, read = kind(spark, str(tmp_path)), []
+    table.initialize(support.publications(spark, *({"authors": byline(f"a{n}"), "n_citation": "1"} for n in range(60))))
+
+    def scan(*arguments, scan_as_usual=KeyedTable._scan):
+        rows = scan_as_usual(*arguments)
+        read.append({file.split("/")[-2] for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", scan)
+    change = json.dumps({"_id": "p7", "authors": byline("a7"), "n_citation": "5"})
+    table.ingest(inline_table(spark, [(1, day(1), day(1), change)], FEED_LINE), "one-key")
+    assert len(list(tmp_path.glob("table/*-snapshot/_bucket=*"))) == publications.MIN_BUCKETS
+    assert read and all(len(buckets) == 1 for buckets in read)
 
-    def run():
-        stream = stream_upsert(Landing(str(landing)), StructType.fromDDL(PAIRS), table, str(tmp_path / "checkpoint"))
-        stream.awaitTermination()
 
-    deliver("z.json", 60, (2, "older file"), (None, "x"))
-    deliver("a.json", 30, (2, "upper line"), (2, "lower line"))
-    run()
-    deliver("b.json", 0, (3, "after a restart"))
-    run()
-    assert_same_rows(table.read(), [(1, "a"), (2, "lower line"), (3, "after a restart"), (None, "x")])
+def test_twelve_batches_of_differences_give_the_figures_of_one(spark, sample_dir, tmp_path):
+    loaded, feed = read_publications(spark, sample_dir), read_table(spark, sample_dir, "publication_feed")
+    daily = streams.catch_up(publications.AuthorFigures(spark, str(tmp_path)), loaded, feed, batches=12)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 12
+    support.assert_matches_sql(daily, STREAM_H_INDEX, sample_dir)
 
 
 @pytest.mark.parametrize(
@@ -171,7 +200,7 @@ def test_order_crashes_and_restarts_do_not_change_a_streamed_table(spark, awkwar
     troubled = run()
 
     assert_same_rows(troubled.read(), expected)
-    assert_same_rows(troubled.quarantined(), at_once.quarantined())
+    assert_same_rows(troubled.quarantined().drop("file"), at_once.quarantined().drop("file"))
     assert troubled.quarantined().count() == (16 if kind is publications.PublicationsByChangeTime else 13)
     if kind in (publications.CurrentPublications, publications.PublicationHistory):
         assert set(expected.columns) >= set(PUBLICATION.names)

@@ -1,18 +1,24 @@
 """Expressions that compare titles."""
 
+import math
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from citeloom.functions.characters import is_ascii
+from citeloom.functions.vectors import to_lists
 
 # How similar two titles must be to count as the same work.
 TITLE_SIMILARITY = 0.6
 
-_WORD_END_LENGTH = 5
+BAND_RECALL = 0.98
+
+_SHORT_TITLE = 10
+_TRIGRAMS_COMMON_BY_CHANCE = 0.05
+_FEWEST_HASHES_PER_BAND = 3
+_TITLES_AT_ONCE = 512
 
 
 def normalized_title(title: Column) -> Column:
@@ -31,57 +37,71 @@ def edit_similarity(left: Column, right: Column, at_least: float) -> Column:
     return 1 - F.try_divide(F.nullif(distance, F.lit(-1)), longer)
 
 
-def _block_ratio(left: str | None, right: str | None) -> float | None:
-    if left is None or right is None:
-        return None
-    if left == right:
-        return 1.0
-    if left in right or right in left:
-        return 2 * min(len(left), len(right)) / (len(left) + len(right))
-    return SequenceMatcher(None, left, right, autojunk=False).ratio()
+def _is_block_similar(title: str, other: str, at_least: float) -> bool:
+    matcher = SequenceMatcher(None, title, other, autojunk=False)
+    return matcher.quick_ratio() >= at_least and matcher.ratio() >= at_least
 
 
-def block_similarity(left: Column, right: Column) -> Column:
-    """The Ratcliff-Obershelp ratio: twice the characters in matching blocks over the sum of both lengths."""
+def first_block_similar(title: Column, others: Column, at_least: float) -> Column:
+    """The place from 0 of the first of ``others`` with a Ratcliff-Obershelp ratio of ``at_least``, or null.
 
-    def ratios(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(map(_block_ratio, lefts.to_pylist(), rights.to_pylist()), pa.float64())
+    That ratio is twice the characters in matching blocks over the sum of both lengths. Expressions settle the pairs
+    whose lengths rule it out and those where one title contains the other. Spark has no function for the rest, so the
+    undecided titles ahead of the first settled match go to Python, which stops at the first that passes.
+    """
 
-    # Marked non-deterministic only so that a filter on the ratio does not make Spark compute it twice.
-    return F.arrow_udf(ratios, DoubleType()).asNondeterministic()(left, right)
+    def outcome(other: Column) -> Column:
+        lengths = F.length(title), F.length(other)
+        best_ratio = F.coalesce(F.try_divide(2 * F.least(*lengths), sum(lengths)), F.lit(1))
+        possible = other.isNotNull() & (best_ratio >= at_least)
+        return F.when(~possible, False).when(title.contains(other) | other.contains(title), True)
 
+    def first_passing(titles: pa.Array, lists: pa.Array) -> pa.Array:
+        places = (
+            (at for at, other in enumerate(candidates or ()) if other and _is_block_similar(own, other, at_least))
+            for own, candidates in zip(titles.to_pylist(), lists.to_pylist())
+        )
+        return pa.array([next(passing, None) for passing in places], pa.int32())
 
-def title_words(title: Column) -> Column:
-    """The runs of letters and digits. Han text has no spaces, so each character starts a word of three there."""
-    spaced = F.when(is_ascii(title), title).otherwise(F.regexp_replace(title, r"(?=(\p{IsHan}{1,3}))\p{IsHan}", " $1 "))
-    return F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    settled = F.nullif(F.array_position(F.transform(others, outcome), True), F.lit(0)).cast("int") - 1
+    ahead = F.slice(others, 1, F.coalesce(settled, F.size(others)))
+    undecided = F.transform(ahead, lambda other: F.when(outcome(other).isNull(), other))
+    return F.coalesce(F.arrow_udf(first_passing, "int")(title, undecided), settled)
 
 
-def shingles(words: Column, title: Column) -> Column:
-    """Hashes of each two adjacent words, and of the first and the last word. Without words, the title's own."""
-    border = F.array(F.when(F.size(words) > 0, "").otherwise(title))
-    return F.array_distinct(F.zip_with(F.concat(border, words), F.concat(words, border), lambda a, b: F.xxhash64(a, b)))
+def band_width(titles: int) -> int:
+    """The hashes per band at which about one of so many unrelated ``titles`` shares a band with a given title."""
+    return max(_FEWEST_HASHES_PER_BAND, round(math.log(titles + 1, 1 / _TRIGRAMS_COMMON_BY_CHANCE)))
 
 
-def word_bits(words: Column) -> Column:
-    """Two 64-bit summaries, in which the ``starts`` and the ``ends`` of the words each set one bit.
+def band_count(similarity: float, hashes_per_band: int, recall: float = BAND_RECALL) -> int:
+    """The bands it takes for titles that agree on a stretch of ``similarity`` to share one with chance ``recall``.
 
-    Common bits estimate common words, and a typing error usually spares one end of its word.
+    The count is for short titles, which lose the largest share of their trigrams at the ends of that stretch.
     """
-
-    def summary(start: int) -> Column:
-        def add(bits: Column, word: Column) -> Column:
-            place = F.hash(F.substring(word, start, _WORD_END_LENGTH))
-            return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
-        return F.aggregate(words, F.lit(0).cast("long"), add)
-
-    return F.struct(summary(1).alias("starts"), summary(-_WORD_END_LENGTH).alias("ends"))
-
-
-def common_word_share(left: Column, right: Column) -> Column:
-    """From two :func:`word_bits`, about what share of the shorter title's words the other has too, beyond chance."""
-    common = sum(F.bit_count(left[side].bitwiseAND(right[side])) for side in ("starts", "ends"))
-    sizes = [F.bit_count(bits["starts"]) + F.bit_count(bits["ends"]) for bits in (left, right)]
-    by_chance = sizes[0] * sizes[1] / 128
-    return F.coalesce(F.try_divide(common - by_chance, F.least(*sizes) - by_chance), F.lit(1.0))
+    agreeing = similarity * _SHORT_TITLE
+    common_trigrams = agreeing / (2 * (_SHORT_TITLE + 2) - agreeing)
+    return math.ceil(math.log1p(-recall) / math.log1p(-(common_trigrams**hashes_per_band)))
+
+
+def trigram_bands(title: Column, bands: int, hashes_per_band: int) -> Column:
+    """A list of ``bands`` keys, each made of several MinHashes of the title's character trigrams."""
+    factors = np.random.default_rng(0).integers(2**64, size=(bands, hashes_per_band + 1), dtype=np.uint64) | 1
+
+    def keys_of(titles: list[str]) -> np.ndarray:
+        points = np.frombuffer("".join(f"\0\0{text}" for text in [*titles, ""]).encode("utf-32-le"), "<u4").astype("u8")
+        trigrams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:]) * factors[0, 0] + factors[0, 1]
+        trigrams ^= trigrams >> 32
+        starts = np.cumsum([0, *(len(text) + 2 for text in titles[:-1])])
+        keys = np.zeros((bands, len(titles)), np.uint64)
+        for key, (joining, *hashing) in zip(keys, factors):
+            for factor in hashing:
+                key[:] = key * joining + np.minimum.reduceat(trigrams * factor, starts)
+        return keys.T.view(np.int64)
+
+    def compute(titles: pa.Array) -> pa.Array:
+        texts = titles.fill_null("").to_pylist()
+        starts = range(0, len(texts), _TITLES_AT_ONCE)
+        return to_lists(np.vstack([keys_of(texts[start : start + _TITLES_AT_ONCE]) for start in starts]))
+
+    return F.arrow_udf(compute, "array<long>")(title)

@@ -1,31 +1,20 @@
 """Matching publications by title against a whole second bibliography, the catalog, where a lower id ranks first."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.titles import (
     TITLE_SIMILARITY,
-    common_word_share,
+    band_count,
+    band_width,
     edit_similarity,
     normalized_title,
-    shingles,
-    title_words,
-    word_bits,
+    trigram_bands,
 )
-from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import deal_out, salted_join, skew_join, top_per_group, with_computed
-from citeloom.workspace import materialize, run_together
+from citeloom.workspace import Scratch
 
-RAREST_SHINGLES = 3
-SMALL_BLOCK = 8
 BLOCK_HEAD = 64
-COMMON_WORD_SHARE = 0.4
-
-# A title that this share of the rows have, and several of them, weighs too much to be matched approximately.
-FREQUENT_TITLE_SHARE = 0.001
-FREQUENT_TITLE_ROWS = 4
 
 
 def authors_by_title(publications: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -50,91 +39,56 @@ def match_venues(
 ) -> DataFrame:
     """Add ``entry_id``, ``venue`` and ``similarity`` of the first entry with a venue and a similar enough title.
 
-    The similarity is exact, by edit distance. Which entries are compared is approximate. Entries are blocked by
-    *shingle*, a pair of adjacent words, and a title is compared with the blocks of its rarest shingles, which stay
-    small as the catalog grows. Equal titles are merged on both sides first, and the few very frequent titles are
-    compared with every entry of a fitting length.
+    The similarity is exact, by edit distance. Which entries are compared is approximate: all that share a band of
+    MinHashes of character trigrams with the title. A larger catalog gets wider bands, which keeps chance pairs rare, and
+    as many more of them as it takes to keep the same recall at the threshold. A title's answer depends on that title
+    and the catalog alone.
     """
-    spark, text = publications.sparkSession, F.lower("title").alias("text")
+    text, width = F.lower("title").alias("text"), band_width(catalog.count())
     entries = (
         catalog.dropna(subset=["title", "venue"])
         .groupBy(text)
         .agg(F.min("entry_id").alias("entry_id"), F.min_by("venue", "entry_id").alias("venue"))
     )
-    titles = publications.where(F.col("title") != "").groupBy(text).agg(F.count("*").alias("rows"))
-    titles, entries = run_together(spark, [partial(materialize, _described(df), "titles") for df in (titles, entries)])
-    entries = entries.withColumnsRenamed({name: f"entry_{name}" for name in ("text", "length", "bits")})
-
-    postings = entries.select(F.explode("shingles").alias("shingle"), "entry_id", "entry_length", "entry_bits")
-    probes = materialize(_probes(titles, postings), "title-probes")
-    blocked = _search_blocks(probes, postings, entries, threshold, head)
-    found = _first(union_all([blocked, _similar(_frequent_title_pairs(titles, entries, threshold), threshold)]))
+    titles = publications.where(F.col("title") != "").select(text).distinct()
+    described = {"length": F.length("text"), "bands": trigram_bands(F.col("text"), band_count(threshold, width), width)}
+    with Scratch(publications.sparkSession, "title-matches") as scratch:
+        titles = scratch.store(deal_out(titles).withColumns({**described, "title_id": F.monotonically_increasing_id()}))
+        entries = scratch.store(deal_out(entries).withColumns(described))
+        entries = entries.withColumnsRenamed({"text": "entry_text", "length": "entry_length"})
+        found = scratch.keep(_first(_search_blocks(titles, entries, threshold, head, scratch)))
     joined = skew_join(publications.withColumn("text", text), found, "text", "left")
     return joined.select(*publications.columns, "match.*")
 
 
-def _described(titles: DataFrame) -> DataFrame:
-    text, words = F.col("text"), F.col("words")
-    features = {"length": F.length(text), "bits": word_bits(words), "shingles": shingles(words, text)}
-    return with_computed(deal_out(titles), "words", title_words(text)).withColumns(features).drop("words")
-
-
-def _probes(titles: DataFrame, postings: DataFrame) -> DataFrame:
-    """For each title, the ``shingle`` and ``size`` of its rarest blocks and of all its small ones."""
-    title = ["text", "length", "bits"]
-    sizes = postings.groupBy("shingle").agg(F.count("*").alias("size"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("size", "shingle")))
-    chosen = F.filter(rarest_first, lambda block, place: (place < RAREST_SHINGLES) | (block["size"] <= SMALL_BLOCK))
-    blocks = skew_join(titles.select(*title, F.explode("shingles").alias("shingle")), sizes, "shingle")
-    return blocks.groupBy(*title).agg(chosen.alias("blocks")).select(*title, F.inline("blocks"))
-
-
-def _search_blocks(
-    probes: DataFrame, postings: DataFrame, entries: DataFrame, threshold: float, head: int
-) -> DataFrame:
-    """Matches from the probed blocks, among them the first one of each title.
+def _search_blocks(titles: DataFrame, entries: DataFrame, threshold: float, head: int, scratch: Scratch) -> DataFrame:
+    """Matches from the *blocks* of entries that share a band with a title, among them the first one of each title.
 
     Every block's ``head`` lowest entries are compared first. The whole rest follows, but only for titles that could
     still find a lower entry there. So in a huge block of similar titles the work ends with the head.
     """
     entry, border, so_far = F.col("entry_id"), F.col("border"), F.col("match.entry_id")
+    probes = titles.select(F.explode("bands").alias("band"), "title_id", "length")
+    postings = entries.select(F.explode("bands").alias("band"), "entry_id", "entry_length")
+    texts = titles.select("title_id", "text")
+    lengths_allow = F.least("length", "entry_length") >= threshold * F.greatest("length", "entry_length") - 1e-9
 
     def compare(pairs: DataFrame) -> DataFrame:
-        candidates = pairs.where(_plausible(threshold)).select("text", "entry_id").distinct()
-        return _similar(skew_join(candidates, entries, "entry_id"), threshold)
-
-    if probes.where(F.col("size") > head).isEmpty():
-        return compare(probes.join(postings, "shingle"))
-    heads = top_per_group(postings, ["shingle"], [entry], head)
-    early = materialize(_first(compare(skew_join(probes, heads, "shingle"))), "title-matches")
-    borders = heads.where(F.col("rank") == head).select("shingle", entry.alias("border"))
-    crowded = skew_join(probes.where(F.col("size") > head), borders, "shingle").join(early, "text", "left")
-    unsettled = materialize(crowded.where(so_far.isNull() | (so_far > border)), "title-probes")
-    rest = salted_join(unsettled, postings, "shingle").where((entry > border) & (so_far.isNull() | (entry < so_far)))
+        candidates = pairs.where(lengths_allow).select("title_id", "entry_id").distinct()
+        return _similar(deal_out(candidates).join(texts, "title_id").join(entries.drop("bands"), "entry_id"), threshold)
+
+    met = skew_join(probes, top_per_group(postings, ["band"], [entry], head), "band")
+    met = scratch.store(met.where(lengths_allow | (F.col("rank") == head)))
+    early = scratch.store(_first(compare(met)))
+    crowded = met.where(F.col("rank") == head).select("band", "title_id", "length", entry.alias("border"))
+    crowded = crowded.join(texts.join(early, "text").drop("text"), "title_id", "left")
+    unsettled = scratch.store(crowded.where(so_far.isNull() | (so_far > border)))
+    if unsettled.isEmpty():
+        return early
+    rest = salted_join(unsettled, postings, "band").where((entry > border) & (so_far.isNull() | (entry < so_far)))
     return early.union(compare(rest))
 
 
-def _plausible(threshold: float) -> Column:
-    """A cheap test on a title and an entry: their lengths allow the similarity, and enough of their words agree."""
-    lengths = F.least("length", "entry_length") >= threshold * F.greatest("length", "entry_length") - 1e-9
-    return lengths & (common_word_share(F.col("bits"), F.col("entry_bits")) >= COMMON_WORD_SHARE)
-
-
-def _frequent_title_pairs(titles: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
-    """Each frequent title with the entries of about its length.
-
-    There are ``1 / FREQUENT_TITLE_SHARE`` such titles at most, with a few length bands each, so they can be broadcast.
-    """
-
-    def band(length: Column) -> Column:
-        return F.floor(4 * F.log1p(length))
-
-    enough = F.greatest(titles.agg(F.sum("rows") * FREQUENT_TITLE_SHARE).scalar(), F.lit(FREQUENT_TITLE_ROWS))
-    bands = F.sequence(band(F.col("length") * threshold), band(F.col("length") / threshold))
-    frequent = titles.where(F.col("rows") >= enough).select("text", F.explode(bands).alias("band"))
-    return entries.withColumn("band", band(F.col("entry_length"))).join(F.broadcast(frequent), "band")
-
-
 def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
     scored = with_computed(pairs, "similarity", edit_similarity(F.col("text"), F.col("entry_text"), threshold))
     match = F.struct("entry_id", "venue", "similarity").alias("match")

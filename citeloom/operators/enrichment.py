@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values, first_names, four_digit_year
-from citeloom.functions.titles import TITLE_SIMILARITY, block_similarity
+from citeloom.functions.titles import TITLE_SIMILARITY, first_block_similar
 from citeloom.operators.cleaning import filter_missing_author_name, has_nameless_author
 from citeloom.operators.relational import fill_struct_field, union_all
-from citeloom.operators.scaling import deal_out, skew_join
-from citeloom.sources.responses import HTTP_OK, latest_searches, lookup_table, parse_publication_hits, search_hits
+from citeloom.operators.scaling import deal_out, skew_join, with_computed
+from citeloom.sources.responses import HTTP_OK, latest_searches, lookup_table, search_hits
 
 
 def searches_for(publications: DataFrame, title_searches: DataFrame) -> DataFrame:
@@ -27,14 +27,11 @@ def resolve_venue(publications: DataFrame, title_searches: DataFrame, threshold:
     That is the venue of the first hit, not the closest one, whose title is at least ``threshold`` similar.
     """
     display_name = F.col("venue.name_d")
-    hits = parse_publication_hits(searches_for(publications.where(display_name.isNull()), title_searches))
-    found = (
-        hits.dropna(subset=["title", "venue"])
-        .withColumn("similarity", block_similarity(F.lower("query_title"), F.lower("title")))
-        .where(F.col("similarity") >= threshold)
-        .groupBy(F.col("query_title").alias("title"))
-        .agg(F.min_by("venue", "hit_rank").alias("venue_name"))
-    )
+    searches = searches_for(publications.where(display_name.isNull()), title_searches)
+    hits = with_computed(searches, "hits", F.filter(search_hits(F.col("body")), lambda hit: hit["venue"].isNotNull()))
+    titles = with_computed(hits, "titles", F.transform("hits.title", lambda title: F.lower(title)))
+    first = first_block_similar(F.lower("query_title"), F.col("titles"), threshold)
+    found = titles.select(F.col("query_title").alias("title"), F.get("hits.venue", first).alias("venue_name"))
     joined = skew_join(publications, found, "title", "left")
     return joined.select(*publications.columns, F.coalesce(display_name, "venue_name").alias("venue_name"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.sources.responses import HTTP_OK, LOOKUP_KINDS
-from citeloom.workspace import materialize
+from citeloom.workspace import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,11 @@ class Services:
         return cls({kind: url for kind, url in urls.items() if url}, calls_per_second=rate)
 
 
+def answer_folder(spark: SparkSession) -> str:
+    """Where answers are kept from run to run: ``spark.citeloom.services.answers``, or else in the shared folder."""
+    return spark.conf.get(f"{_SETTINGS}.answers", None) or f"{shared_folder(spark).rstrip('/')}/citeloom-answers"
+
+
 def ask(questions: DataFrame, services: Services) -> DataFrame:
     """Put each ``kind`` and ``query_text`` to its service, and return every call made, failed ones included.
 

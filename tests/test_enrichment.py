@@ -13,17 +13,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from citeloom.functions.titles import block_similarity
+from citeloom.functions.titles import first_block_similar
 from citeloom.operators import enrichment, impact
 from citeloom.plans import curation
-from citeloom.sources import remote
+from citeloom.sources import remote, responses
+from citeloom.sources.files import inline_table
+from citeloom.workspace import Scratch
 from tests import support
 from tests.awkward_tables import hit, search_answer
 from tests.support import assert_same_rows, column, distinct_records, load, publications, rows
 
 
 def text_of(node):
-    return node.data if node.nodeType == node.TEXT_NODE else "".join(map(text_of, node.childNodes))
+    return node.data if isinstance(node, minidom.Text) else "".join(map(text_of, node.childNodes))
 
 
 def hits_in(body):
@@ -132,11 +134,71 @@ def test_h_index_follows_its_definition(spark, authors):
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.text("ab ", max_size=9), st.text("ab ", max_size=9)), min_size=50, max_size=100))
-def test_block_similarity_is_the_matching_blocks_ratio(spark, pairs):
-    pairs = [*pairs, ("ab " * 90, "ba " * 80)]
-    table = spark.createDataFrame(pairs, "a string, b string")
-    found = column(table.select(block_similarity(F.col("a"), F.col("b")).alias("ratio")), "ratio")
-    assert found == pytest.approx([ratio(*pair) for pair in pairs])
+def test_the_first_similar_title_follows_the_matching_blocks_ratio(spark, pairs):
+    lists = [(title, [other, None, pairs[at - 1][1], title[1:]]) for at, (title, other) in enumerate(pairs)]
+    lists += [("ab " * 90, ["ba " * 80]), ("a", [])]
+    table = spark.createDataFrame(lists, "title string, others array<string>")
+    found = column(table.select(first_block_similar(F.col("title"), F.col("others"), 0.6).alias("first")), "first")
+    passing = [[other is not None and ratio(title, other) >= 0.6 for other in others] for title, others in lists]
+    assert found == [own.index(True) if any(own) else None for own in passing]
+
+
+def test_xml_is_read_without_python_and_like_a_strict_parser(spark):
+    # Made up for the test, and in part corrupted on purpose.
+    whole = search_answer(hit(" On <i a='>'>k</i>-means &amp;lt; &#233;\n ", "V", "W", authors=["A <b>B</b>", "", "A"]))
+    bodies = [
+        whole,
+        whole + " <!-- end -->\n",
+        search_answer(hit("<![CDATA[<b x='1'>&]]> and<!-- <title>no</title> --> more"), "<hit/>", hit("", " ")),
+        search_answer("<hit id='1'><info><title lang=\"a/b\"/><year>1</year><title>second</title></info></hit>"),
+        whole + "trailing",
+        whole + "<result></result>",
+        whole[:-20],
+        whole.replace("</i>", "</b>"),
+        whole.replace("&amp;", "& "),
+        whole.replace("&amp;", "&nbsp;"),
+        "<result/>",
+        "busy",
+        "",
+        None,
+    ]
+    table = inline_table(spark, [(body,) for body in bodies], "body string").repartition(1)
+    parsed = table.select("body", responses.search_hits(F.col("body")))
+    assert {body: list(map(tuple, hits)) for body, hits in parsed.collect()} == {b: list(hits_in(b)) for b in bodies}
+    assert not re.search("Python|Arrow|Pandas", support.physical_plan(parsed))
+
+
+def test_curation_scans_the_publications_once(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def recording(write):
+        return lambda scratch, df: plans.append(df.inputFiles()) or write(scratch, df)
+
+    for name in ("store", "keep"):
+        monkeypatch.setattr(Scratch, name, recording(getattr(Scratch, name)))
+    result = curation.enriched_authorships(spark, awkward_dir)
+    assert sum("publications.parquet" in file for files in [*plans, result.inputFiles()] for file in files) == 1
+    assert "Window" not in support.physical_plan(result)
+
+
+def test_a_hot_keyword_is_deduplicated_by_author_before_it_is_counted(spark):
+    records = publications(spark, {"fos": ["f"], "keywords": ["k"], "authors": support.byline("a", "b", "a")})
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = impact.top_keywords_by_field(records)
+        assert re.search(r"Exchange hashpartitioning\([^)]*author_id", support.physical_plan(found))
+        assert rows(found) == [("f", 1, "k", 1, 2)]
+
+
+def test_after_a_failure_midway_only_the_open_questions_are_asked(spark, tmp_path, monkeypatch):
+    # The service and its answers are made up for the test; no connection is opened.
+    services = remote.Services({"gender": "{query}"}, 1, 1000.0, get=lambda url: (200, '{"gender": "unknown"}'))
+    names, folders = [f"Name{letter}" for letter in "abcdefgh"], (str(tmp_path / "searches"), str(tmp_path / "responses"))
+    records, chances = publications(spark, {"title": "A title", "authors": support.byline(*names)}), [remote.ask]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(remote, "ask", lambda *arguments: chances.pop()(*arguments))
+        curation.fetch_lookups(records, services, *folders, questions_per_chunk=4)
+    kept = column(spark.read.parquet(folders[1]), "query_text")
+    assert kept and sorted(kept + column(curation.fetch_lookups(records, services, *folders), "query_text")) == names
 
 
 def test_fetching_asks_each_open_question_once_and_keeps_every_call(spark, tmp_path):
@@ -173,9 +235,10 @@ def test_an_unreachable_address_is_an_outcome_and_not_an_error(tmp_path):
 def test_the_fetch_query_asks_the_services_that_the_session_names(spark, awkward_dir, tmp_path):
     # A folder of made-up answers stands in for the first-name service.
     (tmp_path / "Ada").write_text('{"gender": "female"}')
-    named = {"gender.url": f"{tmp_path.as_uri()}/{{query}}", "callsPerSecond": "1000"}
+    named = {"gender.url": f"{tmp_path.as_uri()}/{{query}}", "callsPerSecond": "1000", "answers": f"{tmp_path}/kept"}
     with support.settings(spark, {f"spark.citeloom.services.{key}": value for key, value in named.items()}):
-        found = curation.fetch_remote_lookups(spark, awkward_dir).collect()
+        found, again = (curation.fetch_remote_lookups(spark, awkward_dir).collect() for _ in range(2))
+    assert {row.query_text: row.attempts for row in again if row.query_text in ("Ada", "Bo")} == {"Ada": 1, "Bo": 6}
     outcomes = {row.query_text: (row.publication_count, row.attempts, row.http_status, row.body) for row in found}
     assert outcomes["Ada"] == (3, 1, 200, '{"gender": "female"}')
     assert outcomes["Bo"] == (2, 3, remote.NO_ANSWER, None)

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import pytest
@@ -48,8 +49,18 @@ def test_a_match_beyond_the_head_of_a_crowded_block_is_found(spark):
     assert matches(spark, ["Annual report xyz"], entries, head=4) == {"Annual report xyz": 40}
 
 
-def test_frequent_titles_are_matched_exactly_even_without_a_common_word(spark):
-    assert matches(spark, ["Index"] * 10, [(1, "Imdex", "Typo"), (2, "Index", "Exact")]) == {"Index": 1}
+@pytest.mark.parametrize("copies", [1, 10])
+def test_a_title_is_matched_without_a_common_word_however_often_it_occurs(spark, copies):
+    assert matches(spark, ["Index"] * copies, [(1, "Imdex", "Typo"), (2, "Index", "Exact")]) == {"Index": 1}
+
+
+def test_titles_with_a_typo_in_most_words_are_matched(spark):
+    # Made-up titles, misspelt on purpose.
+    draw = random.Random(1)
+    titles = [["".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(4)] for _ in range(200)]
+    misspelt = [[word if at == 1 else f"{word[:4]}z{word[5:]}" for at, word in enumerate(words)] for words in titles]
+    found = matches(spark, map(" ".join, titles), [(at, " ".join(words), "V") for at, words in enumerate(misspelt)])
+    assert sum(found[" ".join(words)] == at for at, words in enumerate(titles)) >= 195
 
 
 def test_titles_without_spaces_are_matched(spark):

@@ -1,12 +1,13 @@
-"""Tokenizing a corpus for which there is no lexicon, with word lists and a lemma model learned from the corpus itself.
+"""Tokenizing a corpus for which there is no lexicon, with a lemma model trained on tagged sentences.
 
-* Every character that occurs, of any script, is transliterated by the ICU rules that ship with Spark.
-* A word's possible lemmas are the results of undoing an English inflection that occur in the corpus themselves.
-* Where there are several, as ``rat`` and ``rate`` for ``rated``, a smoothed bigram model trained on the corpus picks
-  the one that best fits the words before and after it.
+Every character that occurs, of any script, is transliterated by the ICU rules that ship with Spark. A word's possible
+*readings*, each a part of speech and a lemma, come from its own annotations and from the edits that words with the same
+ending take, leaving the word unchanged among them. Where the readings disagree, as for "timing" the noun and the verb,
+the model picks the one whose part of speech best fits the tokens before and after it.
 """
 
 import sys
+from typing import NamedTuple
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from citeloom.operators.scaling import collect_bounded, skew_join
 from citeloom.operators.skipgram import vocabulary
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources.files import inline_table
-from citeloom.workspace import materialize
+from citeloom.workspace import Scratch
 
 TRANSLITERATION = "Any-Latin; Latin-ASCII; [:Nonspacing Mark:] Remove"
 
@@ -32,24 +33,40 @@ medrxiv license fig elsevier pmc czi www
 IRREGULAR_CONTRACTIONS = {"can't": "can not", "won't": "will not", "shan't": "shall not", "let's": "let us"}
 CONTRACTED_ENDINGS = {"n't": " not", "'re": " are", "'ve": " have", "'ll": " will", "'d": " would", "'m": " am"}
 
-# English inflections, each as the pattern of a word and the base that it would come from.
-INFLECTIONS = (
-    (r"^(.{2,}[^s])s$", "$1"),
-    (r"^(.+(?:[sxzo]|[cs]h))es$", "$1"),
-    (r"^(.{2,})ie[sd]$", "$1y"),
-    (r"^(.{3,})(?:ed|ing)$", "$1"),
-    (r"^(.+[^e])(?:ed|ing)$", "$1e"),
-    (r"^(.{2,}([^aeiou]))\2(?:ed|ing)$", "$1"),
-)
+# Common English forms whose ending misleads, as form:lemma. They count like a few annotations each.
+IRREGULAR_FORMS = {
+    "NOUN": """analyses:analysis analysis:analysis basis:basis children:child corpora:corpus corpus:corpus
+        criteria:criterion feet:foot hypotheses:hypothesis indices:index matrices:matrix men:man mice:mouse news:news
+        phenomena:phenomenon physics:physics series:series species:species teeth:tooth vertices:vertex women:woman""",
+    "VERB": """began:begin begun:begin built:build chose:choose chosen:choose drawn:draw found:find gave:give given:give
+        grew:grow grown:grow held:hold knew:know known:know led:lead made:make ran:run seen:see shown:show taken:take
+        taught:teach took:take went:go written:write wrote:write""",
+}
+
+# How many annotations the irregular forms, the rules for an ending and the overall tag shares each count as.
+IRREGULAR_WEIGHT, ENDING_WEIGHT, SMOOTHING = 20.0, 1.5, 10.0
+MIN_WORDS_PER_ENDING = 12
+# A reading with a smaller share of its word is taken for an annotation error.
+MIN_READING_SHARE = 0.02
+
+_LONGEST_ENDING = 5
+_UNATTESTED_LEMMA_WEIGHT = 0.25
+_WORD = r"\A[a-z]{2,}\z"
+_SIDES = ("before", "after")
+_LEXICON = "form string, kind string, replacement string"
 
-# How many made-up sightings, spread like the corpus's words, are added to each lemma's observed neighbours.
-SMOOTHING = 10.0
 
-_LEXICON = "form string, kind string, replacement string"
+class LemmaModel(NamedTuple):
+    """Counts from tagged sentences.
 
+    ``readings``: how often each ``word`` had each ``tag`` and ``lemma``. ``rules``: the ``share`` of words with an
+    ``ending`` that have a ``tag`` and whose lemma lacks the last ``cut`` letters and has others ``added``. ``contexts``:
+    for a ``neighbour`` on one ``side``, the ``lifts`` by which it makes each tag likelier.
+    """
 
-def _entries(forms: DataFrame, kind: str, form: Column | str, replacement: Column | str) -> DataFrame:
-    return forms.select(form, F.lit(kind), replacement).toDF("form", "kind", "replacement")
+    readings: DataFrame
+    rules: DataFrame
+    contexts: DataFrame
 
 
 def spelling_lexicon(documents: DataFrame) -> DataFrame:
@@ -67,66 +84,105 @@ def spelling_lexicon(documents: DataFrame) -> DataFrame:
     for short, long in {**IRREGULAR_CONTRACTIONS, **CONTRACTED_ENDINGS}.items():
         spelled_out = F.regexp_replace(spelled_out, rf"{short}\b", long)
     forms = documents.select(F.explode(contracted).alias("form")).distinct()
-    return inline_table(spark, letters, _LEXICON).union(_entries(forms, "contraction", form, spelled_out))
+    return inline_table(spark, letters, _LEXICON).union(forms.select(form, F.lit("contraction"), spelled_out))
 
 
-def lemma_candidates(words: DataFrame) -> DataFrame:
-    """For each ``word`` of a vocabulary, every ``lemma`` in it that the word could inflect, and their number."""
-    word = F.col("word")
-    bases = F.array([F.when(word.rlike(form), F.regexp_replace(word, form, base)) for form, base in INFLECTIONS])
-    guesses = words.select(word, F.explode(F.array_distinct(F.array_compact(bases))).alias("lemma"))
-    attested = guesses.join(words.toDF("lemma", "lemma_count"), "lemma")
-    return attested.withColumn("choices", F.count("*").over(Window.partitionBy(word)))
+def _with_neighbours(words: Column) -> list[Column]:
+    """A list of words, and the lists of what stands before and after each. A text begins and ends like a sentence."""
+    stop = F.array(F.lit("."))
+    before, after = F.slice(F.concat(stop, words), 1, F.size(words)), F.slice(F.concat(words, stop), 2, F.size(words))
+    return [words.alias("word"), before.alias("before"), after.alias("after")]
 
 
-def _with_neighbours(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Two rows per occurrence of a ``wanted`` word: its ``neighbour`` on either ``side``, null at a text's edge."""
-    tokens = F.col("tokens")
-    shifted = F.arrays_zip(
-        tokens.alias("word"),
-        F.array_prepend(tokens, F.lit(None)).alias("before"),
-        F.slice(tokens, 2, F.size(tokens)).alias("after"),
-    )
-    occurrences = documents.select("document", F.posexplode(shifted).alias("place", "at")).select("*", "at.*")
-    sides = F.posexplode(F.array("before", "after")).alias("side", "neighbour")
-    return skew_join(occurrences.drop("at"), wanted, "word").select("*", sides).drop("before", "after")
-
-
-def pick_lemmas(documents: DataFrame, words: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    """For each ``document`` with an ambiguous word, ``picks``: a map from the word's place to its likeliest lemma."""
-    lemmas = ambiguous.select(F.col("lemma").alias("word")).distinct()
-    bigrams = _with_neighbours(documents, lemmas).groupBy(F.col("word").alias("lemma"), "side", "neighbour").count()
-    share = F.col("occurrences") / words.agg(F.sum("occurrences")).scalar()
-    unigrams = words.select(F.col("word").alias("neighbour"), share.alias("share"))
-
-    evidence = skew_join(_with_neighbours(documents, ambiguous), bigrams, ["lemma", "side", "neighbour"], "left")
-    evidence = skew_join(evidence, unigrams, "neighbour", "left")
-    fit = F.ln((F.zeroifnull("count") + SMOOTHING * F.col("share")) / (F.col("lemma_count") + SMOOTHING))
-    score = F.ln(F.max("lemma_count")) + F.zeroifnull(F.sum(fit))
-    return (
-        evidence.repartition("document")
-        .groupBy("document", "place", "lemma")
-        .agg(score.alias("score"))
-        .groupBy("document", "place")
-        .agg(F.max_by("lemma", F.struct("score", "lemma")).alias("lemma"))
-        .groupBy("document")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "lemma"))).alias("picks"))
-    )
+def _endings() -> Column:
+    sizes = F.sequence(F.lit(0), F.least(F.length("word") - 2, F.lit(_LONGEST_ENDING)))
+    return F.explode(F.transform(sizes, lambda size: F.right("word", size))).alias("ending")
 
 
-def tokenize_in_context(documents: DataFrame) -> DataFrame:
+def _rules(readings: DataFrame, min_words: int) -> DataFrame:
+    """Each word counts once, since the words that need the rules are rare ones."""
+    stem = F.regexp_extract(F.concat_ws(" ", "word", "lemma"), r"^(\w*)\w* \1", 1)
+    edits = readings.select(
+        "word",
+        "tag",
+        (F.length("word") - F.length(stem)).alias("cut"),
+        F.substr("lemma", F.length(stem) + 1).alias("added"),
+        (F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))).alias("words"),
+    )
+    by_ending = edits.select("*", _endings()).where(F.col("cut") <= F.length("ending"))
+    counted = by_ending.groupBy("ending", "tag", "cut", "added").agg(F.sum("words").alias("words"))
+    shares = counted.withColumn("total", F.sum("words").over(Window.partitionBy("ending")))
+    return shares.where(F.col("total") >= min_words).selectExpr("* EXCEPT (words, total)", "words / total AS share")
+
+
+def _contexts(uses: DataFrame) -> DataFrame:
+    sides = uses.select("tag", F.posexplode(F.array(*_SIDES)).alias("side", "neighbour")).dropna()
+    counted = sides.groupBy("side", "neighbour", "tag").count().groupBy("side", "neighbour")
+    as_map = F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("counts")
+    overall = uses.groupBy("tag").count().agg(F.struct(as_map, F.sum("count").alias("total"))).scalar()
+
+    def lift(tag: Column, count: Column) -> Column:
+        share = count / F.col("overall.total")
+        return (F.zeroifnull(F.try_element_at("counts", tag)) / share + SMOOTHING) / (F.col("total") + SMOOTHING)
+
+    neighbours = counted.agg(as_map, F.sum("count").alias("total")).withColumn("overall", overall)
+    return neighbours.select("side", "neighbour", F.transform_values("overall.counts", lift).alias("lifts"))
+
+
+def fit_lemma_model(sentences: DataFrame, scratch: Scratch, min_words: int = MIN_WORDS_PER_ENDING) -> LemmaModel:
+    """Count over all ``tokens``, lists of ``word``, ``tag`` and ``lemma``. Repeated passages count once.
+
+    An ending has rules of its own if ``min_words`` words have it. Tokens without a tag or lemma serve only as context.
+    """
+    words = F.transform("tokens.word", lambda word: F.lower(word))
+    tokens = F.arrays_zip(*_with_neighbours(words), F.col("tokens.tag").alias("tag"), F.col("tokens.lemma").alias("lemma"))
+    uses = sentences.select("tokens").dropna().distinct().select(F.inline(tokens)).withColumn("lemma", F.lower("lemma"))
+    uses = scratch.store(uses.where(F.col("word").rlike(_WORD) & F.col("lemma").rlike(_WORD) & (F.col("tag") != "")))
+    readings = scratch.store(uses.groupBy("word", "tag", "lemma").agg(F.count("*").cast("double").alias("weight")))
+    return LemmaModel(readings, scratch.store(_rules(readings, min_words)), scratch.store(_contexts(uses)))
+
+
+def word_readings(words: DataFrame, model: LemmaModel) -> DataFrame:
+    """For each ``word`` of a vocabulary, its ``readings``: a list of ``tag``, ``lemma`` and ``share``."""
+    word, weight, by_word = F.col("word"), F.col("weight"), Window.partitionBy("word")
+    fitting = skew_join(words.select(word, _endings()), model.rules, "ending")
+    longest = fitting.withColumn("rank", F.rank().over(by_word.orderBy(F.length("ending").desc()))).where("rank = 1")
+    guesses = longest.withColumn("lemma", F.concat(F.left(word, F.length(word) - F.col("cut")), "added"))
+    guesses = guesses.join(words.select(word.alias("lemma"), F.lit(1.0).alias("attested")), "lemma", "left")
+    trust = ENDING_WEIGHT * F.coalesce("attested", F.lit(_UNATTESTED_LEMMA_WEIGHT))
+    forms = [(*form.split(":"), tag, IRREGULAR_WEIGHT) for tag, own in IRREGULAR_FORMS.items() for form in own.split()]
+    irregular = inline_table(words.sparkSession, forms, "word string, lemma string, tag string, weight double")
+    sources = [
+        guesses.select(word, "tag", "lemma", (trust * F.col("share")).alias("weight")),
+        model.readings.unionByName(irregular).join(words, "word", "left_semi"),
+        words.select(word, F.lit("").alias("tag"), word.alias("lemma"), F.lit(1e-9).alias("weight")),
+    ]
+    summed = union_all(sources, by_name=True).groupBy(word, "tag", "lemma").agg(F.sum(weight).alias("weight"))
+    shares = summed.withColumn("share", weight / F.max(weight).over(by_word)).where(F.col("share") >= MIN_READING_SHARE)
+    return shares.groupBy(word).agg(F.collect_list(F.struct("tag", "lemma", "share")).alias("readings"))
+
+
+def tokenize_in_context(documents: DataFrame, model: LemmaModel, scratch: Scratch) -> DataFrame:
     """``documents`` with ``tokens`` in place of ``text``: its lower-case lemmas in order, without stop words."""
     stop_words = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *SCHOLARLY_STOP_WORDS})
-    spelled = Tokenizer(spelling_lexicon(documents)).tokenize(documents, "text").drop("text")
+    kept = [name for name in documents.columns if name != "text"]
+    spelled = Tokenizer(spelling_lexicon(documents)).normalize(documents, "text")
+    tokens = F.regexp_extract_all("expanded", F.lit(r"[a-z0-9]+|[^\sa-z0-9]"), 0).alias("tokens")
     # The numbers are stored with the rows, so they stay the same if a later task is run again.
-    numbered = materialize(spelled.withColumn("document", F.monotonically_increasing_id()), "words")
-    words = materialize(vocabulary(numbered, min_count=1), "vocabulary")
-    candidates = materialize(lemma_candidates(words.where(~F.col("word").isin(stop_words))), "lemmas")
-
-    picks = pick_lemmas(numbered, words, candidates.where(F.col("choices") > 1))
-    in_context = F.transform("tokens", lambda token, place: F.coalesce(F.try_element_at("picks", place), token))
-    picked = numbered.join(picks, "document", "left").withColumn("text", F.array_join(in_context, " "))
-
-    stops = inline_table(documents.sparkSession, [(word, "stop", "") for word in stop_words], _LEXICON)
-    certain = _entries(candidates.where(F.col("choices") == 1), "lemma", "word", "lemma")
-    return Tokenizer(union_all([stops, certain])).tokenize(picked, "text").select(*spelled.columns)
+    numbered = scratch.store(spelled.select(*kept, tokens, F.monotonically_increasing_id().alias("document")))
+    is_content = F.col("word").rlike(_WORD) & ~F.col("word").isin(stop_words)
+    readings = scratch.store(word_readings(scratch.store(vocabulary(numbered, 1).where(is_content)), model))
+
+    uses = numbered.select("document", F.posexplode(F.arrays_zip(*_with_neighbours(F.col("tokens")))))
+    uses = uses.select("document", "pos", "col.*").where(is_content).join(readings, "word")
+    for side, name in enumerate(_SIDES):
+        lifts = model.contexts.where(F.col("side") == side).drop("side").toDF(name, f"{name}_lifts")
+        uses = uses.join(lifts, name, "left")
+
+    def scored(reading: Column) -> Column:
+        before, after = (F.coalesce(F.try_element_at(f"{name}_lifts", reading["tag"]), F.lit(1)) for name in _SIDES)
+        return F.struct((reading["share"] * before * after).alias("score"), reading["lemma"].alias("lemma"))
+
+    picked = F.struct("pos", F.array_max(F.transform("readings", scored))["lemma"].alias("lemma"))
+    lemmas = uses.groupBy("document").agg(F.sort_array(F.collect_list(picked))["lemma"].alias("lemmas"))
+    return numbered.join(lemmas, "document", "left").select(*kept, F.coalesce("lemmas", F.array()).alias("tokens"))

@@ -1,52 +1,31 @@
-"""Training skip-gram word vectors with negative sampling (Mikolov et al., 2013), data-parallel over Spark.
+"""Training skip-gram word vectors with MLlib."""
 
-The corpus is encoded once and dealt out to the trainers. In each pass every trainer starts from the shared model and
-learns from its own share; Spark then averages their changes word by word. MLlib's ``Word2Vec`` is organised the same
-way but updates one pair of words at a time. Here a run of tokens shares its negative samples (Ji et al., 2016), which
-turns the updates into matrix products and makes a pass many times cheaper.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast, TaskContext
+from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.vectors import DIMENSIONS, to_lists
-from citeloom.operators.embedding import MAX_WORDS_IN_MEMORY, WordModel, vector_sum
-from citeloom.operators.scaling import skew_join
-from citeloom.workspace import cached, materialize
-
-MIN_TOKENS_PER_TRAINER = 50_000
-MAX_TOKENS_PER_TRAINER = 200_000_000
-MAX_BYTES_MERGED_DIRECTLY = 64 << 20
-_WORDS_PER_SLICE = 1024
-_DOCUMENTS_PER_BLOCK = 128
-_TOKENS_PER_RUN = 32
-_TOKENS_PER_STEP = 1024
-_NOISE_WORDS_PER_STEP = 32
-_CHANGES = "slice int, changes binary"
+from citeloom.functions.vectors import DIMENSIONS
+from citeloom.operators.embedding import WordModel
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """The settings of a training run. By default the number of trainers follows the cores and the corpus size."""
+    """The settings of a training run.
+
+    In each pass, each of the ``partitions`` learns from its share of the documents and the results are averaged. That
+    number is part of the method, so it is never derived from the cluster or the corpus. More is faster and coarser.
+    Partitions on one executor update its copy of the model at the same time, so only a single one repeats bit for bit.
+    """
 
     dimensions: int = DIMENSIONS
     window: int = 5
     passes: int = 10
     min_count: int = 5
-    negatives: int = 5
     learning_rate: float = 0.025
     seed: int = 444
-    trainers: int | None = None
-    max_words_in_memory: int = MAX_WORDS_IN_MEMORY
+    partitions: int = 8
 
 
 def vocabulary(documents: DataFrame, min_count: int) -> DataFrame:
@@ -56,134 +35,24 @@ def vocabulary(documents: DataFrame, min_count: int) -> DataFrame:
 
 
 def fit_word2vec(documents: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
-    """``word``, ``occurrences`` and trained ``weights`` for the vocabulary of a stored table's ``tokens`` column.
+    """``word``, ``occurrences`` and trained ``weights`` for the whole vocabulary of a stored table's ``tokens``.
 
-    The shared model holds the commonest ``max_words_in_memory`` words. If there are more, each of the rarer ones gets
-    the mean vector of the documents that it occurs in, by a join, so no word is left without a vector.
+    Every such word is trained. A vocabulary that MLlib cannot hold raises an error, and is never cut.
     """
-    spark = documents.sparkSession
-    words = materialize(vocabulary(documents, settings.min_count), "vocabulary")
-    common = words.orderBy(F.desc("occurrences"), "word").limit(settings.max_words_in_memory).toArrow()
-    weights = _train(documents, common["word"].combine_chunks(), common["occurrences"].to_numpy(), settings)
-    trained = spark.createDataFrame(common.append_column("weights", to_lists(weights)))
-    if len(common) < settings.max_words_in_memory:
-        return trained
-
-    embedded = WordModel(trained, settings.dimensions, settings.max_words_in_memory).embed(documents)
-    uses = embedded.select(F.explode("tokens").alias("word"), "features")
-    rare = skew_join(uses, words.join(trained, "word", "left_anti"), "word")
-    sums = rare.groupBy("word", "occurrences").agg(vector_sum(F.col("features")).alias("weights"))
-    mean = F.transform("weights", lambda total: (total / F.col("occurrences")).cast("float"))
-    return trained.unionByName(sums.withColumn("weights", mean))
-
-
-def _train(documents: DataFrame, words: pa.Array, counts: np.ndarray, settings: SkipGram) -> np.ndarray:
-    context = documents.sparkSession.sparkContext
-    # Every word has one vector as the centre of a window, which is the result, and one as a neighbour.
-    model = np.zeros((2, len(words), settings.dimensions), np.float32)
-    model[0] = np.random.default_rng(settings.seed).uniform(-0.5, 0.5, model[0].shape) / settings.dimensions
-    if not len(words):
-        return model[0]
-    noise = np.cumsum(counts**0.75) / np.sum(counts**0.75)
-    busy_cores = min(context.defaultParallelism, counts.sum() // MIN_TOKENS_PER_TRAINER)
-    trainers = settings.trainers or int(max(1, busy_cores, counts.sum() // MAX_TOKENS_PER_TRAINER))
-    encoded = documents.select("tokens").mapInArrow(partial(_encode, context.broadcast(words)), "block binary")
-
-    with cached(encoded.repartition(trainers)) as shares:
-        for done in range(settings.passes):
-            shared = context.broadcast((model, noise))
-            changes = shares.mapInArrow(partial(_train_share, shared, settings, done), _CHANGES)
-            if trainers * model.nbytes > MAX_BYTES_MERGED_DIRECTLY:
-                changes = changes.groupBy("slice").applyInArrow(_add_slices, _CHANGES)
-            model += _mean_change(changes.toArrow(), len(words), settings.dimensions)
-            shared.destroy()
-    return model[0]
-
-
-def _mean_change(slices: pa.Table, words: int, dimensions: int) -> np.ndarray:
-    """Each vector's change, averaged over the trainers that moved it, so that many trainers do not stall rare words."""
-    totals = np.zeros((2, words, dimensions + 1), np.float32)
-    for first, changes in zip(slices["slice"].to_pylist(), slices["changes"]):
-        part = totals[:, first : first + _WORDS_PER_SLICE]
-        part += np.frombuffer(changes.as_buffer(), np.float32).reshape(part.shape)
-    return totals[:, :, :-1] / np.maximum(totals[:, :, -1:], 1)
-
-
-def _encode(words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole documents, each as two rows of integers: word numbers, and the document that each belongs to."""
-    for batch in batches:
-        numbers = pc.index_in(batch["tokens"].flatten(), value_set=words.value)
-        owners = pc.list_parent_indices(batch["tokens"]).filter(numbers.is_valid()).to_numpy()
-        pairs = np.stack([numbers.drop_null().to_numpy(), owners.astype(np.int32)])
-        borders = np.searchsorted(owners, range(_DOCUMENTS_PER_BLOCK, len(batch), _DOCUMENTS_PER_BLOCK))
-        yield pa.record_batch({"block": [block.tobytes() for block in np.split(pairs, borders, axis=1)]})
-
-
-def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for batch in batches:
-        total += sum(np.frombuffer(changes.as_buffer(), np.float32) for changes in batch["changes"])
-    yield pa.record_batch({"slice": batch["slice"][:1], "changes": [total.tobytes()]})
-
-
-def _train_share(
-    shared: Broadcast, settings: SkipGram, done: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One pass over one trainer's blocks. Gives each vector's change and whether it has one, in slices of words."""
-    start, noise = shared.value
-    model, history = start.copy(), np.full(start.shape[:2], 1e-3, np.float32)
-    random = np.random.default_rng([settings.seed, done, TaskContext.get().partitionId()])
-    rate = settings.learning_rate * (1 - done / settings.passes)
-    for block in (block for batch in batches for block in batch["block"]):
-        pairs = np.frombuffer(block.as_buffer(), np.int32).reshape(2, -1)
-        margins = (settings.window, settings.window + -pairs.shape[1] % _TOKENS_PER_RUN)
-        padded = np.pad(pairs, ((0, 0), margins), constant_values=-1)
-        for first in range(0, pairs.shape[1], _TOKENS_PER_STEP):
-            tokens, owners = padded[:, first : first + _TOKENS_PER_STEP + 2 * settings.window]
-            drawn = np.searchsorted(noise, random.random(_NOISE_WORDS_PER_STEP) * noise[-1])
-            for side, (rows, gradients) in enumerate(_gradients(model, tokens.clip(0), owners, drawn, settings)):
-                _adagrad_step(model[side], history[side], rows, gradients, rate)
-    model -= start
-    for first in range(0, model.shape[1], _WORDS_PER_SLICE):
-        part = model[:, first : first + _WORDS_PER_SLICE]
-        changes = np.concatenate([part, part.any(axis=2, keepdims=True)], axis=2).tobytes()
-        yield pa.record_batch({"slice": pa.array([first], pa.int32()), "changes": [changes]})
-
-
-def _gradients(
-    model: np.ndarray, tokens: np.ndarray, owners: np.ndarray, drawn: np.ndarray, settings: SkipGram
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The word numbers and gradients of the centre and the neighbour vectors for a stretch of tokens.
-
-    The stretch has a window's margin on both sides. Nearer neighbours weigh more, and none lies in another document.
-    """
-    window, reach = settings.window, _TOKENS_PER_RUN + 2 * settings.window
-    around = sliding_window_view(np.arange(len(tokens)), reach)[::_TOKENS_PER_RUN]
-    inside = around[:, window:-window]
-    distance = np.abs(inside[0][:, None] - around[0])
-    nearness = np.where(distance > 0, (window + 1 - distance).clip(0) / window, 0).astype(np.float32)
-    weight = nearness * ((owners[inside][:, :, None] == owners[around][:, None]) & (owners[inside] >= 0)[:, :, None])
-
-    centres, neighbours, noise = model[0].take(tokens[inside], 0), model[1].take(tokens[around], 0), model[1][drawn]
-    pull = weight * _sigmoid(-(centres @ neighbours.mT))
-    flat_centres = centres.reshape(-1, settings.dimensions)
-    push = weight.sum(axis=2).reshape(-1, 1) * (-settings.negatives / len(drawn)) * _sigmoid(flat_centres @ noise.T)
-    of_centres = (pull @ neighbours).reshape(flat_centres.shape) + push @ noise
-    of_neighbours = np.concatenate([(pull.mT @ centres).reshape(-1, settings.dimensions), push.T @ flat_centres])
-    return [(tokens[inside].ravel(), of_centres), (np.append(tokens[around], drawn), of_neighbours)]
-
-
-def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * scores)
-
-
-def _adagrad_step(
-    vectors: np.ndarray, history: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float
-) -> None:
-    """Each word's step is scaled by its past gradients, so a word that fills a whole stretch cannot overshoot."""
-    words, places = np.unique(rows, return_inverse=True)
-    width = vectors.shape[1]
-    totals = np.zeros((len(words), width), np.float32)
-    np.add.at(totals.ravel(), (places[:, None] * width + np.arange(width)).ravel(), gradients.ravel())
-    history[words] += np.einsum("ij,ij->i", totals, totals) / width
-    vectors[words] += totals * (rate / np.sqrt(history[words]))[:, None]
+    words = vocabulary(documents, settings.min_count)
+    if words.isEmpty():
+        return words.withColumn("weights", F.lit(None).cast("array<float>"))
+    trainer = Word2Vec(
+        vectorSize=settings.dimensions,
+        minCount=settings.min_count,
+        numPartitions=settings.partitions,
+        stepSize=settings.learning_rate,
+        maxIter=settings.passes,
+        seed=settings.seed,
+        windowSize=settings.window,
+        inputCol="tokens",
+    )
+    # Dealt out by content, the shares do not depend on how the table happens to be stored or split.
+    content = F.xxhash64("tokens")
+    shares = documents.select("tokens").repartition(settings.partitions, content).sortWithinPartitions(content)
+    return words.join(WordModel.from_mllib(trainer.fit(shares)).vectors, "word")

@@ -15,6 +15,7 @@ hash table in each task; Spark's own map lookup would scan the whole lexicon for
 
 import json
 import re
+import string
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
@@ -31,7 +32,7 @@ from citeloom.functions.numbers import fingerprint
 from citeloom.functions.publications import document_text
 from citeloom.operators.cleaning import filter_language
 from citeloom.operators.relational import fill_nulls
-from citeloom.operators.scaling import TooLargeError, arrow_if_small, collect_bounded, skew_join, with_computed
+from citeloom.operators.scaling import arrow_if_small, collect_bounded, skew_join, with_computed
 
 MAX_LEXICON_IN_MEMORY = 1_000_000
 MAX_FORMS_IN_PATTERN = 2_000
@@ -40,6 +41,19 @@ REMEMBERED_PIECES = 1 << 18
 _RUN = "[a-z0-9']"
 _WORD = "(?<![a-z0-9])[a-z]{2,}+(?![0-9])"
 
+# One step as a SQL function: the parts of a text, joined with the lexicon entries of some kinds, in their order.
+_SQL_STEP = """
+CREATE OR REPLACE TEMPORARY FUNCTION {function}(text STRING) RETURNS ARRAY<STRING> RETURN coalesce((
+    SELECT sort_array(collect_list(struct(place, coalesce(replacement, part) AS part))).part
+    FROM posexplode(regexp_extract_all(text, "{pattern}", 0)) AS parts(place, part)
+    LEFT JOIN (SELECT * FROM {lexicon} WHERE kind IN ({kinds}) AND form RLIKE "^(?:{forms})$") ON form = part
+    WHERE kind IS DISTINCT FROM 'stop'), array())"""
+_SQL_STEPS = {
+    "letters": {"pattern": "(?s).", "forms": "(?s).", "kinds": "'letter'"},
+    "runs": {"pattern": f"{_RUN}+|[^{_RUN}]+", "forms": f"{_RUN}+", "kinds": "'contraction'"},
+    "words": {"pattern": _WORD, "forms": "[a-z]+", "kinds": "'stop', 'lemma'"},
+}
+
 
 def _forms(lexicon: DataFrame, kind: str) -> DataFrame:
     return lexicon.where(F.col("kind") == kind).select("form", "replacement")
@@ -189,10 +203,21 @@ class Tokenizer:
         )
 
     def register_sql_function(self, name: str = "tokenize") -> None:
-        """Make ``name(text)`` callable from SQL in the lexicon's session. The lexicon has to fit in memory."""
-        if self._shared_entries is None:
-            raise TooLargeError(f"A SQL function cannot hold more than {self.max_in_memory:,} lexicon entries")
-        self.lexicon.sparkSession.udf.register(name, self._one_pass())
+        """Make ``name(text)`` callable from SQL in the lexicon's session.
+
+        For a lexicon that does not fit in memory it is a SQL function of subqueries, which Spark plans as joins.
+        """
+        spark = self.lexicon.sparkSession
+        if self._shared_entries is not None:
+            spark.udf.register(name, self._one_pass())
+            return
+        self.lexicon.createOrReplaceTempView(f"{name}_lexicon")
+        text = "text"
+        for step, parts in _SQL_STEPS.items():
+            spark.sql(_SQL_STEP.format(function=f"{name}_{step}", lexicon=f"{name}_lexicon", **parts))
+            tokens = f"{name}_{step}({text})"
+            text = f"translate(array_join({tokens}, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS ARRAY<STRING> RETURN {tokens}")
 
     @cached_property
     def _shared_entries(self) -> Broadcast | None:

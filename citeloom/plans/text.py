@@ -9,14 +9,14 @@ from citeloom.functions.vectors import cosine_similarity
 from citeloom.operators import tokenizer
 from citeloom.operators.cleaning import filter_language
 from citeloom.operators.embedding import WordModel
-from citeloom.operators.language_model import tokenize_in_context
+from citeloom.operators.language_model import fit_lemma_model, tokenize_in_context
 from citeloom.operators.relational import count_rows
 from citeloom.operators.scaling import spread
-from citeloom.operators.skipgram import fit_word2vec
+from citeloom.operators.skipgram import SkipGram, fit_word2vec
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources.files import sink_parquet
 from citeloom.sources.tables import read_publications, read_table
-from citeloom.workspace import materialize, run_folder
+from citeloom.workspace import Scratch, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,8 @@ TEXT_FIELDS = ("title", "abstract", "lang")
 
 _TITLE_TERMS = """
 SELECT term, count_if(NOT once) AS occurrences, count_if(once) AS title_count
-FROM (SELECT explode(array(tokenize(title))) AS tokens FROM {publications} WHERE lang = 'en')
+FROM (SELECT tokenize(title) AS words FROM {publications} WHERE lang = 'en')
+LATERAL VIEW explode(array(words)) AS tokens
 LATERAL VIEW stack(2, false, tokens, true, array_distinct(tokens)) AS once, terms
 LATERAL VIEW explode(terms) AS term
 GROUP BY term"""
@@ -48,16 +49,19 @@ def _joined_tokens(documents: DataFrame) -> DataFrame:
     return documents.select("_id", F.array_join("tokens", " ").alias("tokens"), F.size("tokens").alias("token_count"))
 
 
-def store_embedded_corpus(publications: DataFrame, words: Tokenizer, output: str, lang: str = "en") -> DataFrame:
+def store_embedded_corpus(
+    publications: DataFrame, words: Tokenizer, output: str, lang: str = "en", training: SkipGram = SkipGram()
+) -> DataFrame:
     """The text job: tokenize one language's publications, train word vectors on them and embed them.
 
     ``output`` gets the record ``counts``, the ``word_model`` and, last, the ``corpus``, which is returned.
     """
     counts = count_rows(publications, {"language_rows": F.col("lang") == lang})
     log.info("%d records, %d in the corpus language", *sink_parquet(counts, f"{output}/counts").first())
-    documents = materialize(tokenizer.tokenize_corpus(publications, words, lang), "tokens")
-    model = WordModel(sink_parquet(fit_word2vec(documents), f"{output}/word_model"))
-    return sink_parquet(model.embed(documents).drop("token_count", "known_count"), f"{output}/corpus")
+    with Scratch(publications.sparkSession, "tokens") as scratch:
+        documents = scratch.store(tokenizer.tokenize_corpus(publications, words, lang))
+        model = WordModel(sink_parquet(fit_word2vec(documents, training), f"{output}/word_model"), training.dimensions)
+        return sink_parquet(model.embed(documents).drop("token_count", "known_count"), f"{output}/corpus")
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,10 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`tokenize_corpus` without a lexicon: all scripts transliterated, and lemmas picked from context."""
     texts = tokenizer.document_texts(filter_language(_read_texts(spark, data_dir)))
-    return _joined_tokens(tokenizer.drop_tokenless(tokenize_in_context(texts.select("_id", "text"))))
+    with Scratch(spark, "lemmas") as scratch:
+        model = fit_lemma_model(read_table(spark, data_dir, "tagged_sentences"), scratch)
+        documents = tokenize_in_context(texts.select("_id", "text"), model, scratch)
+        return scratch.keep(_joined_tokens(tokenizer.drop_tokenless(documents)))
 
 
 def sql_title_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +93,8 @@ def sql_title_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save word vectors on the English publications; list each word with its count and stored vector."""
     documents = tokenizer.tokenize_corpus(_read_texts(spark, data_dir), read_tokenizer(spark, data_dir))
-    trained = fit_word2vec(materialize(documents.select("tokens"), "tokens"))
-    words = sink_parquet(trained, run_folder(spark, "word-model"))
+    with Scratch(spark, "tokens") as scratch:
+        words = sink_parquet(fit_word2vec(scratch.store(documents.select("tokens"))), run_folder(spark, "word-model"))
     return words.select("word", "occurrences", F.col("weights").cast("array<double>").alias("vector"))
 
 

@@ -4,14 +4,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.feature import Word2Vec
+from pyspark.sql import functions as F
 
-from citeloom.operators import language_model, skipgram, tokenizer
+from citeloom.operators import language_model, tokenizer
 from citeloom.operators.embedding import WordModel
 from citeloom.operators.skipgram import SkipGram, fit_word2vec
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.plans import text
 from citeloom.sources.files import inline_table
 from citeloom.sources.tables import read_publications, read_table
+from citeloom.workspace import Scratch
 from tests.support import assert_same_rows, distinct_records, rows
 
 CASES = {
@@ -65,6 +67,14 @@ def test_the_tokenizer_is_callable_from_sql(spark, awkward_dir):
     assert rows(spark.sql("SELECT tokenize('Café graphs')")) == [(["cafe", "graph"],)]
 
 
+def test_the_sql_tokenizer_counts_the_same_with_a_lexicon_too_large_for_memory(spark, awkward_dir, monkeypatch):
+    expected, other = rows(text.sql_title_term_counts(spark, awkward_dir)), spark.newSession()
+    monkeypatch.setattr(text, "Tokenizer", lambda lexicon: Tokenizer(lexicon, max_in_memory=0))
+    assert_same_rows(text.sql_title_term_counts(other, awkward_dir), expected)
+    cases = inline_table(other, [(case,) for case in CASES], "text string")
+    assert_same_rows(other.sql("SELECT text, tokenize(text) FROM {cases}", cases=cases), list(CASES.items()))
+
+
 def test_an_mllib_model_loads_and_embeds_as_mllib_does(spark, tmp_path):
     documents = inline_table(spark, [(["a", "b", "a", "rare"],), (["b", "a"],), (["other"],)], "tokens array<string>")
     model = Word2Vec(vectorSize=4, minCount=2, inputCol="tokens", outputCol="features").fit(documents)
@@ -73,16 +83,16 @@ def test_an_mllib_model_loads_and_embeds_as_mllib_does(spark, tmp_path):
     assert np.allclose(found, [row.features for row in model.transform(documents).collect()], atol=1e-7)
 
 
-@pytest.mark.parametrize("words_in_memory", [1000, 30], ids=["all words trained", "rare words derived"])
-def test_words_of_one_topic_end_up_together(spark, monkeypatch, words_in_memory):
-    monkeypatch.setattr(skipgram, "MAX_BYTES_MERGED_DIRECTLY", 0)
+def test_words_of_one_topic_end_up_together_however_the_table_is_split(spark):
     draw = random.Random(5)
     texts = [([f"{topic}{draw.randrange(10)}" for _ in range(draw.randrange(30))],) for topic in "abcd" * 100]
-    documents = inline_table(spark, [*texts, (["once"],)], "tokens array<string>")
-    settings = SkipGram(dimensions=16, passes=3, trainers=2, max_words_in_memory=words_in_memory)
-    words, _, vectors = zip(*fit_word2vec(documents, settings).collect())
-    assert len(words) == 40
-    assert [words[other][0] for other in nearest_others(vectors)] == [word[0] for word in words]
+    documents = inline_table(spark, [*texts, *[(["xx", "yy"],)] * 6, (["once"],)], "tokens array<string>")
+    words, _, vectors = zip(*sorted(fit_word2vec(documents, SkipGram(dimensions=16, passes=3, partitions=2)).collect()))
+    assert len(words) == 42 and all(map(any, vectors))
+    assert [words[other][0] for other in nearest_others(vectors[:40])] == [word[0] for word in words[:40]]
+
+    repeatable = SkipGram(dimensions=16, passes=2, partitions=1)
+    assert_same_rows(*(fit_word2vec(documents.repartition(parts), repeatable) for parts in (1, 5)))
 
 
 def test_trained_words_lie_near_words_of_their_own_field(spark, sample_dir):
@@ -123,20 +133,50 @@ def test_documents_of_one_field_are_closer_than_others(spark, sample_dir):
     assert similarity[same].mean() > similarity[~same].mean() + 0.1
 
 
+# Made up for the test, as word/tag or word/tag/lemma.
+LESSONS = [
+    "The/DET building/NOUN of/ADP boxes/NOUN/box",
+    "the/DET meeting/NOUN of/ADP critics/NOUN/critic",
+    "a/DET saw/NOUN of/ADP steel/NOUN",
+    "we/PRON saw/VERB/see the/DET spies/NOUN/spy",
+    "they/PRON saw/VERB/See the/DET films/NOUN/film",
+    "we/PRON are/AUX naming/VERB/name the/DET dogs/NOUN/dog",
+    "they/PRON are/AUX taming/VERB/tame the/DET cats/NOUN/cat",
+    "the/DET framing/NOUN dropped/VERB/drop",
+]
+LEMMAS = {
+    "The timing of news": ["timing", "news"],
+    "We are timing the time": ["time", "time"],
+    "They saw the saw of steel": ["see", "saw", "steel"],
+    "Children wrote": ["child", "write"],
+    "Studies don’t stopped boxes, et al.": ["study", "stop", "box"],
+    "Москва λόγο Straße naïve": ["moskva", "logo", "strasse", "naive"],
+    "": [],
+}
+
+
 def test_scripts_are_transliterated_and_context_picks_the_lemma(spark):
-    lessons = [
-        "critics rate films", "critics rate films", "spies rat out", "spies rat out", "a study and a box to stop"
-    ]
-    tests = {
-        "Critics rated films": ["critics", "rate", "films"],
-        "Spies rated out": ["spies", "rat"],
-        "Studies don’t stopped boxes, et al.": ["study", "stop", "box"],
-        "Москва λόγος Straße naïve": ["moskva", "logos", "strasse", "naive"],
-        "": [],
-    }
-    documents = inline_table(spark, [(line, line) for line in [*lessons, *tests]], "key string, text string")
-    found = dict(rows(language_model.tokenize_in_context(documents)))
-    assert {line: found[line] for line in tests} == tests
+    tagged = [[(*token.split("/"), token.split("/")[0])[:3] for token in lesson.split()] for lesson in LESSONS]
+    odd = [None, [], [None, (None, None, None), ("saw", "", "")], tagged[2], tagged[2]]
+    sentences = spark.createDataFrame(zip(tagged + odd), "tokens array<struct<word string, tag string, lemma string>>")
+    documents = inline_table(spark, [(line, line) for line in LEMMAS], "key string, text string")
+    with Scratch(spark, "test") as scratch:
+        model = language_model.fit_lemma_model(sentences, scratch, min_words=1)
+        assert dict(rows(language_model.tokenize_in_context(documents, model, scratch))) == LEMMAS
+        deaf = model._replace(contexts=model.contexts.limit(0))
+        without_context = dict(rows(language_model.tokenize_in_context(documents, deaf, scratch)))
+    assert without_context["The timing of news"] == ["time", "news"]
+    assert without_context["They saw the saw of steel"] == ["see", "see", "steel"]
+
+
+def test_held_out_sentences_get_their_annotated_lemmas(spark, sample_dir):
+    sentences, held_out = read_table(spark, sample_dir, "tagged_sentences"), F.xxhash64("tokens") % 20 == 0
+    texts = sentences.where(held_out).selectExpr("tokens.lemma AS truth", "array_join(tokens.word, ' ') AS text")
+    with Scratch(spark, "test") as scratch:
+        model = language_model.fit_lemma_model(sentences.where(~held_out), scratch)
+        found = rows(language_model.tokenize_in_context(texts.dropna(), model, scratch))
+    right = sum((Counter(tokens) & Counter(str(lemma).lower() for lemma in truth)).total() for truth, tokens in found)
+    assert right >= 0.96 * sum(len(tokens) for _, tokens in found)
 
 
 def test_a_corpus_of_plain_ascii_needs_no_transliteration(spark):

@@ -24,7 +24,10 @@ from citeloom.workspace import cached, materialize, run_together
 
 SEED = 42
 THRESHOLD = 0.5
-SEPARATED_LOSS_SHARE = 0.02
+ITERATION_LIMITS = (8, 16, 32, 100)
+CATEGORY_TOLERANCE = 0.002
+ROWS_OF_TOLERANCE = 0.4
+SINGLE_ROWS_PER_COMBINATION = 64
 COMBINATIONS_PER_TREE_TASK = 15_000
 COMBINATIONS_PER_LINEAR_TASK = 150_000
 
@@ -36,19 +39,27 @@ def tally(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns, "label").agg(F.count("*").alias("weight"))
 
 
+def _fits_every_category(model: Model, train: DataFrame) -> bool:
+    """Whether the probabilities add up to the labels in each category, which is to say that its gradient is flat."""
+    error = F.col("weight") * (vector_to_array(F.col("probabilities"))[1] - F.col("label"))
+    scored = model.transform(train).select(F.explode("categories").alias("category"), "weight", error.alias("error"))
+    is_off = F.abs(F.sum("error")) > F.greatest(CATEGORY_TOLERANCE * F.sum("weight"), F.lit(ROWS_OF_TOLERANCE))
+    return scored.groupBy("category").agg(is_off.alias("is_off")).where("is_off").isEmpty()
+
+
 def fit_logistic_regression(train: DataFrame) -> Model:
     """With an intercept, no penalty and at most 100 iterations.
 
-    If the features separate the labels, there is no best fit: further iterations only blow up the weights to memorise
-    single rows. The fit then ends at the iteration where nearly all of the loss is gone.
+    The fit ends once every category, however small, has its share of label 1. If the features separate the labels there
+    is no best fit, and going on would only blow up the weights. MLlib cannot resume, so it starts over with more steps.
     """
     # A pass touches only a row's few non-zero features, so it needs far fewer tasks than growing a tree does.
     train = train.coalesce(math.ceil(train.count() / COMBINATIONS_PER_LINEAR_TASK))
-    estimator = LogisticRegression(maxIter=100, tol=1e-5, weightCol="weight", probabilityCol="probabilities")
-    model = estimator.fit(train)
-    losses = model.summary.objectiveHistory
-    separated_at = next((step for step, loss in enumerate(losses) if loss < SEPARATED_LOSS_SHARE * losses[0]), None)
-    return model if separated_at is None else estimator.setMaxIter(separated_at).fit(train)
+    for limit in ITERATION_LIMITS:
+        model = LogisticRegression(maxIter=limit, tol=0, weightCol="weight", probabilityCol="probabilities").fit(train)
+        if _fits_every_category(model, train):
+            break
+    return model
 
 
 def fit_decision_tree(train: DataFrame) -> Model:
@@ -62,9 +73,16 @@ def fit_decision_tree(train: DataFrame) -> Model:
 
 
 def fit_random_forest(train: DataFrame) -> Model:
-    """The mean of 20 trees like :func:`fit_decision_tree`'s, each split chosen among a random few features."""
+    """The mean of 20 trees like :func:`fit_decision_tree`'s, each split chosen among a random few features.
+
+    Each tree resamples the rows, not their combinations, or it would keep or lose all rows of one at once. So a
+    combination is taken apart again: into single rows if it has few, and else into bundles whose number grows with the
+    square root of its weight.
+    """
+    weight = F.col("weight")
+    bundles = F.least(weight, F.ceil(F.sqrt(SINGLE_ROWS_PER_COMBINATION * weight))).cast("int")
     forest = RandomForestRegressor(numTrees=20, featureSubsetStrategy="sqrt", predictionCol="probability", **_TREES)
-    return forest.fit(train)
+    return forest.fit(train.withColumn("weight", F.explode(F.array_repeat(weight / bundles, bundles))))
 
 
 def fit_boosted_trees(train: DataFrame) -> Model:
@@ -102,6 +120,7 @@ def _described(encoded: DataFrame) -> DataFrame:
         F.col("features").alias("features", metadata={"ml_attr": switches}),
         F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         "weight",
+        "categories",
     )
 
 

@@ -4,25 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.scaling import collect_bounded
+from citeloom.operators.sequences import number_within_key
 from citeloom.workspace import materialize
 
 MAX_CATEGORIES = 100_000
 
 
+def _category_counts(df: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
+    pairs = [F.struct(F.lit(name).alias("column_name"), df[name].cast("string").alias("category")) for name in columns]
+    values = df.select(F.inline(F.array(pairs)), (F.col(weight) if weight else F.lit(1)).alias("count"))
+    return values.dropna().groupBy("column_name", "category").agg(F.sum("count").alias("count"))
+
+
 def index_categories(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """``column_name``, ``category``, its ``count`` and its ``category_index`` from 0, commonest first, ties ascending.
 
-    All columns are counted in one pass, and only the counts are sorted. A row counts ``weight`` times if that is given.
+    All columns are counted in one pass, and only the counts are sorted, in sections, so that a column may have any
+    number of categories. A row counts ``weight`` times if that is given.
     """
-    pairs = [F.struct(F.lit(name).alias("column_name"), df[name].cast("string").alias("category")) for name in columns]
-    values = df.select(F.inline(F.array(pairs)), (F.col(weight) if weight else F.lit(1)).alias("count"))
-    counts = values.dropna().groupBy("column_name", "category").agg(F.sum("count").alias("count"))
-    commonest_first = Window.partitionBy("column_name").orderBy(F.desc("count"), "category")
-    return counts.withColumn("category_index", F.row_number().over(commonest_first) - 1)
+    counts, rarity = _category_counts(df, columns, weight), -F.col("count")
+    ordered = counts.withColumn("place", F.struct(rarity, "category"))
+    numbered = number_within_key(ordered, ["column_name"], "place", F.struct(rarity, F.substring("category", 1, 3)))
+    return numbered.select(*counts.columns, (F.col("number") - 1).cast("int").alias("category_index"))
 
 
 def fit_encoding(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> PipelineModel:
@@ -32,9 +39,9 @@ def fit_encoding(df: DataFrame, columns: Sequence[str], weight: str | None = Non
     category setting none, and the blocks follow each other. Looking up ``column=category`` terms in one vocabulary
     builds the whole vector in one step, where indexing, encoding and assembling would take several per column.
     """
-    index = collect_bounded(index_categories(df, columns, weight), MAX_CATEGORIES, "categories to encode")
+    index = collect_bounded(_category_counts(df, columns, weight), MAX_CATEGORIES, "categories to encode")
     categories = {name: [] for name in columns}
-    for row in sorted(index, key=lambda row: row.category_index):
+    for row in sorted(index, key=lambda row: (-row["count"], row.category)):
         categories[row.column_name].append(row.category)
 
     terms = ", ".join(f"concat({_quoted(f'{name}=')}, `{name}`)" for name in columns)

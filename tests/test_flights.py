@@ -14,7 +14,7 @@ from citeloom.plans import flight_models, flights, streams
 from citeloom.sources.files import inline_table
 from citeloom.sources.tables import read_table
 from citeloom.streaming.files import Landing, redeliver
-from citeloom.streaming.flights import read_scores, score_lines, start_scoring
+from citeloom.streaming.flights import read_scores, read_unreadable, score_lines, start_scoring
 from tests.support import assert_same_rows, column, rows
 
 
@@ -107,6 +107,29 @@ def test_logistic_regression_copes_with_categories_that_separate_the_labels(spar
     assert ((train.probability - train.label) ** 2).mean() < train.label.var(ddof=0)
 
 
+def scored_tally(spark, routes, kind):
+    """Fit a classifier to ``(carrier, origin, flights, cancelled)`` and score the same counts."""
+    counts = [(*route[:2], label, n) for route in routes for label, n in enumerate((route[2] - route[3], route[3])) if n]
+    tally = inline_table(spark, counts, "op_carrier string, origin string, label int, weight long")
+    model = classification.fit_classifiers(tally, encoding.fit_encoding(tally, tally.columns[:2], "weight"), [kind])[kind]
+    return classification.score(tally, model).toPandas()
+
+
+def test_a_small_carrier_gets_its_rate_although_large_ones_nearly_separate_the_labels(spark):
+    routes = [("flies", "X", 500_000, 5), ("grounded", "X", 500_000, 499_995), ("small", "X", 100, 90)]
+    scored = scored_tally(spark, routes, "logistic_regression")
+    assert scored.probability[scored.op_carrier == "small"].to_numpy() == pytest.approx(0.9, abs=0.02)
+
+
+def test_the_forest_resamples_flights_and_not_whole_routes(spark):
+    draw = np.random.default_rng(0)
+    routes = [(f"C{n % 5}", f"O{n // 5}", 10_000, int(draw.binomial(10_000, 0.02 + 0.01 * (n % 5)))) for n in range(75)]
+    scored = scored_tally(spark, routes, "random_forest")
+    rate = np.average(scored.label, weights=scored.weight)
+    assert np.average(scored.probability, weights=scored.weight) == pytest.approx(rate, abs=0.002)
+    assert np.average((scored.probability - scored.label) ** 2, weights=scored.weight) < rate * (1 - rate)
+
+
 def test_all_classifiers_are_compared_on_the_same_flights(spark, awkward_dir):
     results = {row.model: row for row in flight_models.compare_classifiers(spark, awkward_dir).collect()}
     majority = results.pop("majority")
@@ -144,12 +167,21 @@ def test_models_trained_from_csv_files_measure_the_same_in_a_later_run(spark, sa
     assert abs(trained[0].train_rows - 0.7 * sampled) <= 5 * math.sqrt(0.7 * sampled)
     assert_same_rows(spark.read.parquet(f"{folder}/reports/top_carriers"), flights.top_carriers(spark, sample_dir))
 
+    stored = spark.read.parquet(f"{folder}/predictions/decision_tree")
+    opposite = spark.createDataFrame(stored.withColumn("prediction", 1 - F.col("prediction")).toArrow())
+    opposite.write.parquet(f"{folder}/predictions/decision_tree", mode="overwrite")
+    changed = dict(rows(flight_models.evaluate_models(again, folder).where("changed > 0").select("model", "changed")))
+    assert changed == {"decision_tree": trained[0].test_rows}
+
 
 def test_a_resumed_stream_scores_each_line_once_and_like_a_batch(spark, awkward_dir, tmp_path):
     model, landing = str(tmp_path / "model"), tmp_path / "landing"
     history = flights.read_labelled_flights(spark, awkward_dir)
     classification.save_model(classification.fit_classifier(history, ROUTE_FEATURES, "logistic_regression"), model)
     lines = read_table(spark, awkward_dir, "flight_lines")
+    # Cut on purpose.
+    landing.mkdir()
+    (landing / "cut.json").write_text('{"line_id": 99, "line_te')
     for number, part in enumerate([lines.where("line_id < 9"), lines.where("line_id >= 9")]):
         redeliver(part, str(landing / str(number)), F.col("file_name"), 1)
         start_scoring(spark, Landing(str(landing), files_per_batch=1), model, str(tmp_path)).awaitTermination()
@@ -157,6 +189,7 @@ def test_a_resumed_stream_scores_each_line_once_and_like_a_batch(spark, awkward_
     expected = score_lines(lines, model)
     assert sorted(column(expected, "line_id")) == [3, 6, 9, 18, 21, 30, 36]
     assert_same_rows(read_scores(spark, str(tmp_path)), expected)
+    assert column(read_unreadable(spark, str(tmp_path)), "raw_line") == ['{"line_id": 99, "line_te']
 
 
 def test_streamed_probabilities_are_those_of_a_converged_fit(spark, sample_dir):

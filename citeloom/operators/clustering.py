@@ -1,10 +1,11 @@
 """Euclidean k-means for many values of k at once.
 
 MLlib fits one k at a time, so a sweep over 18 values would read the data some 400 times. Here all models share each of
-Lloyd's passes: a task multiplies its vectors with the centres of all models and returns only a sum per centre.
+Lloyd's passes: a task multiplies its vectors with the centres of all models and returns only a sum per centre. They
+also share one k-means|| draw (Bahmani et al., 2012) over all rows, from which each takes its starting centres.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -12,24 +13,27 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.numbers import keyed_uniform
-from citeloom.functions.vectors import DIMENSIONS, to_lists, to_matrix
+from citeloom.functions.vectors import DIMENSIONS, to_lists, to_matrix, to_packed
 from citeloom.operators.scaling import collect_bounded, with_computed
 from citeloom.operators.vector_blocks import pack_vectors, sum_over_blocks
+from citeloom.sources import paths
 from citeloom.sources.files import inline_table, sink_parquet
 from citeloom.workspace import cached
 
 SEED = 444
 SWEEP = range(2, 20)
 BASELINE_K = 8
-MAX_PASSES = 20
 TOLERANCE = 5e-4
-STARTING_POINTS = 1024
+DRAWING_ROUNDS = 4
+CANDIDATES_PER_ROUND = 128
 MAX_STORED_CENTRES = 100_000
-_SETTLING_STEPS = 5
+_SETTLING_STEPS = 6
+_STARTS_TRIED = 3
 _MAX_DISTANCES_AT_ONCE = 1 << 23
 _MODEL_SCHEMA = "k int, cluster int, size long, cost double, centre array<double>"
 
@@ -69,33 +73,72 @@ def _block_sums(models: Broadcast, block: np.ndarray) -> np.ndarray:
     return sum(_centre_sums(points[start : start + step], models.value) for start in range(0, len(points), step))
 
 
-def draw_vectors(vectors: DataFrame, count: int, seed: int, dimensions: int) -> np.ndarray:
-    """Up to ``count`` different ``features``, drawn by their hash, so the draw does not depend on the partitioning."""
+def draw_vectors(vectors: DataFrame, wanted: int, seed: int, dimensions: int) -> np.ndarray:
+    """Up to ``wanted`` different ``features``, drawn by their hash, so the draw does not depend on the partitioning."""
     draw = keyed_uniform(F.col("features"), "vectors", seed)
-    share = 2 * count / max(vectors.count(), 1)
+    share = 2 * wanted / max(vectors.count(), 1)
     while True:
-        drawn = vectors.where(draw < share).select("features").distinct().orderBy(draw).limit(count).toArrow()
-        if len(drawn) == count or share >= 1:
+        drawn = vectors.where(draw < share).select("features").distinct().orderBy(draw).limit(wanted).toArrow()
+        if len(drawn) == wanted or share >= 1:
             return to_matrix(drawn["features"], dimensions)
         share *= 16
 
 
-def _starting_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Greedy k-means++: each further centre is the best of a few points drawn far from those already chosen."""
-    random = np.random.default_rng([seed, k])
+def _draw_far_from(blocks: DataFrame, known: np.ndarray, wanted: int, seed: Sequence[int]) -> np.ndarray:
+    """Up to ``wanted`` different vectors of all blocks, each drawn in proportion to its squared distance to ``known``.
+
+    Every vector waits an exponential time that is a hash of it, and the first to finish are drawn.
+    """
+    dimensions = known.shape[1]
+    factors = np.random.default_rng(seed).integers(2**64, size=2 * dimensions + 1, dtype=np.uint64) | 1
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, best_waits = known[:0], np.empty(0)
+        for block in (block for batch in batches for block in batch["block"]):
+            points = np.frombuffer(block.as_buffer()).reshape(-1, dimensions)
+            hashes = points.view(np.uint32) @ factors[1:] + factors[0]
+            chance = ((hashes ^ hashes >> 32) * factors[0] >> 11) / 2**53
+            distances = nearest_centres(points, [known])[1][0] if len(known) else 1
+            waits = np.append(best_waits, -np.log1p(-chance) / np.maximum(distances, 1e-300))
+            best_waits, places = (values[:wanted] for values in np.unique(waits, return_index=True))
+            best = np.concatenate([best, points])[places]
+        yield pa.record_batch({"wait": best_waits, "features": to_packed(best)})
+
+    drawn = blocks.mapInArrow(earliest, "wait double, features binary").distinct().orderBy("wait").limit(wanted)
+    return to_matrix(drawn.toArrow()["features"], dimensions)
+
+
+def _weighted_candidates(blocks: DataFrame, per_round: int, seed: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """k-means||: a summary of all rows by the means and sizes of the groups around drawn candidates."""
+    candidates = np.empty((0, dimensions))
+    for done in range(DRAWING_ROUNDS):
+        candidates = np.unique([*candidates, *_draw_far_from(blocks, candidates, per_round, [seed, done])], axis=0)
+        if not len(candidates):
+            return candidates, np.empty(0)
+    sums = _sums_over(blocks, [candidates])
+    return _means(candidates, sums), np.maximum(sums[:, 0], 1)
+
+
+def _starting_centres(points: np.ndarray, sizes: np.ndarray, k: int, seed: Sequence[int]) -> tuple[float, np.ndarray]:
+    """The cost and centres of greedy k-means++ and a few of Lloyd's steps on points that stand for ``sizes`` rows."""
+    random = np.random.default_rng(seed)
     centred = points - points.mean(axis=0)
     norms = (centred**2).sum(axis=1)
-    chosen, distances = [], np.full(len(points), np.inf)
-    weights = np.ones(len(points))
+    chosen, distances, weights = [], np.full(len(points), np.inf), sizes
     while len(chosen) < min(k, len(points)):
         trials = random.choice(len(points), 2 + k.bit_length(), p=weights / weights.sum())
         outcomes = np.minimum(distances, norms[trials, None] + norms - 2 * centred[trials] @ centred.T)
-        best = outcomes.sum(axis=1).argmin()
+        best = (outcomes @ sizes).argmin()
         chosen.append(trials[best])
         distances = outcomes[best]
-        weights = np.maximum(distances, np.finfo(np.float64).tiny)
+        weights = sizes * np.maximum(distances, np.finfo(np.float64).tiny)
         weights[chosen] = 0
-    return points[chosen]
+    centres = points[chosen]
+    for _ in range(_SETTLING_STEPS):
+        (nearest,), (distances,) = nearest_centres(points, [centres])
+        members = sizes * (nearest == np.arange(len(centres))[:, None])
+        centres = _means(centres, np.column_stack([members.sum(axis=1), members @ distances, members @ points]))
+    return sizes @ distances, centres
 
 
 def _means(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -103,28 +146,30 @@ def _means(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, sums[:, 2:] / np.maximum(sizes, 1), centres)
 
 
+def _sums_over(blocks: DataFrame, models: list[np.ndarray]) -> np.ndarray:
+    shared = blocks.sparkSession.sparkContext.broadcast(models)
+    sums = sum_over_blocks(blocks, partial(_block_sums, shared)).reshape(-1, models[0].shape[1] + 2)
+    shared.destroy()
+    return sums
+
+
 def refine_centres(
-    vectors: DataFrame, starts: Mapping[int, np.ndarray], max_passes: int = MAX_PASSES, tolerance: float = TOLERANCE
+    blocks: DataFrame, starts: Mapping[int, np.ndarray], tolerance: float = TOLERANCE
 ) -> dict[int, Clustering]:
-    """Run Lloyd's algorithm over all ``features`` from each set of starting centres.
+    """Run Lloyd's algorithm over packed vectors from each set of starting centres, until it has converged.
 
     A model is done when moving its centres to their rows' means would lower its cost by less than ``tolerance``.
     """
-    context, moving, models = vectors.sparkSession.sparkContext, dict(starts), {}
-    dimensions = next(iter(starts.values())).shape[1]
-    with cached(pack_vectors(vectors, dimensions)) as blocks:
-        for _ in range(max_passes):
-            shared = context.broadcast(list(moving.values()))
-            sums = sum_over_blocks(blocks, partial(_block_sums, shared)).reshape(-1, dimensions + 2)
-            shared.destroy()
-            for k, centres in list(moving.items()):
-                own, sums = sums[: len(centres)], sums[len(centres) :]
-                models[k] = model = Clustering(centres, own[:, 0].astype(np.int64), own[:, 1])
-                moving[k] = _means(centres, own)
-                if model.sizes @ ((moving[k] - centres) ** 2).sum(axis=1) <= tolerance * model.costs.sum():
-                    del moving[k]
-            if not moving:
-                break
+    moving, models = dict(starts), {}
+    while moving:
+        sums = _sums_over(blocks, list(moving.values()))
+        for k, centres in list(moving.items()):
+            own, sums = sums[: len(centres)], sums[len(centres) :]
+            model, moving[k] = Clustering(centres, own[:, 0].astype(np.int64), own[:, 1]), _means(centres, own)
+            only_rounding_is_left = k in models and not model.costs.sum() < models[k].costs.sum()
+            models[k], gain = model, model.sizes @ ((moving[k] - centres) ** 2).sum(axis=1)
+            if gain <= tolerance * model.costs.sum() or only_rounding_is_left:
+                del moving[k]
     return models
 
 
@@ -133,15 +178,14 @@ def kmeans_sweep(
 ) -> dict[int, Clustering]:
     """Fit one model per k to the finite ``features`` of all rows. No rows give no models.
 
-    Starting centres come from a draw of fixed size. A model has k centres unless there are fewer different vectors.
+    A model has k centres unless there are fewer different vectors.
     """
-    points = draw_vectors(vectors, max(STARTING_POINTS, *ks), seed, dimensions)
-    if not len(points):
-        return {}
-    starts = {k: _starting_centres(points, k, seed) for k in ks}
-    for _ in range(_SETTLING_STEPS):
-        starts = {k: _means(centres, _centre_sums(points, [centres])) for k, centres in starts.items()}
-    return refine_centres(vectors, starts)
+    with cached(pack_vectors(vectors, dimensions)) as blocks:
+        points, sizes = _weighted_candidates(blocks, max(CANDIDATES_PER_ROUND, 2 * max(ks)), seed, dimensions)
+        if not len(points):
+            return {}
+        tries = {k: [_starting_centres(points, sizes, k, [seed, k, n]) for n in range(_STARTS_TRIED)] for k in ks}
+        return refine_centres(blocks, {k: min(own, key=lambda start: start[0])[1] for k, own in tries.items()})
 
 
 def centre_table(spark: SparkSession, models: Mapping[int, Clustering]) -> DataFrame:
@@ -161,7 +205,11 @@ def save_models(spark: SparkSession, models: Mapping[int, Clustering], path: str
 
 
 def load_models(spark: SparkSession, path: str) -> dict[int, Clustering]:
-    """The models that :func:`save_models` stored."""
+    """The models that :func:`save_models` stored, or the one that MLlib saved, which has no sizes and costs."""
+    if paths.exists(spark, f"{path}/metadata"):
+        model = KMeansModel.load(path)
+        centres = np.array(model.clusterCenters())
+        return {model.getK(): Clustering(centres, np.zeros(len(centres), np.int64), np.zeros(len(centres)))}
     rows = collect_bounded(spark.read.schema(_MODEL_SCHEMA).parquet(path), MAX_STORED_CENTRES, "cluster centres")
     models = {}
     for k, own in groupby(sorted(rows, key=lambda row: (row.k, row.cluster)), key=lambda row: row.k):

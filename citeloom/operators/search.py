@@ -1,8 +1,7 @@
 """Exact cosine search: every request is compared with every article in one scan of the corpus."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +10,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
+from citeloom.functions.numbers import fingerprint
 from citeloom.functions.vectors import DIMENSIONS, UNDEFINED_COSINE, to_matrix, unit_rows
 from citeloom.operators.embedding import WordModel
-from citeloom.operators.scaling import arrow_if_small, task_count, top_rows
+from citeloom.operators.scaling import arrow_if_small, skew_join, task_count, top_rows
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.sources.files import inline_table
+from citeloom.workspace import materialize
 
 MAX_REQUESTS_PER_TASK = 10_000
 MAX_ARTICLES_PER_TASK = 100_000
@@ -39,7 +40,7 @@ def with_list_features(articles: DataFrame) -> DataFrame:
 
 def top_k_similar(articles: DataFrame, vector: list[float], k: int) -> DataFrame:
     """The ``k`` different articles with the highest ``cosim`` to one vector, ranked; ties go to the lesser ``_id``."""
-    request = inline_table(articles.sparkSession, [(0, k, vector)], REQUEST_VECTORS)
+    request = inline_table(articles.sparkSession, [(0, k, vector)], REQUEST_VECTORS).toArrow()
     hits = _hits_of_each_task(request, articles, len(vector), distinct=True).drop("request_id", "top_n")
     return top_rows(hits.distinct(), [F.desc("cosim"), "_id"], k)
 
@@ -61,37 +62,41 @@ def nearest_articles(
 
     Rows are ordered by descending cosine, then by ``_id``; copies of a row each take a place. Up to ``max_requests``
     are broadcast, and each task keeps only its own best rows, so the corpus is not shuffled. More requests are searched
-    in groups of that size.
+    in groups of that size. Only ids and vectors go to the groups, and the other columns are joined to the winners.
     """
-    hits = _hits_of_each_task(requests, articles, dimensions, max_requests=max_requests)
+    details = [name for name in articles.columns if name != "features"]
+    requests = requests.select("request_id", "top_n", "features").where(F.col("top_n") > 0)
+    few = arrow_if_small(requests, max_requests)
+    if few is not None:
+        return _ranked(_hits_of_each_task(few, articles, dimensions)).select("request_id", "rank", *details, "cosim")
+    keyed = articles.withColumn("_row", fingerprint(*details))
+    hits = _hits_of_each_tile(requests, keyed.select("_id", "_row", "features"), dimensions, max_requests)
+    winners = materialize(_ranked(hits), "hits")
+    described = keyed.drop("features").join(winners.select("_row").distinct(), "_row", "left_semi").distinct()
+    return skew_join(winners.drop("_id"), described, "_row").select("request_id", "rank", *details, "cosim")
+
+
+def _ranked(hits: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("cosim"), F.asc_nulls_last("_id")))
-    ranked = hits.withColumn("rank", rank).where(F.col("rank") <= F.col("top_n"))
-    return ranked.select("request_id", "rank", *hits.drop("request_id", "top_n").columns)
+    return hits.withColumn("rank", rank).where(F.col("rank") <= F.col("top_n"))
 
 
-def _hits_of_each_task(
-    requests: DataFrame,
-    articles: DataFrame,
-    dimensions: int,
-    distinct: bool = False,
-    max_requests: int = MAX_REQUESTS_PER_TASK,
-) -> DataFrame:
-    requests = requests.select("request_id", "top_n", "features").where(F.col("top_n") > 0)
-    details = [field for field in articles.schema if field.name != "features"]
-    schema = StructType([*requests.schema[:2], *details]).add("cosim", DoubleType()).toNullable()
-    best_hits = partial(_best_hits, dimensions=dimensions, distinct=distinct)
-    few = arrow_if_small(requests, max_requests)
-    if few is None:
-        return _search_in_groups(requests, articles, best_hits, max_requests, schema)
-    shared = articles.sparkSession.sparkContext.broadcast(few)
+def _hit_schema(requests: StructType, articles: DataFrame) -> StructType:
+    return StructType([*requests[:2], *articles.drop("features").schema]).add("cosim", DoubleType()).toNullable()
+
+
+def _hits_of_each_task(requests: pa.Table, articles: DataFrame, dimensions: int, distinct: bool = False) -> DataFrame:
+    shared = articles.sparkSession.sparkContext.broadcast(requests)
     # With a fixed number of tasks, the hits left to rank for a request do not grow with the corpus.
     shares = articles.coalesce(_SCAN_WAVES * task_count(articles.sparkSession))
-    return shares.mapInArrow(lambda batches: best_hits(shared.value, map(pa.table, batches)), schema)
+    return shares.mapInArrow(
+        lambda batches: _best_hits(shared.value, map(pa.table, batches), dimensions, distinct),
+        _hit_schema(from_arrow_schema(requests.schema), articles),
+    )
 
 
-def _search_in_groups(
-    requests: DataFrame, articles: DataFrame, best_hits: Callable, group_size: int, schema: StructType
-) -> DataFrame:
+def _hits_of_each_tile(requests: DataFrame, articles: DataFrame, dimensions: int, group_size: int) -> DataFrame:
+    schema = _hit_schema(requests.schema, articles)
     groups = math.ceil(requests.count() / group_size)
     shards = max(1, math.ceil(articles.count() / MAX_ARTICLES_PER_TASK))
     asked = requests.withColumn("_group", F.pmod(F.hash("request_id"), F.lit(groups)))
@@ -101,8 +106,8 @@ def _search_in_groups(
     tile, arrow_schema = ["_group", "_shard"], to_arrow_schema(schema)
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
-        hits = [batch.cast(arrow_schema) for batch in best_hits(group, [shard.drop_columns(tile)])]
-        return pa.Table.from_batches(hits, arrow_schema)
+        hits = _best_hits(group, [shard.drop_columns(tile)], dimensions, distinct=False)
+        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in hits], arrow_schema)
 
     return asked.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(search, schema)
 

@@ -1,8 +1,12 @@
 """Approximate cosine search through a stored inverted-file index.
 
-Article directions are divided into about ``sqrt(n) / 2`` cells around k-means centres. A query is compared only with
-the articles in its few nearest cells, the *probes*. How many are needed depends on the data, so building the index
+Article directions are divided into cells of about a thousand at most, however many there are. A query is compared only
+with the articles in its nearest cells, the *probes*. How many are needed depends on the data, so building the index
 measures it: a fixed draw of articles is searched exactly, and the probes must reach nearly all their true neighbours.
+A request for more hits than that probes more cells.
+
+Finding the nearest cells is itself a search. While their centres can be broadcast it is a matrix product; beyond that
+the centres get an index of their own, one level up.
 """
 
 import math
@@ -17,66 +21,97 @@ from pyspark.sql import functions as F
 from citeloom.functions.numbers import keyed_uniform
 from citeloom.functions.vectors import DIMENSIONS, has_direction, to_lists, to_matrix, to_packed, unit_rows
 from citeloom.operators import clustering
-from citeloom.operators.scaling import collect_bounded, top_per_group
+from citeloom.operators.scaling import arrow_if_small, broadcast_if_small, top_per_group
 from citeloom.operators.search import REQUEST_VECTORS, nearest_articles
+from citeloom.operators.vector_blocks import pack_vectors
 from citeloom.sources import paths
 from citeloom.sources.files import inline_table, scan_parquet, sink_parquet
-from citeloom.workspace import materialize
+from citeloom.workspace import cached, materialize
 
 SEED = 444
 TARGET_RECALL = 0.97
 MIN_PROBES = 2
-MAX_CELLS = 32_768
+ROWS_PER_CELL = 1024
+MAX_BROADCAST_CELLS = 32_768
 MAX_ROWS_PER_TILE = 16_384
 _TRAINING_ROWS_PER_CELL = 64
-_TRAINING_PASSES = 4
+_TRAINING_TOLERANCE = 0.01
 _TRIAL_QUERIES = 200
+_TRIAL_CELLS = 4096
+_UPPER_NEIGHBOURS = 16
+_ROWS_PER_HIT = 4
 _QUERIES_PER_PRODUCT = 256
 _FEW_NEIGHBOURS = 12
-_LAYOUT = "cell int, centre array<double>, size long, probes int"
+_LAYOUT = "dimensions int, cell_count long, rows_per_cell double, neighbours int, probes long"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` holds each article's ``_id``, its ``cell`` and its direction as packed ``features``."""
+    """``entries`` holds each article's ``_id``, its ``cell`` and its direction as packed ``features``.
+
+    ``sizes`` counts each cell's articles, and ``centres`` is the matrix or the index in which cells are looked up. It
+    takes ``probes`` cells to find the nearest ``neighbours``.
+    """
 
     entries: DataFrame
-    centres: np.ndarray
-    sizes: list[int]
+    sizes: DataFrame
+    centres: "np.ndarray | VectorIndex"
+    dimensions: int
+    cell_count: int
+    rows_per_cell: float
+    neighbours: int
     probes: int
 
     @classmethod
-    def build(cls, articles: DataFrame, path: str, neighbours: int, dimensions: int = DIMENSIONS) -> "VectorIndex":
-        """Index stored, :func:`searchable` articles at ``path``, tuned to find up to ``neighbours`` per query."""
-        count = articles.count()
-        cells = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
-        drawn = clustering.draw_vectors(articles, cells + _TRIAL_QUERIES, SEED, dimensions)
-        centres = _trained_centres(articles, count, drawn[:cells]) if count else np.zeros((1, dimensions))
-        located = articles.withColumn("cell", _nearest_cells(articles.sparkSession, centres, 1)[0])
+    def build(
+        cls,
+        articles: DataFrame,
+        path: str,
+        neighbours: int,
+        dimensions: int = DIMENSIONS,
+        rows_per_cell: int = ROWS_PER_CELL,
+        max_broadcast: int = MAX_BROADCAST_CELLS,
+    ) -> "VectorIndex":
+        """Index stored, :func:`searchable` articles at ``path``, tuned on finding ``neighbours`` per query."""
+        spark, count = articles.sparkSession, articles.count()
+        cells = math.ceil(max(math.sqrt(count) / 2, count / rows_per_cell))
+        drawn = clustering.draw_vectors(articles, min(cells, max_broadcast) + _TRIAL_QUERIES, SEED, dimensions)
+        if cells <= max_broadcast:
+            centres = _trained_centres(articles, count, drawn[:cells]) if count else np.zeros((1, dimensions))
+            numbered = pa.table({"_id": np.arange(len(centres)), "features": to_packed(centres)})
+            listed, cells = sink_parquet(spark.createDataFrame(numbered), f"{path}/centres"), len(centres)
+        else:
+            heads = articles.where(keyed_uniform(F.col("_id"), f"centres of {count}", SEED) < cells / count)
+            numbered = heads.select("features").distinct().withColumn("_id", F.monotonically_increasing_id())
+            listed = sink_parquet(numbered, f"{path}/centres")
+            centres = cls.build(listed, f"{path}/upper", _UPPER_NEIGHBOURS, dimensions, rows_per_cell, max_broadcast)
+            cells = listed.count()
+        located = _with_cells(articles.withColumn("probes", F.lit(1)), "_id", centres)
+        located = located.select("_id", "features", F.col("cells")[0].alias("cell"))
         # Each file holds few cells, in order, so a search skips the files and row groups of cells it does not probe.
         entries = sink_parquet(located.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{path}/entries")
-        counted = dict(collect_bounded(entries.groupBy("cell").count(), MAX_CELLS, "cells"))
-        sizes = [counted.get(cell, 0) for cell in range(len(centres))]
-        probes = _needed_probes(entries, centres, drawn[-_TRIAL_QUERIES:], neighbours)
-        layout = [(cell, centre, sizes[cell], probes) for cell, centre in enumerate(centres.tolist())]
-        sink_parquet(inline_table(articles.sparkSession, layout, _LAYOUT), f"{path}/cells")
-        return cls(entries, centres, sizes, probes)
+        sizes = sink_parquet(entries.groupBy("cell").agg(F.count("*").alias("size")), f"{path}/sizes")
+        probes = _needed_probes(entries, listed, cells, drawn[-_TRIAL_QUERIES:], neighbours)
+        layout = (dimensions, cells, max(count, 1) / cells, neighbours, probes)
+        sink_parquet(inline_table(spark, [layout], _LAYOUT), f"{path}/layout")
+        return cls(entries, sizes, centres, *layout)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VectorIndex | None":
         """The index stored at ``path``, or None if none was finished there."""
-        if not paths.is_finished(spark, f"{path}/cells"):
+        if not paths.is_finished(spark, f"{path}/layout"):
             return None
-        layout = collect_bounded(scan_parquet(spark, f"{path}/cells"), MAX_CELLS, "cells")
-        _, centres, sizes, probes = zip(*sorted(layout))
-        return cls(scan_parquet(spark, f"{path}/entries"), np.array(centres), list(sizes), probes[0])
+        layout, centres = scan_parquet(spark, f"{path}/layout").first(), cls.open(spark, f"{path}/upper")
+        if centres is None:
+            centres = to_matrix(scan_parquet(spark, f"{path}/centres").toArrow().sort_by("_id")["features"], layout[0])
+        return cls(scan_parquet(spark, f"{path}/entries"), scan_parquet(spark, f"{path}/sizes"), centres, *layout)
 
     def search(self, requests: DataFrame, effort: float = 1.0, tile: int = MAX_ROWS_PER_TILE) -> DataFrame:
         """``request_id``, ``rank``, ``_id`` and true ``cosim`` of about the ``top_n`` articles nearest each request.
 
         ``effort`` multiplies the probes. Requests without a direction get nothing.
         """
-        found = self.hit_lists(_directions(requests, self.centres.shape[1]), effort, tile)
+        found = self.hit_lists(_directions(requests, self.dimensions), effort, tile)
         return _ranked(found, F.slice("hits", 1, F.col("top_n")))
 
     def hit_lists(self, requests: DataFrame, effort: float = 1.0, tile: int = MAX_ROWS_PER_TILE) -> DataFrame:
@@ -85,23 +120,28 @@ class VectorIndex:
         A cell with more than ``tile`` requests or articles is cut into tiles of that size, so a crowded cell is spread
         over many tasks and none of it is skipped.
         """
-        probed = _nearest_cells(requests.sparkSession, self.centres, math.ceil(self.probes * effort))
-        located = materialize(requests.withColumn("cells", probed), "probes")
+        wanted = F.greatest("top_n", F.lit(0))
+        further = F.greatest(F.sqrt(wanted / (self.neighbours + 1)), F.lit(1))
+        enough = F.greatest(self.probes * effort * further, _ROWS_PER_HIT / self.rows_per_cell * wanted)
+        probing = requests.withColumn("probes", F.least(F.ceil(enough), F.lit(self.cell_count)).cast("int"))
+        located = materialize(_with_cells(probing, "request_id", self.centres), "probes")
         probes = located.select("request_id", "top_n", "features", F.explode("cells").alias("cell"))
-        demand = dict(collect_bounded(probes.groupBy("cell").count(), MAX_CELLS, "cells"))
-        groups = _per_cell([math.ceil(demand.get(cell, 1) / tile) for cell in range(len(self.sizes))])
-        shards = _per_cell([math.ceil(max(size, 1) / tile) for size in self.sizes])
-
-        asked = probes.withColumn("group", F.pmod(F.hash("request_id"), groups))
-        asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        offered = self.entries.where(f"cell IN ({', '.join(map(str, demand)) or 'NULL'})")
-        offered = offered.withColumn("shard", F.pmod(F.hash("_id"), shards))
-        offered = offered.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
+        tiling = [F.ceil(F.col(rows) / tile).alias(name) for rows, name in (("count", "groups"), ("size", "shards"))]
+        probed = materialize(probes.groupBy("cell").count().join(self.sizes, "cell").select("cell", *tiling), "probes")
+        offered = self.entries
+        if (few := arrow_if_small(probed.select("cell"), MAX_BROADCAST_CELLS)) is not None:
+            offered = offered.where(f"cell IN ({', '.join(map(str, few['cell'].to_pylist())) or 'NULL'})")
+
+        probed, groups, shards = broadcast_if_small(probed), F.col("groups"), F.col("shards")
+        asked = probes.join(probed, "cell").withColumn("group", F.pmod(F.hash("request_id"), groups))
+        asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("groups", "shards")
+        offered = offered.join(probed, "cell").withColumn("shard", F.pmod(F.hash("_id"), shards))
+        offered = offered.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1))).drop("groups", "shards")
         tiles = asked.groupBy("cell", "group", "shard").cogroup(offered.groupBy("cell", "group", "shard"))
-        key_type = requests.schema["request_id"].dataType.simpleString()
+        key_type, id_type = dict(requests.dtypes)["request_id"], dict(offered.dtypes)["_id"]
         found = tiles.applyInArrow(
-            partial(_search_tile, self.centres.shape[1]),
-            f"request_id {key_type}, top_n int, hits array<struct<negated_cosim double, _id string>>",
+            partial(_search_tile, self.dimensions),
+            f"request_id {key_type}, top_n int, hits array<struct<negated_cosim double, _id {id_type}>>",
         )
         return found.groupBy("request_id", "top_n").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
 
@@ -130,10 +170,6 @@ def _ranked(found: DataFrame, hits: Column) -> DataFrame:
     return listed.selectExpr("request_id", "place + 1 AS rank", "hit._id", "0 - hit.negated_cosim AS cosim")
 
 
-def _per_cell(values: list[int]) -> Column:
-    return F.from_json(F.lit(str(values)), "array<int>")[F.col("cell")]
-
-
 def _directions(vectors: DataFrame, dimensions: int) -> DataFrame:
     def pack(features: pa.Array) -> pa.Array:
         return to_packed(unit_rows(to_matrix(features, dimensions)))
@@ -158,29 +194,40 @@ def _closest(directions: np.ndarray, offered: np.ndarray, count: int) -> np.ndar
     return best
 
 
-def _nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
-    shared = spark.sparkContext.broadcast(centres)
+def _with_cells(vectors: DataFrame, key: str, centres: np.ndarray | VectorIndex) -> DataFrame:
+    """Add ``cells``: as many of the nearest as each row's ``probes`` says."""
+    if isinstance(centres, VectorIndex):
+        found = centres.hit_lists(vectors.selectExpr(f"{key} AS request_id", "probes AS top_n", "features"))
+        return vectors.join(found.selectExpr(f"request_id AS {key}", "slice(hits._id, 1, top_n) AS cells"), key)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-    def locate(features: pa.Array) -> pa.Array:
-        return to_lists(_closest(to_matrix(features, shared.value.shape[1]), shared.value, count))
+    def locate(features: pa.Array, probes: pa.Array) -> pa.Array:
+        directions, probes = to_matrix(features, shared.value.shape[1]), probes.to_numpy()
+        lists = [to_lists(_closest(directions[probes == count], shared.value, count)) for count in np.unique(probes)]
+        return pa.concat_arrays(lists).take(probes.argsort(kind="stable").argsort()).cast(pa.list_(pa.int64()))
 
-    return F.arrow_udf(locate, "array<int>")("features")
+    return vectors.withColumn("cells", F.arrow_udf(locate, "array<long>")("features", "probes"))
 
 
 def _trained_centres(articles: DataFrame, count: int, starts: np.ndarray) -> np.ndarray:
     cells = len(starts)
     training = articles.where(keyed_uniform(F.col("_id"), "cells", SEED) < _TRAINING_ROWS_PER_CELL * cells / count)
-    return unit_rows(clustering.refine_centres(training, {cells: starts}, _TRAINING_PASSES)[cells].centres)
+    with cached(pack_vectors(training, starts.shape[1])) as blocks:
+        return unit_rows(clustering.refine_centres(blocks, {cells: starts}, _TRAINING_TOLERANCE)[cells].centres)
+
+
+def _needed_probes(entries: DataFrame, centres: DataFrame, cells: int, trials: np.ndarray, neighbours: int) -> int:
+    """How far down a query's nearest cells its true neighbours lie. Those beyond the ranked cells count as last."""
+    if cells <= MIN_PROBES:
+        return cells
 
+    def nearest(table: DataFrame, count: int) -> DataFrame:
+        rows = [(number, count, trial) for number, trial in enumerate(trials.tolist())]
+        return nearest_articles(inline_table(entries.sparkSession, rows, REQUEST_VECTORS), table, trials.shape[1])
 
-def _needed_probes(entries: DataFrame, centres: np.ndarray, trials: np.ndarray, neighbours: int) -> int:
-    if len(centres) <= MIN_PROBES:
-        return len(centres)
-    rows = [(number, neighbours + 1, trial) for number, trial in enumerate(trials.tolist())]
-    exact = nearest_articles(inline_table(entries.sparkSession, rows, REQUEST_VECTORS), entries, centres.shape[1])
-    found = exact.where(F.col("rank") > 1).select("request_id", "cell").toArrow()
-    probe_number = (-trials @ centres.T).argsort(axis=1).argsort(axis=1) + 1
-    needed = probe_number[found["request_id"].to_numpy(), found["cell"].to_numpy()]
+    homes = nearest(entries, neighbours + 1).where(F.col("rank") > 1).select("request_id", F.col("cell").alias("_id"))
+    ranked = homes.join(nearest(centres, _TRIAL_CELLS), ["request_id", "_id"], "left")
+    needed = ranked.select(F.coalesce("rank", F.lit(cells))).toArrow().column(0).to_numpy()
     return max(MIN_PROBES, int(np.quantile(needed, TARGET_RECALL, method="higher")))
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from citeloom.functions.vectors import is_finite_vector
 from citeloom.operators import clustering, variance
 from citeloom.operators.clustering import BASELINE_K, SWEEP
+from citeloom.operators.embedding import WordModel
 from citeloom.operators.scaling import spread, top_per_group
 from citeloom.operators.search import with_list_features
-from citeloom.operators.tokenizer import Tokenizer
-from citeloom.plans.text import read_tokenizer
+from citeloom.operators.tokenizer import Tokenizer, tokenize_corpus
+from citeloom.plans.text import TEXT_FIELDS, read_tokenizer, read_word_model
 from citeloom.sources.files import sink_parquet
-from citeloom.sources.tables import read_table
+from citeloom.sources.tables import read_publications, read_table
 from citeloom.workspace import run_folder, run_together
 
 
@@ -53,6 +54,21 @@ def store_clusters(articles: DataFrame, output: str, ks: Sequence[int] = SWEEP)
     return centres
 
 
+def place_publications(
+    publications: DataFrame, tokenizer: Tokenizer, words: WordModel, model_path: str, output: str, k: int = BASELINE_K
+) -> DataFrame:
+    """The assignment job: embed English publications and overwrite ``output`` with the nearest saved centre of each.
+
+    Nothing is fitted. ``model_path`` holds this library's models, of which the one for ``k`` is used, or one of MLlib.
+    """
+    models = clustering.load_models(publications.sparkSession, model_path)
+    k = next(iter(models)) if len(models) == 1 else k
+    if models and k not in models:
+        raise ValueError(f"There is no model for k = {k}, only for {sorted(models)}")
+    embedded = words.embed(tokenize_corpus(publications if models else publications.limit(0), tokenizer))
+    return sink_parquet(clustering.with_cluster(embedded, models, k).select("_id", "cluster", "squared_distance"), output)
+
+
 def describe_clusters(articles: DataFrame, tokenizer: Tokenizer, k: int = BASELINE_K, terms: int = 10) -> DataFrame:
     """Fit k-means and give each ``cluster`` with its ``size``, ``centre`` and the ``top_terms`` of its titles."""
     models = clustering.kmeans_sweep(articles, [k])
@@ -92,6 +108,18 @@ def baseline_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.with_cluster(articles, models, BASELINE_K).select("_id", "cluster", "squared_distance")
 
 
+def assign_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English publication's place among the archive's eight clusters. An unused centre has a row of its own."""
+    folder, fitted = run_folder(spark, "placements"), clustering.kmeans_sweep(_read_articles(spark, data_dir), [BASELINE_K])
+    centres = clustering.save_models(spark, fitted, f"{folder}/model").select("cluster", "centre")
+    publications = spread(read_publications(spark, data_dir, *TEXT_FIELDS))
+    models = read_tokenizer(spark, data_dir), read_word_model(spark, data_dir)
+    placed = place_publications(publications, *models, f"{folder}/model", f"{folder}/placed")
+    unused = centres.select("cluster").subtract(placed.select("cluster").distinct())
+    listed = placed.unionByName(unused, allowMissingColumns=True).join(F.broadcast(centres), "cluster")
+    return listed.select("_id", "cluster", "centre", "squared_distance")
+
+
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight clusters, each with its size and its ten commonest title terms."""
     return describe_clusters(_read_articles(spark, data_dir), read_tokenizer(spark, data_dir))

@@ -1,5 +1,6 @@
 """Finding articles by typed text or by likeness, exactly or through an index."""
 
+import hashlib
 import uuid
 from datetime import UTC, datetime
 
@@ -16,18 +17,18 @@ from citeloom.sources.files import inline_table, scan_parquet, sink_csv
 from citeloom.sources.tables import read_table
 from citeloom.workspace import materialize, run_folder
 
-# The longest result list that an index for typed searches is tuned for.
+# The length of the result lists on which an index for typed searches is tuned. Longer ones probe more cells.
 INDEXED_TOP_N = 50
 
 # A few typed words point less clearly at one subject than the articles that an index is tuned on.
 TYPED_SEARCH_EFFORT = 2.0
 
 
-def write_hits(hits: DataFrame, output: str) -> tuple[DataFrame, str]:
-    """Write ranked hits as one CSV file without a header, in a new folder under ``output``; return both."""
+def write_hits(hits: DataFrame, output: str, single_file: bool = True) -> tuple[DataFrame, str]:
+    """Write ranked hits in order as CSV without a header, in a new folder under ``output``; return both."""
     hits = materialize(hits, "hits")
     folder = f"{output}/search-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    sink_csv(hits.coalesce(1).sortWithinPartitions("request_id", "rank"), folder)
+    sink_csv(hits.orderBy("request_id", "rank"), folder, single_file=single_file)
     return hits, folder
 
 
@@ -41,10 +42,25 @@ def search_corpus(
     return write_hits(search.semantic_search(request, corpus, tokenizer, model), output)
 
 
+def corpus_version(articles: DataFrame) -> str:
+    """A name that changes with the corpus: a digest of its ids and of its files' names, sizes and times.
+
+    The vectors themselves are read only if they come from no file.
+    """
+
+    def digest(rows: DataFrame) -> tuple:
+        return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))).first())
+
+    files = articles.inputFiles()
+    listing = articles.sparkSession.read.load(files, "binaryFile").drop("content") if files else articles
+    return hashlib.sha256(repr((digest(articles.select("_id")), digest(listing))).encode()).hexdigest()[:24]
+
+
 def search_with_index(
     requests: DataFrame, articles: DataFrame, index_path: str, tokenizer: Tokenizer, model: WordModel
 ) -> DataFrame:
-    """Answer typed requests from the index at ``index_path``. The articles are read only if it has yet to be built."""
+    """Answer typed requests from an index under ``index_path``, which is built once for each version of the corpus."""
+    index_path = f"{index_path}/{corpus_version(articles)}"
     index = VectorIndex.open(articles.sparkSession, index_path) or VectorIndex.build(
         vector_index.searchable(articles, model.dimensions), index_path, INDEXED_TOP_N, model.dimensions
     )

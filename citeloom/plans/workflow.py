@@ -42,7 +42,7 @@ def run_workflow(dump_pieces: DataFrame, requests: DataFrame, tokenizer: Tokeniz
         models = clustering.load_models(spark, f"{clusters}/models")
         articles = clustering.with_cluster(corpus, models, BASELINE_K).drop("squared_distance")
         hits = search.semantic_search(requests, articles, tokenizer, WordModel.load(spark, f"{embedded}/word_model"))
-        return sink_parquet(write_hits(hits, results)[0], f"{results}/hits")
+        return sink_parquet(write_hits(hits, results, single_file=False)[0], f"{results}/hits")
     return scan_parquet(spark, f"{results}/hits")
 
 

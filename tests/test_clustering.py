@@ -1,16 +1,18 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from citeloom.functions.vectors import to_lists
 from citeloom.operators import clustering, variance, vector_blocks
 from citeloom.plans import clusters
-from citeloom.plans.text import read_tokenizer
+from citeloom.plans.text import embed_with_stored_model, read_tokenizer, read_word_model
 from citeloom.sources.files import inline_table
-from citeloom.sources.tables import read_table
+from citeloom.sources.tables import read_publications, read_table
 from tests.awkward_tables import vector
 from tests.support import assert_same_rows, load, rows
 
@@ -121,3 +123,32 @@ def test_explained_variance_ignores_a_large_shift(spark):
 @pytest.mark.parametrize("copies", [0, 1, 7])
 def test_equal_vectors_have_no_principal_components(spark, copies):
     assert variance.pca_variance(vectors_of(spark, [vector(0.1, 0.7)] * copies)).isEmpty()
+
+
+def test_small_distant_groups_get_centres_of_their_own(spark):
+    points = np.random.default_rng(0).normal(0, 0.1, (30_000, 100))
+    tight = (points**2).sum()
+    for axis in range(7):
+        points[4 * axis : 4 * axis + 4, axis] += 300
+    vectors = spark.createDataFrame(pa.table({"features": to_lists(points)})).repartition(3)
+    assert clustering.kmeans_sweep(vectors, [8])[8].costs.sum() <= 1.01 * tight
+
+
+def test_new_publications_go_to_the_nearest_saved_centre(spark, data_dir):
+    found = clusters.assign_new_articles(spark, data_dir).collect()
+    centres = np.array([centre for _, centre in sorted({(row.cluster, tuple(row.centre)) for row in found})])
+    expected = []
+    for row in embed_with_stored_model(spark, data_dir).collect():
+        distances = ((centres - row.features) ** 2).sum(axis=1)
+        expected.append((row["_id"], int(distances.argmin()), float(distances.min())))
+    unused = [(None, cluster, None) for cluster in set(range(8)) - {row[1] for row in expected}]
+    assert_same_rows([(row["_id"], row.cluster, row.squared_distance) for row in found], expected + unused)
+
+
+def test_publications_are_placed_with_a_model_that_mllib_saved(spark, tiny_dir, tmp_path):
+    embedded = embed_with_stored_model(spark, tiny_dir).withColumn("features", array_to_vector(F.col("features")))
+    model = KMeans(k=3, seed=1, maxIter=2, initMode="random").fit(embedded)
+    model.save(f"{tmp_path}/model")
+    words = read_tokenizer(spark, tiny_dir), read_word_model(spark, tiny_dir)
+    placed = clusters.place_publications(read_publications(spark, tiny_dir), *words, f"{tmp_path}/model", f"{tmp_path}/out")
+    assert_same_rows(placed.select("_id", "cluster"), model.transform(embedded).select("_id", "prediction"))

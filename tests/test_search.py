@@ -13,9 +13,9 @@ from citeloom.plans import search as searches
 from citeloom.plans import workflow
 from citeloom.plans.text import read_tokenizer, read_word_model
 from citeloom.sources import dumps
-from citeloom.sources.files import inline_table
+from citeloom.sources.files import inline_table, sink_parquet
 from citeloom.sources.tables import read_table
-from tests.support import assert_same_rows, column, distinct_records, rows
+from tests.support import assert_same_rows, column, distinct_records, physical_plan, rows
 
 
 def directions(pairs):
@@ -98,13 +98,63 @@ def test_a_stored_index_is_reused_and_tiling_loses_nothing(spark, sample_dir, tm
     requests, articles = (read_table(spark, sample_dir, name) for name in ("search_requests", "article_vectors"))
     models = read_tokenizer(spark, sample_dir), read_word_model(spark, sample_dir)
     first = rows(searches.search_with_index(requests, articles, str(tmp_path), *models).drop("_id"))
-    assert_same_rows(searches.search_with_index(requests, articles.limit(0), str(tmp_path), *models).drop("_id"), first)
-    tiled = VectorIndex.open(spark, str(tmp_path)).search(
+    stored, (index,) = set(tmp_path.rglob("part-*")), tmp_path.iterdir()
+    assert_same_rows(searches.search_with_index(requests, articles, str(tmp_path), *models).drop("_id"), first)
+    assert set(tmp_path.rglob("part-*")) == stored
+    assert searches.search_with_index(requests, articles.limit(0), str(tmp_path), *models).isEmpty()
+    tiled = VectorIndex.open(spark, str(index)).search(
         embedded_requests(spark, sample_dir), searches.TYPED_SEARCH_EFFORT, tile=9
     )
     assert_same_rows(tiled.drop("_id"), first)
 
 
+def test_changed_vectors_are_another_version_of_the_corpus(spark, tmp_path):
+    def stored(value):
+        return sink_parquet(inline_table(spark, [("a", [value])], "_id string, features array<double>"), f"{tmp_path}/v")
+
+    assert searches.corpus_version(stored(1.0)) != searches.corpus_version(stored(2.0))
+
+
+def clustered_articles(spark, count):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(count // 50, 100)).repeat(50, axis=0) + 0.3 * draw.normal(size=(count, 100))
+    pairs = [(f"v{number:05}", values) for number, values in enumerate(vectors.tolist())]
+    return vector_index.searchable(inline_table(spark, pairs, "_id string, features array<double>")), vectors
+
+
+def share_found(index, spark, vectors, top_n):
+    requests = inline_table(spark, [(n, top_n, vectors[n].tolist()) for n in range(0, 1000, 100)], search.REQUEST_VECTORS)
+    unit, found = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), index.search(requests).collect()
+    bars = {n: np.sort(unit @ unit[n])[-top_n] for n in range(0, 1000, 100)}
+    return sum(row.cosim >= bars[row.request_id] - 1e-6 for row in found) / (top_n * len(bars))
+
+
+def test_long_result_lists_probe_more_cells(spark, tmp_path):
+    articles, vectors = clustered_articles(spark, 8000)
+    index = VectorIndex.build(articles, str(tmp_path), neighbours=5)
+    assert index.probes < index.cell_count / 4
+    assert min(share_found(index, spark, vectors, top_n) for top_n in (500, 5000)) >= 0.8
+
+
+def test_cells_stay_bounded_through_a_second_level(spark, tmp_path):
+    articles, vectors = clustered_articles(spark, 3000)
+    VectorIndex.build(articles, str(tmp_path), neighbours=5, rows_per_cell=10, max_broadcast=40)
+    index = VectorIndex.open(spark, str(tmp_path))
+    assert isinstance(index.centres, VectorIndex) and len(index.centres.centres) <= 40
+    assert sum(sizes := column(index.sizes, "size")) == 3000 and np.mean(sizes) < 13
+    assert share_found(index, spark, vectors, 6) >= 0.9
+
+
+def test_many_requests_are_searched_without_shuffling_the_texts(spark, awkward_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(search, "materialize", lambda hits, _: plans.append(physical_plan(hits)) or hits)
+    requests, articles = embedded_requests(spark, awkward_dir), read_table(spark, awkward_dir, "article_vectors")
+    search.nearest_articles(requests, articles, max_requests=2)
+    above_the_scan = plans[0].partition("sha2(")[0]
+    assert "RoundRobinPartitioning" in above_the_scan or "SinglePartition" in above_the_scan
+    assert "abstract" not in above_the_scan
+
+
 def test_each_search_writes_one_csv_file_into_a_new_folder(spark, awkward_dir, tmp_path):
     corpus, model, lexicon = (
         f"{awkward_dir}/{name}.parquet" for name in ("article_vectors", "word_vectors", "lexicon")

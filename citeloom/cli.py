@@ -13,10 +13,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import cleaning
+from citeloom.operators import cleaning, relational
+from citeloom.operators.clustering import BASELINE_K
 from citeloom.operators.embedding import WordModel
 from citeloom.operators.flights import ALL_FEATURES
 from citeloom.operators.search import with_list_features
+from citeloom.operators.skipgram import SkipGram
 from citeloom.operators.tokenizer import Tokenizer
 from citeloom.plans import clusters, curation, exploration, flight_models, graphs, text, warehouse, workflow
 from citeloom.plans.search import search_corpus, search_with_index
@@ -80,6 +82,12 @@ def profile(spark: SparkSession, publications: str) -> DataFrame:
     return found.columns
 
 
+@command
+def preview(spark: SparkSession, publications: str, *, records: int = 5) -> None:
+    """Show the first publications by id, with all their fields at full length."""
+    relational.preview(scan_publications(spark, publications), records, ["_id"]).show(records, False, vertical=True)
+
+
 @command
 def clean(spark: SparkSession, publications: str, output: str) -> None:
     """Store the publications that pass every cleaning rule, with all their fields."""
@@ -105,8 +113,17 @@ def curate(spark: SparkSession, publications: str, title_searches: str, lookup_r
 
 @command
 def load_warehouse(spark: SparkSession, publications: str, output: str) -> None:
-    """Write the authorship fact table and the author, keyword and field-of-study tables."""
-    warehouse.load_warehouse(scan_publications(spark, publications), output)
+    """Write the authorship fact table and the author, keyword and field-of-study tables; quarantine bad JSON lines."""
+    if publications.rstrip("/").endswith(".parquet"):
+        warehouse.load_warehouse(scan_publications(spark, publications), output)
+    else:
+        load_raw(spark, output, json_lines=[publications])
+
+
+@command
+def load_raw(spark: SparkSession, output: str, *, dump_files: list[str] = (), json_lines: list[str] = ()) -> DataFrame:
+    """Load the warehouse straight from dumps and JSON Lines files, and show what went to its quarantine."""
+    return warehouse.load_raw_input(dumps.pieces_of_files(spark, dump_files), feed.scan_lines(spark, json_lines), output)[1]
 
 
 @command
@@ -126,7 +143,7 @@ def stream_upsert(
     by_change_time: bool = False,
     poll_every: str = "",
 ) -> None:
-    """Load publications into a keyed table, unless it exists, and merge the feed files that arrive in a folder."""
+    """Load publications into a keyed table, unless it exists, and merge the JSON files that arrive in a folder."""
     kind = streamed.PublicationsByChangeTime if by_change_time else streamed.CurrentPublications
     _follow(kind(spark, table, keys), scan_publications(spark, publications), source, poll_every)
 
@@ -156,10 +173,18 @@ def _follow(table: streamed.FeedTable, loaded: DataFrame | None, source: str, po
 
 
 @command
-def embed_corpus(spark: SparkSession, publications: str, lexicon: str, output: str, *, lang: str = "en") -> None:
+def embed_corpus(
+    spark: SparkSession,
+    publications: str,
+    lexicon: str,
+    output: str,
+    *,
+    lang: str = "en",
+    training_partitions: int = SkipGram.partitions,
+) -> None:
     """Tokenize publications, train word vectors, and store the model and the embedded corpus."""
-    tokenizer = Tokenizer(scan_parquet(spark, lexicon))
-    text.store_embedded_corpus(scan_publications(spark, publications), tokenizer, output, lang)
+    tokenizer, training = Tokenizer(scan_parquet(spark, lexicon)), SkipGram(partitions=training_partitions)
+    text.store_embedded_corpus(scan_publications(spark, publications), tokenizer, output, lang, training)
 
 
 @command
@@ -169,6 +194,15 @@ def cluster(spark: SparkSession, corpus: str, output: str, *, min_k: int = 2, ma
     return scan_parquet(spark, f"{output}/costs")
 
 
+@command
+def assign(
+    spark: SparkSession, publications: str, lexicon: str, word_model: str, model: str, output: str, *, k: int = BASELINE_K
+) -> DataFrame:
+    """Place publications into the clusters of a saved k-means model, this library's or MLlib's, without fitting."""
+    words = Tokenizer(scan_parquet(spark, lexicon)), WordModel.load(spark, word_model)
+    return clusters.place_publications(scan_publications(spark, publications), *words, model, output, k)
+
+
 @command
 def search(
     spark: SparkSession, corpus: str, typed_text: str, top_n: int, word_model: str, lexicon: str, output: str

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.publications import distinct_values, four_digit_year, primary_domain
+from citeloom.operators.components import connected_components
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import deal_out, salted_join, skew_join, top_rows
 from citeloom.operators.warehouse import explode_authors
+from citeloom.workspace import Scratch
 
 LONG_BYLINE = 32
 
@@ -167,6 +169,22 @@ def coauthor_pairs(publications: DataFrame, long_byline: int = LONG_BYLINE) -> D
     )
 
 
+def collaboration_groups(publications: DataFrame) -> DataFrame:
+    """Each ``author_id`` with the least id that a chain of shared publications reaches, and that group's size.
+
+    A byline is linked as a star around its least id, so a long one costs no more than its length.
+    """
+    author, group = F.col("author_id"), F.coalesce("component", "author_id").alias("group_id")
+    teams = publications.select(distinct_values(F.col("authors._id")).alias("team"))
+    with Scratch(publications.sparkSession, "collaboration-groups") as scratch:
+        seats = scratch.store(teams.select(F.array_min("team").alias("first"), F.explode("team").alias("author_id")))
+        components = connected_components(seats.toDF("src", "dst"), scratch).withColumnRenamed("id", "author_id")
+        authors = seats.groupBy(author).agg(F.count_if(author == F.col("first")).alias("papers"))
+        members = authors.join(components, "author_id", "left").select(author, group, "papers")
+        sizes = members.groupBy("group_id").agg(F.count("*").alias("group_authors"), F.sum("papers").alias("group_papers"))
+        return scratch.keep(skew_join(members, sizes, "group_id").select(author, *sizes.columns))
+
+
 def organisation_domains(affiliations: Graph, domains: Graph) -> DataFrame:
     """Per ``org`` and ``domain``: the ``author_count`` they share, and its ``author_share`` of the org's authors."""
     members = affiliations.edges.select("src", F.col("dst").alias("org")).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.publications import citation_count, four_digit_year, primary_domain
 from citeloom.operators import cleaning, profiling, relational
+from citeloom.operators.scaling import top_rows
 from citeloom.sources.tables import read_publications
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,19 @@ def profile_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.columns
 
 
+def preview_publications(spark: SparkSession, data_dir: str, records: int = 5) -> DataFrame:
+    """The first raw records by ``_id``, with their ``position``, their authors' names and their venue's short name."""
+    first = top_rows(relational.preview(read_publications(spark, data_dir), records, ["_id"]), ["_id"], records)
+    return first.select(
+        F.col("rank").alias("position"),
+        *("_id", "title", "abstract"),
+        F.col("authors.name").alias("author_names"),
+        F.col("venue.raw").alias("venue_raw"),
+        *("year", "n_citation", "lang", "volume", "issue", "page_start", "page_end", "issn", "isbn", "doi", "pdf"),
+        *("fos", "keywords", "references", "url"),
+    )
+
+
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records there are, how many are English, and how many survive each cleaning rule in turn."""
     fields = ("lang", "title", "authors.name", "issn", "volume", "issue")

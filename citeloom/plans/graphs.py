@@ -92,6 +92,17 @@ def domain_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.domain_graph(publications).edges.select("src", "dst", "_id", "year")
 
 
+def citation_count_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges from publications to their citation counts as written, one for each authorship."""
+    publications = read_publications(spark, data_dir, "authors._id", "authors.name", "n_citation", "title")
+    return graph.citation_count_graph(publications).edges.select("src", "dst", "author_id", "author_name", "title")
+
+
+def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's connected group of co-authors, which tells the main community from isolated teams."""
+    return graph.collaboration_groups(read_publications(spark, data_dir, "authors._id").distinct())
+
+
 def citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from publications to the known publications they cite, with the degrees of both ends."""
     return graph.citation_graph(read_publications(spark, data_dir, "references"), with_degrees=True).edges

@@ -118,3 +118,17 @@ COAUTHOR_PAGERANK = f"""
 SELECT id AS author_id, coalesce(out_degree, 0) AS out_degree, pagerank
 FROM ({_pagerank(f"SELECT DISTINCT author_id AS id FROM {_SEATS}", _COAUTHOR_EDGES)})
 LEFT JOIN (SELECT src AS id, count(*) AS out_degree FROM ({_COAUTHOR_EDGES}) GROUP BY src) USING (id)"""
+
+CITATION_COUNT_GRAPH = _edges("citation_count", ", author._id AS author_id, author.name AS author_name, title")
+
+COLLABORATION_GROUPS = f"""
+WITH RECURSIVE seats AS MATERIALIZED (FROM {_SEATS}),
+links AS MATERIALIZED (SELECT DISTINCT a.author_id AS src, b.author_id AS dst FROM seats a JOIN seats b USING (_id)),
+reached(author_id, root) AS (
+    SELECT src, src FROM links GROUP BY src HAVING min(dst) = src
+    UNION SELECT dst, root FROM reached JOIN links ON src = author_id WHERE root < dst),
+members AS (SELECT author_id, min(root) AS group_id FROM reached GROUP BY author_id),
+sizes AS (
+    SELECT group_id, count(DISTINCT author_id) AS group_authors, count(DISTINCT _id) AS group_papers
+    FROM members JOIN seats USING (author_id) GROUP BY group_id)
+SELECT author_id, group_id, group_authors, group_papers FROM members JOIN sizes USING (group_id)"""

@@ -57,3 +57,25 @@ def test_the_upsert_command_takes_a_source_folder_a_table_and_keys(spark, awkwar
     )
     stored = CurrentPublications(spark, str(tmp_path / "table")).read().select("_id", "line_id")
     assert_same_rows(stored, streams.warehouse_stream_upsert(spark, awkward_dir).select("_id", "line_id"))
+
+
+def test_the_warehouse_loads_whatever_the_conversion_accepts_and_a_rerun_replaces_it(spark, tmp_path, capsys):
+    # Made up for the test; the second record does not fit the schema, and the line is cut on purpose.
+    records = [{"_id": "fits", "authors": [{"_id": "a"}], "keywords": ["k"]}, {"_id": "odd", "venue": "plain"}]
+    (tmp_path / "dump.json").write_text("[\n" + ",\n".join(json.dumps(record, indent=2) for record in records) + "\n]")
+    (tmp_path / "more.jsonl").write_text('{"_id": "more", "authors": [null]}\n\n{"_id": "cu')
+
+    def stored(table, name):
+        return sorted(row[name] for row in spark.read.parquet(str(tmp_path / "warehouse" / table)).collect())
+
+    run("convert-dump", tmp_path / "dump.json", tmp_path / "lines")
+    run("load-warehouse", tmp_path / "lines/status=accepted", tmp_path / "warehouse")
+    assert stored("fact", "_id") == ["fits"] and json.loads(*stored("quarantine", "raw_text")) == records[1]
+
+    sources = "--dump-files", tmp_path / "dump.json", "--json-lines", tmp_path / "more.jsonl"
+    run("load-raw", tmp_path / "warehouse", *sources)
+    assert stored("fact", "_id") == ["fits", "more"] and len(stored("quarantine", "raw_text")) == 2
+
+    capsys.readouterr()
+    run("preview", tmp_path / "more.jsonl", "--records", 1)
+    assert set(PUBLICATION.names) <= set(capsys.readouterr().out.split())

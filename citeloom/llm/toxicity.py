@@ -71,7 +71,8 @@ def lexicon_model(weights: dict[str, float] | None = None) -> ToxicityModel:
     """A model that needs no labels, from terms with weights between 0 and 1, by default the ``SEED_TERMS``."""
     weights = dict.fromkeys(SEED_TERMS, _SEED_WEIGHT) if weights is None else weights
     terms = sorted(weights, key=lambda term: (-weights[term], term))
-    return ToxicityModel(terms, np.outer([weights[term] for term in terms], _WEIGHT_PER_EDIT ** np.arange(MAX_EDITS + 1)))
+    by_edits = _WEIGHT_PER_EDIT ** np.arange(MAX_EDITS + 1)
+    return ToxicityModel(terms, np.outer([weights[term] for term in terms], by_edits))
 
 
 class _Tokens(NamedTuple):
@@ -123,6 +124,14 @@ def _context_weights(tokens: _Tokens, hits: np.ndarray, row: np.ndarray) -> np.n
     return np.where((distance == 1) & has_cue(ADDRESSING_WORDS, CUE_WORDS), ADDRESSED_WEIGHT, distance)
 
 
+def _nth_use(codes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """For each hit, how often its document has used the same word up to and including it."""
+    keys = row << 32 | codes
+    order, uses = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int64)
+    uses[order] = np.arange(len(keys)) - np.searchsorted(keys[order], keys[order]) + 1
+    return uses
+
+
 def _evidence(text: Column, model: ToxicityModel) -> Column:
     """A struct of a text's ``features`` for the logistic model and its counts of hits and of mere mentions."""
     trie, ordinary = LexiconTrie(model.terms), pa.array(model.ordinary, pa.string())
@@ -135,8 +144,10 @@ def _evidence(text: Column, model: ToxicityModel) -> Column:
         hits = np.flatnonzero((term != NO_TERM)[tokens.codes])
         row = np.searchsorted(tokens.words.bounds, hits, "right") - 1
         context = _context_weights(tokens, hits, row)
+        # Repeating a doubtful word adds less and less, while a sure one keeps counting.
+        strength = weights[term, edits][tokens.codes[hits]] ** _nth_use(tokens.codes[hits], row)
         # Whole thousandths add up exactly, so a score does not depend on the other documents of its slab.
-        evidence = np.rint(1000 * weights[term, edits][tokens.codes[hits]] * context)
+        evidence = np.rint(1000 * strength * context)
 
         running, peak = np.append(0, np.cumsum(evidence)), np.zeros(len(slab))
         window_end = np.searchsorted(hits, np.minimum(hits + PEAK_WORDS, tokens.words.bounds[row + 1]))

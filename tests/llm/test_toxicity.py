@@ -52,6 +52,12 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     assert [row.n_mentions for row in rows] == [0] * 5 + [1] * 5 + [0]
 
 
+def test_repeating_a_doubtful_word_does_not_make_a_text_toxic(spark):
+    # Made-up terms.
+    model, texts = toxicity.lexicon_model({"meh": 0.1, "grr": 0.95}), [(1, "meh " * 200), (2, "grr " * 200)]
+    assert_same_rows(toxicity.drop_toxic(frame(spark, texts), model), texts[:1])
+
+
 def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(spark):
     # The insult is made up for the test.
     documents = [*ODD_DOCUMENTS, *UNRULY_ROWS, (99, LONG_DOCUMENT[1] + " you stupid idiot, you moron")]

@@ -148,13 +148,18 @@ def _calibrated_window(sample: pa.Table, points: DataFrame, ranks: DataFrame, k:
 
 
 def _search_windows(points: DataFrame, ranks: DataFrame, total: int, window: int, keep: int) -> DataFrame:
-    """Cut the curves into blocks of ranks, and send each query to the blocks that its window touches."""
-    size = min(max(window, _SMALLEST_BLOCK), _LARGEST_BLOCK)
-    tasks, block = task_count(points.sparkSession), ["curve", "block"]
-    indexed = ranks.join(points.drop("asked", "ids"), "point").withColumn("block", F.expr(f"place div {size}"))
+    """Cut the curves into blocks of ranks, and send each query to the blocks that its window touches.
+
+    If windows are so wide that a block would get more queries than it can hold, they come in several waves.
+    """
+    size, queries = min(max(window, _SMALLEST_BLOCK), _LARGEST_BLOCK), points.where("asked").select("point", "vector")
+    waves = (2 * window + size) * queries.count() // (total * _LARGEST_BLOCK) + 1
+    tasks, block = task_count(points.sparkSession), ["curve", "block", "wave"]
+    indexed = ranks.join(points.select("point", "vector"), "point").withColumn("block", F.expr(f"place div {size}"))
+    indexed = indexed.withColumn("wave", F.explode(F.sequence(F.lit(0), F.lit(waves - 1))))
     touched = f"sequence(greatest(place - {window}, 0) div {size}, least(place + {window}, {total - 1}) div {size})"
-    asking = ranks.join(points.where("asked").select("point", "vector"), "point")
-    asking = asking.select(*(F.col(name).alias(name) for name in asking.columns), F.expr(f"explode({touched}) AS block"))
+    asking = ranks.join(queries, "point").withColumn("block", F.explode(F.expr(touched)))
+    asking = asking.toDF(*asking.columns).withColumn("wave", F.pmod(F.hash("point"), F.lit(waves)))
 
     def search_block(queries: pa.Table, members: pa.Table) -> pa.Table:
         if not len(queries):
@@ -199,9 +204,8 @@ def nearest_neighbours(
         rows = scratch.store(_usable(embeddings, is_query))
         # Of equal vectors only the first k + 1 ids can be an answer: one of them may be the query itself.
         leading = top_per_group(rows, ["vector", "asked"], ["vec_id"], k + 1).groupBy("vector")
-        points = scratch.store(
-            leading.agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"), F.expr("max(asked) asked"))
-        )
+        summary = [F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"), F.max("asked").alias("asked")]
+        points = scratch.store(leading.agg(*summary))
         total = points.count()
         if not total:
             return Search(spark.createDataFrame([], "query_id long, rank int, vec_id long, score double"), 0)

@@ -37,8 +37,8 @@ def keyed_texts(documents: Carried) -> DataFrame:
 
 
 def per_text(runs: DataFrame, *fields: str) -> DataFrame:
-    """One row per text, with its ``runs`` of windows as a list. A text has fewer runs than bytes."""
-    gathered = F.collect_list(F.struct("first", "count", *fields))
+    """One row per text, with its ``runs`` of windows as a list. However often a row is repeated, each is in it once."""
+    gathered = F.collect_set(F.struct("first", "count", *fields))
     return runs.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(gathered.alias("runs"))
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citeloom.llm import queries
+from citeloom.llm import curve_search, queries
 from citeloom.llm.curve_search import hilbert_keys, nearest_neighbours
 from tests.support import assert_same_rows, load
 
@@ -23,7 +23,7 @@ def exact_neighbours(vectors, query_ids, k=5):
 
 def recall(found, expected):
     scores = {(row.query_id, row.vec_id): row.score for row in found.collect()}
-    return np.mean([scores.get((query, other)) == pytest.approx(score, abs=1e-12) for query, _, other, score in expected])
+    return np.mean([abs(scores.get((query, other), 9) - score) < 1e-12 for query, _, other, score in expected])
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 3), (2, 4), (3, 3), (5, 2)])
@@ -40,6 +40,13 @@ def test_sample_embeddings_reach_the_recall(spark, sample_dir):
     assert recall(queries.nearest_embeddings(spark, sample_dir), expected) >= 0.9
 
 
+def test_windows_wider_than_a_block_are_searched_in_waves(spark, monkeypatch):
+    monkeypatch.setattr(curve_search, "_LARGEST_BLOCK", 50)
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(300, 16)).tolist()))
+    search = nearest_neighbours(spark.createDataFrame(list(vectors.items()), VECTORS), F.lit(True), curves=4)
+    assert recall(search.neighbours, exact_neighbours(vectors, vectors)) >= 0.9
+
+
 def test_clustered_vectors_need_narrow_windows_and_unsampled_queries_reach_the_recall(spark):
     chance = np.random.default_rng(0)
     rows = chance.normal(size=(300, 32))[chance.integers(0, 300, 6000)] + 0.3 * chance.normal(size=(6000, 32))

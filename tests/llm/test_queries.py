@@ -1,8 +1,8 @@
 import pytest
 
-from citeloom.llm import queries
+from citeloom.llm import queries, queries_sql
 from tests.llm import brute_force
-from tests.support import assert_same_rows, load
+from tests.support import assert_matches_sql, assert_same_rows, load
 
 
 def pairs(data_dir, table="documents", key="doc_id"):
@@ -28,6 +28,18 @@ def test_contamination_equals_its_definition(spark, sample_dir):
     assert_same_rows(queries.benchmark_contamination(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
+        (queries.passage_dedup, queries_sql.PASSAGE_DEDUP),
+    ],
+    ids=["contamination", "passages"],
+)
+def test_queries_match_their_sql(spark, tiny_dir, query, sql):
+    assert_matches_sql(query(spark, tiny_dir), sql, tiny_dir)
+
+
 def test_packed_sequences_hold_every_token_with_little_padding(spark, sample_dir):
     sequences = queries.packed_sequences(spark, sample_dir).drop("token_ids").collect()
     tokens = sum(map(len, brute_force.token_ids(text for _, text in pairs(sample_dir))))

@@ -50,7 +50,7 @@ class RepairCosts(NamedTuple):
 
 
 class Template(NamedTuple):
-    """How turns are written, by default in ChatML. ``markers`` in a message are broken up, so it cannot forge a turn."""
+    """How turns are written, by default in ChatML. ``markers`` in a message are broken up, so it forges no turn."""
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"

@@ -176,4 +176,5 @@ def drop_contaminated(
     carried = Carried(documents)
     found = _overlaps(carried, benchmark, window_words, gram_words, MAX_FILTER_BITS)
     contaminated = found.where(F.col("hit_spans").isNotNull()).select(*TEXT_KEY)
-    return carried.restore(carried.rows.withColumns(repeats.text_keys(carried)).join(contaminated, TEXT_KEY, "left_anti"))
+    keyed = carried.rows.withColumns(repeats.text_keys(carried))
+    return carried.restore(keyed.join(contaminated, TEXT_KEY, "left_anti"))

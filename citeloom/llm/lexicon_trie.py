@@ -1,8 +1,8 @@
 """Fuzzy look-up of many words in a lexicon: their Levenshtein automata, intersected with the lexicon's trie.
 
 A word's automaton is kept as one bit set for each number of edits ``e``: bit ``i`` says that the letters read so far
-turn into the word's first ``i`` letters with at most ``e`` edits. The trie is walked once, and at each node the automata
-of all words that are still alive take one step together. A branch is left when no automaton can reach its terms.
+turn into the word's first ``i`` letters with at most ``e`` edits. The trie is walked once, and at each node the
+automata of all words that are still alive take one step together. A branch is left when none can reach its terms.
 """
 
 from collections.abc import Sequence

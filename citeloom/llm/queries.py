@@ -1,6 +1,6 @@
 """Each operator with its production settings on a whole table of a data folder.
 
-Operators that produce texts or files are summarised per document by counts and digests, so that two runs can be compared.
+Operators that produce texts or files are summarised per document by counts and digests, so runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -24,7 +24,7 @@ _BLOCKS_AT_ONCE = 512
 
 
 class Coded(NamedTuple):
-    """``count`` ids. Block ``b`` has the words from ``word_offsets[b]`` and the escapes from ``escape_offsets[b]`` on."""
+    """``count`` ids. Block ``b`` begins at word ``word_offsets[b]`` and at escape ``escape_offsets[b]``."""
 
     count: int
     word_offsets: np.ndarray

@@ -112,7 +112,8 @@ def _node_visits(stretches: DataFrame, k: int) -> DataFrame:
             }
             yield pa.record_batch(visits)
 
-    return stretches.select("stretch", "text").mapInArrow(visit_nodes, "node long, edges long, stretch long, offset int")
+    spelled = stretches.select("stretch", "text")
+    return spelled.mapInArrow(visit_nodes, "node long, edges long, stretch long, offset int")
 
 
 def _nonbranching_paths(stretches: DataFrame, k: int, scratch: Scratch) -> DataFrame:

@@ -39,7 +39,8 @@ _NARROWING = 16
 _PAIRS_AT_ONCE = 4096
 _SEGMENT_KEY = ["segment_id", "segment_version"]
 _SEGMENT_COLUMNS = (
-    "id long, version long, repeated boolean, start int, anchor long, segment_id long, segment_version long, text binary"
+    "id long, version long, repeated boolean, start int, anchor long,"
+    " segment_id long, segment_version long, text binary"
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT_TYPE = "struct<kept:binary, spans:array<struct<start:long, end:long>>>"

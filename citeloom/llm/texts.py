@@ -189,4 +189,5 @@ def winnow(grams: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> Run
     run, piece = expand(-((first[heads] - end[tails]) // choices))
     heads, tails = heads[run], tails[run]
     start = first[heads] + piece * choices
-    return Runs(row[heads], start - bounds[row[heads]], np.minimum(end[tails] - start, choices), key[heads], tails > heads)
+    count = np.minimum(end[tails] - start, choices)
+    return Runs(row[heads], start - bounds[row[heads]], count, key[heads], tails > heads)

@@ -14,7 +14,9 @@ from tests.support import load
 TURNS = "conv_id long, turn long, role string, text string"
 LEGAL = re.compile("s?(ua)+")
 # Empty turns needed between two roles, where ^ is the start and $ the end.
-INSERTIONS = {"^s": 0, "^u": 0, "^a": 1, "su": 0, "sa": 1, "ua": 0, "au": 0, "uu": 1, "aa": 1, "s$": 2, "u$": 1, "a$": 0}
+INSERTIONS = {
+    "^s": 0, "^u": 0, "^a": 1, "su": 0, "sa": 1, "ua": 0, "au": 0, "uu": 1, "aa": 1, "s$": 2, "u$": 1, "a$": 0,
+}
 
 
 def cheapest_repair(roles, costs):

@@ -31,7 +31,7 @@ def test_each_kind_of_evidence_decides_when_the_stronger_ones_are_silent(spark,
         ("fr", "https://shop.alpha.example/", None),
         ("de", "http://beispiel.invalid.de", ""),
         ("en", None, '<html lang="tlh">'),
-        ("en", "https://a.example", f"<script>{SENTENCES['de'] * 9}</script>{SENTENCES['en']}<!-- {SENTENCES['fr'] * 9}"),
+        ("en", "a.example", f"<script>{SENTENCES['de'] * 9}</script>{SENTENCES['en']}<!-- {SENTENCES['fr'] * 9}"),
         ("de", "https://b.example", SENTENCES["en"] * 5_000 + "<" * 50_000 + SENTENCES["de"] * 15_000),
     ]
     pages = spark.createDataFrame(crawl + [(at, *case[1:]) for at, case in enumerate(cases)], PAGES)

@@ -44,8 +44,11 @@ def test_the_cover_has_every_difference():
     assert {(left - right) % period for left in cover for right in cover} == set(range(period))
 
 
+PERIODS = [b"\x00", b"ab", b"abc\xff", b"b" * 63 + b"a"]
+
+
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.tuples(st.sampled_from([b"\x00", b"ab", b"abc\xff", b"b" * 63 + b"a"]), st.integers(1, 90)), max_size=6))
+@given(st.lists(st.tuples(st.sampled_from(PERIODS), st.integers(1, 90)), max_size=6))
 def test_buckets_join_up_to_the_suffix_array_despite_long_ties(pieces):
     text = b"".join((piece * times)[:300] for piece, times in pieces)
     buckets = difference_cover.sorted_buckets(np.frombuffer(text, np.uint8), np.arange(len(text)), bucket_size=128)

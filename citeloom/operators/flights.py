@@ -26,22 +26,32 @@ def complete_flights(flights: DataFrame) -> DataFrame:
     return relational.fill_nulls(scheduled, dict.fromkeys(FLIGHT_OUTCOME_COLUMNS, "0"))
 
 
-def labelled_flights(flights: DataFrame) -> DataFrame:
-    """The complete flights whose ``cancelled`` reads as the number 0 or 1, which becomes their ``label``."""
+def with_label(complete: DataFrame) -> DataFrame:
+    """The rows whose ``cancelled`` reads as the number 0 or 1, which becomes their ``label``."""
     text = F.col("cancelled")
     # The usual spellings are recognised without being parsed.
     number = F.when(text.isin("0.0", "0"), 0.0).when(text.isin("1.0", "1"), 1.0).otherwise(parse_number(text))
-    return complete_flights(flights).where(number.isin(0.0, 1.0)).withColumn("label", number.try_cast("int"))
+    return complete.where(number.isin(0.0, 1.0)).withColumn("label", number.try_cast("int"))
+
+
+def labelled_flights(flights: DataFrame) -> DataFrame:
+    """The complete flights that have a ``label``."""
+    return with_label(complete_flights(flights))
+
+
+def outcome_counts(flights: DataFrame) -> DataFrame:
+    """The number of complete ``flights`` of each carrier and outcome: one scan that serves all the reports."""
+    return complete_flights(flights).groupBy("op_carrier", *FLIGHT_OUTCOME_COLUMNS).agg(F.count("*").alias("flights"))
 
 
-def top_carriers(flights: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` carriers with most complete flights, ranked."""
-    return relational.top_groups(complete_flights(flights), "op_carrier", k, count="flight_count")
+def top_carriers(outcomes: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` carriers with most flights among the :func:`outcome_counts`, ranked."""
+    return relational.top_groups(outcomes, "op_carrier", k, count="flight_count", weight="flights")
 
 
-def cancellation_reasons(flights: DataFrame) -> DataFrame:
-    """Complete flights per cancellation code, with each code's percentage. Code ``0`` stands for no reason."""
-    return relational.share_by(complete_flights(flights), "cancellation_code", count="flight_count")
+def cancellation_reasons(outcomes: DataFrame) -> DataFrame:
+    """The :func:`outcome_counts` per cancellation code, with each code's percentage. Code ``0`` is for no reason."""
+    return relational.share_by(outcomes, "cancellation_code", count="flight_count", weight="flights")
 
 
 def carrier_cancellations(flights: DataFrame) -> DataFrame:

@@ -80,20 +80,20 @@ def count_rows(df: DataFrame, conditions: Mapping[str, Column], total: str = "to
     return df.agg(F.count("*").alias(total), *(F.count_if(test).alias(name) for name, test in conditions.items()))
 
 
-def count_by(df: DataFrame, key: str, count: str = "count") -> DataFrame:
-    """The number of rows for each value of ``key``."""
-    return df.groupBy(key).agg(F.count("*").alias(count))
+def count_by(df: DataFrame, key: str, count: str = "count", weight: str | None = None) -> DataFrame:
+    """The number of rows for each value of ``key``. A row counts ``weight`` times if that is given."""
+    return df.groupBy(key).agg((F.sum(weight) if weight else F.count("*")).alias(count))
 
 
-def share_by(df: DataFrame, key: str, count: str = "count") -> DataFrame:
+def share_by(df: DataFrame, key: str, count: str = "count", weight: str | None = None) -> DataFrame:
     """:func:`count_by` with each value's ``percentage`` of all rows, to one decimal."""
-    counts = count_by(df, key, count)
+    counts = count_by(df, key, count, weight)
     return counts.withColumn("percentage", percentage(F.col(count), counts.agg(F.sum(count)).scalar()))
 
 
-def top_groups(df: DataFrame, key: str, k: int = 10, count: str = "count") -> DataFrame:
+def top_groups(df: DataFrame, key: str, k: int = 10, count: str = "count", weight: str | None = None) -> DataFrame:
     """The ``k`` values of ``key`` with most rows, ranked; ties go to the lesser value."""
-    return top_rows(count_by(df, key, count), [F.desc(count), key], k)
+    return top_rows(count_by(df, key, count, weight), [F.desc(count), key], k)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column | str] = ()) -> DataFrame:

@@ -25,20 +25,23 @@ def _draw(df: DataFrame, key: str | None, purpose: str, seed: int) -> Column:
     return keyed_uniform(F.col(key) if key else F.struct(*df.columns), purpose, seed)
 
 
-def class_fractions(df: DataFrame, label: str, target: Target = "half") -> DataFrame:
+def class_fractions(df: DataFrame, label: str, target: Target = "half", weight: str | None = None) -> DataFrame:
     """Each class's ``count``, the ``target`` size of a class, and the ``fraction`` (at most 1) that gets it there.
 
     The target is half of all rows, which only trims a class that dominates, or the size of the smallest class.
     """
     sizes = {"half": F.call_function("div", F.sum("count"), F.lit(2)), "minority": F.min("count")}
-    counts = count_by(df, label)
+    counts = count_by(df, label, weight=weight)
     aimed = counts.withColumn("target", counts.agg(sizes[target]).scalar())
     return aimed.withColumn("fraction", F.least(F.col("target") / F.col("count"), F.lit(1.0)))
 
 
-def fractions_by_class(df: DataFrame, label: str, target: Target = "half") -> dict[object, float]:
+def fractions_by_class(
+    df: DataFrame, label: str, target: Target = "half", weight: str | None = None
+) -> dict[object, float]:
     """:func:`class_fractions` as the mapping that :func:`stratified_sample` takes."""
-    return dict(collect_bounded(class_fractions(df, label, target).select(label, "fraction"), MAX_CLASSES, "classes"))
+    fractions = class_fractions(df, label, target, weight)
+    return dict(collect_bounded(fractions.select(label, "fraction"), MAX_CLASSES, "classes"))
 
 
 def stratified_sample(

@@ -15,8 +15,10 @@ from citeloom.operators.flights import (
     ROUTE_FEATURES,
     cancellation_reasons,
     labelled_flights,
+    outcome_counts,
     select_flight_columns,
     top_carriers,
+    with_label,
 )
 from citeloom.operators.scaling import spread
 from citeloom.plans.flights import read_labelled_flights
@@ -48,8 +50,8 @@ def train_models(
     rebuilds the same test set. The default features include the cancellation code, which gives the label away; pass
     ``ROUTE_FEATURES`` for models that can be used before a flight.
     """
-    spark = flights.sparkSession
-    recipe = (list(features), sampling.fractions_by_class(labelled_flights(flights), "label"), seed)
+    spark, outcomes = flights.sparkSession, materialize(outcome_counts(flights), "flight-outcomes")
+    recipe = (list(features), sampling.fractions_by_class(with_label(outcomes), "label", weight="flights"), seed)
     sample = _split_sample(flights, *recipe)
     train, test = (sample.where(F.col("split") == part) for part in ("train", "test"))
 
@@ -62,8 +64,8 @@ def train_models(
         [
             lambda: classification.fit_classifiers(train, fit_encoding(sample, features, "weight")),
             lambda: sink_parquet(inline_table(spark, [recipe], _RECIPE), f"{folder}/recipe"),
-            lambda: sink_parquet(top_carriers(flights), f"{folder}/reports/top_carriers"),
-            lambda: sink_parquet(cancellation_reasons(flights), f"{folder}/reports/cancellation_reasons"),
+            lambda: sink_parquet(top_carriers(outcomes), f"{folder}/reports/top_carriers"),
+            lambda: sink_parquet(cancellation_reasons(outcomes), f"{folder}/reports/cancellation_reasons"),
         ],
     )
     results = run_together(spark, [partial(keep, *named) for named in models.items()])

@@ -13,12 +13,12 @@ def read_labelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten carriers with most flights."""
-    return flights.top_carriers(read_table(spark, data_dir, "flights"))
+    return flights.top_carriers(flights.outcome_counts(read_table(spark, data_dir, "flights")))
 
 
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per cancellation code, and each code's percentage."""
-    return flights.cancellation_reasons(read_table(spark, data_dir, "flights"))
+    return flights.cancellation_reasons(flights.outcome_counts(read_table(spark, data_dir, "flights")))
 
 
 def carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:

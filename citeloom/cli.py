@@ -123,7 +123,8 @@ def load_warehouse(spark: SparkSession, publications: str, output: str) -> None:
 @command
 def load_raw(spark: SparkSession, output: str, *, dump_files: list[str] = (), json_lines: list[str] = ()) -> DataFrame:
     """Load the warehouse straight from dumps and JSON Lines files, and show what went to its quarantine."""
-    return warehouse.load_raw_input(dumps.pieces_of_files(spark, dump_files), feed.scan_lines(spark, json_lines), output)[1]
+    pieces, lines = dumps.pieces_of_files(spark, dump_files), feed.scan_lines(spark, json_lines)
+    return warehouse.load_raw_input(pieces, lines, output)[1]
 
 
 @command
@@ -196,7 +197,14 @@ def cluster(spark: SparkSession, corpus: str, output: str, *, min_k: int = 2, ma
 
 @command
 def assign(
-    spark: SparkSession, publications: str, lexicon: str, word_model: str, model: str, output: str, *, k: int = BASELINE_K
+    spark: SparkSession,
+    publications: str,
+    lexicon: str,
+    word_model: str,
+    model: str,
+    output: str,
+    *,
+    k: int = BASELINE_K,
 ) -> DataFrame:
     """Place publications into the clusters of a saved k-means model, this library's or MLlib's, without fitting."""
     words = Tokenizer(scan_parquet(spark, lexicon)), WordModel.load(spark, word_model)

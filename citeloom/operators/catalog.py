@@ -40,9 +40,9 @@ def match_venues(
     """Add ``entry_id``, ``venue`` and ``similarity`` of the first entry with a venue and a similar enough title.
 
     The similarity is exact, by edit distance. Which entries are compared is approximate: all that share a band of
-    MinHashes of character trigrams with the title. A larger catalog gets wider bands, which keeps chance pairs rare, and
-    as many more of them as it takes to keep the same recall at the threshold. A title's answer depends on that title
-    and the catalog alone.
+    MinHashes of character trigrams with the title. A larger catalog gets wider bands, which keeps chance pairs rare,
+    and as many more of them as it takes to keep the same recall at the threshold. A title's answer depends on that
+    title and the catalog alone.
     """
     text, width = F.lower("title").alias("text"), band_width(catalog.count())
     entries = (

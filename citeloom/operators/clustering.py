@@ -108,7 +108,9 @@ def _draw_far_from(blocks: DataFrame, known: np.ndarray, wanted: int, seed: Sequ
     return to_matrix(drawn.toArrow()["features"], dimensions)
 
 
-def _weighted_candidates(blocks: DataFrame, per_round: int, seed: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_candidates(
+    blocks: DataFrame, per_round: int, seed: int, dimensions: int
+) -> tuple[np.ndarray, np.ndarray]:
     """k-means||: a summary of all rows by the means and sizes of the groups around drawn candidates."""
     candidates = np.empty((0, dimensions))
     for done in range(DRAWING_ROUNDS):

@@ -181,7 +181,8 @@ def collaboration_groups(publications: DataFrame) -> DataFrame:
         components = connected_components(seats.toDF("src", "dst"), scratch).withColumnRenamed("id", "author_id")
         authors = seats.groupBy(author).agg(F.count_if(author == F.col("first")).alias("papers"))
         members = authors.join(components, "author_id", "left").select(author, group, "papers")
-        sizes = members.groupBy("group_id").agg(F.count("*").alias("group_authors"), F.sum("papers").alias("group_papers"))
+        totals = F.count("*").alias("group_authors"), F.sum("papers").alias("group_papers")
+        sizes = members.groupBy("group_id").agg(*totals)
         return scratch.keep(skew_join(members, sizes, "group_id").select(author, *sizes.columns))
 
 

@@ -60,8 +60,8 @@ class LemmaModel(NamedTuple):
     """Counts from tagged sentences.
 
     ``readings``: how often each ``word`` had each ``tag`` and ``lemma``. ``rules``: the ``share`` of words with an
-    ``ending`` that have a ``tag`` and whose lemma lacks the last ``cut`` letters and has others ``added``. ``contexts``:
-    for a ``neighbour`` on one ``side``, the ``lifts`` by which it makes each tag likelier.
+    ``ending`` that have a ``tag`` and whose lemma lacks the last ``cut`` letters and has others ``added``.
+    ``contexts``: for a ``neighbour`` on one ``side``, the ``lifts`` by which it makes each tag likelier.
     """
 
     readings: DataFrame
@@ -135,7 +135,7 @@ def fit_lemma_model(sentences: DataFrame, scratch: Scratch, min_words: int = MIN
     An ending has rules of its own if ``min_words`` words have it. Tokens without a tag or lemma serve only as context.
     """
     words = F.transform("tokens.word", lambda word: F.lower(word))
-    tokens = F.arrays_zip(*_with_neighbours(words), F.col("tokens.tag").alias("tag"), F.col("tokens.lemma").alias("lemma"))
+    tokens = F.arrays_zip(*_with_neighbours(words), *(F.col(f"tokens.{name}").alias(name) for name in ("tag", "lemma")))
     uses = sentences.select("tokens").dropna().distinct().select(F.inline(tokens)).withColumn("lemma", F.lower("lemma"))
     uses = scratch.store(uses.where(F.col("word").rlike(_WORD) & F.col("lemma").rlike(_WORD) & (F.col("tag") != "")))
     readings = scratch.store(uses.groupBy("word", "tag", "lemma").agg(F.count("*").cast("double").alias("weight")))

@@ -54,11 +54,12 @@ def _stored_ranges(df: DataFrame, order_by: Sequence[str], weight: Column, scrat
     """The rows in sorted ranges, with ``_place`` inside their range and the weight of all earlier ranges."""
     # Range borders come from a random sample, so they are fixed by storing the rows before anything relies on them.
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    rows = scratch.store(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    sizes = rows.groupBy("_range").agg(F.sum(weight).alias("_before"), F.min("_id").alias("_first"))
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    rows = scratch.store(ordered.withColumns(marks))
+    sizes = rows.groupBy("_range").agg(F.sum(weight).alias("_before"), F.min("_serial").alias("_first"))
     before = F.zeroifnull(F.sum("_before").over(Window.orderBy("_range").rowsBetween(*_EARLIER_ROWS)))
     one_row_per_partition = F.broadcast(sizes.withColumn("_before", before))
-    return rows.join(one_row_per_partition, "_range").withColumn("_place", F.col("_id") - F.col("_first"))
+    return rows.join(one_row_per_partition, "_range").withColumn("_place", F.col("_serial") - F.col("_first"))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], scratch: Scratch) -> DataFrame:

@@ -66,7 +66,8 @@ def place_publications(
     if models and k not in models:
         raise ValueError(f"There is no model for k = {k}, only for {sorted(models)}")
     embedded = words.embed(tokenize_corpus(publications if models else publications.limit(0), tokenizer))
-    return sink_parquet(clustering.with_cluster(embedded, models, k).select("_id", "cluster", "squared_distance"), output)
+    placed = clustering.with_cluster(embedded, models, k)
+    return sink_parquet(placed.select("_id", "cluster", "squared_distance"), output)
 
 
 def describe_clusters(articles: DataFrame, tokenizer: Tokenizer, k: int = BASELINE_K, terms: int = 10) -> DataFrame:
@@ -110,7 +111,8 @@ def baseline_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English publication's place among the archive's eight clusters. An unused centre has a row of its own."""
-    folder, fitted = run_folder(spark, "placements"), clustering.kmeans_sweep(_read_articles(spark, data_dir), [BASELINE_K])
+    folder = run_folder(spark, "placements")
+    fitted = clustering.kmeans_sweep(_read_articles(spark, data_dir), [BASELINE_K])
     centres = clustering.save_models(spark, fitted, f"{folder}/model").select("cluster", "centre")
     publications = spread(read_publications(spark, data_dir, *TEXT_FIELDS))
     models = read_tokenizer(spark, data_dir), read_word_model(spark, data_dir)

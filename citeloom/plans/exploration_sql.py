@@ -46,6 +46,6 @@ GROUP BY bin, bin_total, low, span"""
 
 PREVIEW_PUBLICATIONS = """
 SELECT row_number() OVER (ORDER BY _id)::INT AS position, _id, title, abstract,
-       list_transform(authors, lambda a: a.name) AS author_names, venue.raw AS venue_raw, year, n_citation, lang, volume,
-       issue, page_start, page_end, issn, isbn, doi, pdf, fos, keywords, "references", url
+       list_transform(authors, lambda a: a.name) AS author_names, venue.raw AS venue_raw, year, n_citation, lang,
+       volume, issue, page_start, page_end, issn, isbn, doi, pdf, fos, keywords, "references", url
 FROM (FROM publications ORDER BY _id LIMIT 5)"""

@@ -11,6 +11,7 @@ from citeloom.sources.files import Paths, as_list, sink_parquet
 from citeloom.sources.schemas import PUBLICATION
 from citeloom.workspace import Scratch, session_settings
 
+_VARIANT_TYPES = {"BIGINT": "long", "BOOLEAN": "boolean", "STRING": "string", "VOID": "null"}
 _LAST_OF_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
@@ -74,7 +75,7 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
 
 def _node(path: Column, parents: Column, value: Column) -> Column:
     members, elements = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    names = F.map_from_arrays(F.lit(["BIGINT", "BOOLEAN", "STRING", "VOID"]), F.lit(["long", "boolean", "string", "null"]))
+    names = F.map_from_arrays(F.lit(list(_VARIANT_TYPES)), F.lit(list(_VARIANT_TYPES.values())))
     of_scalar = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("double"))
     kind = F.when(members.isNotNull(), "struct").when(elements.isNotNull(), "array").otherwise(of_scalar)
     return F.struct(path.alias("path"), parents.alias("parents"), kind.alias("type"), value.alias("value"))
@@ -95,7 +96,8 @@ def _children(node: Column) -> Column:
 def _sightings(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``path`` with its ``parents`` and the ``type`` of a value there, and without them once per line."""
     root = _node(F.lit(None).cast("string"), F.array().cast("array<string>"), F.try_parse_json("payload"))
-    level = lines.where(is_json_object(F.col("payload"))).select(F.array(root).alias("open"), F.array().alias("counted"))
+    objects = lines.where(is_json_object(F.col("payload")))
+    level = objects.select(F.array(root).alias("open"), F.array().alias("counted"))
     found, sightings = F.col("found"), []
     while True:
         level = scratch.store(

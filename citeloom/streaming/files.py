@@ -40,8 +40,8 @@ class Landing:
 def stream_json(spark: SparkSession, landing: Landing, schema: StructType) -> DataFrame:
     """The lines of the files in the landing folder and below it, except for blank ones.
 
-    Each has its ``text``, its ``source`` (Spark's file metadata) and its ``record``: the line as a struct, or null if it
-    is not one JSON object that fits the schema. No line can stop the stream.
+    Each has its ``text``, its ``source`` (Spark's file metadata) and its ``record``: the line as a struct, or null if
+    it is not one JSON object that fits the schema. No line can stop the stream.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if landing.files_per_batch:

@@ -150,5 +150,6 @@ def test_publications_are_placed_with_a_model_that_mllib_saved(spark, tiny_dir,
     model = KMeans(k=3, seed=1, maxIter=2, initMode="random").fit(embedded)
     model.save(f"{tmp_path}/model")
     words = read_tokenizer(spark, tiny_dir), read_word_model(spark, tiny_dir)
-    placed = clusters.place_publications(read_publications(spark, tiny_dir), *words, f"{tmp_path}/model", f"{tmp_path}/out")
+    new = read_publications(spark, tiny_dir)
+    placed = clusters.place_publications(new, *words, f"{tmp_path}/model", f"{tmp_path}/out")
     assert_same_rows(placed.select("_id", "cluster"), model.transform(embedded).select("_id", "prediction"))

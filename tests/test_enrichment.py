@@ -192,7 +192,8 @@ def test_a_hot_keyword_is_deduplicated_by_author_before_it_is_counted(spark):
 def test_after_a_failure_midway_only_the_open_questions_are_asked(spark, tmp_path, monkeypatch):
     # The service and its answers are made up for the test; no connection is opened.
     services = remote.Services({"gender": "{query}"}, 1, 1000.0, get=lambda url: (200, '{"gender": "unknown"}'))
-    names, folders = [f"Name{letter}" for letter in "abcdefgh"], (str(tmp_path / "searches"), str(tmp_path / "responses"))
+    names = [f"Name{letter}" for letter in "abcdefgh"]
+    folders = str(tmp_path / "searches"), str(tmp_path / "responses")
     records, chances = publications(spark, {"title": "A title", "authors": support.byline(*names)}), [remote.ask]
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(remote, "ask", lambda *arguments: chances.pop()(*arguments))

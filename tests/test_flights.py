@@ -109,9 +109,10 @@ def test_logistic_regression_copes_with_categories_that_separate_the_labels(spar
 
 def scored_tally(spark, routes, kind):
     """Fit a classifier to ``(carrier, origin, flights, cancelled)`` and score the same counts."""
-    counts = [(*route[:2], label, n) for route in routes for label, n in enumerate((route[2] - route[3], route[3])) if n]
+    counts = [(*route, label, n) for *route, total, ones in routes for label, n in enumerate((total - ones, ones))]
     tally = inline_table(spark, counts, "op_carrier string, origin string, label int, weight long")
-    model = classification.fit_classifiers(tally, encoding.fit_encoding(tally, tally.columns[:2], "weight"), [kind])[kind]
+    one_hot = encoding.fit_encoding(tally, ["op_carrier", "origin"], "weight")
+    model = classification.fit_classifiers(tally, one_hot, [kind])[kind]
     return classification.score(tally, model).toPandas()
 
 

@@ -110,7 +110,8 @@ def test_a_stored_index_is_reused_and_tiling_loses_nothing(spark, sample_dir, tm
 
 def test_changed_vectors_are_another_version_of_the_corpus(spark, tmp_path):
     def stored(value):
-        return sink_parquet(inline_table(spark, [("a", [value])], "_id string, features array<double>"), f"{tmp_path}/v")
+        corpus = inline_table(spark, [("a", [value])], "_id string, features array<double>")
+        return sink_parquet(corpus, f"{tmp_path}/v")
 
     assert searches.corpus_version(stored(1.0)) != searches.corpus_version(stored(2.0))
 
@@ -123,7 +124,8 @@ def clustered_articles(spark, count):
 
 
 def share_found(index, spark, vectors, top_n):
-    requests = inline_table(spark, [(n, top_n, vectors[n].tolist()) for n in range(0, 1000, 100)], search.REQUEST_VECTORS)
+    asked = [(n, top_n, vectors[n].tolist()) for n in range(0, 1000, 100)]
+    requests = inline_table(spark, asked, search.REQUEST_VECTORS)
     unit, found = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), index.search(requests).collect()
     bars = {n: np.sort(unit @ unit[n])[-top_n] for n in range(0, 1000, 100)}
     return sum(row.cosim >= bars[row.request_id] - 1e-6 for row in found) / (top_n * len(bars))

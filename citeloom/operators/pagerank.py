@@ -19,7 +19,7 @@ from citeloom.operators.graph import Graph
 from citeloom.operators.relational import union_all
 from citeloom.operators.scaling import collect_bounded, skew_join
 from citeloom.sources.files import sink_parquet
-from citeloom.workspace import cached, materialize, run_folder, side_session
+from citeloom.workspace import Scratch, cached, side_session
 
 RESET = 0.15
 ITERATIONS = 20
@@ -43,20 +43,22 @@ def pagerank(graph: Graph, reset: float = RESET, max_iter: int = ITERATIONS) ->
     edges into relays alone, and a graph without any, such as a bipartite one, needs no loop.
     """
     _require_iterations(max_iter)
-    edges = materialize(graph.edges.select("src", "dst"), "edges")
-    vertices = _numbered(_with_degrees(graph.vertices, edges), "vertices")
-    sends, receives = F.col("out_degree") > 0, F.col("in_degree") > 0
-    senders = vertices.where(sends).select("id", "number", 1 / F.col("out_degree")).toDF("src", "sender", "weight")
-    weighted = skew_join(edges, senders, "src")
+    with Scratch(graph.edges.sparkSession, "pagerank") as scratch:
+        edges = scratch.store(graph.edges.select("src", "dst"))
+        vertices = _numbered(_with_degrees(graph.vertices, edges), scratch)
+        sends, receives = F.col("out_degree") > 0, F.col("in_degree") > 0
+        senders = vertices.where(sends).select("id", "number", 1 / F.col("out_degree")).toDF("src", "sender", "weight")
+        weighted = skew_join(edges, senders, "src")
 
-    if max_iter == 1 or vertices.where(sends & receives).isEmpty():
-        sent = F.sum("weight") * (1.0 if max_iter == 1 else reset)
-        return _scaled_ranks(vertices, weighted.groupBy(F.col("dst").alias("id")).agg(sent.alias("inflow")), reset)
+        if max_iter == 1 or vertices.where(sends & receives).isEmpty():
+            sent = F.sum("weight") * (1.0 if max_iter == 1 else reset)
+            inflow = weighted.groupBy(F.col("dst").alias("id")).agg(sent.alias("inflow"))
+            return _scaled_ranks(vertices, inflow, reset, scratch)
 
-    receivers = vertices.where(receives).select("id", "number", sends).toDF("dst", "receiver", "relayed")
-    links = skew_join(weighted, receivers, "dst").select("sender", "receiver", "weight", "relayed")
-    with _Loop(links) as loop:
-        return _scaled_ranks(vertices, loop.run_over_relays(max_iter, reset), reset)
+        receivers = vertices.where(receives).select("id", "number", sends).toDF("dst", "receiver", "relayed")
+        links = skew_join(weighted, receivers, "dst").select("sender", "receiver", "weight", "relayed")
+        with _Loop(links, scratch) as loop:
+            return _scaled_ranks(vertices, loop.run_over_relays(max_iter, reset), reset, scratch)
 
 
 def citation_pagerank(publications: DataFrame, reset: float = RESET, max_iter: int = ITERATIONS) -> DataFrame:
@@ -67,16 +69,17 @@ def citation_pagerank(publications: DataFrame, reset: float = RESET, max_iter: i
     """
     _require_iterations(max_iter)
     cited = F.col("references")
-    papers = _numbered(publications.withColumn("references", distinct_values(cited)).distinct(), "papers")
-    citations = papers.select("number", F.explode(cited)).toDF("sender", "_id")
-    receivers = papers.select("_id", "number", F.size(cited) > 0).toDF("_id", "receiver", "relayed")
-    # A sender's links all come from one record, which bounds the window.
-    weight = 1 / F.count("*").over(Window.partitionBy("sender"))
-    with _Loop(skew_join(citations, receivers, "_id").drop("_id").withColumn("weight", weight)) as loop:
-        inflow = loop.run_over_relays(max_iter, reset)
-    cited_by = loop.stored_links.groupBy(F.col("receiver").alias("number")).agg(F.count("*").alias("cited_by"))
-    counted = papers.drop("references").join(cited_by, "number", "left").fillna({"cited_by": 0})
-    return _scaled_ranks(counted, inflow, reset)
+    with Scratch(publications.sparkSession, "pagerank") as scratch:
+        papers = _numbered(publications.withColumn("references", distinct_values(cited)).distinct(), scratch)
+        citations = papers.select("number", F.explode(cited)).toDF("sender", "_id")
+        receivers = papers.select("_id", "number", F.size(cited) > 0).toDF("_id", "receiver", "relayed")
+        # A sender's links all come from one record, which bounds the window.
+        weight = 1 / F.count("*").over(Window.partitionBy("sender"))
+        with _Loop(skew_join(citations, receivers, "_id").drop("_id").withColumn("weight", weight), scratch) as loop:
+            inflow = loop.run_over_relays(max_iter, reset)
+        cited_by = loop.stored_links.groupBy(F.col("receiver").alias("number")).agg(F.count("*").alias("cited_by"))
+        counted = papers.drop("references").join(cited_by, "number", "left").fillna({"cited_by": 0})
+        return _scaled_ranks(counted, inflow, reset, scratch)
 
 
 def rank_by_influence(graph: Graph, vertex_type: str | None = None) -> DataFrame:
@@ -103,19 +106,21 @@ def coauthor_pagerank(publications: DataFrame, reset: float = RESET, max_iter: i
     number of authorships, however long the bylines are.
     """
     _require_iterations(max_iter)
-    papers = _numbered(_bylines(publications).select("team"), "bylines")
-    seats = papers.select(F.explode("team"), "number", F.size("team") - 1).toDF("id", "via", "partners")
-    is_joint = F.col("partners") > 0
-    degrees = seats.groupBy("id").agg(F.sum("partners").alias("out_degree"), F.count_if(is_joint).alias("joint"))
-    authors = _numbered(degrees, "authors")
-
-    connected = authors.where(F.col("out_degree") > 0).withColumn("outward", 1 / F.col("out_degree"))
-    through_papers = skew_join(seats.where(is_joint), connected, "id").select("number", "via", "outward", F.lit(1.0))
-    own_paths = connected.select("number", -1 - F.col("number"), "outward", -F.col("joint"))
-    with _Loop(through_papers.union(own_paths).toDF("author", "via", "outward", "homeward")) as loop:
-        halves = [loop.links.select("author", "via", "outward"), loop.links.select("via", "author", "homeward")]
-        hops = [loop.hop(half.toDF("sender", "receiver", "weight")) for half in halves]
-        return _scaled_ranks(authors.drop("joint"), loop.run([hops] * max_iter, reset), reset)
+    with Scratch(publications.sparkSession, "pagerank") as scratch:
+        papers = _numbered(_bylines(publications).select("team"), scratch)
+        seats = papers.select(F.explode("team"), "number", F.size("team") - 1).toDF("id", "via", "partners")
+        is_joint = F.col("partners") > 0
+        degrees = seats.groupBy("id").agg(F.sum("partners").alias("out_degree"), F.count_if(is_joint).alias("joint"))
+        authors = _numbered(degrees, scratch)
+
+        connected = authors.where(F.col("out_degree") > 0).withColumn("outward", 1 / F.col("out_degree"))
+        joint_seats = skew_join(seats.where(is_joint), connected, "id")
+        through_papers = joint_seats.select("number", "via", "outward", F.lit(1.0))
+        own_paths = connected.select("number", -1 - F.col("number"), "outward", -F.col("joint"))
+        with _Loop(through_papers.union(own_paths).toDF("author", "via", "outward", "homeward"), scratch) as loop:
+            halves = [loop.links.select("author", "via", "outward"), loop.links.select("via", "author", "homeward")]
+            hops = [loop.hop(half.toDF("sender", "receiver", "weight")) for half in halves]
+            return _scaled_ranks(authors.drop("joint"), loop.run([hops] * max_iter, reset), reset, scratch)
 
 
 def _require_iterations(max_iter: int) -> None:
@@ -127,9 +132,9 @@ def _bylines(publications: DataFrame) -> DataFrame:
     return publications.select("_id", distinct_values(F.col("authors._id")).alias("team")).distinct()
 
 
-def _numbered(df: DataFrame, purpose: str) -> DataFrame:
+def _numbered(df: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows with a unique ``number``. It is stored with them, so it stays the same if a later task runs again."""
-    return materialize(df.withColumn("number", F.monotonically_increasing_id()), purpose)
+    return scratch.store(df.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _with_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -144,10 +149,10 @@ def _rank_from_inflow(reset: float) -> Column:
     return reset + (1 - reset) * F.zeroifnull("inflow")
 
 
-def _scaled_ranks(vertices: DataFrame, inflow: DataFrame, reset: float) -> DataFrame:
+def _scaled_ranks(vertices: DataFrame, inflow: DataFrame, reset: float, scratch: Scratch) -> DataFrame:
     """``vertices`` with their final ``pagerank``, from an ``inflow`` table whose first column identifies them."""
     ranks = vertices.join(inflow, inflow.columns[0], "left").withColumn("pagerank", _rank_from_inflow(reset))
-    ranks = materialize(ranks.drop("inflow", "number"), "ranks")
+    ranks = scratch.keep(ranks.drop("inflow", "number"))
     return ranks.withColumn("pagerank", F.col("pagerank") / ranks.select(F.avg("pagerank")).first()[0])
 
 
@@ -179,9 +184,9 @@ class _Hop:
 class _Loop(ExitStack):
     """Stores links, opens them as ``links`` in a session that suits the loop, and holds the cached hops until exit."""
 
-    def __init__(self, links: DataFrame) -> None:
+    def __init__(self, links: DataFrame, scratch: Scratch) -> None:
         super().__init__()
-        self.caller, path = links.sparkSession, run_folder(links.sparkSession, "links")
+        self.caller, self.scratch, path = links.sparkSession, scratch, scratch.new_path()
         self.stored_links = sink_parquet(links, path)
         self.link_count = self.stored_links.count()
         busy_cores = min(self.caller.sparkContext.defaultParallelism, self.link_count // MIN_LINKS_PER_PARTITION)
@@ -207,9 +212,9 @@ class _Loop(ExitStack):
         inflow, hops_since_checkpoint = None, 0
         for first, *others in iterations:
             if hops_since_checkpoint >= HOPS_PER_CHECKPOINT:
-                inflow, hops_since_checkpoint = materialize(inflow.toDF("number", "inflow"), "inflow"), 0
+                inflow, hops_since_checkpoint = self.scratch.store(inflow.toDF("number", "inflow")), 0
             inflow = first.send(inflow, start if inflow is None else rank)
             for hop in others:
                 inflow = hop.send(inflow, relay)
             hops_since_checkpoint += 1 + len(others)
-        return materialize(inflow.toDF("number", "inflow"), "inflow", self.caller)
+        return self.scratch.store(inflow.toDF("number", "inflow"), self.caller)

@@ -9,7 +9,7 @@ from citeloom.sources import feed
 from citeloom.sources.files import sink_parquet
 from citeloom.sources.tables import read_publications, read_table
 from citeloom.streaming.publications import CurrentPublications
-from citeloom.workspace import materialize, run_folder
+from citeloom.workspace import Scratch, run_folder
 
 HISTORY_COLUMNS = ("_id", "version", "valid_from", "valid_to", "is_current", "title", "n_citation")
 
@@ -27,9 +27,10 @@ def merge_feed(publications: DataFrame, lines: DataFrame, folder: str, batch_nam
 
 def store_history(publications: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Overwrite ``output`` with every version of every publication, loaded or fed, with all its fields."""
-    records = materialize(feed.accepted_records(feed.parse_records(lines)), "feed-records")
-    loaded = merge.first_versions(publications.distinct())
-    return sink_parquet(merge.scd2_merge(loaded, records, ["_id"], "changed_at", ["arrived_at", "line_id"]), output)
+    with Scratch(publications.sparkSession, "feed-records") as scratch:
+        records = scratch.store(feed.accepted_records(feed.parse_records(lines)))
+        loaded = merge.first_versions(publications.distinct())
+        return sink_parquet(merge.scd2_merge(loaded, records, ["_id"], "changed_at", ["arrived_at", "line_id"]), output)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

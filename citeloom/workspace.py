@@ -88,12 +88,16 @@ class Scratch:
         file_system, made = paths.resolve(self._spark, self._folder)
         file_system.delete(made, True)
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once into a table that lasts until the end of the block."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+    def new_path(self) -> str:
+        """An unused path that goes with the block."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, df: DataFrame, session: SparkSession | None = None) -> DataFrame:
+        """Compute ``df`` once into a table that lasts until the end of the block; read it in ``session`` if given."""
+        path = self.new_path()
         with session_settings(df.sparkSession, FREEING_SHUFFLES):
             df.write.options(**SCRATCH_TABLE_OPTIONS).parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        return (session or df.sparkSession).read.schema(df.schema).parquet(path)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute the job's result into a table that outlasts the block."""

@@ -1,6 +1,8 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library, inside tasks."""
 
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -10,15 +12,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from citeloom.llm.texts import NOT_WHITE_SPACE, find_words, in_class, offsets, slabs, slices, spell, text_bytes
+from citeloom.llm.texts import NOT_WHITE_SPACE, find_words, in_class, slabs, slices, spell, text_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 CACHED_WORDS = 650_000
 
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
-_SPACING_PROBE = " Two  words,\tthen\nit's 3.5 -\r\nété\x0b&\x0cend \x01 "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha() and len(letter.lower()) == 1]
+_PROBE = " Two  words,\tTHEN\nit's 3.5 -\r\nÉté?!\x0b&\x0cunbelievably Straße. camelCase### a1 end: "
 
 
 def default_tokenizer_path() -> str:
@@ -26,32 +27,54 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are just those of its words, one word after the other."""
-    whole, separator, *words = _encode(tokenizer, [_SPACING_PROBE, _SEPARATOR, *_SPACING_PROBE.split()])
-    return tokenizer.pre_tokenizer is not None and len(separator) == 1 and whole == list(chain.from_iterable(words))
+class _WordIds(dict):
+    """The packed ids of words, worked out on first use, for tokenizers that treat each word on its own.
 
+    Most of a tokenizer's time goes into normalising and splitting. A word of Latin letters is one piece, and its
+    spelling for the model follows letter by letter, so it is handed to the model directly.
+    """
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """The packed ids of each word. One call for all is faster; a separator tells where each word's ids end."""
-    spelled = [word.decode(errors="replace") for word in words]
-    ids, (separator,) = _encode(tokenizer, [f" {_SEPARATOR} ".join([*spelled, ""]), _SEPARATOR])
-    ids = np.array(ids, np.int32)
-    ends = (4 * np.flatnonzero(ids == separator)).tolist()
-    if len(ends) != len(words):
-        return [np.array(own, np.int32).tobytes() for own in _encode(tokenizer, spelled)]
-    packed = ids.tobytes()
-    return [packed[start + 4 : end] for start, end in zip([-4, *ends], ends)]
+    def __init__(self, tokenizer: Tokenizer):
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        pieces = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter)) for letter in _LATIN_LETTERS}
+        self._spelling = {ord(letter): own[0][0] for letter, own in pieces.items() if len(own) == 1}
+        self._plain = re.compile(f"([{''.join(map(chr, self._spelling))}]+)([!#$%&*,.:;?]*)").fullmatch
+        self._tokenizer, self._merge, self._ignores_case = tokenizer, tokenizer.model.tokenize, normalize("A") == "a"
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = self._plain(text := word.decode(errors="replace"))
+        if not plain:
+            ids = array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        elif self._ignores_case and word.lower() != word:
+            ids = self[word.lower()]
+        else:
+            ids = array("i", [token.id for token in self._merge(text.translate(self._spelling))]).tobytes()
+        self[word] = ids
+        return ids
+
+    @classmethod
+    def if_faithful(cls, tokenizer: Tokenizer) -> "_WordIds | None":
+        """None unless going word by word gives the tokenizer's own ids on a mixed text with all its added tokens."""
+        if tokenizer.pre_tokenizer is None:
+            return None
+        added = (f"{token.content} x{token.content}." for token in tokenizer.get_added_tokens_decoder().values())
+        words, probe = cls(tokenizer), " ".join([_PROBE, "".join(_LATIN_LETTERS), *added])
+        whole = array("i", tokenizer.encode(probe, add_special_tokens=False).ids).tobytes()
+        return words if whole == b"".join(words[word] for word in probe.encode().split()) else None
+
+    def make_room(self) -> None:
+        """Common words come early, so the latest are forgotten."""
+        if len(self) > CACHED_WORDS:
+            while len(self) > CACHED_WORDS * 3 // 4:
+                self.popitem()
 
 
 class DocumentEncoder:
     """Turns batches of ``(doc_id, text)`` into ``(doc_id, ids)``, with ``end_id`` after each text. Null is empty.
 
-    The tokenizer file is read where the job is submitted and is broadcast. If the tokenizer drops white space, each
+    The tokenizer file is read where the job is submitted and is broadcast. If the tokenizer goes word by word, each
     Python worker remembers the ids of up to ``CACHED_WORDS`` words, which spares it most of the merging.
     """
 
@@ -67,7 +90,7 @@ class DocumentEncoder:
             tokenizer = Tokenizer.from_str(state["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            state.update(tokenizer=tokenizer, words={} if _drops_white_space(tokenizer) else None)
+            state.update(tokenizer=tokenizer, words=_WordIds.if_faithful(tokenizer))
         return state
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +99,7 @@ class DocumentEncoder:
             if state["words"] is None:
                 ids, ends = _ids_by_text(state["tokenizer"], slab["text"])
             else:
-                ids, ends = _ids_by_word(state["tokenizer"], slab["text"], state["words"])
+                ids, ends = _ids_by_word(state["words"], slab["text"])
             bounds = np.append(0, ends + np.arange(1, len(ends) + 1))
             lists = pa.ListArray.from_arrays(bounds, np.insert(ids, ends, self._end_id))
             yield pa.record_batch({"doc_id": slab["doc_id"], "ids": lists})
@@ -84,25 +107,17 @@ class DocumentEncoder:
 
 def _ids_by_text(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    lists = _encode(tokenizer, [text.decode(errors="replace") for text in texts])
+    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
+    lists = [encoding.ids for encoding in encodings]
     return np.fromiter(chain.from_iterable(lists), np.int32), np.cumsum([len(ids) for ids in lists])
 
 
-def _ids_by_word(tokenizer: Tokenizer, column: pa.Array, known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _ids_by_word(known: _WordIds, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = text_bytes(column)
     words = find_words(texts, in_class(texts.data, NOT_WHITE_SPACE))
     coded = spell(texts.data, words.starts, words.ends).dictionary_encode()
-    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(known.get, vocabulary))
-    new = [code for code, ids in enumerate(packed) if ids is None]
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        codes = new[start : start + _WORDS_PER_CALL]
-        for code, ids in zip(codes, _encode_words(tokenizer, [vocabulary[code] for code in codes])):
-            packed[code] = known[vocabulary[code]] = ids
-    if len(known) > CACHED_WORDS:
-        # Common words come early, so the latest make room.
-        while len(known) > CACHED_WORDS * 3 // 4:
-            known.popitem()
+    packed = list(map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+    known.make_room()
     spelled = text_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
     return spelled.data.view(np.int32), spelled.bounds[words.bounds[1:]] // 4
 

@@ -1,5 +1,6 @@
 """The operators' results by their plain definitions, for ``(doc_id, text)`` pairs that fit in memory."""
 
+import functools
 import hashlib
 import random
 import re
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 
 from citeloom.llm.tokenizing import default_tokenizer_path
 
+load_tokenizer = functools.cache(Tokenizer.from_file)
+
 
 def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
@@ -99,7 +102,7 @@ def simhash_groups(documents, distance=2):
 
 
 def token_ids(texts, tokenizer_path=None):
-    tokenizer = Tokenizer.from_file(tokenizer_path or default_tokenizer_path())
+    tokenizer = load_tokenizer(tokenizer_path or default_tokenizer_path())
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 

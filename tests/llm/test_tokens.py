@@ -2,18 +2,21 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citeloom.llm import packing, simple8b, token_files
+from citeloom.llm import packing, simple8b, token_files, tokenizing
 from tests.llm.brute_force import token_ids
 from tests.llm.corpora import LONG_DOCUMENT, ODD_DOCUMENTS, UNRULY_ROWS, frame
-from tests.support import assert_same_rows
+
+WIDTHS_AND_COUNTS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), min_size=1, max_size=8)
+TEXT_PIECES = st.sampled_from([*" ,.'sJé1\n\xa0\u030c", "<|endoftext|>"]) | st.characters(max_codepoint=0x3FF)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), min_size=1, max_size=8), st.integers(0, 32), st.data())
+@given(WIDTHS_AND_COUNTS, st.integers(0, 32), st.data())
 def test_any_range_of_coded_ids_comes_back(stretches, escape_bits, data):
     chance = np.random.default_rng(0)
     ids = np.concatenate([[2**bits - 1, *chance.integers(0, 2**bits, count)] for bits, count in stretches])
@@ -31,9 +34,22 @@ def test_small_ids_pack_densely_and_an_outlier_is_escaped():
     assert coded.escapes.tolist() == ids[::50].tolist()
 
 
+@pytest.fixture(scope="module")
+def encoder(spark):
+    return tokenizing.DocumentEncoder(spark)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(TEXT_PIECES).map("".join))
+def test_remembered_words_give_the_tokenizers_own_ids(encoder, text):
+    (batch,) = encoder([pa.record_batch({"doc_id": [0], "text": [text]})])
+    assert batch["ids"].to_pylist() == token_ids([text])
+
+
 @pytest.mark.parametrize("tokenizer", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_files_give_odd_rows_back_in_id_order(spark, tmp_path, tokenizer):
-    documents, path = [*ODD_DOCUMENTS, LONG_DOCUMENT, *UNRULY_ROWS], os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+    documents = [*ODD_DOCUMENTS, LONG_DOCUMENT, *UNRULY_ROWS]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
     token_files.write_token_files(frame(spark, documents, True), f"{tmp_path}/ids", path, tokens_per_file=300)
     rows = sorted(token_files.read_token_files(spark, f"{tmp_path}/ids").collect(), key=lambda row: row.start)
 

@@ -36,6 +36,7 @@ BITS = 64
 
 _HISTOGRAM_BITS = 11
 _ROWS_AT_ONCE = 1 << 18
+_VOTES_AT_ONCE = 1 << 15
 _SIGNATURE = ["part", "signature"]
 
 
@@ -57,7 +58,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from citeloom.llm.frames import Carried, slab_column
 from citeloom.llm.lexicon_trie import MAX_EDITS, MAX_TERM_LETTERS, NO_TERM, STEM_MARK, LexiconTrie
 from citeloom.llm.texts import Words, byte_class, expand, find_words, in_class, slabs, spell, text_bytes
-from citeloom.operators.scaling import task_count
+from citeloom.operators.scaling import deal_out
 from citeloom.workspace import Scratch
 
 MAX_TRAINING_ROWS = 20_000
@@ -275,7 +275,7 @@ def fit_toxicity_model(
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.select(F.make_valid_utf8("text").alias("text"), "toxic")
     with Scratch(spark, "toxicity") as scratch:
-        sample = scratch.store(sample.repartition(task_count(spark), "text").distinct())
+        sample = scratch.store(deal_out(sample.distinct()))
         counts = scratch.store(_term_counts(sample))
         words = counts.where(~F.col("term").endswith(STEM_MARK))
         model = _learn_misspellings(lexicon_model(_learn_terms(counts, words, seeds, max_terms)), words)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.frames import shard_count
-from citeloom.llm.texts import expand, offsets, slices
+from citeloom.llm.texts import expand, offsets, slices, spell, text_bytes
 from citeloom.llm.tokenizing import END_ID, DocumentEncoder, loads
 
 CAPACITIES = (512, 1024, 2048, 4096)
@@ -24,6 +24,7 @@ TEXT_BYTES_PER_SHARD = 1 << 22
 _OVERHEAD_TOKENS = 64
 _ATTENTION_BREAK_EVEN = 49_152
 _TOKENS_PER_BATCH = 1 << 19
+_ID_BYTES = 4
 _SEQUENCE_COLUMNS = (
     "sequence_id long, capacity int, n_tokens int, doc_ids array<long>, doc_starts array<long>, lengths array<int>,"
     " token_ids array<int>"
@@ -61,11 +62,18 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[i
 
 
 def _cut_to_fit(documents: pa.RecordBatch, longest: int) -> pa.RecordBatch:
+    """The pieces of documents, with their ids ``packed`` as bytes, which Spark moves much faster than lists."""
     lengths = documents["ids"].value_lengths().to_numpy()
     row, piece = expand(-(-lengths // longest))
-    sizes = np.minimum(lengths[row] - piece * longest, longest)
-    ids = pa.ListArray.from_arrays(offsets(sizes), documents["ids"].flatten())
-    return pa.record_batch({"doc_id": documents["doc_id"].take(row), "doc_start": piece * longest, "ids": ids})
+    bounds = _ID_BYTES * offsets(np.minimum(lengths[row] - piece * longest, longest))
+    packed = spell(documents["ids"].flatten().to_numpy().view(np.uint8), bounds[:-1], bounds[1:]).cast(pa.binary())
+    return pa.record_batch({"doc_id": documents["doc_id"].take(row), "doc_start": piece * longest, "packed": packed})
+
+
+def _unpacked(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    data, bounds = text_bytes(pieces["packed"])
+    ids = pa.ListArray.from_arrays(bounds // _ID_BYTES, data.view(np.int32))
+    return pieces.drop_columns("packed").append_column("ids", ids)
 
 
 def _sequences(pieces: pa.RecordBatch, costs: Mapping[int, float], first_id: int) -> pa.RecordBatch:
@@ -117,13 +125,13 @@ def pack_documents(
     def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Only masses of repeated rows can make a shard exceed one load.
         next_id = key[0].as_py() << 32
-        for load in loads(batches, 2 * text_bytes_per_shard):
+        for load in loads(map(_unpacked, batches), 2 * text_bytes_per_shard):
             sequences = _sequences(load, costs, next_id)
             next_id += len(sequences)
             yield from slices(sequences, sequences["n_tokens"].to_numpy(), _TOKENS_PER_BATCH)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    pieces = texts.mapInArrow(cut_pieces, "doc_id long, doc_start long, ids array<int>")
-    pieces = pieces.withColumn("lot", F.xxhash64("doc_id", "doc_start", "ids"))
+    pieces = texts.mapInArrow(cut_pieces, "doc_id long, doc_start long, packed binary")
+    pieces = pieces.withColumn("lot", F.xxhash64("doc_id", "doc_start", "packed"))
     shards = pieces.withColumn("shard", F.pmod("lot", F.lit(shard_count(texts, text_bytes_per_shard))))
     return shards.groupBy("shard").applyInArrow(pack_shard, _SEQUENCE_COLUMNS)

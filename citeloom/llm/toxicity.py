@@ -76,12 +76,13 @@ def lexicon_model(weights: dict[str, float] | None = None) -> ToxicityModel:
 
 
 class _Tokens(NamedTuple):
-    """Lower-case words as ``codes`` into a ``vocabulary``, and the byte positions of double quotation marks."""
+    """Lower-case words as ``codes`` into a ``vocabulary``, and each double quotation mark's byte, text and kind."""
 
     words: Words
     vocabulary: pa.Array
     codes: np.ndarray
     marks: np.ndarray
+    mark_rows: np.ndarray
     mark_opens: np.ndarray
 
 
@@ -90,9 +91,11 @@ def _tokenize(column: pa.Array) -> _Tokens:
     texts = text_bytes(pc.utf8_lower(column))
     data = np.append(texts.data, np.frombuffer(b"   ", np.uint8))
     in_word, wide = in_class(data, _WORD_BYTES), np.flatnonzero(data >= 0xC2)
+    # Beyond ASCII, only the UTF-8 forms of general punctuation, of Latin-1 signs and of emoji separate words.
     punctuation = wide[(data[wide] == 0xE2) & (data[wide + 1] == 0x80)]
     signs = wide[data[wide] == 0xC2]
-    for starts, size in ((punctuation, 3), (signs, 2), (wide[(data[wide] == 0xF0) & (data[wide + 1] == 0x9F)], 4)):
+    emoji = wide[(data[wide] == 0xF0) & (data[wide + 1] == 0x9F)]
+    for starts, size in ((punctuation, 3), (signs, 2), (emoji, 4)):
         in_word[starts[:, None] + np.arange(size)] = False
     masking = np.setdiff1d(np.flatnonzero(in_class(data, _MASKING_SIGNS)), [texts.bounds, texts.bounds - 1], True)
     in_word[masking] = in_word[masking - 1] & in_word[masking + 1]
@@ -101,9 +104,10 @@ def _tokenize(column: pa.Array) -> _Tokens:
     quotes = [curly[np.isin(data[curly], _CURLY_QUOTES)], angled[np.isin(data[angled], _ANGLE_QUOTES)]]
     marks = np.sort(np.concatenate([np.flatnonzero(data == ord('"')), *quotes]))
     opens = (in_word[marks + 1] & ~np.isin(marks + 1, texts.bounds)) | (data[marks] == _ANGLE_QUOTES[0])
+    rows = np.searchsorted(texts.bounds, marks, "right") - 1
     words = find_words(texts, in_word[: len(texts.data)])
     coded = spell(texts.data, words.starts, words.ends).dictionary_encode()
-    return _Tokens(words, coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), marks, opens)
+    return _Tokens(words, coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), marks, rows, opens)
 
 
 def _context_weights(tokens: _Tokens, hits: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -115,13 +119,12 @@ def _context_weights(tokens: _Tokens, hits: np.ndarray, row: np.ndarray) -> np.n
         window = np.clip(hits + np.arange(-CUE_WORDS, after + 1)[:, None], first, end - 1)
         return is_cue[tokens.codes[window]].any(axis=0)
 
-    next_word = np.concatenate([[-1], np.searchsorted(tokens.words.starts, tokens.marks), [len(tokens.codes) + 1]])
-    opens = np.concatenate([[False], tokens.mark_opens, [True]])
-    before = np.searchsorted(tokens.marks, tokens.words.starts[hits])
-    start, stop = next_word[before], next_word[before + 1]
-    quoted = opens[before] & ~opens[before + 1] & (start >= first) & (stop <= end) & (stop - start <= QUOTATION_WORDS)
-    distance = np.where(quoted, QUOTED_WEIGHT, 1.0) * np.where(has_cue(REPORTING_WORDS, 0), REPORTED_WEIGHT, 1.0)
-    return np.where((distance == 1) & has_cue(ADDRESSING_WORDS, CUE_WORDS), ADDRESSED_WEIGHT, distance)
+    next_word, opens = np.searchsorted(tokens.words.starts, tokens.marks), tokens.mark_opens
+    begins_quotation = opens[:-1] & ~opens[1:] & (np.diff(tokens.mark_rows) == 0)
+    begins_quotation &= np.diff(next_word) <= QUOTATION_WORDS
+    quoted = np.pad(begins_quotation, 1)[np.searchsorted(tokens.marks, tokens.words.starts[hits])]
+    weights = np.where(quoted, QUOTED_WEIGHT, 1.0) * np.where(has_cue(REPORTING_WORDS, 0), REPORTED_WEIGHT, 1.0)
+    return np.where((weights == 1) & has_cue(ADDRESSING_WORDS, CUE_WORDS), ADDRESSED_WEIGHT, weights)
 
 
 def _nth_use(codes: np.ndarray, row: np.ndarray) -> np.ndarray:

@@ -52,6 +52,13 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     assert [row.n_mentions for row in rows] == [0] * 5 + [1] * 5 + [0]
 
 
+def test_quotation_marks_and_cues_of_neighbouring_documents_do_not_count(spark):
+    # Made up for the test.
+    texts = [(1, "not «"), (2, "idiot"), (3, "» you"), (4, "fine"), (5, "idiot")]
+    rows = sorted(toxicity.score_toxicity(frame(spark, texts).coalesce(1), toxicity.lexicon_model()).collect())
+    assert rows[1][1:] == rows[4][1:]
+
+
 def test_repeating_a_doubtful_word_does_not_make_a_text_toxic(spark):
     # Made-up terms.
     model, texts = toxicity.lexicon_model({"meh": 0.1, "grr": 0.95}), [(1, "meh " * 200), (2, "grr " * 200)]

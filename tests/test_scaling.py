@@ -112,7 +112,10 @@ def test_top_k_reports_do_not_sort_everything(spark, tiny_dir, query):
     ("query", "python_steps"),
     [
         (curation.clean_publications, 0),
-        (curation.enriched_authorships, 2),
+        (curation.parse_title_hits, 0),
+        (curation.resolve_missing_authors, 0),
+        (curation.enrich_venues, 1),
+        (curation.enriched_authorships, 0),
         (curation.author_genders, 0),
         (exploration.flatten_publications, 0),
         (exploration.approx_dimension_sizes, 0),

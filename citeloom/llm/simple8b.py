@@ -73,11 +73,10 @@ def _pack(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def encode(ids: np.ndarray, escape_bits: int = ESCAPE_BITS) -> Coded:
     """Code one or more ids below 2**32. Those that would need a slot of over ``escape_bits`` bits are escaped."""
     ids = ids.astype(np.uint32, copy=False)
-    escaped = np.flatnonzero(ids >= (1 << min(escape_bits, 32)) - 1)
-    values = ids + np.uint32(1)
-    values[escaped] = 0
-    step = _BLOCKS_AT_ONCE * IDS_PER_BLOCK
-    words, sizes = zip(*(_pack(_as_rows(values[start : start + step])) for start in range(0, len(ids), step)))
+    first_escaped, step = (1 << min(escape_bits, 32)) - 1, _BLOCKS_AT_ONCE * IDS_PER_BLOCK
+    values = ((some + np.uint32(1)) * (some < first_escaped) for some in np.split(ids, range(step, len(ids), step)))
+    words, sizes = zip(*(_pack(_as_rows(some)) for some in values))
+    escaped = np.flatnonzero(ids >= first_escaped)
     word_offsets = offsets(np.concatenate(sizes))
     escape_offsets = np.searchsorted(escaped, np.arange(len(word_offsets)) * IDS_PER_BLOCK)
     escapes = ids[escaped].astype(np.min_scalar_type(ids.max()))

@@ -21,6 +21,7 @@ protocol, so a retried task leaves no second copy. It also gives the files their
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -87,8 +88,8 @@ def parse_file(content: bytes | memoryview) -> TokenFile:
         (f"<u{header['escape_bytes']}", header["escapes"]),
     ]
     parts, at = [], HEADER.itemsize
-    for dtype, count in layout:
-        parts.append(np.frombuffer(content, dtype, count, at))
+    for dtype, length in layout:
+        parts.append(np.frombuffer(content, dtype, length, at))
         at += parts[-1].nbytes + -parts[-1].nbytes % 8
     doc_ids = pa.array(parts[0], mask=np.arange(header["documents"]) < header["unnamed"])
     return TokenFile(doc_ids, parts[1], simple8b.Coded(int(header["tokens"]), *parts[2:]))
@@ -111,8 +112,9 @@ def write_token_files(
     encoder = DocumentEncoder(spark, tokenizer_path, end_id)
 
     def assemble_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place, load in enumerate(loads(encoder(batches), tokens_per_file), TaskContext.get().partitionId() << 32):
-            yield pa.record_batch({"body": pa.array([_file_body(load, place)], pa.binary())})
+        places = count(TaskContext.get().partitionId() << 32)
+        for body in map(_file_body, loads(encoder(batches), tokens_per_file), places):
+            yield pa.record_batch({"body": pa.array([body], pa.binary())})
 
     texts, order = documents.select(F.col("doc_id").cast("long"), "text"), ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)

@@ -125,12 +125,19 @@ def _ids_by_word(known: _WordIds, column: pa.Array) -> tuple[np.ndarray, np.ndar
 def loads(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
     """Rows with lists of ``ids``, regrouped in their order into batches of a little over ``tokens`` ids."""
     held, size = [], 0
+
+    def joined() -> pa.RecordBatch:
+        load = pa.concat_batches(held)
+        held.clear()
+        pa.default_memory_pool().release_unused()
+        return load
+
     for batch in batches:
         for piece in slices(batch, batch["ids"].value_lengths().to_numpy(), tokens // 8 + 1):
             held.append(piece)
             size += len(piece["ids"].flatten())
             if size >= tokens:
-                yield pa.concat_batches(held)
-                held, size = [], 0
+                size = 0
+                yield joined()
     if held:
-        yield pa.concat_batches(held)
+        yield joined()

@@ -3,16 +3,13 @@
 A path of publications is read as Parquet if it ends in ``.parquet``, and as JSON Lines otherwise.
 """
 
-import argparse
 import importlib
-import inspect
 import json
-import logging
-from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.command_line import Program
 from citeloom.operators import cleaning, relational
 from citeloom.operators.clustering import BASELINE_K
 from citeloom.operators.embedding import WordModel
@@ -29,7 +26,8 @@ from citeloom.streaming import publications as streamed
 from citeloom.streaming.files import Landing
 from citeloom.streaming.flights import start_scoring
 
-COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
+_PROGRAM = Program("citeloom", "Spark jobs for publications and flights.")
+COMMANDS, command, main = _PROGRAM.commands, _PROGRAM.command, _PROGRAM.main
 
 DERIVED_TABLES = {
     "history": streamed.PublicationHistory,
@@ -39,12 +37,6 @@ DERIVED_TABLES = {
 }
 
 
-def command(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
-    """Offer a function, whose first parameter is the session, as a command."""
-    COMMANDS[function.__name__.replace("_", "-")] = function
-    return function
-
-
 @command
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str = "") -> DataFrame:
     """Run a query, such as impact.venue_impact, on a data folder, and store its result if an output is given."""
@@ -256,29 +248,3 @@ def evaluate_flights(spark: SparkSession, csv_files: list[str], models: str) ->
 def score_flights(spark: SparkSession, model: str, source: str, output: str, *, poll_every: str = "") -> None:
     """Score the flight lines that arrive in a folder with a saved model of carrier, origin and destination."""
     start_scoring(spark, Landing(source, poll_every=poll_every), model, output).awaitTermination()
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-parser per command. Keyword-only parameters become options."""
-    parser = argparse.ArgumentParser(prog="citeloom", description="Spark jobs for publications and flights.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    by_type = {list[str]: {"nargs": "+"}, int: {"type": int}, bool: {"action": "store_true"}, str: {}}
-    for name, function in COMMANDS.items():
-        own = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            settings = by_type[parameter.annotation]
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                own.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **settings)
-            else:
-                own.add_argument(parameter.name, **settings)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in the session that the environment configures, and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("citeloom").setLevel(logging.INFO)
-    result = COMMANDS[options.pop("command")](SparkSession.builder.getOrCreate(), **options)
-    if result is not None:
-        result.show()

@@ -34,7 +34,7 @@ from citeloom.llm.texts import (
     winnow,
     word_hashes,
 )
-from citeloom.operators.scaling import skew_join
+from citeloom.operators.scaling import broadcast_if_small, skew_join
 from citeloom.workspace import Scratch
 
 WINDOW_WORDS = 10
@@ -57,6 +57,14 @@ class _Filter(NamedTuple):
         return self.cells[(fingerprints >> 6) % len(self.cells)] >> (fingerprints & 63) & 1 == 1
 
 
+class _Overlap(NamedTuple):
+    """Every document's keys with ``n_words``, every window of an item, and where documents have such a window."""
+
+    word_counts: DataFrame
+    item_windows: DataFrame
+    shared: DataFrame
+
+
 def _fingerprint_filter(fingerprints: DataFrame, max_bits: int) -> np.ndarray:
     cells = np.zeros(min(fingerprints.count() * _FILTER_BITS_PER_FINGERPRINT, max_bits) // 64 + 1, np.int64)
     cell = F.pmod(F.shiftright("fingerprint", 6), F.lit(len(cells))).alias("cell")
@@ -120,29 +128,22 @@ def _merged_spans(windows: Column) -> Column:
     return merge(windows)
 
 
-def _overlaps(
-    documents: Carried, benchmark: DataFrame, window_words: int, gram_words: int, max_filter_bits: int
-) -> DataFrame:
-    """A narrow table with a row for every document: its keys, ``n_words``, and ``hit_spans`` and ``items`` or nulls."""
-    with Scratch(benchmark.sparkSession, "decontamination") as scratch:
-        items = _sketches(benchmark.select("item_id", "text"), range(1, window_words + 1), gram_words)
-        test = scratch.store(items.select("item_id", F.inline("runs")))
-        widths = sorted({window_words, *(row.width for row in test.select("width").distinct().collect())})
-
-        texts = documents.rows.withColumns(repeats.text_keys(documents))
-        texts = texts.select(*TEXT_KEY, documents["doc_id"].alias("doc_id"), documents["text"].alias("text"))
-        training = scratch.store(_sketches(texts, widths, gram_words, _fingerprint_filter(test, max_filter_bits)))
-
-        runs = training.select(*TEXT_KEY, F.inline("runs"))
-        hits = _extend_to_windows(skew_join(runs, test.select(*_FINGERPRINT).distinct(), _FINGERPRINT, "left_semi"))
-        test_windows = _extend_to_windows(test).select("window", "item_id").distinct()
-        shared = scratch.store(skew_join(hits, test_windows.select("window").distinct(), "window", "left_semi"))
-
-        spans = repeats.per_text(shared.withColumnRenamed("width", "count"))
-        spans = spans.select(*TEXT_KEY, _merged_spans(F.col("runs")).alias("hit_spans"))
-        sources = skew_join(shared.select(*TEXT_KEY, "window").distinct(), test_windows, "window")
-        sources = sources.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-        return scratch.keep(training.drop("runs").join(spans.join(sources, TEXT_KEY), TEXT_KEY, "left"))
+def _overlap(
+    documents: Carried, benchmark: DataFrame, window_words: int, gram_words: int, max_filter_bits: int, scratch: Scratch
+) -> _Overlap:
+    items = _sketches(benchmark.select("item_id", "text"), range(1, window_words + 1), gram_words)
+    test = scratch.store(items.select("item_id", F.inline("runs")))
+    widths = sorted({window_words, *(row.width for row in test.select("width").distinct().collect())})
+
+    texts = documents.rows.withColumns(repeats.text_keys(documents))
+    texts = texts.select(*TEXT_KEY, documents["doc_id"].alias("doc_id"), documents["text"].alias("text"))
+    training = scratch.store(_sketches(texts, widths, gram_words, _fingerprint_filter(test, max_filter_bits)))
+
+    runs = training.select(*TEXT_KEY, F.inline("runs"))
+    hits = _extend_to_windows(skew_join(runs, test.select(*_FINGERPRINT).distinct(), _FINGERPRINT, "left_semi"))
+    item_windows = _extend_to_windows(test).select("window", "item_id").distinct()
+    shared = skew_join(hits, item_windows.select("window").distinct(), "window", "left_semi")
+    return _Overlap(training.drop("runs"), item_windows, shared)
 
 
 def find_contamination(
@@ -163,7 +164,14 @@ def find_contamination(
     words but is not listed. Repeated items count once, and repeated documents stay repeated, as do rows with a null
     ``doc_id``. With an empty benchmark nothing is hit. Further columns are not read.
     """
-    found = _overlaps(Carried(documents), benchmark, window_words, gram_words, max_filter_bits)
+    with Scratch(benchmark.sparkSession, "decontamination") as scratch:
+        overlap = _overlap(Carried(documents), benchmark, window_words, gram_words, max_filter_bits, scratch)
+        shared = scratch.store(overlap.shared)
+        covered = repeats.per_text(shared.withColumnRenamed("width", "count"))
+        covered = covered.select(*TEXT_KEY, _merged_spans(F.col("runs")).alias("hit_spans"))
+        sources = skew_join(shared.select(*TEXT_KEY, "window").distinct(), overlap.item_windows, "window")
+        sources = sources.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        found = scratch.keep(overlap.word_counts.join(covered.join(sources, TEXT_KEY), TEXT_KEY, "left"))
     spans, items = (F.coalesce(name, F.array()) for name in ("hit_spans", "items"))
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), spans.alias("hit_spans"), items.alias("items"))
@@ -172,9 +180,13 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` hits no word."""
+    """The rows, with all their columns, in which :func:`find_contamination` hits no word.
+
+    The corpus is shuffled only if the keys of the contaminated rows are too many to broadcast.
+    """
     carried = Carried(documents)
-    found = _overlaps(carried, benchmark, window_words, gram_words, MAX_FILTER_BITS)
-    contaminated = found.where(F.col("hit_spans").isNotNull()).select(*TEXT_KEY)
+    with Scratch(benchmark.sparkSession, "decontamination") as scratch:
+        shared = _overlap(carried, benchmark, window_words, gram_words, MAX_FILTER_BITS, scratch).shared
+        contaminated = scratch.keep(shared.select(*TEXT_KEY).distinct())
     keyed = carried.rows.withColumns(repeats.text_keys(carried))
-    return carried.restore(keyed.join(contaminated, TEXT_KEY, "left_anti"))
+    return carried.restore(keyed.join(broadcast_if_small(contaminated), TEXT_KEY, "left_anti"))

@@ -5,7 +5,7 @@ from citeloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.brute_force import prose
 from tests.llm.corpora import CLASHING, LONG_DOCUMENT, ODD_DOCUMENTS, PASSAGE, UNRULY_ROWS, frame, write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, settings
 
 WORDS = PASSAGE.split()
 # Made up for the tests.
@@ -45,6 +45,14 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert_same_rows(drop_contaminated(frame(spark, documents, True), benchmark), [(*row, *CLASHING) for row in clean])
 
 
+def test_dropping_a_few_documents_does_not_shuffle_the_corpus(spark):
+    documents, benchmark = frame(spark, [(1, PASSAGE), (2, "clean")]), frame(spark, ITEMS).toDF("item_id", "text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(documents, benchmark)
+        assert "Exchange hashpartitioning" not in physical_plan(kept)
+        assert_same_rows(kept, [(2, "clean")])
+
+
 def test_empty_tables_hit_nothing(spark):
     some, none = frame(spark, [(1, "a b")]), frame(spark, [])
     assert_same_rows(find_contamination(some, none.toDF("item_id", "text")), [(1, 2, 0, [], [])])

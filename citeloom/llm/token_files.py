@@ -5,7 +5,7 @@ documents, describes itself, and can be memory-mapped and read without Spark (:f
 little-endian and start at multiples of eight bytes:
 
 =================  ==========================================================================
-header             ``HEADER``; files follow each other in the order of its field ``place``
+header             ``HEADER``; files follow each other in the order of ``section`` and ``offset``
 doc_ids            int64 for each document; the first ``unnamed`` of them stand for null
 doc_offsets        int64: where each document's ids start in the file, and where the last end
 word_offsets       uint32: where each block's words start, and where the last end
@@ -15,19 +15,21 @@ escapes            unsigned numbers of ``escape_bytes`` bytes
 trailer            ``TRAILER``
 =================  ==========================================================================
 
+A *section* is the part of the stream that one task wrote, and ``offset`` counts the section's ids before the file. A
+reader therefore needs one number per section to place all files, however many there are.
+
 Spark's text sink writes the bytes as they are, one row to a file. That gives any file system and Spark's commit
 protocol, so a retried task leaves no second copy. It also gives the files their names, ``part-*.txt``.
 """
 
 import zlib
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm import simple8b
@@ -38,10 +40,10 @@ from citeloom.operators.sequences import total_before
 from citeloom.workspace import Scratch
 
 TOKENS_PER_FILE = 1 << 22
-MAGIC, TRAILER = b"S8BIDS01", b"S8BIDEND"
+MAGIC, TRAILER = b"S8BIDS02", b"S8BIDEND"
 HEADER = np.dtype(
-    [("magic", "S8")]
-    + [(name, "<i8") for name in ("place", "tokens", "documents", "unnamed", "words", "escapes", "escape_bytes", "crc")]
+    [("magic", "S8"), ("section", "<i8"), ("offset", "<i8")]
+    + [(name, "<i8") for name in ("tokens", "documents", "unnamed", "words", "escapes", "escape_bytes", "crc")]
 )
 
 _TOKENS_PER_BATCH = 1 << 19
@@ -55,7 +57,7 @@ class TokenFile(NamedTuple):
     coded: simple8b.Coded
 
 
-def _file_body(documents: pa.RecordBatch, place: int) -> bytes:
+def _file_body(documents: pa.RecordBatch, section: int, offset: int) -> bytes:
     coded = simple8b.encode(documents["ids"].flatten().to_numpy().view(np.uint32))
     parts = [
         documents["doc_id"].fill_null(0).to_numpy().astype("<i8"),
@@ -67,7 +69,8 @@ def _file_body(documents: pa.RecordBatch, place: int) -> bytes:
     ]
     body = b"".join(part.tobytes() + bytes(-part.nbytes % 8) for part in parts)
     counts = (coded.count, len(documents), documents["doc_id"].null_count, len(coded.words), len(coded.escapes))
-    return np.array((MAGIC, place, *counts, coded.escapes.itemsize, zlib.crc32(body)), HEADER).tobytes() + body
+    header = np.array((MAGIC, section, offset, *counts, coded.escapes.itemsize, zlib.crc32(body)), HEADER)
+    return header.tobytes() + body
 
 
 def parse_file(content: bytes | memoryview) -> TokenFile:
@@ -112,8 +115,12 @@ def write_token_files(
     encoder = DocumentEncoder(spark, tokenizer_path, end_id)
 
     def assemble_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = count(TaskContext.get().partitionId() << 32)
-        for body in map(_file_body, loads(encoder(batches), tokens_per_file), places):
+        section, offset = TaskContext.get().partitionId(), 0
+        for load in loads(encoder(batches), tokens_per_file):
+            body = _file_body(load, section, offset)
+            offset += len(load["ids"].flatten())
+            # Otherwise these ids would be held while the next file's are gathered.
+            del load
             yield pa.record_batch({"body": pa.array([body], pa.binary())})
 
     texts, order = documents.select(F.col("doc_id").cast("long"), "text"), ["doc_id", F.xxhash64("text")]
@@ -122,24 +129,27 @@ def write_token_files(
     bodies.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep=TRAILER.decode())
 
 
-def _file_starts(files: DataFrame) -> DataFrame:
-    """``(header, file_start)``: how many ids come before each file."""
+def _header_field(name: str) -> Column:
+    first = HEADER.fields[name][1] + 1
+    big_endian = F.concat(*(F.substring("header", first + byte, 1) for byte in range(7, -1, -1)))
+    return F.conv(F.hex(big_endian), 16, -10).cast("long")
 
-    def field(name: str):
-        first = HEADER.fields[name][1] + 1
-        big_endian = F.concat(*(F.substring("header", first + byte, 1) for byte in range(7, -1, -1)))
-        return F.conv(F.hex(big_endian), 16, -10).cast("long").alias(name)
 
+def _section_starts(files: DataFrame) -> DataFrame:
+    """``(section, section_start)``: how many ids come before each section."""
+    gapless = F.sum("tokens") == F.max(F.col("offset") + F.col("tokens"))
+    size = F.when(gapless, F.sum("tokens")).otherwise(F.raise_error("A token file is missing or repeated"))
     with Scratch(files.sparkSession, "token-file-starts") as scratch:
-        sizes = scratch.store(files.select("header", field("place"), field("tokens")))
-        starts = total_before(sizes, ["place"], "tokens", scratch)
-        return scratch.keep(starts.select("header", F.col("total_before").alias("file_start")))
+        sizes = scratch.store(files.groupBy("section").agg(size.alias("tokens")))
+        starts = total_before(sizes, ["section"], "tokens", scratch)
+        return scratch.keep(starts.select("section", F.col("total_before").alias("section_start")))
 
 
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` for every document in a folder; ``start`` counts the ids before it.
 
-    ``ids`` is a list of ints, or with ``packed`` their bytes as little-endian unsigned 32-bit numbers.
+    ``ids`` is a list of ints, or with ``packed`` their bytes as little-endian unsigned 32-bit numbers. A damaged file
+    raises an error, and so does a gap or an overlap between the files of a section.
     """
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +168,8 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     files = files.select("content", F.substring("content", 1, HEADER.itemsize).alias("header"))
-    placed = files.join(broadcast_if_small(_file_starts(files)), "header").select("content", "file_start")
+    files = files.withColumns({name: _header_field(name) for name in ("section", "offset", "tokens")})
+    placed = files.join(broadcast_if_small(_section_starts(files)), "section", "left")
+    placed = placed.select("content", (F.col("section_start") + F.col("offset")).alias("file_start"))
     id_type = "binary" if packed else "array<int>"
     return placed.mapInArrow(decode_files, f"doc_id long, start long, n_tokens long, ids {id_type}")

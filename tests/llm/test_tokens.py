@@ -1,15 +1,20 @@
 import os
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from citeloom.llm import packing, simple8b, token_files, tokenizing
+from citeloom.operators.scaling import broadcast_if_small, task_count
+from citeloom.workspace import session_settings
 from tests.llm.brute_force import token_ids
 from tests.llm.corpora import LONG_DOCUMENT, ODD_DOCUMENTS, UNRULY_ROWS, frame
+from tests.support import physical_plan
 
 WIDTHS_AND_COUNTS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), min_size=1, max_size=8)
 TEXT_PIECES = st.sampled_from([*" ,.'sJé1\n\xa0\u030c", "<|endoftext|>"]) | st.characters(max_codepoint=0x3FF)
@@ -70,6 +75,26 @@ def test_a_file_is_readable_without_spark_and_damage_is_noticed(spark, tmp_path)
             token_files.parse_file(damaged)
 
 
+def test_more_files_than_a_broadcast_holds_are_read_without_a_shuffle(spark, tmp_path, monkeypatch):
+    sections = task_count(spark)
+    documents = [(at, "") for at in range(4 * sections)]
+    token_files.write_token_files(frame(spark, documents), f"{tmp_path}/ids", tokens_per_file=1)
+    assert len(list(tmp_path.glob("ids/part-*"))) > sections
+    monkeypatch.setattr(token_files, "broadcast_if_small", partial(broadcast_if_small, max_rows=sections))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored = token_files.read_token_files(spark, f"{tmp_path}/ids")
+        assert "Exchange hashpartitioning" not in physical_plan(stored)
+        assert sorted(row[:2] for row in stored.collect()) == [(at, at) for at, _ in documents]
+
+
+def test_a_second_copy_of_a_file_is_noticed(spark, tmp_path):
+    token_files.write_token_files(frame(spark, [(5, "hello world")]), f"{tmp_path}/ids")
+    content = max((file.read_bytes() for file in tmp_path.glob("ids/part-*")), key=len)
+    (tmp_path / "ids/part-copy.txt").write_bytes(content)
+    with pytest.raises(SparkRuntimeException, match="missing or repeated"):
+        token_files.read_token_files(spark, f"{tmp_path}/ids")
+
+
 def test_an_empty_table_gives_no_ids_and_no_sequences(spark, tmp_path):
     token_files.write_token_files(frame(spark, []), f"{tmp_path}/ids")
     assert token_files.read_token_files(spark, f"{tmp_path}/ids").collect() == []

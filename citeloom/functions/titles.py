@@ -1,6 +1,7 @@
 """Expressions that compare titles."""
 
 import math
+from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -14,11 +15,14 @@ from citeloom.functions.vectors import to_lists
 TITLE_SIMILARITY = 0.6
 
 BAND_RECALL = 0.98
+SKETCH_WORDS = 4
 
 _SHORT_TITLE = 10
 _TRIGRAMS_COMMON_BY_CHANCE = 0.05
 _FEWEST_HASHES_PER_BAND = 3
 _TITLES_AT_ONCE = 512
+_SKETCH_BITS = 64 * SKETCH_WORDS
+_SKETCH_TOLERANCE = 1 / 3
 
 
 def normalized_title(title: Column) -> Column:
@@ -84,24 +88,62 @@ def band_count(similarity: float, hashes_per_band: int, recall: float = BAND_REC
     return math.ceil(math.log1p(-recall) / math.log1p(-(common_trigrams**hashes_per_band)))
 
 
+def _hashed_trigrams(titles: list[str], factor: np.uint64, offset: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the character trigrams of all titles, and the place where those of each title start."""
+    points = np.frombuffer("".join(f"\0\0{text}" for text in [*titles, ""]).encode("utf-32-le"), "<u4").astype("u8")
+    trigrams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:]) * factor + offset
+    return trigrams ^ trigrams >> 32, np.cumsum([0, *(len(text) + 2 for text in titles[:-1])])
+
+
+def _per_title(numbers_of: Callable[[list[str]], np.ndarray], title: Column) -> Column:
+    def compute(titles: pa.Array) -> pa.Array:
+        texts = titles.fill_null("").to_pylist()
+        starts = range(0, len(texts), _TITLES_AT_ONCE)
+        return to_lists(np.vstack([numbers_of(texts[start : start + _TITLES_AT_ONCE]) for start in starts]))
+
+    return F.arrow_udf(compute, "array<long>")(title)
+
+
 def trigram_bands(title: Column, bands: int, hashes_per_band: int) -> Column:
     """A list of ``bands`` keys, each made of several MinHashes of the title's character trigrams."""
     factors = np.random.default_rng(0).integers(2**64, size=(bands, hashes_per_band + 1), dtype=np.uint64) | 1
 
     def keys_of(titles: list[str]) -> np.ndarray:
-        points = np.frombuffer("".join(f"\0\0{text}" for text in [*titles, ""]).encode("utf-32-le"), "<u4").astype("u8")
-        trigrams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:]) * factors[0, 0] + factors[0, 1]
-        trigrams ^= trigrams >> 32
-        starts = np.cumsum([0, *(len(text) + 2 for text in titles[:-1])])
+        trigrams, starts = _hashed_trigrams(titles, *factors[0, :2])
         keys = np.zeros((bands, len(titles)), np.uint64)
         for key, (joining, *hashing) in zip(keys, factors):
             for factor in hashing:
                 key[:] = key * joining + np.minimum.reduceat(trigrams * factor, starts)
         return keys.T.view(np.int64)
 
-    def compute(titles: pa.Array) -> pa.Array:
-        texts = titles.fill_null("").to_pylist()
-        starts = range(0, len(texts), _TITLES_AT_ONCE)
-        return to_lists(np.vstack([keys_of(texts[start : start + _TITLES_AT_ONCE]) for start in starts]))
+    return _per_title(keys_of, title)
 
-    return F.arrow_udf(compute, "array<long>")(title)
+
+def trigram_sketch(title: Column) -> Column:
+    """A list of ``SKETCH_WORDS`` numbers, in which each of the title's character trigrams sets one bit."""
+    factors = np.random.default_rng(1).integers(2**64, size=3, dtype=np.uint64) | 1
+
+    def bits_of(titles: list[str]) -> np.ndarray:
+        trigrams, starts = _hashed_trigrams(titles, *factors[:2])
+        owners = np.repeat(np.arange(len(titles)), np.diff(starts, append=len(trigrams)))
+        bits = np.zeros((len(titles), _SKETCH_BITS), np.bool_)
+        bits[owners, (trigrams * factors[2] >> 48) % _SKETCH_BITS] = True
+        return np.packbits(bits, axis=1).view(np.int64)
+
+    return _per_title(bits_of, title)
+
+
+def sketches_allow(left: Sequence[Column], right: Sequence[Column], longer: Column, similarity: float) -> Column:
+    """Whether two titles, by their :func:`trigram_sketch`, share enough trigrams to be worth an edit distance.
+
+    Beyond the bits that agree by chance, it asks for a third less than the share that :func:`band_count` reckons with.
+    If the ``longer`` title has more characters than a sketch has bits, the sketch says too little and the pair passes.
+    """
+
+    def bits(words: Sequence[Column]) -> Column:
+        return sum(map(F.bit_count, words))
+
+    share = (1 - _SKETCH_TOLERANCE) * similarity * _SHORT_TITLE / (_SHORT_TITLE + 2)
+    own, other, common = bits(left), bits(right), bits([a.bitwiseAND(b) for a, b in zip(left, right)])
+    needed = (own + other) * (share / 2) + own * other * ((1 - share) / _SKETCH_BITS)
+    return (common >= needed) | (longer > _SKETCH_BITS)

@@ -1,20 +1,36 @@
 """Matching publications by title against a whole second bibliography, the catalog, where a lower id ranks first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.titles import (
+    SKETCH_WORDS,
     TITLE_SIMILARITY,
     band_count,
     band_width,
     edit_similarity,
     normalized_title,
+    sketches_allow,
     trigram_bands,
+    trigram_sketch,
+)
+from citeloom.operators.scaling import (
+    broadcast_if_small,
+    deal_out,
+    salted_join,
+    skew_join,
+    top_per_group,
+    with_computed,
 )
-from citeloom.operators.scaling import deal_out, salted_join, skew_join, top_per_group, with_computed
 from citeloom.workspace import Scratch
 
 BLOCK_HEAD = 64
+# About so many pairs of sketches can be compared in the time it takes to shuffle and sort one more band of a title.
+SKETCHES_PER_BAND = 256
+MAX_BROADCAST_BLOCKS = 2_000_000
+
+_SKETCH = [f"sketch{word}" for word in range(SKETCH_WORDS)]
+_ENTRY_SKETCH = [f"entry_{name}" for name in _SKETCH]
 
 
 def authors_by_title(publications: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -40,53 +56,69 @@ def match_venues(
     """Add ``entry_id``, ``venue`` and ``similarity`` of the first entry with a venue and a similar enough title.
 
     The similarity is exact, by edit distance. Which entries are compared is approximate: all that share a band of
-    MinHashes of character trigrams with the title. A larger catalog gets wider bands, which keeps chance pairs rare,
-    and as many more of them as it takes to keep the same recall at the threshold. A title's answer depends on that
-    title and the catalog alone.
+    MinHashes of character trigrams with the title. In a large catalog most of those share it by chance, so the join
+    also compares bit sketches of all trigrams and passes on only the pairs with enough in common. A still larger one
+    gets wider bands, and as many more of them as it takes to keep the same recall at the threshold. A title's answer
+    depends on that title and the catalog alone.
     """
-    text, width = F.lower("title").alias("text"), band_width(catalog.count())
+    text, size = F.lower("title").alias("text"), catalog.count()
+    width = band_width(size // SKETCHES_PER_BAND)
+    promising = _promising(threshold, by_sketch=width < band_width(size))
     entries = (
         catalog.dropna(subset=["title", "venue"])
         .groupBy(text)
         .agg(F.min("entry_id").alias("entry_id"), F.min_by("venue", "entry_id").alias("venue"))
     )
     titles = publications.where(F.col("title") != "").select(text).distinct()
-    described = {"length": F.length("text"), "bands": trigram_bands(F.col("text"), band_count(threshold, width), width)}
+    bands, sketch = trigram_bands(F.col("text"), band_count(threshold, width), width), trigram_sketch(F.col("text"))
+    described = {"length": F.length("text"), "bands": bands, **{name: sketch[at] for at, name in enumerate(_SKETCH)}}
     with Scratch(publications.sparkSession, "title-matches") as scratch:
         titles = scratch.store(deal_out(titles).withColumns({**described, "title_id": F.monotonically_increasing_id()}))
         entries = scratch.store(deal_out(entries).withColumns(described))
-        entries = entries.withColumnsRenamed({"text": "entry_text", "length": "entry_length"})
-        found = scratch.keep(_first(_search_blocks(titles, entries, threshold, head, scratch)))
+        entries = entries.withColumnsRenamed({name: f"entry_{name}" for name in ("text", "length", *_SKETCH)})
+        found = scratch.keep(_first(_search_blocks(titles, entries, promising, threshold, head, scratch)))
     joined = skew_join(publications.withColumn("text", text), found, "text", "left")
     return joined.select(*publications.columns, "match.*")
 
 
-def _search_blocks(titles: DataFrame, entries: DataFrame, threshold: float, head: int, scratch: Scratch) -> DataFrame:
+def _promising(threshold: float, by_sketch: bool) -> Column:
+    """What a title and an entry of one block must meet before their texts are fetched and compared."""
+    longer = F.greatest("length", "entry_length")
+    lengths_allow = F.least("length", "entry_length") >= threshold * longer - 1e-9
+    sketches = ([F.col(name) for name in names] for names in (_SKETCH, _ENTRY_SKETCH))
+    return lengths_allow & sketches_allow(*sketches, longer, threshold) if by_sketch else lengths_allow
+
+
+def _search_blocks(
+    titles: DataFrame, entries: DataFrame, promising: Column, threshold: float, head: int, scratch: Scratch
+) -> DataFrame:
     """Matches from the *blocks* of entries that share a band with a title, among them the first one of each title.
 
     Every block's ``head`` lowest entries are compared first. The whole rest follows, but only for titles that could
     still find a lower entry there. So in a huge block of similar titles the work ends with the head.
     """
-    entry, border, so_far = F.col("entry_id"), F.col("border"), F.col("match.entry_id")
-    probes = titles.select(F.explode("bands").alias("band"), "title_id", "length")
-    postings = entries.select(F.explode("bands").alias("band"), "entry_id", "entry_length")
-    texts = titles.select("title_id", "text")
-    lengths_allow = F.least("length", "entry_length") >= threshold * F.greatest("length", "entry_length") - 1e-9
+    entry, border, so_far = F.col("entry_id"), F.col("border"), F.col("so_far")
+    band, texts = F.explode("bands").alias("band"), titles.select("title_id", "text")
+    probe = [band, "title_id", "length", *_SKETCH]
+    postings = entries.select(band, entry, "entry_length", *_ENTRY_SKETCH)
 
     def compare(pairs: DataFrame) -> DataFrame:
-        candidates = pairs.where(lengths_allow).select("title_id", "entry_id").distinct()
+        candidates = pairs.where(promising).select("title_id", "entry_id").distinct()
         return _similar(deal_out(candidates).join(texts, "title_id").join(entries.drop("bands"), "entry_id"), threshold)
 
-    met = skew_join(probes, top_per_group(postings, ["band"], [entry], head), "band")
-    met = scratch.store(met.where(lengths_allow | (F.col("rank") == head)))
-    early = scratch.store(_first(compare(met)))
-    crowded = met.where(F.col("rank") == head).select("band", "title_id", "length", entry.alias("border"))
-    crowded = crowded.join(texts.join(early, "text").drop("text"), "title_id", "left")
-    unsettled = scratch.store(crowded.where(so_far.isNull() | (so_far > border)))
+    last_of_head = top_per_group(postings, ["band"], [entry], head).where(F.col("rank") == head)
+    crowded = scratch.store(last_of_head.select("band", entry.alias("border")))
+    crowded = broadcast_if_small(crowded, MAX_BROADCAST_BLOCKS)
+    heads = skew_join(postings, crowded, "band", "left").where(border.isNull() | (entry <= border)).drop("border")
+    early = scratch.store(_first(compare(titles.select(*probe).join(heads.hint("merge"), "band"))))
+
+    probes = titles.join(early, "text", "left").select(*probe, F.col("match.entry_id").alias("so_far"))
+    unsettled = skew_join(probes, crowded, "band").where(so_far.isNull() | (so_far > border)).drop("border")
+    unsettled = scratch.store(unsettled)
     if unsettled.isEmpty():
         return early
-    rest = salted_join(unsettled, postings, "band").where((entry > border) & (so_far.isNull() | (entry < so_far)))
-    return early.union(compare(rest))
+    tails = skew_join(postings, crowded, "band").where(entry > border).drop("border")
+    return early.union(compare(salted_join(unsettled, tails, "band").where(so_far.isNull() | (entry < so_far))))
 
 
 def _similar(pairs: DataFrame, threshold: float) -> DataFrame:

@@ -68,6 +68,26 @@ def test_titles_without_spaces_are_matched(spark):
     assert matches(spark, [title], [(1, title.replace("大", "小"), "V")]) == {title: 1}
 
 
+def test_a_large_catalog_spares_the_edit_distance_of_titles_that_share_only_a_common_word(spark, monkeypatch):
+    # Made-up titles, misspelt on purpose.
+    draw, compared, similar = random.Random(2), [], catalog._similar
+
+    def title(words):
+        return " ".join(["investigations", *("".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(words))])
+
+    def counting(pairs, threshold):
+        compared.append(pairs.count())
+        return similar(pairs, threshold)
+
+    titles = [*(title(6) for _ in range(200)), title(150)]
+    entries = [(at, f"{text[:-21]}z{text[-20:-9]}", "V") for at, text in enumerate(titles)]
+    entries += [(300, "abc dezzzz", "Edge"), *((at, "No venue", None) for at in range(1_000, 41_000))]
+    monkeypatch.setattr(catalog, "_similar", counting)
+    found = matches(spark, [*titles, "ABC defghi"], entries, head=4)
+    assert found == {text: at for at, text in enumerate(titles)} | {"ABC defghi": 300}
+    assert sum(compared) <= 3 * len(titles)
+
+
 def test_every_authorship_gets_one_person(spark, data_dir):
     found = disambiguate_author_names(spark, data_dir).collect()
     seats = [(r["_id"], rank) for r in distinct_records(data_dir) for rank in range(1, len(r["authors"] or []) + 1)]

@@ -48,6 +48,8 @@ IRREGULAR_WEIGHT, ENDING_WEIGHT, SMOOTHING = 20.0, 1.5, 10.0
 MIN_WORDS_PER_ENDING = 12
 # A reading with a smaller share of its word is taken for an annotation error.
 MIN_READING_SHARE = 0.02
+# So many of the commonest words with a single lemma are looked up in the scan. All other words are joined.
+MAX_BROADCAST_LEMMAS = 100_000
 
 _LONGEST_ENDING = 5
 _UNATTESTED_LEMMA_WEIGHT = 0.25
@@ -162,8 +164,29 @@ def word_readings(words: DataFrame, model: LemmaModel) -> DataFrame:
     return shares.groupBy(word).agg(F.collect_list(F.struct("tag", "lemma", "share")).alias("readings"))
 
 
-def tokenize_in_context(documents: DataFrame, model: LemmaModel, scratch: Scratch) -> DataFrame:
-    """``documents`` with ``tokens`` in place of ``text``: its lower-case lemmas in order, without stop words."""
+def _lemmas_by_context(uses: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Add the ``lemma`` of the one of a word's ``readings`` that best fits the tokens ``before`` and ``after`` it.
+
+    A neighbour's lifts for all tags are multiplied into the few shares at once, so no token carries them in a shuffle.
+    """
+
+    def lifted(reading: Column) -> Column:
+        lift = F.coalesce(F.try_element_at("lifts", reading["tag"]), F.lit(1))
+        return F.struct((reading["share"] * lift).alias("share"), *(reading[f].alias(f) for f in ("lemma", "tag")))
+
+    for side, name in enumerate(_SIDES):
+        lifts = contexts.where(F.col("side") == side).drop("side").toDF(name, "lifts")
+        uses = uses.join(lifts, name, "left").withColumn("readings", F.transform("readings", lifted)).drop("lifts")
+    return uses.withColumn("lemma", F.array_max("readings")["lemma"])
+
+
+def tokenize_in_context(
+    documents: DataFrame, model: LemmaModel, scratch: Scratch, max_broadcast: int = MAX_BROADCAST_LEMMAS
+) -> DataFrame:
+    """``documents`` with ``tokens`` in place of ``text``: its lower-case lemmas in order, without stop words.
+
+    Where all readings of a word have the same lemma, no context can change it. The commonest such words need no join.
+    """
     stop_words = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *SCHOLARLY_STOP_WORDS})
     kept = [name for name in documents.columns if name != "text"]
     spelled = Tokenizer(spelling_lexicon(documents)).normalize(documents, "text")
@@ -171,18 +194,17 @@ def tokenize_in_context(documents: DataFrame, model: LemmaModel, scratch: Scratc
     # The numbers are stored with the rows, so they stay the same if a later task is run again.
     numbered = scratch.store(spelled.select(*kept, tokens, F.monotonically_increasing_id().alias("document")))
     is_content = F.col("word").rlike(_WORD) & ~F.col("word").isin(stop_words)
-    readings = scratch.store(word_readings(scratch.store(vocabulary(numbered, 1).where(is_content)), model))
-
+    words = scratch.store(vocabulary(numbered, 1).where(is_content))
+    readings = scratch.store(word_readings(words, model))
+    lemma = F.array_min("readings.lemma")
+    unambiguous = readings.where(lemma == F.array_max("readings.lemma")).select("word", lemma.alias("lemma"))
+    commonest = unambiguous.join(words, "word").orderBy(F.desc("occurrences"), "word").limit(max_broadcast)
+    plain = F.broadcast(scratch.store(commonest.select("word", "lemma")))
+
+    places = numbered.select("document", F.posexplode("tokens").alias("pos", "word"))
     uses = numbered.select("document", F.posexplode(F.arrays_zip(*_with_neighbours(F.col("tokens")))))
-    uses = uses.select("document", "pos", "col.*").where(is_content).join(readings, "word")
-    for side, name in enumerate(_SIDES):
-        lifts = model.contexts.where(F.col("side") == side).drop("side").toDF(name, f"{name}_lifts")
-        uses = uses.join(lifts, name, "left")
-
-    def scored(reading: Column) -> Column:
-        before, after = (F.coalesce(F.try_element_at(f"{name}_lifts", reading["tag"]), F.lit(1)) for name in _SIDES)
-        return F.struct((reading["share"] * before * after).alias("score"), reading["lemma"].alias("lemma"))
-
-    picked = F.struct("pos", F.array_max(F.transform("readings", scored))["lemma"].alias("lemma"))
-    lemmas = uses.groupBy("document").agg(F.sort_array(F.collect_list(picked))["lemma"].alias("lemmas"))
+    others = uses.select("document", "pos", "col.*").where(is_content).join(plain, "word", "left_anti")
+    parts = places.join(plain, "word"), _lemmas_by_context(others.join(readings, "word"), model.contexts)
+    picked = union_all([part.select("document", F.struct("pos", "lemma").alias("picked")) for part in parts])
+    lemmas = picked.groupBy("document").agg(F.sort_array(F.collect_list("picked"))["lemma"].alias("lemmas"))
     return numbered.join(lemmas, "document", "left").select(*kept, F.coalesce("lemmas", F.array()).alias("tokens"))

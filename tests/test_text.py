@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from citeloom.plans import text
 from citeloom.sources.files import inline_table
 from citeloom.sources.tables import read_publications, read_table
 from citeloom.workspace import Scratch
-from tests.support import assert_same_rows, distinct_records, rows
+from tests.support import assert_same_rows, distinct_records, rows, settings
 
 CASES = {
     "3GIO. x 7qx b2b": [],
@@ -169,6 +170,18 @@ def test_scripts_are_transliterated_and_context_picks_the_lemma(spark):
     assert without_context["They saw the saw of steel"] == ["see", "see", "steel"]
 
 
+def test_no_token_is_shuffled_with_the_lifts_of_its_neighbours(spark, capsys):
+    tagged = [[(*token.split("/"), token.split("/")[0])[:3] for token in lesson.split()] for lesson in LESSONS]
+    sentences = spark.createDataFrame(zip(tagged), "tokens array<struct<word string, tag string, lemma string>>")
+    documents = inline_table(spark, [(line, line) for line in LEMMAS], "key string, text string")
+    with Scratch(spark, "test") as scratch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        model = language_model.fit_lemma_model(sentences, scratch, min_words=1)
+        language_model.tokenize_in_context(documents, model, scratch).explain("formatted")
+        shuffled_tokens = re.findall(r"\) Exchange\nInput (.*\bpos#.*)", capsys.readouterr().out)
+        assert shuffled_tokens and not any("lifts" in columns for columns in shuffled_tokens)
+        assert dict(rows(language_model.tokenize_in_context(documents, model, scratch, max_broadcast=2))) == LEMMAS
+
+
 def test_held_out_sentences_get_their_annotated_lemmas(spark, sample_dir):
     sentences, held_out = read_table(spark, sample_dir, "tagged_sentences"), F.xxhash64("tokens") % 20 == 0
     texts = sentences.where(held_out).selectExpr("tokens.lemma AS truth", "array_join(tokens.word, ' ') AS text")

@@ -37,6 +37,7 @@ from citeloom.operators.scaling import arrow_if_small, collect_bounded, skew_joi
 MAX_LEXICON_IN_MEMORY = 1_000_000
 MAX_FORMS_IN_PATTERN = 2_000
 REMEMBERED_PIECES = 1 << 18
+TEXTS_AT_ONCE = 1_024
 
 _RUN = "[a-z0-9']"
 _WORD = "(?<![a-z0-9])[a-z]{2,}+(?![0-9])"
@@ -126,6 +127,11 @@ def lemmatize(df: DataFrame, column: str, lexicon: DataFrame) -> DataFrame:
     return _rewrite_elements(df, column, _forms(lexicon, "lemma"), F.coalesce("replacement", "form"))
 
 
+def _in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A few texts at a time, since their pieces and tokens take many times the memory of the texts themselves."""
+    return (texts.slice(start, TEXTS_AT_ONCE) for texts in batches for start in range(0, len(texts), TEXTS_AT_ONCE))
+
+
 class _WordLists:
     """The steps for one short piece of text, with the lexicon in hash tables."""
 
@@ -182,7 +188,7 @@ class Tokenizer:
         def normalize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             lists = _WordLists(shared.value)
             steps = [lists.per_piece(step, pa.string()) for step in (lists.folded, lists.expanded)]
-            for texts in batches:
+            for texts in _in_slices(batches):
                 forms = [pc.binary_join(step(texts), " ") for step in steps]
                 yield pa.StructArray.from_arrays(forms, ["folded", "expanded"])
 
@@ -230,7 +236,7 @@ class Tokenizer:
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             lists = _WordLists(shared.value)
             tokens_per_piece = lists.per_piece(lists.tokens, pa.list_(pa.string()))
-            for nested in map(tokens_per_piece, batches):
+            for nested in map(tokens_per_piece, _in_slices(batches)):
                 yield pa.ListArray.from_arrays(nested.values.offsets.take(nested.offsets), nested.values.values)
 
         return F.arrow_udf(tokenize, "array<string>")

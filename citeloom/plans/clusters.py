@@ -15,7 +15,7 @@ from citeloom.operators.tokenizer import Tokenizer, tokenize_corpus
 from citeloom.plans.text import TEXT_FIELDS, read_tokenizer, read_word_model
 from citeloom.sources.files import sink_parquet
 from citeloom.sources.tables import read_publications, read_table
-from citeloom.workspace import run_folder, run_together
+from citeloom.workspace import Scratch, run_folder, run_together
 
 
 def clusterable(articles: DataFrame) -> DataFrame:
@@ -65,9 +65,11 @@ def place_publications(
     k = next(iter(models)) if len(models) == 1 else k
     if models and k not in models:
         raise ValueError(f"There is no model for k = {k}, only for {sorted(models)}")
-    embedded = words.embed(tokenize_corpus(publications if models else publications.limit(0), tokenizer))
-    placed = clustering.with_cluster(embedded, models, k)
-    return sink_parquet(placed.select("_id", "cluster", "squared_distance"), output)
+    with Scratch(publications.sparkSession, "tokens") as scratch:
+        # Every Python step of a stage holds a worker of its own on each core, so tokenizing gets a separate stage.
+        documents = tokenize_corpus(publications if models else publications.limit(0), tokenizer)
+        placed = clustering.with_cluster(words.embed(scratch.store(documents.select("_id", "tokens"))), models, k)
+        return sink_parquet(placed.select("_id", "cluster", "squared_distance"), output)
 
 
 def describe_clusters(articles: DataFrame, tokenizer: Tokenizer, k: int = BASELINE_K, terms: int = 10) -> DataFrame:

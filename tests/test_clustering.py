@@ -1,4 +1,5 @@
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from citeloom.plans.text import embed_with_stored_model, read_tokenizer, read_wo
 from citeloom.sources.files import inline_table
 from citeloom.sources.tables import read_publications, read_table
 from tests.awkward_tables import vector
-from tests.support import assert_same_rows, load, rows
+from tests.support import assert_same_rows, load, physical_plan, rows
 
 
 def usable_articles(data_dir):
@@ -145,6 +146,28 @@ def test_new_publications_go_to_the_nearest_saved_centre(spark, data_dir):
     assert_same_rows([(row["_id"], row.cluster, row.squared_distance) for row in found], expected + unused)
 
 
+def test_placing_publications_takes_at_most_two_python_workers_a_core(spark, awkward_dir, monkeypatch):
+    plans, sink = [], clusters.sink_parquet
+
+    def recording(df, path):
+        plans.append(physical_plan(df))
+        return sink(df, path)
+
+    monkeypatch.setattr(clusters, "sink_parquet", recording)
+    clusters.assign_new_articles(spark, awkward_dir)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [2]
+
+
+def test_texts_are_tokenized_a_slice_at_a_time(spark, awkward_dir):
+    def batch_sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array([len(batch)] * len(batch), pa.int64()) for batch in batches)
+
+    texts = spark.range(5_000, numPartitions=1).selectExpr("id", "repeat('graphs ', id % 7) AS text")
+    tokenized = read_tokenizer(spark, awkward_dir).tokenize(texts, "text")
+    assert max(rows(tokenized.select(F.arrow_udf(batch_sizes, "long")("tokens")))) == (1_024,)
+    assert rows(tokenized.select("id", "tokens")) == [(number, ["graph"] * (number % 7)) for number in range(5_000)]
+
+
 def test_publications_are_placed_with_a_model_that_mllib_saved(spark, tiny_dir, tmp_path):
     embedded = embed_with_stored_model(spark, tiny_dir).withColumn("features", array_to_vector(F.col("features")))
     model = KMeans(k=3, seed=1, maxIter=2, initMode="random").fit(embedded)

@@ -30,7 +30,9 @@ ROWS_OF_TOLERANCE = 0.4
 SINGLE_ROWS_PER_COMBINATION = 64
 COMBINATIONS_PER_TREE_TASK = 15_000
 COMBINATIONS_PER_LINEAR_TASK = 150_000
+BYTES_PER_TREE_TASK = 128 << 20
 
+_BYTES_PER_FEATURE, _BYTES_PER_ROW = 4, 200
 _TREES = {"maxDepth": 5, "seed": SEED, "weightCol": "weight"}
 
 
@@ -39,6 +41,18 @@ def tally(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns, "label").agg(F.count("*").alias("weight"))
 
 
+def _tree_tasks(encoded: DataFrame, rows: int) -> int:
+    """The tasks it takes for none to hold over ``BYTES_PER_TREE_TASK`` of so many rows while a tree is grown.
+
+    MLlib's trees keep a number for every feature of every row, however sparse, and read them all for each level.
+    """
+    return math.ceil(rows * (_BYTES_PER_ROW + _BYTES_PER_FEATURE * _width(encoded)) / BYTES_PER_TREE_TASK)
+
+
+def _width(encoded: DataFrame) -> int:
+    return encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
 def _fits_every_category(model: Model, train: DataFrame) -> bool:
     """Whether the probabilities add up to the labels in each category, which is to say that its gradient is flat."""
     error = F.col("weight") * (vector_to_array(F.col("probabilities"))[1] - F.col("label"))
@@ -77,12 +91,14 @@ def fit_random_forest(train: DataFrame) -> Model:
 
     Each tree resamples the rows, not their combinations, or it would keep or lose all rows of one at once. So a
     combination is taken apart again: into single rows if it has few, and else into bundles whose number grows with the
-    square root of its weight.
+    square root of its weight. Bundles that are too many for their tasks are dealt out over more.
     """
     weight = F.col("weight")
     bundles = F.least(weight, F.ceil(F.sqrt(SINGLE_ROWS_PER_COMBINATION * weight))).cast("int")
     forest = RandomForestRegressor(numTrees=20, featureSubsetStrategy="sqrt", predictionCol="probability", **_TREES)
-    return forest.fit(train.withColumn("weight", F.explode(F.array_repeat(weight / bundles, bundles))))
+    apart = train.withColumn("weight", F.explode(F.array_repeat(weight / bundles, bundles)))
+    tasks = _tree_tasks(apart, apart.count())
+    return forest.fit(apart.repartition(tasks) if tasks > train.rdd.getNumPartitions() else apart)
 
 
 def fit_boosted_trees(train: DataFrame) -> Model:
@@ -114,7 +130,7 @@ def fit_classifiers(
 
 def _described(encoded: DataFrame) -> DataFrame:
     """Tell MLlib that features and label are binary, so that it neither samples for thresholds nor counts classes."""
-    width = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+    width = _width(encoded)
     switches = {"num_attrs": width, "attrs": {"binary": [{"idx": place} for place in range(width)]}}
     return encoded.select(
         F.col("features").alias("features", metadata={"ml_attr": switches}),

@@ -12,6 +12,7 @@ from citeloom.operators import classification, encoding, sampling
 from citeloom.operators.flights import ALL_FEATURES, ROUTE_FEATURES
 from citeloom.plans import flight_models, flights, streams
 from citeloom.sources.files import inline_table
+from citeloom.sources.schemas import FLIGHT_COLUMNS
 from citeloom.sources.tables import read_table
 from citeloom.streaming.files import Landing, redeliver
 from citeloom.streaming.flights import read_scores, read_unreadable, score_lines, start_scoring
@@ -203,3 +204,45 @@ def test_streamed_probabilities_are_those_of_a_converged_fit(spark, sample_dir):
         curvature = known.T @ (known * (p * (1 - p))[:, None]) + 1e-8 * np.eye(len(weights))
         weights += np.linalg.solve(curvature, known.T @ (history.label - p))
     assert np.abs(scored.probability - 1 / (1 + np.exp(-design[len(history) :] @ weights))).mean() < 0.002
+
+
+@pytest.fixture(scope="module")
+def many_routes_dir(spark, tmp_path_factory):
+    """2,000 made-up flights on 300 routes."""
+    folder, cancelled = tmp_path_factory.mktemp("routes"), "pmod(hash(id), 12) < id % 10"
+    values = dict.fromkeys(FLIGHT_COLUMNS, "1") | {
+        "op_carrier": "id % 3",
+        "origin": "id % 10",
+        "dest": "id div 10 % 10",
+        "cancelled": f"int({cancelled})",
+        "cancellation_code": f"if({cancelled}, 'A', NULL)",
+    }
+    columns = [f"string({value}) AS {name}" for name, value in values.items()]
+    table = spark.range(2_000, numPartitions=1).selectExpr("id AS flight_id", *columns)
+    table.write.parquet(f"{folder}/flights.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def largest_task(monkeypatch):
+    """Leaves a task room for under 250 of those rows, and notes the most that each kind of tree gets in one."""
+    largest = {}
+
+    def watch(estimator):
+        fit = estimator.fit
+
+        def counting(self, table):
+            largest[estimator.__name__] = max(column(table.groupBy(F.spark_partition_id()).count(), "count"))
+            return fit(self, table)
+
+        monkeypatch.setattr(estimator, "fit", counting)
+
+    monkeypatch.setattr(classification, "BYTES_PER_TREE_TASK", 60_000, raising=False)
+    watch(classification.RandomForestRegressor)
+    watch(classification.GBTClassifier)
+    return largest
+
+
+def test_the_compared_forest_is_grown_in_tasks_of_bounded_size(spark, many_routes_dir, largest_task):
+    areas = dict(rows(flight_models.compare_classifiers(spark, many_routes_dir).select("model", "auc")))
+    assert largest_task["RandomForestRegressor"] < 250 and areas["random_forest"] > 0.7

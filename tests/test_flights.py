@@ -246,3 +246,9 @@ def largest_task(monkeypatch):
 def test_the_compared_forest_is_grown_in_tasks_of_bounded_size(spark, many_routes_dir, largest_task):
     areas = dict(rows(flight_models.compare_classifiers(spark, many_routes_dir).select("model", "auc")))
     assert largest_task["RandomForestRegressor"] < 250 and areas["random_forest"] > 0.7
+
+
+def test_a_forest_grown_in_tasks_of_bounded_size_scores_every_flight(spark, many_routes_dir, largest_task):
+    scored = flight_models.predict_random_forest(spark, many_routes_dir).toPandas()
+    assert largest_task["RandomForestRegressor"] < 250
+    assert len(scored) == 2_000 and auc(scored.probability, scored.label) > 0.7

@@ -252,3 +252,8 @@ def test_a_forest_grown_in_tasks_of_bounded_size_scores_every_flight(spark, many
     scored = flight_models.predict_random_forest(spark, many_routes_dir).toPandas()
     assert largest_task["RandomForestRegressor"] < 250
     assert len(scored) == 2_000 and auc(scored.probability, scored.label) > 0.7
+
+
+def test_a_forest_grown_in_tasks_of_bounded_size_predicts_the_same_when_loaded(spark, many_routes_dir, largest_task):
+    assert column(flight_models.flight_model_evaluation(spark, many_routes_dir), "changed") == [0] * 4
+    assert largest_task["RandomForestRegressor"] < 250

@@ -257,3 +257,8 @@ def test_a_forest_grown_in_tasks_of_bounded_size_scores_every_flight(spark, many
 def test_a_forest_grown_in_tasks_of_bounded_size_predicts_the_same_when_loaded(spark, many_routes_dir, largest_task):
     assert column(flight_models.flight_model_evaluation(spark, many_routes_dir), "changed") == [0] * 4
     assert largest_task["RandomForestRegressor"] < 250
+
+
+def test_the_training_job_grows_its_forest_in_tasks_of_bounded_size(spark, many_routes_dir, largest_task):
+    assert min(column(flight_models.flight_model_training(spark, many_routes_dir), "accuracy")) > 0.9
+    assert largest_task["RandomForestRegressor"] < 250

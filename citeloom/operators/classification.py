@@ -123,6 +123,7 @@ def fit_classifiers(
     if not combinations:
         raise ValueError("There are no rows to train on")
     tasks = min(spark.sparkContext.defaultParallelism, math.ceil(combinations / COMBINATIONS_PER_TREE_TASK))
+    tasks = max(tasks, _tree_tasks(encoding.transform(train), combinations))
     with cached(_described(encoding.transform(train.repartition(tasks)))) as encoded:
         fitted = run_together(spark, [partial(CLASSIFIERS[kind], encoded) for kind in kinds])
     return {kind: PipelineModel([*encoding.stages, model]) for kind, model in zip(kinds, fitted)}

@@ -262,3 +262,9 @@ def test_a_forest_grown_in_tasks_of_bounded_size_predicts_the_same_when_loaded(s
 def test_the_training_job_grows_its_forest_in_tasks_of_bounded_size(spark, many_routes_dir, largest_task):
     assert min(column(flight_models.flight_model_training(spark, many_routes_dir), "accuracy")) > 0.9
     assert largest_task["RandomForestRegressor"] < 250
+
+
+def test_boosted_trees_are_grown_in_tasks_of_bounded_size(spark, many_routes_dir, largest_task):
+    scored = flight_models.predict_boosted_trees(spark, many_routes_dir).toPandas()
+    assert largest_task["GBTClassifier"] < 250
+    assert len(scored) == 2_000 and auc(scored.probability, scored.label) > 0.7

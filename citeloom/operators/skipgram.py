@@ -1,22 +1,36 @@
-"""Training skip-gram word vectors with MLlib."""
+"""Training skip-gram word vectors, with the weights in a table that is keyed by word.
 
+The documents are dealt into shares of bounded size, and a pass takes all shares, a few in each turn. A turn joins each
+of its shares with the weights of that share's words, trains them in one task, and groups the changes by word to merge
+them. A task holds only its share and the rows of the model that the share touches.
+"""
+
+import math
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.vectors import DIMENSIONS
-from citeloom.operators.embedding import WordModel
+from citeloom.functions.skipgram_steps import context_sizes, descend, merge_changes
+from citeloom.functions.vectors import DIMENSIONS, to_lists, to_packed
+from citeloom.operators.relational import number_copies
+from citeloom.workspace import Scratch
+
+_WORDS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class SkipGram:
     """The settings of a training run.
 
-    In each pass, each of the ``partitions`` learns from its share of the documents and the results are averaged. That
+    In each turn, ``partitions`` tasks learn from a share of the documents each, and their changes are merged. That
     number is part of the method, so it is never derived from the cluster or the corpus. More is faster and coarser.
-    Partitions on one executor update its copy of the model at the same time, so only a single one repeats bit for bit.
+    ``tokens_per_share`` bounds a task: a larger corpus takes more turns per pass. Equal settings give equal vectors.
     """
 
     dimensions: int = DIMENSIONS
@@ -26,6 +40,7 @@ class SkipGram:
     learning_rate: float = 0.025
     seed: int = 444
     partitions: int = 8
+    tokens_per_share: int = 8_000_000
 
 
 def vocabulary(documents: DataFrame, min_count: int) -> DataFrame:
@@ -34,25 +49,114 @@ def vocabulary(documents: DataFrame, min_count: int) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= min_count)
 
 
+def _unpack(packed: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """A column of raw floats as an input and an output vector per row."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.float32).reshape(-1, 2, dimensions)
+
+
+def _deal(documents: DataFrame, shares: int, seed: int) -> DataFrame:
+    """One row per ``share``: its distinct ``words``, its ``text`` as their numbers, and its documents' ``lengths``."""
+
+    def encode(share: pa.Table) -> pa.Table:
+        tokens = share.sort_by("place")["tokens"].combine_chunks()
+        numbered = tokens.flatten().dictionary_encode(null_encoding="encode")
+        return pa.table(
+            {
+                "share": share["share"][:1],
+                "words": pa.array([numbered.dictionary.to_pylist()], pa.list_(pa.string())),
+                "text": [numbered.indices.to_numpy().astype(np.int32).tobytes()],
+                "lengths": [tokens.value_lengths().to_numpy().astype(np.int32).tobytes()],
+            }
+        )
+
+    # Dealt out by content, the shares do not depend on how the table happens to be stored or split.
+    copies = number_copies(documents.select("tokens").where(F.size("tokens") > 0))
+    placed = copies.select("tokens", F.xxhash64(F.lit(seed), "tokens", "copy_number").alias("place"))
+    dealt = placed.withColumn("share", F.pmod("place", F.lit(shares)).cast("int")).repartitionById(shares, "share")
+    return dealt.groupBy("share").applyInArrow(encode, "share int, words array<string>, text binary, lengths binary")
+
+
+def _untrained(words: DataFrame, settings: SkipGram) -> DataFrame:
+    """Each ``word`` with its first ``state``: a small random input vector, and an output vector of zeros."""
+
+    def draw(hashes: pa.Array) -> pa.Array:
+        states = np.zeros((len(hashes), 2, settings.dimensions), np.float32)
+        for state, seed in zip(states, hashes.to_numpy().view(np.uint64)):
+            state[0] = (np.random.default_rng(seed).random(settings.dimensions) - 0.5) / settings.dimensions
+        return to_packed(states)
+
+    return words.select("word", F.arrow_udf(draw, "binary")(F.xxhash64(F.lit(settings.seed), "word")).alias("state"))
+
+
+def _train(shares: DataFrame, states: DataFrame, turn: int, turns: int, settings: SkipGram) -> DataFrame:
+    """The ``change`` that each share makes to each ``word`` of its own, in one of all the ``turns`` of a run."""
+    rates = settings.learning_rate * (1 - turn / turns), settings.learning_rate * (1 - (turn + 1) / turns)
+
+    def train(share: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(known):
+            return pa.schema({"word": pa.string(), "change": pa.binary()}).empty_table()
+        known = known.sort_by("number")
+        numbers, lengths = (np.frombuffer(share[name][0].as_buffer(), np.int32) for name in ("text", "lengths"))
+        rows = np.full(numbers.max() + 1, -1, np.int32)
+        rows[known["number"].to_numpy()] = np.arange(len(known))
+        text = rows[numbers]
+        text, owners = text[text >= 0], np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[text >= 0]
+
+        draw = np.random.default_rng([settings.seed % 2**64, turn, share["share"][0].as_py()])
+        sizes = context_sizes(owners, draw.integers(1, settings.window + 1, len(text), np.int16))
+        before = _unpack(known["state"], settings.dimensions)
+        weights = before.swapaxes(0, 1).copy()
+        descend(weights, text, sizes, rates, draw)
+        return pa.table({"word": known["word"], "change": to_packed(weights.swapaxes(0, 1) - before)})
+
+    shares, states = (side.repartitionById(settings.partitions, "share").groupBy("share") for side in (shares, states))
+    return shares.cogroup(states).applyInArrow(train, "word string, change binary")
+
+
+def _merge(model: DataFrame, changes: DataFrame, dimensions: int) -> DataFrame:
+    """The model after a turn. A word's changes are sorted, so their rounding does not depend on when they arrive."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(_WORDS_AT_ONCE)):
+            states = _unpack(batch["state"], dimensions).copy()
+            changed, starts = np.unique(pc.list_parent_indices(batch["changes"]).to_numpy(), return_index=True)
+            states[changed] += merge_changes(_unpack(batch["changes"].flatten(), dimensions), starts)
+            yield pa.record_batch({"word": batch["word"], "state": to_packed(states)})
+
+    by_word = model.unionByName(changes, allowMissingColumns=True).repartition("word").groupBy("word")
+    gathered = by_word.agg(F.max("state").alias("state"), F.sort_array(F.collect_list("change")).alias("changes"))
+    return gathered.mapInArrow(merge, "word string, state binary")
+
+
 def fit_word2vec(documents: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
     """``word``, ``occurrences`` and trained ``weights`` for the whole vocabulary of a stored table's ``tokens``.
 
-    Every such word is trained. A vocabulary that MLlib cannot hold raises an error, and is never cut.
+    Every occurrence of every such word is trained in every pass. Rarer words are left out before windows are taken.
     """
-    words = vocabulary(documents, settings.min_count)
-    if words.isEmpty():
-        return words.withColumn("weights", F.lit(None).cast("array<float>"))
-    trainer = Word2Vec(
-        vectorSize=settings.dimensions,
-        minCount=settings.min_count,
-        numPartitions=settings.partitions,
-        stepSize=settings.learning_rate,
-        maxIter=settings.passes,
-        seed=settings.seed,
-        windowSize=settings.window,
-        inputCol="tokens",
-    )
-    # Dealt out by content, the shares do not depend on how the table happens to be stored or split.
-    content = F.xxhash64("tokens")
-    shares = documents.select("tokens").repartition(settings.partitions, content).sortWithinPartitions(content)
-    return words.join(WordModel.from_mllib(trainer.fit(shares)).vectors, "word")
+
+    def input_vectors(states: pa.Array) -> pa.Array:
+        return to_lists(_unpack(states, settings.dimensions)[:, 0])
+
+    spark = documents.sparkSession
+    with Scratch(spark, "skip-gram") as scratch, ExitStack() as latest:
+        words = scratch.store(vocabulary(documents, settings.min_count).dropna())
+        if words.isEmpty():
+            return scratch.keep(words.withColumn("weights", F.lit(None).cast("array<float>")))
+        tokens = documents.agg(F.sum(F.array_size("tokens"))).first()[0]
+        turns_per_pass = math.ceil(tokens / (settings.partitions * settings.tokens_per_share))
+        shares = scratch.store(_deal(documents, turns_per_pass * settings.partitions, settings.seed))
+        numbered = shares.select("share", F.posexplode("words").alias("number", "word"))
+        needed = scratch.store(numbered.join(words, "word", "left_semi"))
+
+        model, turns = _untrained(words, settings), settings.passes * turns_per_pass
+        for turn in range(turns):
+            first = turn % turns_per_pass * settings.partitions
+            due = F.col("share").between(first, first + settings.partitions - 1)
+            states = needed.where(due).join(model.hint("shuffle_hash"), "word")
+            changes = _train(shares.where(due).drop("words"), states, turn, turns, settings)
+            # The table of the turn before is removed as soon as this one is written.
+            with latest.pop_all():
+                own = latest.enter_context(Scratch(spark, "word-weights"))
+                model = own.store(_merge(model, changes, settings.dimensions))
+        weights = F.arrow_udf(input_vectors, "array<float>")("state")
+        return scratch.keep(words.join(model, "word").select("word", "occurrences", weights.alias("weights")))

@@ -125,6 +125,19 @@ def test_the_stored_corpus_is_embedded_with_the_stored_model(spark, data_dir, tm
         )
 
 
+def test_the_text_job_trains_in_independent_tasks_so_it_repeats_exactly(spark, tiny_dir, tmp_path):
+    publications, words = read_publications(spark, tiny_dir), text.read_tokenizer(spark, tiny_dir)
+
+    def embedded(parts):
+        split, output = publications.repartition(parts), str(tmp_path / str(parts))
+        corpus = text.store_embedded_corpus(split, words, output, training=SkipGram(passes=2))
+        return sorted(rows(corpus.select("_id", "features")))
+
+    corpus = embedded(1)
+    assert any(any(features) for _, features in corpus)
+    assert np.array_equal([features for _, features in corpus], [features for _, features in embedded(3)])
+
+
 def test_documents_of_one_field_are_closer_than_others(spark, sample_dir):
     corpus = text.embed_corpus(spark, sample_dir)
     assert_same_rows(corpus.select("_id", "tokens"), text.tokenize_corpus(spark, sample_dir).select("_id", "tokens"))

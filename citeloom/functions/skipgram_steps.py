@@ -1,8 +1,11 @@
 """The arithmetic of skip-gram training inside one task: gradient steps on a share of text, and merging changes."""
 
 import math
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
 NOISE_PER_PAIR = 5
 
@@ -10,6 +13,7 @@ _NOISE_WORDS = 16
 _RUN_TOKENS = 16
 _BATCH_TOKENS = 1024
 _FEWEST_BATCHES = 64
+_BATCHES_AT_ONCE = 32
 _FULL_STEPS = 8
 _LONGEST_STEP = 1.0
 
@@ -32,43 +36,30 @@ def descend(
     ``weights`` holds the input and the output vectors, and the learning rate falls from one of the ``rates`` to the
     other. Neighbouring tokens share their noise words, so that a batch takes a few matrix products.
     """
-    inputs, outputs = weights
-    dimensions, window = inputs.shape[1], max(int(sizes.max()), 1)
+    words, window = weights.shape[1], max(int(sizes.max()), 1)
     run = max(_RUN_TOKENS, 2 * window)
     groups = max(min(len(text) // _FEWEST_BATCHES, _BATCH_TOKENS) // (2 * run), 1)
     batch = groups * 2 * run
-    padded = np.pad(text, (window, window + batch), mode="wrap")
-    sizes = np.pad(sizes, ((0, 0), (0, batch)))
-    around = np.arange(0, batch, run)[:, None] + np.arange(run + 2 * window)
-    offsets = (around[0] - window - np.arange(run)[:, None]).astype(np.int16)
+    filling = -len(text) % batch
+    stretches = sliding_window_view(np.pad(text, (window, window + filling), mode="wrap"), batch + 2 * window)[::batch]
+    sizes = np.pad(sizes, ((0, 0), (0, filling))).reshape(2, -1, 1, batch)
+    offsets = np.arange(-window, window + 1, dtype=np.int16)[:, None]
     offsets[offsets == 0] = window + 1
-    starts = range(0, len(text), batch)
-    noises = text[draw.integers(len(text), size=(len(starts), groups, _NOISE_WORDS))]
-    of_outputs = np.empty((batch + 2 * window + groups * _NOISE_WORDS, dimensions), np.float32)
-    of_runs, of_end, of_noise = np.split(of_outputs, [batch, batch + 2 * window])
-
-    for start, noise in zip(starts, noises):
-        stretch = padded[start : start + batch + 2 * window]
-        before, after = sizes[:, start : start + batch].reshape(2, -1, run, 1)
-        runs = inputs.take(stretch[window:-window], axis=0).reshape(-1, run, dimensions)
-        grouped = runs.reshape(groups, -1, dimensions)
-        contexts, others = outputs.take(stretch[around], axis=0), outputs.take(noise, axis=0)
-
-        pull = 1 - _chance_of_context(runs @ contexts.mT)
-        pull *= (-before <= offsets) & (offsets <= after)
-        push = _chance_of_context(grouped @ others.mT)
-        push *= (before + after).reshape(groups, -1, 1) * np.float32(-NOISE_PER_PAIR / _NOISE_WORDS)
-
-        of_inputs, of_contexts = pull @ contexts, pull.mT @ runs
-        of_inputs += (push @ others).reshape(runs.shape)
-        # The end of a run's context is the beginning of the next one's.
-        of_contexts[1:, : 2 * window] += of_contexts[:-1, run:]
-        of_runs.reshape(runs.shape)[:], of_end[:] = of_contexts[:, :run], of_contexts[-1, run:]
-        np.matmul(push.mT, grouped, out=of_noise.reshape(others.shape))
-
-        rate = rates[0] + (rates[1] - rates[0]) * start / len(text)
-        _step(inputs, stretch[window:-window], of_inputs.reshape(batch, dimensions), rate)
-        _step(outputs, np.append(stretch, noise), of_outputs, rate)
+    noises = text[draw.integers(len(text), size=(len(stretches), groups * _NOISE_WORDS))]
+    work = _Batch(np.ascontiguousarray(weights).reshape(2 * words, -1), groups, run, window)
+
+    for first in range(0, len(stretches), _BATCHES_AT_ONCE):
+        # What does not depend on the weights is prepared for many batches together.
+        some = slice(first, first + _BATCHES_AT_ONCE)
+        rows = np.hstack([stretches[some, window:-window], stretches[some] + words, noises[some] + words])
+        before, after = sizes[:, some]
+        in_context = (-before <= offsets) & (offsets <= after)
+        noise_factors = (before + after) * np.float32(-NOISE_PER_PAIR / _NOISE_WORDS)
+        for number, layers in enumerate(_layers(rows)):
+            start = (first + number) * batch
+            work.differentiate(rows[number], in_context[number], noise_factors[number])
+            work.step(*layers, rate=rates[0] + (rates[1] - rates[0]) * start / len(text))
+    weights[:] = work.model.reshape(weights.shape)
 
 
 def _chance_of_context(scores: np.ndarray) -> np.ndarray:
@@ -81,29 +72,106 @@ def _chance_of_context(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _sum_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``rows``, how often each occurs, and the sum of its ``gradients``."""
-    keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
-    rows, order = keys >> 32, keys & 0xFFFFFFFF
-    is_new = np.concatenate([[True], rows[1:] != rows[:-1]])
-    (first,), (later,) = is_new.nonzero(), (~is_new).nonzero()
-    places = later - np.arange(1, len(later) + 1)
-    sums, repeats = gradients.take(order[first], axis=0), gradients.take(order[later], axis=0)
-    # Seen as complex numbers, the floats are added two at a time.
-    cells = sums.view(np.float32 if sums.shape[1] % 2 else np.complex64)
-    targets = places[:, None] * cells.shape[1] + np.arange(cells.shape[1])
-    np.add.at(cells.ravel(), targets.ravel(), repeats.ravel().view(cells.dtype))
-    return rows[first], np.bincount(places, minlength=len(first)) + 1, sums
-
-
-def _step(vectors: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-    """Move each row along the sum of its gradients. A word that fills a batch would overshoot, so it is damped."""
-    words, counts, sums = _sum_by_row(rows, gradients)
-    scale = rate * np.minimum(_FULL_STEPS / counts, 1)
-    scale /= np.maximum(scale * np.sqrt(np.vecdot(sums, sums)) / _LONGEST_STEP, 1)
-    sums *= scale.astype(np.float32)[:, None]
-    sums += vectors.take(words, axis=0)
-    vectors[words] = sums
+def _layers(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]]:
+    """For each batch of ``rows``: the distinct ones, their counts, an order of all in layers, and the layers' widths.
+
+    The first layer has every row's first occurrence, the next every second one, and so on. The commonest rows lead
+    each layer, so that a layer of gradients is added to the first in one piece.
+    """
+    batches, size = rows.shape
+    bits = size.bit_length()
+    key_type = np.int32 if int(rows.max()).bit_length() + bits < 32 else np.int64
+    keys = np.sort(rows.astype(key_type, copy=False) << bits | np.arange(size, dtype=key_type))
+    rows, places = keys >> bits, keys & ((1 << bits) - 1)
+    is_new = np.ones(rows.shape, np.bool_)
+    is_new[:, 1:] = rows[:, 1:] != rows[:, :-1]
+    first = np.flatnonzero(is_new)
+    counts = np.diff(first, append=rows.size)
+
+    depth = counts.max()
+    ranks = first // size * depth + depth - counts
+    by_rank = ranks.astype(np.min_scalar_type(batches * depth)).argsort(kind="stable")
+    first, counts = first.take(by_rank), counts.take(by_rank)
+    widths = np.bincount(ranks, minlength=batches * depth).reshape(batches, depth).cumsum(axis=1)[:, ::-1]
+    bounds, flat = widths[:, 0].cumsum() - widths[:, 0], widths.ravel()
+    owners = np.arange(rows.size) - (flat.cumsum() - flat - bounds.repeat(depth)).repeat(flat)
+    orders = places.take(first.take(owners) + np.tile(np.arange(depth), batches).repeat(flat))
+    return zip(
+        np.split(rows.take(first).astype(np.intp), bounds[1:]),
+        np.split(counts, bounds[1:]),
+        orders.reshape(rows.shape).astype(np.intp),
+        [own[own > 0].tolist() for own in widths],
+    )
+
+
+class _Batch:
+    """Trains the ``model`` on one batch after another, in arrays that are laid out once and used again.
+
+    A batch's rows of the model are the input vectors of its tokens, the output vectors of its tokens and of a window to
+    each side, and those of its noise words. ``vectors`` and ``gradients`` have them in this order.
+    """
+
+    def __init__(self, model: np.ndarray, groups: int, run: int, window: int) -> None:
+        runs, width, diagonals, dimensions = 2 * groups, run + 2 * window, 2 * window + 1, model.shape[1]
+        *borders, size = np.cumsum([runs * run, runs * run + 2 * window, groups * _NOISE_WORDS])
+        self.model = model
+        self.vectors, self.gradients = both = np.empty((2, size, dimensions), np.float32)
+        inputs, (outputs, of_outputs), noise = np.split(both, borders, axis=1)
+        self.runs, self.of_runs = inputs.reshape(2, runs, run, dimensions)
+        self.grouped = self.runs.reshape(groups, -1, dimensions)
+        self.contexts = sliding_window_view(outputs, width, axis=0)[::run].mT
+        self.of_contexts, self.of_end = of_outputs[: runs * run].reshape(self.runs.shape), of_outputs[runs * run :]
+        self.others, self.of_others = noise.reshape(2, groups, _NOISE_WORDS, dimensions)
+        self.carried = np.zeros((runs + 1, run, dimensions), np.float32)
+
+        self.scores = np.empty((diagonals + _NOISE_WORDS, runs, run), np.float32)
+        self.near, self.push = self.scores[:diagonals], self.scores[diagonals:].reshape(groups, _NOISE_WORDS, -1)
+        self.products, self.pull = np.zeros((2, runs, width, run), np.float32)
+        # Of a run's products with its context, only a few diagonals lie within a window.
+        per_run, per_context, per_token = self.pull.strides
+        band = self.near.shape, (per_context, per_run, per_context + per_token)
+        self.near_products, self.near_pull = as_strided(self.products, *band), as_strided(self.pull, *band)
+
+    def differentiate(self, rows: np.ndarray, in_context: np.ndarray, noise_factors: np.ndarray) -> None:
+        """Work out the ``gradients`` of a batch. ``in_context`` has a line for each offset, a column for each token."""
+        near, pull, push = self.near, self.pull, self.push
+        # In its default mode, take would go through a buffer.
+        self.model.take(rows, axis=0, out=self.vectors, mode="clip")
+        np.matmul(self.contexts, self.runs.mT, out=self.products)
+        np.matmul(self.others, self.grouped.mT, out=push)
+        near[:] = self.near_products
+        _chance_of_context(self.scores)
+        np.subtract(1, near, out=near)
+        near *= in_context.reshape(near.shape)
+        self.near_pull[:] = near
+        push *= noise_factors.reshape(len(push), 1, -1)
+
+        np.matmul(push, self.grouped, out=self.of_others)
+        # The end of a run's context is the beginning of the next one's.
+        run, overlap = self.runs.shape[1], len(self.of_end)
+        np.matmul(pull[:, run:, -overlap:], self.runs[:, -overlap:], out=self.carried[1:, :overlap])
+        np.matmul(pull[:, :run], self.runs, out=self.of_contexts)
+        self.of_contexts += self.carried[:-1]
+        self.of_end[:] = self.carried[-1, :overlap]
+        # The input vectors are not needed any more, so the push on them takes their place.
+        np.matmul(push.mT, self.others, out=self.grouped)
+        np.matmul(pull.mT, self.contexts, out=self.of_runs)
+        self.of_runs += self.runs
+
+    def step(self, rows: np.ndarray, counts: np.ndarray, order: np.ndarray, widths: list[int], rate: float) -> None:
+        """Move each row along the sum of its gradients. A word that fills a batch would overshoot, so it is damped."""
+        layered = self.gradients.take(order, axis=0, out=self.vectors, mode="clip")
+        for begin, end in pairwise(accumulate(widths)):
+            repeated = layered[: end - begin]
+            repeated += layered[begin:end]
+        sums = layered[: len(rows)]
+        scale = rate * np.minimum(_FULL_STEPS / counts, 1)
+        scale /= np.maximum(scale * np.sqrt(np.vecdot(sums, sums)) / _LONGEST_STEP, 1)
+        sums *= scale.astype(np.float32)[:, None]
+        sums += self.model.take(rows, axis=0, out=self.gradients[: len(rows)], mode="clip")
+        # Seen as one opaque value, a row is stored with a single copy.
+        whole_row = np.dtype((np.void, sums.strides[0]))
+        self.model.view(whole_row).put(rows, sums.view(whole_row))
 
 
 def merge_changes(changes: np.ndarray, starts: np.ndarray) -> np.ndarray:

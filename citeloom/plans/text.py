@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.functions.publications import document_text
 from citeloom.functions.vectors import cosine_similarity
 from citeloom.operators import tokenizer
 from citeloom.operators.cleaning import filter_language
@@ -59,7 +60,10 @@ def store_embedded_corpus(
     counts = count_rows(publications, {"language_rows": F.col("lang") == lang})
     log.info("%d records, %d in the corpus language", *sink_parquet(counts, f"{output}/counts").first())
     with Scratch(publications.sparkSession, "tokens") as scratch:
-        documents = scratch.store(tokenizer.tokenize_corpus(publications, words, lang))
+        tokenized = tokenizer.tokenize_corpus(publications, words, lang)
+        # The text only repeats title and abstract, so it is cheaper to put together again than to store.
+        stored, text = scratch.store(tokenized.drop("text")), document_text(F.col("title"), F.col("abstract"))
+        documents = stored.withColumn("text", text).select(*tokenized.columns)
         model = WordModel(sink_parquet(fit_word2vec(documents, training), f"{output}/word_model"), training.dimensions)
         return sink_parquet(model.embed(documents).drop("token_count", "known_count"), f"{output}/corpus")
 

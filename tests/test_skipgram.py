@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from citeloom.functions import skipgram_steps
 from citeloom.functions.skipgram_steps import NOISE_PER_PAIR, context_sizes, descend, merge_changes
 from citeloom.operators import skipgram
 from citeloom.operators.skipgram import SkipGram, fit_word2vec
@@ -44,6 +46,48 @@ def test_a_word_that_fills_the_text_does_not_blow_up():
     assert np.linalg.norm(weights, axis=2).max() < 10
 
 
+def watch_batches(monkeypatch, measure, length=65_536):
+    draw, logistic, seen = np.random.default_rng(5), skipgram_steps._chance_of_context, []
+
+    def watched(scores):
+        seen.append(measure(scores))
+        return logistic(scores)
+
+    monkeypatch.setattr(skipgram_steps, "_chance_of_context", watched)
+    text, weights = draw.integers(2000, size=length), draw.normal(0, 0.01, (2, 2000, 100)).astype(np.float32)
+    descend(weights, text, context_sizes(np.arange(length) // 50, np.full(length, 5)), (0.025, 0.025), draw)
+    return seen
+
+
+def test_chances_are_worked_out_only_within_a_window_and_for_noise_words(monkeypatch):
+    assert sum(watch_batches(monkeypatch, np.size, length=4096)) == 4096 * (11 + skipgram_steps._NOISE_WORDS)
+
+
+def test_batches_reuse_their_arrays_of_vectors(monkeypatch):
+    def freed_since_peak(_):
+        now, peak = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        return peak - now
+
+    tracemalloc.start()
+    try:
+        temporary = watch_batches(monkeypatch, freed_since_peak)
+    finally:
+        tracemalloc.stop()
+    assert np.quantile(temporary, 0.9) < np.empty((skipgram_steps._BATCH_TOKENS, 100), np.float32).nbytes
+
+
+@pytest.mark.parametrize("words", [1, 40, 3_000_000])
+def test_layers_line_up_all_occurrences_of_a_word_in_their_order(words):
+    draw = np.random.default_rng(7)
+    batches = draw.choice(draw.integers(words, size=200, dtype=np.int32), (3, 1500))
+    for batch, (distinct, counts, order, widths) in zip(batches, skipgram_steps._layers(batches), strict=True):
+        layers = np.split(order, np.cumsum(widths)[:-1])
+        assert np.array_equal(np.sort(distinct.repeat(counts)), np.sort(batch))
+        for place, word in enumerate(distinct):
+            assert [layer[place] for layer in layers if place < len(layer)] == np.flatnonzero(batch == word).tolist()
+
+
 def test_equal_changes_count_once_and_unrelated_ones_add_up():
     changes = np.array([[2, 0], [2, 0], [2, 0], [1, 0], [0, 3], [0, 0]], np.float32)
     assert np.allclose(merge_changes(changes, np.array([0, 3, 5])), [[2, 0], [1, 3], [0, 0]])

@@ -138,6 +138,15 @@ def test_the_text_job_trains_in_independent_tasks_so_it_repeats_exactly(spark, t
     assert np.array_equal([features for _, features in corpus], [features for _, features in embedded(3)])
 
 
+def test_the_text_job_stores_the_joined_text_only_in_its_result(spark, awkward_dir, tmp_path, monkeypatch):
+    store, stored = Scratch.store, []
+    monkeypatch.setattr(Scratch, "store", lambda scratch, df: stored.extend(df.dtypes) or store(scratch, df))
+    publications, words = read_publications(spark, awkward_dir), text.read_tokenizer(spark, awkward_dir)
+    corpus = text.store_embedded_corpus(publications, words, str(tmp_path), training=SkipGram(passes=1))
+    assert ("abstract", "string") in stored and ("text", "string") not in stored
+    assert_same_rows(corpus.drop("features"), tokenizer.tokenize_corpus(publications, words))
+
+
 def test_documents_of_one_field_are_closer_than_others(spark, sample_dir):
     corpus = text.embed_corpus(spark, sample_dir)
     assert_same_rows(corpus.select("_id", "tokens"), text.tokenize_corpus(spark, sample_dir).select("_id", "tokens"))

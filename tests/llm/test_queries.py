@@ -2,6 +2,7 @@ import pytest
 
 from citeloom.llm import queries, queries_sql
 from tests.llm import brute_force
+from tests.llm.corpora import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, load
 
 
@@ -22,6 +23,15 @@ def test_queries_equal_their_definitions(spark, sample_dir, query, definition):
     assert_same_rows(query(spark, sample_dir), list(definition(pairs(sample_dir))))
 
 
+def test_a_shared_passage_is_removed_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made up for the test: passages of 80 words, with 399 and 400 bytes.
+    short, long = (" ".join(f"{letter}{number:03}" for number in range(80)) for letter in "ab")
+    texts = [f"<{short}>", f"[{short}]", f"<{long}.>", f"[{long}.]", "stands alone"]
+    found = queries.suffix_array_dedup(spark, write_tables(tmp_path, list(enumerate(texts))))
+    expected = [(0, 401, 0), (1, 401, 0), (2, 402, 400), (3, 402, 400), (4, 12, 0)]
+    assert_same_rows(found.select("doc_id", "n_bytes", "n_removed"), expected)
+
+
 def test_contamination_equals_its_definition(spark, sample_dir):
     expected = list(brute_force.contamination(pairs(sample_dir), pairs(sample_dir, "benchmark", "item_id")))
     assert any(row[-1] for row in expected)
